@@ -12,41 +12,51 @@ from rentmill.limits import Limits
 from rentmill.workspace import materialize, materialize_measured
 
 # Any key beyond this many of the heaviest holds too small a share of the rows to need splitting.
-_MAX_HOT_KEYS = 100_000
+_MAX_HOT_KEYS = 10_000
 
 
-def attach(
-    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join rows with a table of one row per key, without sending a hot key to a single task.
+class Lookup:
+    """A table of one row per key that joins to other rows without sending a hot key to one task.
 
-    The summary is computed once and measured. A small one is broadcast, so that ``rows`` are not
-    shuffled at all. Otherwise the two meet in a shuffle in which only the hot keys are salted.
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    The table is computed once and measured. A small one is broadcast, so that the other rows are
+    not shuffled at all. Otherwise the two meet in a shuffle in which only the hot keys are salted.
     """
-    limits, keys = Limits.of(rows), list(keys)
-    summary, size = materialize_measured(summary, F.sum(row_bytes(summary)))
-    if (size or 0) <= limits.broadcast_bytes:
-        return rows.join(F.broadcast(summary), keys, how)
-
-    key_hash = F.xxhash64(*keys)
-    hot = materialize(
-        rows.groupBy(key_hash.alias("_hot"))
-        .agg(F.ceil(F.count("*") / limits.group_rows).alias("_ways"))
-        .where("_ways > 1")
-        .orderBy(F.desc("_ways"), "_hot")
-        .limit(_MAX_HOT_KEYS)
-    )
-    ways = F.coalesce("_ways", F.lit(1))
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.withColumn("_hot", key_hash).join(F.broadcast(hot), "_hot", "left")
-        return marked.select(*side.columns, salt.alias("_salt"))
+    def __init__(self, summary: DataFrame, keys: Sequence[str]):
+        self.keys = list(keys)
+        self.table, size = materialize_measured(summary, F.sum(row_bytes(summary)))
+        self.bytes = size or 0
+
+    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """Join with ``rows`` on the left: ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
+        limits = Limits.of(rows)
+        if self.bytes <= limits.broadcast_bytes:
+            return rows.join(F.broadcast(self.table), self.keys, how)
+
+        key_hash, ways = F.xxhash64(*self.keys), F.coalesce("_ways", F.lit(1))
+        hot = materialize(
+            rows.groupBy(key_hash.alias("_hot"))
+            .agg(F.ceil(F.count("*") / limits.group_rows).alias("_ways"))
+            .where("_ways > 1")
+            .orderBy(F.desc("_ways"), "_hot")
+            .limit(_MAX_HOT_KEYS)
+        )
 
-    # The salt comes from the row's values, so a retried task sends each row to the same place.
-    scattered = salted(rows, F.pmod(F.xxhash64(*rows.columns), ways))
-    copied = salted(summary, F.explode(F.sequence(F.lit(0).cast("long"), ways - 1)))
-    return scattered.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+        def salted(side: DataFrame, salt: Column) -> DataFrame:
+            marked = side.withColumn("_hot", key_hash).join(F.broadcast(hot), "_hot", "left")
+            return marked.select(*side.columns, salt.alias("_salt"))
+
+        # The salt comes from the row's values, so a retried task sends each row to the same place.
+        scattered = salted(rows, F.pmod(F.xxhash64(*rows.columns), ways))
+        copied = salted(self.table, F.explode(F.sequence(F.lit(0).cast("long"), ways - 1)))
+        return scattered.join(copied.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
+
+
+def attach(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows with a table of one row per key, through a :class:`Lookup` that is used once."""
+    return Lookup(summary, keys).join(rows, how)
 
 
 def with_preceding(

@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-import datetime
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from rentmill.operators import extraction
 from rentmill.schemas import PAGE_KEY
 from rentmill.settings import DEFAULT_SITE, Site
-from rentmill.sources.inputs import read_bodies, read_table, select_snapshots, spread
+from rentmill.sources.inputs import Cities, Dates, read_bodies, read_table, select_snapshots, spread
 from rentmill.sources.outputs import Outputs
 from rentmill.workspace import materialize
 
@@ -21,8 +18,8 @@ def listing_records(
     output_root: str | None = None,
     *,
     site: Site = DEFAULT_SITE,
-    dates: Iterable[datetime.date | str] | None = None,
-    cities: Iterable[tuple[str, str]] | None = None,
+    dates: Dates = None,
+    cities: Cities = None,
 ) -> DataFrame:
     """Extract every rental unit from the page archive and publish the records.
 

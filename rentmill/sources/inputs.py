@@ -19,6 +19,9 @@ from rentmill.sources import files
 from rentmill.sources.outputs import Outputs
 from rentmill.sources.tree import read_gzip_tree
 
+Dates = Iterable[datetime.date | str] | None
+Cities = Iterable[tuple[str, str]] | None
+
 
 class MissingColumnsError(ValueError):
     """An input lacks declared columns, which Spark would otherwise fill with nulls in silence."""
@@ -69,11 +72,7 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
-def select_snapshots(
-    rows: DataFrame,
-    dates: Iterable[datetime.date | str] | None = None,
-    cities: Iterable[tuple[str, str]] | None = None,
-) -> DataFrame:
+def select_snapshots(rows: DataFrame, dates: Dates = None, cities: Cities = None) -> DataFrame:
     """Keep the given days and (prefecture, city) pairs, by filters that prune partitions."""
     if dates is not None:
         days = [datetime.date.fromisoformat(str(day)) for day in dates]

@@ -63,10 +63,13 @@ class Table:
         """Add ``rows`` in new files."""
         self._write(rows, "append")
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace the partitions that occur in ``rows``, or all of an unpartitioned table."""
+    def overwrite(self, rows: DataFrame, arranged: bool = False) -> None:
+        """Replace the partitions that occur in ``rows``, or all of an unpartitioned table.
+
+        With ``arranged``, the rows are written by the tasks and in the order that they are in.
+        """
         self._finish_interrupted_merges()
-        self._write(rows, "overwrite")
+        self._write(rows, "overwrite", arranged)
 
     def adopt(self, rows: DataFrame) -> None:
         """Take over the rows of an existing dataset, unless the table is already in use.
@@ -143,8 +146,8 @@ class Table:
             self._writer(blank, "overwrite").text(self.path, compression="gzip")
         files.touch(self.spark, f"{journal}/_APPLIED")
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
-        if self.partition_by:
+    def _write(self, rows: DataFrame, mode: str, arranged: bool = False) -> None:
+        if self.partition_by and not arranged:
             # Rebalancing gathers a small partition in one file and splits a hot one over tasks.
             order = [name for name in self.sort_by if name in rows.columns]
             rows = _in_arrival_order(rows).hint("rebalance", *self.partition_by)
