@@ -29,6 +29,9 @@ BUILDING = struct(
 )
 PAGE = struct(title=TEXT, pagination=TEXTS, buildings=ArrayType(BUILDING))
 
+_ELEMENTS = ArrayType(struct(selector=TEXT, text=TEXT, href=TEXT))
+SPARE = ArrayType(struct(elements=_ELEMENTS, units=ArrayType(_ELEMENTS)))
+
 _CELLS_BEFORE_FLOOR = 2
 
 
@@ -79,6 +82,47 @@ def page_title(html: Column | str) -> Column:
     return _scan(html, title, TEXT, ["title"])
 
 
+def page_outline(html: Column | str) -> Column:
+    """The different ``parent>tag`` and ``parent>tag.class`` steps that occur in a body, sorted."""
+
+    def outline(scanner: Scanner, body: str) -> list[str]:
+        scanner.load(body)
+        steps, ancestors = set(), [(DOCUMENT, "")]
+        for element in scanner.inside(DOCUMENT):
+            while scanner.ends[ancestors[-1][0]] < element:
+                ancestors.pop()
+            labels = scanner.labels(element)
+            steps.add((ancestors[-1][1], *labels))
+            ancestors.append((element, labels[0]))
+        return sorted({f"{parent}>{label}" for parent, *labels in steps for label in labels})
+
+    return _scan(html, outline, TEXTS, [])
+
+
+def spare_elements(html: Column | str, markup: Markup) -> Column:
+    """Per building, and per unit in it, the classed elements that ``markup`` has no use for."""
+    in_use = ",".join(astuple(markup))
+
+    def spare(scanner: Scanner, parent: int) -> list[tuple]:
+        used, found, skip_to = set(scanner.all(in_use, parent)), {}, parent
+        for element in scanner.inside(parent):
+            if element in used:
+                skip_to = max(skip_to, scanner.ends[element])
+            elif element > skip_to:
+                for selector in scanner.labels(element)[1:]:
+                    found.setdefault(selector, element)
+        return [(name, scanner.text(at), scanner.attribute(at, "href")) for name, at in found.items()]
+
+    def buildings(scanner: Scanner, body: str) -> list[tuple]:
+        scanner.load(body)
+        return [
+            (spare(scanner, card), [spare(scanner, row) for row in scanner.all(markup.unit, card)])
+            for card in scanner.all(markup.building)
+        ]
+
+    return _scan(html, buildings, SPARE, [markup.building, markup.unit, in_use])
+
+
 def _texts_in(scanner: Scanner, box: int | None, selector: str) -> list[str] | None:
     return None if box is None else [scanner.text(item) for item in scanner.all(selector, box)]
 

@@ -35,14 +35,19 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 
 
 class Scanner:
-    """Indexes one body at a time for a fixed set of ``tag`` or ``tag.class`` selectors.
+    """Indexes one body at a time for a fixed set of selectors.
 
+    A selector is ``tag`` or ``tag.class``, or several such alternatives with commas between them.
     An element is the position of its start tag among the body's tags, so the elements inside it
     are a range of positions. Pages of a site repeat the same few tags, which are analysed once.
     """
 
     def __init__(self, selectors: Iterable[str]):
         self._found: dict[str, list[int]] = {selector: [] for selector in selectors}
+        self._feeds: dict[str, set[str]] = defaultdict(set)
+        for selector in self._found:
+            for alternative in selector.split(","):
+                self._feeds[alternative.strip()].add(selector)
         self._open: dict[str, list[int]] = defaultdict(list)
         self._known: dict[str, tuple] = {}
         self._texts: list[str] = []
@@ -99,9 +104,9 @@ class Scanner:
         return None if element is None else self._known[self._tags[element]][3].get(name)
 
     def labels(self, element: int) -> list[str]:
-        """The element's tag name followed by its classes."""
+        """The simple selectors that match an element: its ``tag``, then each ``tag.class``."""
         name = _NAME.match(self._tags[element])[1].lower()
-        return [name, *(self.attribute(element, "class") or "").split()]
+        return _labels(name, self.attribute(element, "class"))
 
     def _analyse(self, tag: str) -> tuple:
         """The open elements of the tag's name, the selectors it starts, if it ends, attributes."""
@@ -116,14 +121,18 @@ class Scanner:
             for match in _ATTRIBUTE.finditer(tag, rest):
                 attributes[match[1].lower()] = _decode(match[2] or match[3] or match[4] or "")
                 rest = match.end()
-            selectors = {name, *(f"{name}.{word}" for word in attributes.get("class", "").split())}
-            hits = [self._found[selector] for selector in selectors if selector in self._found]
+            fed = (self._feeds.get(label, ()) for label in _labels(name, attributes.get("class")))
+            hits = [self._found[selector] for selector in set().union(*fed)]
             closes = name in _VOID or tag.endswith("/>", rest)
             facts = (self._open[name], hits, closes, attributes)
         self._known[tag] = facts
         return facts
 
 
+def _labels(name: str, classes: str | None) -> list[str]:
+    return [name, *(f"{name}.{word}" for word in (classes or "").split())]
+
+
 def _decode(text: str) -> str:
     if "&" not in text:
         return text

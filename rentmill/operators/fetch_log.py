@@ -13,7 +13,7 @@ from rentmill.functions import page as rules
 from rentmill.functions.clock import after_wait, backoff_seconds, utc_date
 from rentmill.functions.markup import page_title
 from rentmill.operators import extraction
-from rentmill.operators.skew import counter_chunk, earlier_rows
+from rentmill.operators.skew import counter_chunk, earlier_rows, with_preceding
 from rentmill.schemas import RUN_PAGE
 from rentmill.settings import RetryPolicy, Site
 from rentmill.workspace import materialize
@@ -76,6 +76,13 @@ def digest(fetches: DataFrame, site: Site) -> DataFrame:
     return materialize(once(classify(fetches, site), "blocked", "page_count", "records"))
 
 
+def number_attempts(attempts: DataFrame) -> DataFrame:
+    """Add only the ``attempt`` number of :func:`label_attempts`, for which no body is needed."""
+    chunk, count = counter_chunk(attempts, "fetch_seq"), {"attempt": F.lit(1)}
+    counted = with_preceding(attempts, RUN_PAGE, ["fetch_seq"], chunk, sums=count)
+    return counted.withColumn("attempt", (F.col("attempt") + 1).cast("int"))
+
+
 def label_attempts(attempts: DataFrame, retry: RetryPolicy) -> DataFrame:
     """Add each digested attempt's number, the crawler's decision on it and the wait after it.
 

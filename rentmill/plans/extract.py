@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rentmill.operators import extraction
-from rentmill.schemas import PAGE_KEY
+from rentmill.schemas import PAGE_KEY, SNAPSHOT
 from rentmill.settings import DEFAULT_SITE, Site
 from rentmill.sources.inputs import Cities, Dates, read_bodies, read_table, select_snapshots, spread
 from rentmill.sources.outputs import Outputs
@@ -32,6 +33,22 @@ def listing_records(
     return records
 
 
+def partitioned_layout(
+    spark: SparkSession, data_dir: str, output_root: str | None = None, *, site: Site = DEFAULT_SITE
+) -> DataFrame:
+    """Publish the archive's records like :func:`listing_records`, and list the folders they fill."""
+    outputs = Outputs(spark, output_root)
+    listing_records(spark, data_dir, outputs.root, site=site)
+    folder = F.regexp_extract(F.input_file_name(), "((?:[^/]+/){3})[^/]+$", 1).alias("folder")
+    return (
+        outputs.listings()
+        .read()
+        .select(*PAGE_KEY, folder)
+        .groupBy(*SNAPSHOT, "folder")
+        .agg(F.count_distinct("listing_page").alias("pages"), F.count("*").alias("records"))
+    )
+
+
 def building_rows(spark: SparkSession, data_dir: str, *, site: Site = DEFAULT_SITE) -> DataFrame:
     """List the buildings on the archived pages, also those that offer no unit."""
     return extraction.building_rows(read_bodies(spark, data_dir, "raw_pages"), site)

@@ -9,7 +9,11 @@ from typing import Any
 
 @dataclass(frozen=True)
 class Markup:
-    """The elements of a result page that hold each value, written as ``tag.class``."""
+    """The elements of a result page that hold each value.
+
+    Each is written ``tag.class``. While a site changes its markup, give the old and the new one
+    with a comma between them.
+    """
 
     pagination: str = "ol.pagination-parts"
     building: str = "div.cassetteitem"

@@ -38,6 +38,10 @@ class Table:
     sort_by: Sequence[str] = ()
     file_format: str = "parquet"
 
+    def has_data(self) -> bool:
+        """Whether any partition has been written."""
+        return bool(self._top_folders())
+
     def read(self) -> DataFrame:
         """All rows; none if the table was never written."""
         return self._load([self.path] if files.exists(self.spark, self.path) else [])
@@ -77,7 +81,7 @@ class Table:
         An adoption that was stopped halfway is done again.
         """
         started, finished = f"{self.path}/_ADOPTING", f"{self.path}/_ADOPTED"
-        in_use = self._top_folders() and not files.exists(self.spark, started)
+        in_use = self.has_data() and not files.exists(self.spark, started)
         if in_use or files.exists(self.spark, finished):
             return
         files.touch(self.spark, started)
@@ -87,7 +91,7 @@ class Table:
     def merge(self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> None:
         """Set each partition that occurs in ``rows`` to ``reduce`` of its old and new rows."""
         self._finish_interrupted_merges()
-        if self._top_folders():
+        if self.has_data():
             self._rewrite(reduce(self.read_partitions(rows).unionByName(rows)))
         else:
             self._write(reduce(rows), "overwrite")
@@ -95,7 +99,7 @@ class Table:
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Replace all stored rows of each ``key`` in ``rows``. Other keys stay as they are."""
         self._finish_interrupted_merges()
-        if self._top_folders():
+        if self.has_data():
             rows = materialize(rows)
             self._rewrite(replace_keys(self.read_partitions(rows), rows.select(*key), rows))
         else:
@@ -110,7 +114,7 @@ class Table:
         if self.file_format != "json":
             raise ValueError("rows can only be withdrawn from JSON Lines tables")
         self._finish_interrupted_merges()
-        if self._top_folders():
+        if self.has_data():
             stored = self.read_partitions(keys)
             self._rewrite(replace_keys(stored, keys, rows), shrinking=stored)
         else:
