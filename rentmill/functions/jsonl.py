@@ -5,14 +5,14 @@ from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import VariantType
+from pyspark.sql.types import ArrayType, VariantType
 
-from rentmill.schemas import INT, LONG, RECORD, TEXT, TEXTS, struct
+from rentmill.schemas import INT, RECORD, TEXT, TEXTS, struct
 
 # How a variant describes the JSON values that are right for each column type.
 _JSON_TYPES = {INT: ["BIGINT"], TEXT: ["STRING"], TEXTS: ["ARRAY<STRING>", "ARRAY<VOID>"]}
 
-_SEALED = struct(fields=struct(**dict.fromkeys(RECORD.names, VariantType())), seal=LONG)
+_SEALED = ArrayType(struct(**dict.fromkeys([*RECORD.names, "seal"], VariantType())))
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -25,24 +25,25 @@ def decode_line(line: Column) -> Column:
     """Parse a line for :func:`checked_record`.
 
     Left to itself, Spark's JSON parser turns numbers into strings and ignores whatever follows an
-    object. So the fields are read as variants, which keep their JSON type, and the line is wrapped
-    in an object whose last member, a hash of the line, is reached only if nothing trails.
+    object. So the fields are read as variants, which keep their JSON type, and the line is put in
+    a list before a seal, a hash of the line, which comes second only if nothing trails.
     """
     seal = F.xxhash64(line).cast("string")
-    wrapped = F.concat(F.lit('{"fields":'), line, F.lit(',"seal":'), seal, F.lit("}"))
+    wrapped = F.concat(F.lit("["), line, F.lit(',{"seal":'), seal, F.lit("}]"))
     return F.from_json(wrapped, _SEALED, _STRICT)
 
 
 def is_whole_object(decoded: Column, line: Column) -> Column:
     """Whether the line is exactly one JSON object."""
-    return decoded["seal"].eqNullSafe(F.xxhash64(line)) & decoded["fields"].isNotNull()
+    seal = F.try_variant_get(F.get(decoded, 1)["seal"], "$", "bigint")
+    return seal.eqNullSafe(F.xxhash64(line)) & F.get(decoded, 0).isNotNull()
 
 
 def checked_record(decoded: Column) -> Column:
     """The record in a decoded line, or null if a field is missing, null or of another type."""
     values, checks = [], []
     for field in RECORD:
-        raw = decoded["fields"][field.name]
+        raw = F.get(decoded, 0)[field.name]
         value = F.try_variant_get(raw, "$", field.dataType.simpleString())
         values.append(value.alias(field.name))
         checks.append(F.schema_of_variant(raw).isin(_JSON_TYPES[field.dataType]))

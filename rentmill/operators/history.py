@@ -101,7 +101,7 @@ def snapshot_changes(listings: DataFrame) -> DataFrame:
 
     stayed = (F.col("before.crawl_date") == F.col("previous_date")).eqNullSafe(True)
     differs = {name: stayed & (F.col(name) != F.col(f"before.{name}")) for name in CONTENT}
-    arrives = ~stayed | F.greatest(*differs.values())
+    arrives = F.col("previous_date").isNotNull() & (~stayed | F.greatest(*differs.values()))
     leaves = F.col("next_date").isNotNull() & ~F.col("next_seen").eqNullSafe(F.col("next_date"))
     arrival = F.struct(
         "crawl_date",
