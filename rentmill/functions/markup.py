@@ -7,16 +7,18 @@ means that an element is absent and ``""`` that it is there but empty.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from dataclasses import astuple
+from functools import partial
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
-from rentmill.functions.scanner import DOCUMENT, Scanner
+from rentmill.functions.scanner import ABSENT, Elements
 from rentmill.schemas import PRICES, TEXT, TEXTS, struct
 from rentmill.settings import Markup
 
@@ -29,116 +31,136 @@ BUILDING = struct(
 )
 PAGE = struct(title=TEXT, pagination=TEXTS, buildings=ArrayType(BUILDING))
 
-_ELEMENTS = ArrayType(struct(selector=TEXT, text=TEXT, href=TEXT))
-SPARE = ArrayType(struct(elements=_ELEMENTS, units=ArrayType(_ELEMENTS)))
+_ELEMENT = struct(selectors=TEXTS, text=TEXT, href=TEXT)
+_SPARE = struct(elements=ArrayType(_ELEMENT), units=ArrayType(ArrayType(_ELEMENT)))
 
 _CELLS_BEFORE_FLOOR = 2
 
+# Arrow batches are scanned in slices of about this size, which keeps the working arrays small.
+_SLICE_BYTES = 4 << 20
+
 
 def parse_page(html: Column | str, markup: Markup) -> Column:
     """A body as a :data:`PAGE` struct. Null and non-HTML bodies have no elements."""
-    spans = [getattr(markup, name) for name in UNIT_SPANS]
-
-    def unit(scanner: Scanner, row: int) -> tuple:
-        text, first = scanner.text, scanner.first
-        return (
-            *[text(first(span, row)) for span in spans],
-            scanner.attribute(first(markup.link, row), "href"),
-            text(first("td", row, _CELLS_BEFORE_FLOOR)),
-        )
+    return _scan(html, partial(read_pages, markup=markup), PAGE)
 
-    def building(scanner: Scanner, card: int) -> tuple:
-        return (
-            scanner.text(scanner.first(markup.property_name, card)),
-            scanner.text(scanner.first(markup.location, card)),
-            _texts_in(scanner, scanner.first(markup.station_box, card), markup.station),
-            _texts_in(scanner, scanner.first(markup.facts_box, card), "div"),
-            [unit(scanner, row) for row in scanner.all(markup.unit, card)],
-        )
 
-    def page(scanner: Scanner, body: str) -> tuple:
-        scanner.load(body)
-        return (
-            scanner.text(scanner.first("title")),
-            _texts_in(scanner, scanner.first(markup.pagination), "li"),
-            [building(scanner, card) for card in scanner.all(markup.building)],
-        )
+def page_title(html: Column | str) -> Column:
+    """Only the title of :func:`parse_page`, at a fraction of its cost."""
+    return _scan(html, read_titles, TEXT)
 
-    return _scan(html, page, PAGE, ["title", "li", "div", "td", *astuple(markup)])
 
+def page_outline(html: Column | str) -> Column:
+    """The different ``parent>tag`` and ``parent>tag.class`` steps that occur in a body."""
+    return F.array_distinct(F.flatten(_scan(html, read_outlines, ArrayType(TEXTS))))
 
-def page_title(html: Column | str) -> Column:
-    """Only the title of :func:`parse_page`, at a fraction of its cost."""
 
-    def title(scanner: Scanner, body: str) -> str | None:
-        # Nothing that follows can change the first title once it has been closed.
-        head, end_tag, _ = body.partition("</title>")
-        scanner.load(head + end_tag)
-        element = scanner.first("title")
-        if end_tag and (element is None or scanner.ends[element] == scanner.ends[DOCUMENT]):
-            scanner.load(body)
-        return scanner.text(scanner.first("title"))
+def spare_elements(html: Column | str, markup: Markup) -> Column:
+    """Per building, and per unit in it, the classed elements that ``markup`` has no use for."""
+    return _scan(html, partial(read_spare_elements, markup=markup), ArrayType(_SPARE))
 
-    return _scan(html, title, TEXT, ["title"])
 
+def read_pages(bodies: list[bytes], markup: Markup) -> pa.Array:
+    """:func:`parse_page` for one batch."""
+    page = Elements(bodies)
 
-def page_outline(html: Column | str) -> Column:
-    """The different ``parent>tag`` and ``parent>tag.class`` steps that occur in a body, sorted."""
+    def text(selector: str, parents: np.ndarray, skip: int = 0) -> pa.Array:
+        return page.text(page.first(selector, parents, skip))
 
-    def outline(scanner: Scanner, body: str) -> list[str]:
-        scanner.load(body)
-        steps, ancestors = set(), [(DOCUMENT, "")]
-        for element in scanner.inside(DOCUMENT):
-            while scanner.ends[ancestors[-1][0]] < element:
-                ancestors.pop()
-            labels = scanner.labels(element)
-            steps.add((ancestors[-1][1], *labels))
-            ancestors.append((element, labels[0]))
-        return sorted({f"{parent}>{label}" for parent, *labels in steps for label in labels})
+    def texts(box: str, selector: str, parents: np.ndarray) -> pa.Array:
+        return page.each(page.matching(selector), page.first(box, parents), page.text)
 
-    return _scan(html, outline, TEXTS, [])
+    def units(rows: np.ndarray) -> pa.Array:
+        return _structs(
+            UNIT,
+            *(text(getattr(markup, name), rows) for name in UNIT_SPANS),
+            page.href(page.first(markup.link, rows)),
+            text("td", rows, _CELLS_BEFORE_FLOOR),
+        )
 
+    def buildings(cards: np.ndarray) -> pa.Array:
+        return _structs(
+            BUILDING,
+            text(markup.property_name, cards),
+            text(markup.location, cards),
+            texts(markup.station_box, markup.station, cards),
+            texts(markup.facts_box, "div", cards),
+            page.each(page.matching(markup.unit), cards, units),
+        )
 
-def spare_elements(html: Column | str, markup: Markup) -> Column:
-    """Per building, and per unit in it, the classed elements that ``markup`` has no use for."""
-    in_use = ",".join(astuple(markup))
-
-    def spare(scanner: Scanner, parent: int) -> list[tuple]:
-        used, found, skip_to = set(scanner.all(in_use, parent)), {}, parent
-        for element in scanner.inside(parent):
-            if element in used:
-                skip_to = max(skip_to, scanner.ends[element])
-            elif element > skip_to:
-                for selector in scanner.labels(element)[1:]:
-                    found.setdefault(selector, element)
-        return [(name, scanner.text(at), scanner.attribute(at, "href")) for name, at in found.items()]
-
-    def buildings(scanner: Scanner, body: str) -> list[tuple]:
-        scanner.load(body)
-        return [
-            (spare(scanner, card), [spare(scanner, row) for row in scanner.all(markup.unit, card)])
-            for card in scanner.all(markup.building)
-        ]
-
-    return _scan(html, buildings, SPARE, [markup.building, markup.unit, in_use])
-
-
-def _texts_in(scanner: Scanner, box: int | None, selector: str) -> list[str] | None:
-    return None if box is None else [scanner.text(item) for item in scanner.all(selector, box)]
-
-
-def _scan(
-    html: Column | str,
-    read: Callable[[Scanner, str], object],
-    result: DataType,
-    selectors: Iterable[str],
-) -> Column:
-    arrow_type = to_arrow_type(result)
-
-    def scan_html(bodies: pa.Array) -> pa.Array:
-        scanner = Scanner(selectors)
-        raw = (body.as_py() or b"" for body in bodies.cast(pa.large_binary()))
-        return pa.array([read(scanner, body.decode(errors="replace")) for body in raw], arrow_type)
+    return _structs(
+        PAGE,
+        text("title", page.bodies),
+        texts(markup.pagination, "li", page.bodies),
+        page.each(page.matching(markup.building), page.bodies, buildings),
+    )
+
+
+def read_titles(bodies: list[bytes]) -> pa.Array:
+    """:func:`page_title` for one batch. Nothing that follows a closed title can change it."""
+    heads = Elements([body[: body.find(b"</title>") + len(b"</title>")] for body in bodies])
+    titles = heads.first("title", heads.bodies)
+    body_ends = heads.ends[heads.bodies]
+    unsure = (titles == ABSENT) | (heads.ends[titles] == body_ends)
+    whole = Elements([bodies[at] for at in np.flatnonzero(unsure)])
+    late = whole.text(whole.first("title", whole.bodies))
+    return pc.replace_with_mask(heads.text(titles), unsure, late)
+
+
+def read_outlines(bodies: list[bytes]) -> pa.Array:
+    """:func:`page_outline` for one batch, as one list of steps per distinct parent and child."""
+    page = Elements(bodies)
+    children, shapes = page.matching("*"), len(page.labels)
+    pairs = np.zeros(len(page.shape), np.int64)
+    pairs[children] = page.shape[page.enclosing(children, children)] * shapes + page.shape[children]
+    in_body = np.searchsorted(page.bodies, children) * shapes**2 + pairs[children]
+    distinct = np.sort(children[np.unique(in_body, return_index=True)[1]])
+
+    def steps(elements: np.ndarray) -> pa.Array:
+        known, places = np.unique(pairs[elements], return_inverse=True)
+        sides = ((page.labels[pair // shapes] or [""], page.labels[pair % shapes]) for pair in known)
+        names = [[f"{parent[0]}>{label}" for label in child] for parent, child in sides]
+        return pa.array(names, pa.list_(pa.string())).take(places)
+
+    return page.each(distinct, page.bodies, steps)
+
+
+def read_spare_elements(bodies: list[bytes], markup: Markup) -> pa.Array:
+    """:func:`spare_elements` for one batch."""
+    page = Elements(bodies)
+    selectors = pa.array([labels[1:] for labels in page.labels], pa.list_(pa.string()))
+    used = page.matching(",".join(astuple(markup)))
+    classed = np.flatnonzero(selectors.value_lengths().to_numpy()[page.shape])
+    unused = np.setdiff1d(classed, used)
+    owners = page.enclosing(unused, used)
+
+    def describe(elements: np.ndarray) -> pa.Array:
+        names = selectors.take(page.shape[elements])
+        return _structs(_ELEMENT, names, page.text(elements), page.href(elements))
+
+    def spare(parents: np.ndarray) -> pa.Array:
+        return page.each(unused[np.isin(owners, parents)], parents, describe)
+
+    def buildings(cards: np.ndarray) -> pa.Array:
+        return _structs(_SPARE, spare(cards), page.each(page.matching(markup.unit), cards, spare))
+
+    return page.each(page.matching(markup.building), page.bodies, buildings)
+
+
+def _structs(schema: StructType, *columns: pa.Array) -> pa.Array:
+    return pa.StructArray.from_arrays(columns, schema.names)
+
+
+def _scan(html: Column | str, read: Callable[[list[bytes]], pa.Array], result: DataType) -> Column:
+    def scan_html(batch: pa.Array) -> pa.Array:
+        bodies = batch.cast(pa.large_binary()).fill_null(b"").to_pylist()
+        try:
+            batch.validate(full=True)
+        except pa.ArrowInvalid:
+            bodies = [body.decode(errors="replace").encode() for body in bodies]
+        slices = np.cumsum([len(body) for body in bodies]) // _SLICE_BYTES
+        cuts = [0, *(np.flatnonzero(np.diff(slices)) + 1), len(bodies)]
+        return pa.concat_arrays([read(bodies[start:stop]) for start, stop in zip(cuts, cuts[1:])])
 
     # The flag keeps the optimizer from copying the call into filters, which would scan twice.
     return F.arrow_udf(scan_html, result).asNondeterministic()(html)

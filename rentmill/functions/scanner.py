@@ -1,140 +1,212 @@
-"""Finds elements in forgiving HTML. This is the one per-row step that Spark has no function for.
+"""Finds elements in forgiving HTML, the one step of extraction that Spark has no function for.
 
 An end tag closes the nearest open element of its name and all that is open inside it, a stray end
 tag is ignored, and what is never closed runs to the end. Comments, scripts and styles hold neither
-elements nor text. A body is scanned in time linear in its size, and no body makes the scan fail.
+elements nor text. No body makes the scan fail.
+
+A whole batch of bodies is scanned at once, as arrays. Python only looks at each distinct tag, and at
+the few places where the markup is irregular.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from rentmill.functions.text import WHITE_SPACE
 
-DOCUMENT = -1
+ABSENT = -1
 
+_EQUALS = r"""\s*+=\s*+["']?+"""
+_VALUE = r"""(?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+"""
 _TAG = re.compile(
-    r"""(<(?:
-          /[^>]*+>?
-        | (?i:script)[\s/>].*?(?:</(?i:script)(?=[\s/>])[^>]*+>?|\Z)
-        | (?i:style)[\s/>].*?(?:</(?i:style)(?=[\s/>])[^>]*+>?|\Z)
-        | [a-zA-Z][^>=]*+(?:=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+)[^>=]*+)*+>?
-        | !--(?:-?>|.*?(?:--!?>|\Z))
-        | [!?][^>]*+>?
-    ))""",
-    re.ASCII | re.DOTALL | re.VERBOSE,
+    rf"""<(?:
+          (?P<raw>script|style)[\s/>].*?</(?P=raw)(?=[\s/>])[^>]*+
+        | (?!(?:script|style)[\s/>])(?P<start>[a-z][^\s/>]*+)
+          (?>\s*+(?:
+              class{_EQUALS}(?P<classes>{_VALUE})["']?
+            | href(?:{_EQUALS}|(?=[\s>]))(?P<href>{_VALUE})["']?
+            | [^\s/>=]++ | {_EQUALS}(?:{_VALUE})["']? | /(?!>)
+          ))*\s*+(?P<empty>/)?
+        | /(?P<end>[a-z][^\s/>]*+)?[^>]*+
+        | !--(?:-?|.*?--!?)
+        | (?!!--)[!?][^>]*+
+    )>""".encode(),
+    re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
-_NAME = re.compile(r"</?([a-zA-Z][^\s/>]*)", re.ASCII)
-_ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"?|'([^']*)'?|([^\s>]*)))?""", re.ASCII)
+_PARTS = [_TAG.groupindex[name] for name in ("start", "end", "classes", "empty", "href")]
+_BLANK = (None,) * len(_PARTS)
+_BEGINS_TAG = np.array([bytes([byte]).isalpha() or byte in b"/!?" for byte in range(256)])
 _LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 # The HTML elements that never have content.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 
-class Scanner:
-    """Indexes one body at a time for a fixed set of selectors.
+class Elements:
+    """The elements of a batch of bodies, which must be valid UTF-8 and not null.
 
-    A selector is ``tag`` or ``tag.class``, or several such alternatives with commas between them.
-    An element is the position of its start tag among the body's tags, so the elements inside it
-    are a range of positions. Pages of a site repeat the same few tags, which are analysed once.
+    An element is the number of its start tag among all tags of the batch, so what lies inside it is
+    a range of numbers, up to its entry in ``ends``. Each body is an element too, one of ``bodies``.
+    Methods take and give arrays of elements, in which :data:`ABSENT` stands for none.
     """
 
-    def __init__(self, selectors: Iterable[str]):
-        self._found: dict[str, list[int]] = {selector: [] for selector in selectors}
-        self._feeds: dict[str, set[str]] = defaultdict(set)
-        for selector in self._found:
-            for alternative in selector.split(","):
-                self._feeds[alternative.strip()].add(selector)
-        self._open: dict[str, list[int]] = defaultdict(list)
-        self._known: dict[str, tuple] = {}
-        self._texts: list[str] = []
-        self._tags: list[str] = []
-        self.ends: dict[int, int] = {}
-
-    def load(self, body: str) -> None:
-        """Match the body's start and end tags and note where each selector occurs."""
-        pieces = _TAG.split(body)
-        self._texts, self._tags = pieces[::2], pieces[1::2]
-        self.ends = ends = {DOCUMENT: len(self._tags)}
-        for positions in self._found.values():
-            positions.clear()
-        known, stack = self._known, []
-        for position, tag in enumerate(self._tags):
-            namesakes, hits, closes, _ = known.get(tag) or self._analyse(tag)
-            if hits is not None:
-                namesakes.append(position)
-                stack.append(namesakes)
-                for positions in hits:
-                    positions.append(position)
-            if closes and namesakes:
-                while (innermost := stack.pop()) is not namesakes:
-                    ends[innermost.pop()] = position
-                ends[namesakes.pop()] = position
-        for namesakes in stack:
-            ends[namesakes.pop()] = ends[DOCUMENT]
-
-    def all(self, selector: str, parent: int = DOCUMENT) -> list[int]:
-        """The matching elements at any depth inside ``parent``, in document order."""
-        found = self._found[selector]
-        return found[bisect_left(found, parent + 1) : bisect_left(found, self.ends[parent])]
-
-    def first(self, selector: str, parent: int = DOCUMENT, skip: int = 0) -> int | None:
-        """The first matching element inside ``parent`` after ``skip`` others, if there is one."""
-        found = self._found[selector]
-        index = bisect_left(found, parent + 1) + skip
-        return found[index] if index < len(found) and found[index] < self.ends[parent] else None
-
-    def inside(self, parent: int) -> list[int]:
-        """All elements inside ``parent``, selected or not, in document order."""
-        return [element for element in range(parent + 1, self.ends[parent]) if element in self.ends]
-
-    def text(self, element: int | None) -> str | None:
-        """All text in an element, decoded and stripped; ``None`` for an absent element."""
-        if element is None:
-            return None
-        pieces = self._texts[element + 1 : self.ends[element] + 1]
-        text = "".join(pieces)
-        return ("".join(map(_decode, pieces)) if "&" in text else text).strip()
-
-    def attribute(self, element: int | None, name: str) -> str | None:
-        """An attribute's decoded value; ``None`` if it or the element is absent."""
-        return None if element is None else self._known[self._tags[element]][3].get(name)
-
-    def labels(self, element: int) -> list[str]:
-        """The simple selectors that match an element: its ``tag``, then each ``tag.class``."""
-        name = _NAME.match(self._tags[element])[1].lower()
-        return _labels(name, self.attribute(element, "class"))
-
-    def _analyse(self, tag: str) -> tuple:
-        """The open elements of the tag's name, the selectors it starts, if it ends, attributes."""
-        head = _NAME.match(tag)
-        name = head[1].lower() if head and tag.endswith(">") else None
-        if name in (None, "script", "style"):
-            facts = (None, None, False, None)
-        elif tag[1] == "/":
-            facts = (self._open[name], None, True, None)
-        else:
-            attributes, rest = {}, head.end()
-            for match in _ATTRIBUTE.finditer(tag, rest):
-                attributes[match[1].lower()] = _decode(match[2] or match[3] or match[4] or "")
-                rest = match.end()
-            fed = (self._feeds.get(label, ()) for label in _labels(name, attributes.get("class")))
-            hits = [self._found[selector] for selector in set().union(*fed)]
-            closes = name in _VOID or tag.endswith("/>", rest)
-            facts = (self._open[name], hits, closes, attributes)
-        self._known[tag] = facts
-        return facts
-
-
-def _labels(name: str, classes: str | None) -> list[str]:
-    return [name, *(f"{name}.{word}" for word in (classes or "").split())]
+    def __init__(self, bodies: list[bytes]):
+        # A blank tag in front of each body, and one after the last, marks the borders.
+        source = b"<!>".join([b"", *bodies, b""])
+        borders = np.cumsum([0, *(len(body) + 3 for body in bodies)])
+        starts, stops, self._codes, self._tags = _find_tags(source, borders)
+        borders = np.searchsorted(starts, borders)
+        self.bodies = borders[:-1]
+
+        # Tags that differ only in other attributes than their class have the same shape.
+        shapes: dict[tuple, int] = {}
+        numbers = [shapes.setdefault(tag[:-1], len(shapes)) for tag in self._tags]
+        self.shape = np.take(numbers, self._codes)
+        self.labels, steps = _read_shapes(shapes)
+        self.ends = _match_tags(steps[self.shape], borders)
+
+        texts = _slices(source, stops, np.append(starts[1:], len(source))).view(pa.large_string())
+        _, offsets, content = _decode_all(texts).buffers()
+        self._offsets, self._text = np.frombuffer(offsets, np.int64), np.frombuffer(content, np.uint8)
+
+    def matching(self, selector: str) -> np.ndarray:
+        """All elements that match ``*``, ``tag``, ``tag.class`` or a comma-separated list of such."""
+        wanted = {alternative.strip() for alternative in selector.split(",")}
+        hits = [bool(labels) and not wanted.isdisjoint(["*", *labels]) for labels in self.labels]
+        return np.flatnonzero(np.array(hits).take(self.shape, mode="clip"))
+
+    def first(self, selector: str, parents: np.ndarray, skip: int = 0) -> np.ndarray:
+        """Per parent, the first match at any depth inside it, after ``skip`` others."""
+        found = np.append(self.matching(selector), [len(self.ends)] * (skip + 1))
+        following = found[np.searchsorted(found, parents, "right") + skip]
+        return np.where((parents != ABSENT) & (following < self.ends[parents]), following, ABSENT)
+
+    def each(
+        self, found: np.ndarray, parents: np.ndarray, read: Callable[[np.ndarray], pa.Array]
+    ) -> pa.ListArray:
+        """Per parent, ``read`` of those ``found`` elements that lie inside it; null if it is absent."""
+        low, high = np.searchsorted(found, parents, "right"), np.searchsorted(found, self.ends[parents])
+        offsets, members = _ranges(low, np.where(parents == ABSENT, low, high))
+        absent = pa.array(parents == ABSENT)
+        return pa.ListArray.from_arrays(offsets, read(found[members]), mask=absent)
+
+    def text(self, elements: np.ndarray) -> pa.Array:
+        """All text in each element, decoded and stripped; null for an absent one."""
+        offsets, places = _ranges(self._offsets[elements], self._offsets[self.ends[elements]])
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(self._text[places])]
+        texts = pa.Array.from_buffers(pa.large_string(), len(elements), buffers).cast(pa.string())
+        return pc.if_else(elements == ABSENT, None, pc.utf8_trim(texts, WHITE_SPACE))
+
+    def href(self, elements: np.ndarray) -> pa.Array:
+        """Each element's decoded ``href``; null if it has none or is absent."""
+        values = [self._tags[code][-1] for code in self._codes[elements].tolist()]
+        return _decode_all(pa.array(values, pa.string()))
+
+    def enclosing(self, elements: np.ndarray, among: np.ndarray) -> np.ndarray:
+        """Per element, the innermost one of ``among`` that holds it, or else its body."""
+        among = np.union1d(among, self.bodies)
+        closings, size = np.sort(self.ends[among]), len(self.ends)
+
+        def depth(at: np.ndarray) -> np.ndarray:
+            return np.searchsorted(among, at) - np.searchsorted(closings, at)
+
+        levels = np.sort(np.where(np.isin(among, self.bodies), 0, depth(among)) * size + among)
+        return levels[np.searchsorted(levels, (depth(elements) - 1) * size + elements) - 1] % size
+
+
+def _find_tags(source: bytes, borders: np.ndarray) -> tuple:
+    """Where each tag starts and stops, its place among the distinct tags, and their parts."""
+    raw = np.frombuffer(source, np.uint8)
+    marks = np.flatnonzero((raw == ord("<")) | (raw == ord(">")))
+    marks = marks[(raw[marks] == ord(">")) | _BEGINS_TAG[raw.take(marks + 1, mode="clip")]]
+    opening = np.flatnonzero(raw[marks] == ord("<"))
+    starts, stops = marks[opening], marks[opening + 1]
+    stops += raw[stops] == ord(">")
+    guesses = _slices(source, starts, stops).dictionary_encode()
+    codes = guesses.indices.to_numpy().astype(np.intp)
+    tags = [tag and tag.group(*_PARTS) for tag in map(_TAG.match, guesses.dictionary.to_numpy(False))]
+
+    # Scripts, comments and quoted brackets reach past the next bracket, and swallow false tags.
+    real, reached = np.ones(len(starts), bool), 0
+    unsure = np.flatnonzero(np.take([tag is None for tag in tags], codes))
+    limits = borders[np.searchsorted(borders, starts[unsure])]
+    for at, start, limit in zip(unsure.tolist(), starts[unsure].tolist(), limits.tolist()):
+        if start >= reached:
+            tag, codes[at] = _TAG.match(source, start, limit), len(tags)
+            tags.append(tag.group(*_PARTS) if tag else _BLANK)
+            stops[at] = reached = tag.end() if tag else limit
+            real[at + 1 : starts.searchsorted(reached)] = False
+    return starts[real], stops[real], codes[real], [tag or _BLANK for tag in tags]
+
+
+def _read_shapes(shapes: dict[tuple, int]) -> tuple[list[list[str]], np.ndarray]:
+    """Per shape, the selectors it answers to, and its step: +n opens name n, -n closes it."""
+    labels, steps, numbers = [], [], {}
+    for start, end, classes, empty in shapes:
+        name = (start or end or b"").decode().lower()
+        words = _decode((classes or b"").decode()).split()
+        labels.append([name, *(f"{name}.{word}" for word in words)] if start else [])
+        direction = -1 if end else int(bool(start) and not empty and name not in _VOID)
+        steps.append(direction * numbers.setdefault(name, len(numbers) + 2))
+    return labels, np.array(steps, np.int32)
+
+
+def _match_tags(steps: np.ndarray, borders: np.ndarray) -> np.ndarray:
+    """Per tag, the tag that ends its element; itself if it has no content."""
+    ends = np.arange(len(steps))
+    steps[borders] = 1
+    places = np.flatnonzero(steps)
+    steps = steps[places]
+    # A start tag right before its own end tag needs no stack, and without the two, more are so.
+    while len(pairs := np.flatnonzero((steps[:-1] > 0) & (steps[:-1] == -steps[1:]))) > len(steps) / 64:
+        ends[places[pairs]] = places[pairs + 1]
+        steps[pairs] = steps[pairs + 1] = 0
+        left = np.flatnonzero(steps != 0)
+        places, steps = places[left], steps[left]
+
+    stack, open_by_name = [], defaultdict(list)
+    for place, step in zip(places.tolist(), steps.tolist()):
+        namesakes, closed = open_by_name[abs(step)], None
+        # A border both ends one body and starts the next.
+        if step <= 1 and namesakes:
+            while closed is not namesakes:
+                closed = stack.pop()
+                ends[closed.pop()] = place
+        if step > 0:
+            namesakes.append(place)
+            stack.append(namesakes)
+    return ends
+
+
+def _slices(source: bytes, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
+    """Pieces of the source that follow each other without overlap."""
+    cuts = np.column_stack([starts, stops]).ravel()
+    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(source)]
+    pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
+    return pieces.take(np.arange(0, len(cuts), 2))
+
+
+def _ranges(low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of many ranges laid end to end, preceded by the offsets at which each begins."""
+    lengths = np.maximum(high - low, 0)
+    offsets = np.append(0, np.cumsum(lengths))
+    return offsets, np.repeat(low - offsets[:-1], lengths) + np.arange(offsets[-1])
+
+
+def _decode_all(texts: pa.Array) -> pa.Array:
+    escaped = pc.match_substring(texts, "&")
+    distinct = texts.filter(escaped).dictionary_encode()
+    decoded = pa.array(map(_decode, distinct.dictionary.to_pylist()), texts.type)
+    return pc.replace_with_mask(texts, escaped, decoded.take(distinct.indices))
 
 
 def _decode(text: str) -> str:
-    if "&" not in text:
-        return text
     # Eight digits are already beyond Unicode, and Python refuses to convert thousands of them.
     return html.unescape(_LONG_NUMBER.sub(r"&#\1", text) if "&#" in text else text)

@@ -39,11 +39,11 @@ def partitioned_layout(
     """Publish the archive's records like :func:`listing_records`, and list the folders they fill."""
     outputs = Outputs(spark, output_root)
     listing_records(spark, data_dir, outputs.root, site=site)
-    folder = F.regexp_extract(F.input_file_name(), "((?:[^/]+/){3})[^/]+$", 1).alias("folder")
+    folder = F.substring_index(F.substring_index(F.input_file_name(), "/", -4), "/", 3)
     return (
         outputs.listings()
         .read()
-        .select(*PAGE_KEY, folder)
+        .select(*PAGE_KEY, folder.alias("folder"))
         .groupBy(*SNAPSHOT, "folder")
         .agg(F.count_distinct("listing_page").alias("pages"), F.count("*").alias("records"))
     )
