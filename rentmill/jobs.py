@@ -52,16 +52,20 @@ JOBS: dict[str, Job] = {
 def plain_sql() -> dict[str, str]:
     """What jobs return with default settings, stated naively in DuckDB SQL over the input tables.
 
-    Each statement lies in the ``sql`` folder beside its job, and may use the terms that are defined
-    once in ``plans/sql/terms.sql``. The tests hold the jobs to these statements.
+    Each statement lies in the ``sql`` folder beside its job. The tests hold the jobs to them.
     """
-    terms = (resources.files("rentmill.plans") / "sql/terms.sql").read_text(encoding="utf-8")
     found = {
         name: resources.files(job.__module__.rpartition(".")[0]) / f"sql/{name}.sql"
         for name, job in JOBS.items()
     }
     return {
-        name: f"{terms}SELECT * FROM (\n{file.read_text(encoding='utf-8')})"
+        name: with_sql_terms(file.read_text(encoding="utf-8"))
         for name, file in found.items()
         if file.is_file()
     }
+
+
+def with_sql_terms(statement: str) -> str:
+    """A DuckDB statement that may use the shared definitions of sightings, snapshots and the like."""
+    terms = (resources.files("rentmill.plans") / "sql/terms.sql").read_text(encoding="utf-8")
+    return f"{terms}SELECT * FROM (\n{statement})"

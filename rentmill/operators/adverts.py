@@ -4,8 +4,8 @@ A *snapshot* is one city's records of one day, and an *advert* is one link withi
 pages and reruns show an advert several times a day; its *sighting* is the one row chosen for that
 day. It is *live* if it is in its city's last snapshot.
 
-Rows are chosen by aggregation, never by a window, so that a placeholder link which thousands of
-units share is reduced in every task before it is shuffled.
+Every task makes its own choice before the shuffle, so a placeholder link that thousands of units
+share does not pile up anywhere.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from rentmill.functions import display
 from rentmill.functions.clock import parse_crawl_ts
-from rentmill.operators.skew import attach
+from rentmill.operators.skew import attach, greatest_per_key
 from rentmill.schemas import ADVERT, CITY, CONTENT, LISTINGS, PAGE_KEY, SNAPSHOT
 
 # Of an advert's rows of one day, the sighting is the greatest in these columns.
@@ -77,9 +77,8 @@ def first_sighting(fields: Sequence[str]) -> Column:
 
 def sightings(listings: DataFrame, *fields: str) -> DataFrame:
     """One row per advert and day, with the given record fields."""
-    row = F.max(F.struct(*deciding_columns(fields))).alias("row")
-    chosen = listings.groupBy(*BY_ADVERT, "crawl_date").agg(row)
-    return chosen.select("crawl_date", *ADVERT, *(f"row.{name}" for name in fields))
+    chosen = greatest_per_key(listings, [*BY_ADVERT, "crawl_date"], deciding_columns(fields))
+    return chosen.select("crawl_date", *ADVERT, *fields)
 
 
 def daily_rows(listings: DataFrame) -> DataFrame:
@@ -94,8 +93,8 @@ def daily_rows(listings: DataFrame) -> DataFrame:
 
 def latest_rows(listings: DataFrame, *fields: str) -> DataFrame:
     """One row per advert ever seen, with the given fields of its last sighting."""
-    chosen = listings.groupBy(*BY_ADVERT).agg(last_sighting(fields).alias("row"))
-    return chosen.select(*ADVERT, *(f"row.{name}" for name in fields))
+    chosen = greatest_per_key(listings, BY_ADVERT, ["crawl_date", *deciding_columns(fields)])
+    return chosen.select(*ADVERT, *fields)
 
 
 def live_rows(listings: DataFrame, *fields: str) -> DataFrame:

@@ -63,7 +63,8 @@ def learn_selectors(damaged: DataFrame, listings: DataFrame, site: Site) -> Data
         .withColumn("field", F.explode("lacking"))
         .withColumn("element", F.explode(nearby))
         .where(href.contains(site.advert_path))
-        .select(*CITY, url_key(detail_url(href, site)).alias("url_key"), "field", "element.*")
+        .withColumn("url_key", url_key(detail_url(href, site)))
+        .select(*ADVERT, "field", "element.text", F.explode("element.selectors").alias("selector"))
         .distinct()
     )
     mentioned = attach(listings, claims.select(*ADVERT).distinct(), ADVERT, "left_semi")

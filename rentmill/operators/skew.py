@@ -122,16 +122,19 @@ def earlier_rows(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSp
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def greatest_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str]
-) -> DataFrame:
-    """Each key's greatest row in ``order``. Every task reduces its rows before the shuffle."""
-    return _pick_per_key(rows, keys, order, F.max_by)
+def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each key's greatest row in ``order``, with null as the least value."""
+    return least_per_key(rows, keys, [F.desc(name) for name in order])
+
 
+def least_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Each key's first row in ``order``.
 
-def least_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's least row in ``order``."""
-    return _pick_per_key(rows, keys, order, F.min_by)
+    Spark applies a limit on ``row_number`` inside every task before the shuffle, so a hot key sends
+    on only one row per task.
+    """
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 
 def row_bytes(rows: DataFrame) -> Column:
@@ -143,9 +146,3 @@ def row_bytes(rows: DataFrame) -> Column:
         elif isinstance(field.dataType, ArrayType | MapType | StructType):
             size += F.zeroifnull(F.octet_length(F.col(field.name).cast("string")))
     return size
-
-
-def _pick_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick) -> DataFrame:
-    values = F.struct(*(name for name in rows.columns if name not in keys))
-    picked = rows.groupBy(*keys).agg(pick(values, F.struct(*order)).alias("_row"))
-    return picked.select(*keys, "_row.*").select(*rows.columns)

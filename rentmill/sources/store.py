@@ -17,7 +17,8 @@ from rentmill.schemas import DATE, TEXT
 from rentmill.sources import files
 from rentmill.workspace import materialize, materialize_measured
 
-_CODECS = {"parquet": "zstd", "json": "gzip"}
+# Parquet is compressed with the codec that the session sets.
+_WRITE_OPTIONS = {"parquet": {}, "json": {"compression": "gzip"}}
 _DATA_FILES = {"parquet": "*.parquet", "json": "*.{json,jsonl}.gz"}
 
 
@@ -157,7 +158,7 @@ class Table:
             rows = _in_arrival_order(rows).hint("rebalance", *self.partition_by)
             rows = rows.sortWithinPartitions(*self.partition_by, *order, "_arrival")
         writer = self._writer(rows.select(*self.schema.names), mode)
-        writer.save(self.path, self.file_format, compression=_CODECS[self.file_format])
+        writer.save(self.path, self.file_format, **_WRITE_OPTIONS[self.file_format])
 
     def _writer(self, rows: DataFrame, mode: str):
         writer = rows.write.mode(mode).partitionBy(*self.partition_by)

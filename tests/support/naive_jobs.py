@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 from functools import cache
 
+from rentmill.jobs import with_sql_terms
 from rentmill.schemas import CITY, CONTENT, FETCH_KEY, LISTINGS, PAGE_KEY, RECORD, RUN, SNAPSHOT
 from tests.support.made_up import file_key, seconds, sha1
 from tests.support.naive_markup import SPANS, defect, read
@@ -137,6 +138,18 @@ def archive_units(data) -> list[dict]:
     return [row for page in data["raw_pages"] for row in units_of(page)]
 
 
+@cache
+def priced_adverts(data) -> list[dict]:
+    """Each advert's latest row if it is priced, with its numbers and its nearest ``station``."""
+
+    def nearest(row: dict) -> str | None:
+        walks = (way for way in row["ways"] if way["bus"] is None and way["foot"] == row["walk"])
+        return next((way["station"] for way in walks), None)
+
+    rows = data.sql(with_sql_terms("FROM latest WHERE priced"))
+    return [row | {"area": float(row["area"]), "station": nearest(row)} for row in rows]
+
+
 def staged(data, kind: str):
     """The files of one kind, with their page key."""
     form = r".*?crawl_date=(.*)/prefecture=([^/]+)/city=([^/]+)/\D*(\d+).*"
