@@ -1,18 +1,22 @@
-"""Records as lines of JSON, and back."""
+"""Records as lines of JSON, and back.
+
+Left to itself, Spark's JSON parser turns numbers and objects into strings, and ignores whatever
+follows an object. Two marks make it strict. Every string in a line gets a leading ``$``, which no
+value of another type can have. And the line is put in a list before a seal, a hash of the line,
+which comes second only if nothing trails.
+"""
 
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, VariantType
-
-from rentmill.schemas import INT, RECORD, TEXT, TEXTS, struct
+from pyspark.sql.types import ArrayType
 
-# How a variant describes the JSON values that are right for each column type.
-_JSON_TYPES = {INT: ["BIGINT"], TEXT: ["STRING"], TEXTS: ["ARRAY<STRING>", "ARRAY<VOID>"]}
+from rentmill.schemas import LONG, RECORD, TEXT, TEXTS, struct
 
-_SEALED = ArrayType(struct(**dict.fromkeys([*RECORD.names, "seal"], VariantType())))
+_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
+_MARKED = ArrayType(struct(**{f"${field.name}": field.dataType for field in RECORD}, seal=LONG))
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -22,33 +26,36 @@ def record_line() -> Column:
 
 
 def decode_line(line: Column) -> Column:
-    """Parse a line for :func:`checked_record`.
-
-    Left to itself, Spark's JSON parser turns numbers into strings and ignores whatever follows an
-    object. So the fields are read as variants, which keep their JSON type, and the line is put in
-    a list before a seal, a hash of the line, which comes second only if nothing trails.
-    """
-    seal = F.xxhash64(line).cast("string")
-    wrapped = F.concat(F.lit("["), line, F.lit(',{"seal":'), seal, F.lit("}]"))
-    return F.from_json(wrapped, _SEALED, _STRICT)
+    """Mark and parse a line, for :func:`is_whole_object` and :func:`checked_record`."""
+    marked, seal = F.regexp_replace(line, _STRING, r'"\$$1'), F.xxhash64(line).cast("string")
+    sealed = F.concat(F.lit("["), marked, F.lit(',{"seal":'), seal, F.lit("}]"))
+    return F.from_json(sealed, _MARKED, _STRICT)
 
 
 def is_whole_object(decoded: Column, line: Column) -> Column:
     """Whether the line is exactly one JSON object."""
-    seal = F.try_variant_get(F.get(decoded, 1)["seal"], "$", "bigint")
-    return seal.eqNullSafe(F.xxhash64(line)) & F.get(decoded, 0).isNotNull()
+    return F.get(decoded, 1)["seal"].eqNullSafe(F.xxhash64(line)) & F.get(decoded, 0).isNotNull()
 
 
 def checked_record(decoded: Column) -> Column:
     """The record in a decoded line, or null if a field is missing, null or of another type."""
     values, checks = [], []
     for field in RECORD:
-        raw = F.get(decoded, 0)[field.name]
-        value = F.try_variant_get(raw, "$", field.dataType.simpleString())
-        values.append(value.alias(field.name))
-        checks.append(F.schema_of_variant(raw).isin(_JSON_TYPES[field.dataType]))
-        if field.dataType == INT:
-            checks.append(value.isNotNull())
+        value = F.get(decoded, 0)[f"${field.name}"]
+        if field.dataType == TEXT:
+            value, check = _unmarked(value), _is_marked(value)
         elif field.dataType == TEXTS:
-            checks.append(F.size(F.array_compact(value)) == F.size(value))
+            value, check = F.transform(value, _unmarked), F.forall(value, _is_marked)
+        else:
+            check = value.isNotNull()
+        values.append(value.alias(field.name))
+        checks.append(check)
     return F.when(reduce(and_, checks), F.struct(*values))
+
+
+def _is_marked(text: Column) -> Column:
+    return text.isNotNull() & text.startswith("$")
+
+
+def _unmarked(text: Column) -> Column:
+    return F.substr(text, F.lit(2))

@@ -7,6 +7,7 @@ means that an element is absent and ``""`` that it is there but empty.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from dataclasses import astuple
 from functools import partial
@@ -18,7 +19,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-from rentmill.functions.scanner import ABSENT, Elements
+from rentmill.functions.scanner import ABSENT, Elements, Reader
 from rentmill.schemas import PRICES, TEXT, TEXTS, struct
 from rentmill.settings import Markup
 
@@ -35,14 +36,18 @@ _ELEMENT = struct(selectors=TEXTS, text=TEXT, href=TEXT)
 _SPARE = struct(elements=ArrayType(_ELEMENT), units=ArrayType(ArrayType(_ELEMENT)))
 
 _CELLS_BEFORE_FLOOR = 2
+_ID = re.compile("[0-9]{3,}")
 
 # Arrow batches are scanned in slices of about this size, which keeps the working arrays small.
 _SLICE_BYTES = 4 << 20
 
 
-def parse_page(html: Column | str, markup: Markup) -> Column:
-    """A body as a :data:`PAGE` struct. Null and non-HTML bodies have no elements."""
-    return _scan(html, partial(read_pages, markup=markup), PAGE)
+def parse_page(html: Column | str, markup: Markup, values: bool = True) -> Column:
+    """A body as a :data:`PAGE` struct. Null and non-HTML bodies have no elements.
+
+    Without ``values``, every text that a building has reads ``""``, which is enough for counting.
+    """
+    return _scan(html, partial(read_pages, markup=markup, values=values), PAGE)
 
 
 def page_title(html: Column | str) -> Column:
@@ -51,8 +56,11 @@ def page_title(html: Column | str) -> Column:
 
 
 def page_outline(html: Column | str) -> Column:
-    """The different ``parent>tag`` and ``parent>tag.class`` steps that occur in a body."""
-    return F.array_distinct(F.flatten(_scan(html, read_outlines, ArrayType(TEXTS))))
+    """The different ``parent>tag`` and ``parent>tag.class`` steps that occur in a body, sorted.
+
+    Long numbers in class names tend to be ids, which say nothing about a layout, and read ``#``.
+    """
+    return F.sort_array(F.array_distinct(F.flatten(_scan(html, read_outlines, ArrayType(TEXTS)))))
 
 
 def spare_elements(html: Column | str, markup: Markup) -> Column:
@@ -60,39 +68,37 @@ def spare_elements(html: Column | str, markup: Markup) -> Column:
     return _scan(html, partial(read_spare_elements, markup=markup), ArrayType(_SPARE))
 
 
-def read_pages(bodies: list[bytes], markup: Markup) -> pa.Array:
+def read_pages(bodies: list[bytes], markup: Markup, values: bool = True) -> pa.Array:
     """:func:`parse_page` for one batch."""
     page = Elements(bodies)
+    first, text = page.first, page.text if values else _presence
 
-    def text(selector: str, parents: np.ndarray, skip: int = 0) -> pa.Array:
-        return page.text(page.first(selector, parents, skip))
-
-    def texts(box: str, selector: str, parents: np.ndarray) -> pa.Array:
-        return page.each(page.matching(selector), page.first(box, parents), page.text)
+    def each(selector: str, parents: np.ndarray, read: Reader) -> pa.Array:
+        return page.each(page.matching(selector), parents, read)
 
     def units(rows: np.ndarray) -> pa.Array:
         return _structs(
             UNIT,
-            *(text(getattr(markup, name), rows) for name in UNIT_SPANS),
-            page.href(page.first(markup.link, rows)),
-            text("td", rows, _CELLS_BEFORE_FLOOR),
+            *(text(first(getattr(markup, name), rows)) for name in UNIT_SPANS),
+            page.href(first(markup.link, rows)),
+            text(first("td", rows, _CELLS_BEFORE_FLOOR)),
         )
 
     def buildings(cards: np.ndarray) -> pa.Array:
         return _structs(
             BUILDING,
-            text(markup.property_name, cards),
-            text(markup.location, cards),
-            texts(markup.station_box, markup.station, cards),
-            texts(markup.facts_box, "div", cards),
-            page.each(page.matching(markup.unit), cards, units),
+            text(first(markup.property_name, cards)),
+            text(first(markup.location, cards)),
+            each(markup.station, first(markup.station_box, cards), text),
+            each("div", first(markup.facts_box, cards), text),
+            each(markup.unit, cards, units),
         )
 
     return _structs(
         PAGE,
-        text("title", page.bodies),
-        texts(markup.pagination, "li", page.bodies),
-        page.each(page.matching(markup.building), page.bodies, buildings),
+        page.text(first("title", page.bodies)),
+        each("li", first(markup.pagination, page.bodies), page.text),
+        each(markup.building, page.bodies, buildings),
     )
 
 
@@ -119,7 +125,7 @@ def read_outlines(bodies: list[bytes]) -> pa.Array:
     def steps(elements: np.ndarray) -> pa.Array:
         known, places = np.unique(pairs[elements], return_inverse=True)
         sides = ((page.labels[pair // shapes] or [""], page.labels[pair % shapes]) for pair in known)
-        names = [[f"{parent[0]}>{label}" for label in child] for parent, child in sides]
+        names = [[_ID.sub("#", f"{parent[0]}>{name}") for name in child] for parent, child in sides]
         return pa.array(names, pa.list_(pa.string())).take(places)
 
     return page.each(distinct, page.bodies, steps)
@@ -147,6 +153,10 @@ def read_spare_elements(bodies: list[bytes], markup: Markup) -> pa.Array:
     return page.each(page.matching(markup.building), page.bodies, buildings)
 
 
+def _presence(elements: np.ndarray) -> pa.Array:
+    return pc.if_else(elements == ABSENT, None, "")
+
+
 def _structs(schema: StructType, *columns: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays(columns, schema.names)
 

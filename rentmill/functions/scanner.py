@@ -23,6 +23,8 @@ from rentmill.functions.text import WHITE_SPACE
 
 ABSENT = -1
 
+Reader = Callable[[np.ndarray], pa.Array]
+
 _EQUALS = r"""\s*+=\s*+["']?+"""
 _VALUE = r"""(?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+"""
 _TAG = re.compile(
@@ -71,16 +73,16 @@ class Elements:
         self.shape = np.take(numbers, self._codes)
         self.labels, steps = _read_shapes(shapes)
         self.ends = _match_tags(steps[self.shape], borders)
-
-        texts = _slices(source, stops, np.append(starts[1:], len(source))).view(pa.large_string())
-        _, offsets, content = _decode_all(texts).buffers()
-        self._offsets, self._text = np.frombuffer(offsets, np.int64), np.frombuffer(content, np.uint8)
+        self._pieces = _pieces(source, starts, stops)
+        by_shape = np.argsort(self.shape.astype(np.min_scalar_type(len(shapes))), kind="stable")
+        self._of_shape = np.split(by_shape, np.bincount(self.shape).cumsum())
 
     def matching(self, selector: str) -> np.ndarray:
         """All elements that match ``*``, ``tag``, ``tag.class`` or a comma-separated list of such."""
         wanted = {alternative.strip() for alternative in selector.split(",")}
-        hits = [bool(labels) and not wanted.isdisjoint(["*", *labels]) for labels in self.labels]
-        return np.flatnonzero(np.array(hits).take(self.shape, mode="clip"))
+        shapes = zip(self._of_shape, self.labels)
+        hits = [found for found, labels in shapes if labels and wanted & {"*", *labels}]
+        return np.sort(np.concatenate([np.arange(0), *hits]), kind="stable")
 
     def first(self, selector: str, parents: np.ndarray, skip: int = 0) -> np.ndarray:
         """Per parent, the first match at any depth inside it, after ``skip`` others."""
@@ -88,21 +90,19 @@ class Elements:
         following = found[np.searchsorted(found, parents, "right") + skip]
         return np.where((parents != ABSENT) & (following < self.ends[parents]), following, ABSENT)
 
-    def each(
-        self, found: np.ndarray, parents: np.ndarray, read: Callable[[np.ndarray], pa.Array]
-    ) -> pa.ListArray:
+    def each(self, found: np.ndarray, parents: np.ndarray, read: Reader) -> pa.ListArray:
         """Per parent, ``read`` of those ``found`` elements that lie inside it; null if it is absent."""
-        low, high = np.searchsorted(found, parents, "right"), np.searchsorted(found, self.ends[parents])
-        offsets, members = _ranges(low, np.where(parents == ABSENT, low, high))
-        absent = pa.array(parents == ABSENT)
-        return pa.ListArray.from_arrays(offsets, read(found[members]), mask=absent)
+        low, high = found.searchsorted(parents, "right"), found.searchsorted(self.ends[parents])
+        return _lists(low, high, parents == ABSENT, lambda members: read(found[members]))
 
     def text(self, elements: np.ndarray) -> pa.Array:
         """All text in each element, decoded and stripped; null for an absent one."""
-        offsets, places = _ranges(self._offsets[elements], self._offsets[self.ends[elements]])
-        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(self._text[places])]
-        texts = pa.Array.from_buffers(pa.large_string(), len(elements), buffers).cast(pa.string())
-        return pc.if_else(elements == ABSENT, None, pc.utf8_trim(texts, WHITE_SPACE))
+
+        def text_after(tags: np.ndarray) -> pa.Array:
+            return _decode_all(self._pieces.take(2 * tags + 1).cast(pa.binary()).view(pa.string()))
+
+        pieces = _lists(elements, self.ends[elements], elements == ABSENT, text_after)
+        return pc.utf8_trim(pc.binary_join(pieces, ""), WHITE_SPACE)
 
     def href(self, elements: np.ndarray) -> pa.Array:
         """Each element's decoded ``href``; null if it has none or is absent."""
@@ -129,7 +129,7 @@ def _find_tags(source: bytes, borders: np.ndarray) -> tuple:
     opening = np.flatnonzero(raw[marks] == ord("<"))
     starts, stops = marks[opening], marks[opening + 1]
     stops += raw[stops] == ord(">")
-    guesses = _slices(source, starts, stops).dictionary_encode()
+    guesses = _pieces(source, starts, stops).take(2 * np.arange(len(starts))).dictionary_encode()
     codes = guesses.indices.to_numpy().astype(np.intp)
     tags = [tag and tag.group(*_PARTS) for tag in map(_TAG.match, guesses.dictionary.to_numpy(False))]
 
@@ -185,19 +185,19 @@ def _match_tags(steps: np.ndarray, borders: np.ndarray) -> np.ndarray:
     return ends
 
 
-def _slices(source: bytes, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
-    """Pieces of the source that follow each other without overlap."""
+def _pieces(source: bytes, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
+    """The source as an array in which each tag is followed by the text after it. Nothing is copied."""
     cuts = np.column_stack([starts, stops]).ravel()
     buffers = [None, pa.py_buffer(cuts), pa.py_buffer(source)]
-    pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
-    return pieces.take(np.arange(0, len(cuts), 2))
+    return pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
 
 
-def _ranges(low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers of many ranges laid end to end, preceded by the offsets at which each begins."""
-    lengths = np.maximum(high - low, 0)
+def _lists(low: np.ndarray, high: np.ndarray, absent: np.ndarray, read: Reader) -> pa.ListArray:
+    """Per range of numbers, the list of what ``read`` makes of them; null where it is absent."""
+    lengths = np.where(absent, 0, np.maximum(high - low, 0))
     offsets = np.append(0, np.cumsum(lengths))
-    return offsets, np.repeat(low - offsets[:-1], lengths) + np.arange(offsets[-1])
+    members = np.repeat(low - offsets[:-1], lengths) + np.arange(offsets[-1])
+    return pa.ListArray.from_arrays(offsets, read(members), mask=pa.array(absent))
 
 
 def _decode_all(texts: pa.Array) -> pa.Array:

@@ -83,12 +83,12 @@ def sightings(listings: DataFrame, *fields: str) -> DataFrame:
 
 def daily_rows(listings: DataFrame) -> DataFrame:
     """Whole sightings, with how many rows and pages showed the advert that day."""
-    chosen = listings.groupBy(*BY_ADVERT, "crawl_date").agg(
-        F.max(F.struct(*PRECEDENCE)).alias("row"),
-        F.count("*").alias("copies"),
-        F.count_distinct("listing_page").alias("pages"),
+    key = [*BY_ADVERT, "crawl_date"]
+    counts = listings.groupBy(*key).agg(
+        F.count("*").alias("copies"), F.count_distinct("listing_page").alias("pages")
     )
-    return chosen.select("*", "row.*").select(*LISTINGS.names, "copies", "pages")
+    chosen = greatest_per_key(listings, key, PRECEDENCE).join(counts.hint("merge"), key)
+    return chosen.select(*LISTINGS.names, "copies", "pages")
 
 
 def latest_rows(listings: DataFrame, *fields: str) -> DataFrame:

@@ -164,7 +164,8 @@ def markup_drift(fetches: DataFrame, site: Site) -> DataFrame:
     Buildings and units are tallied inside their page's row, so a page that was logged twice can be
     dropped without unnesting it.
     """
-    pages = fetch_log.classify(fetch_log.only_attempts(fetches), site).where(~F.col("blocked"))
+    attempts = fetch_log.only_attempts(fetches)
+    pages = fetch_log.classify(attempts, site, values=True).where(~F.col("blocked"))
     cards = F.col("page.buildings")
 
     def of_buildings(name: str) -> Column:

@@ -17,10 +17,13 @@ from rentmill.schemas import PAGE_KEY, POSITION, RECORD, RECORD_VERSION, SNAPSHO
 from rentmill.settings import Site
 
 
-def parse(pages: DataFrame, site: Site) -> DataFrame:
-    """Replace ``html`` by the parsed ``page``, and add ``blocked`` and the ``kept`` buildings."""
+def parse(pages: DataFrame, site: Site, values: bool = True) -> DataFrame:
+    """Replace ``html`` by the parsed ``page``, and add ``blocked`` and the ``kept`` buildings.
+
+    Jobs that only count buildings and units save time by leaving out their ``values``.
+    """
     page = F.col("page")
-    parsed = pages.withColumn("page", parse_page("html", site.markup)).drop("html")
+    parsed = pages.withColumn("page", parse_page("html", site.markup, values)).drop("html")
     return parsed.withColumns(
         {"blocked": rules.is_blocked(page["title"], site), "kept": rules.kept_buildings(page, site)}
     )
@@ -98,7 +101,7 @@ def unit_accounts(pages: DataFrame, site: Site) -> DataFrame:
     """Per unblocked page, its units split into records, rejected ones and those after a cut."""
     everything = F.col("page.buildings")
     counted = (
-        parse(pages, site)
+        parse(pages, site, values=False)
         .where(~F.col("blocked"))
         .select(
             *PAGE_KEY,
@@ -125,7 +128,7 @@ def unit_accounts(pages: DataFrame, site: Site) -> DataFrame:
 
 def screen_web_pages(web_pages: DataFrame, site: Site) -> DataFrame:
     """What the site's rules find on arbitrary web pages."""
-    return parse(web_pages, site).select(
+    return parse(web_pages, site, values=False).select(
         "page_id",
         url_key("url").alias("url_key"),
         "page.title",

@@ -46,12 +46,13 @@ def screen(fetches: DataFrame, site: Site) -> DataFrame:
     return titled.withColumn("blocked", rules.is_blocked(F.col("title"), site))
 
 
-def classify(fetches: DataFrame, site: Site) -> DataFrame:
+def classify(fetches: DataFrame, site: Site, values: bool = False) -> DataFrame:
     """Parse each body and add its title, block flag, page count and number of records.
 
-    The HTTP status plays no part: an error can come with a good body, and 200 with a bad one.
+    The HTTP status plays no part: an error can come with a good body, and 200 with a bad one. The
+    texts of buildings and units are read only if their ``values`` are asked for.
     """
-    return extraction.parse(describe(fetches), site).withColumns(
+    return extraction.parse(describe(fetches), site, values).withColumns(
         {
             "title": F.col("page.title"),
             "page_count": rules.page_count(F.col("page")),

@@ -29,12 +29,8 @@ _NEARLY_ALL = 0.8
 
 def cluster_bodies(fetches: DataFrame, site: Site) -> DataFrame:
     """Each answered fetch with its ``layout``, its ``template``, its ``cluster`` and what it lacks."""
-    answers = fetches.where(F.col("html").isNotNull()).withColumn("steps", page_outline("html"))
-    # Long numbers in class names tend to be ids, which say nothing about the layout.
-    masked = F.transform("steps", lambda step: F.regexp_replace(step, "[0-9]{3,}", "#"))
-    layout = F.sort_array(F.array_distinct(masked))
-    screened = fetch_log.screen(answers, site).withColumn("layout", layout)
-    bodies = materialize(fetch_log.once(screened, "blocked", "layout"))
+    answers = fetches.where(F.col("html").isNotNull()).withColumn("layout", page_outline("html"))
+    bodies = materialize(fetch_log.once(fetch_log.screen(answers, site), "blocked", "layout"))
 
     templates = _templates(materialize(bodies.groupBy("layout").count()))
     bodies = materialize(attach(bodies, templates, ["layout"]))

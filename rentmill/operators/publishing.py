@@ -37,7 +37,7 @@ def with_body_checksum(pages: DataFrame) -> DataFrame:
 
 def parse_attempts(fetches: DataFrame, site: Site) -> DataFrame:
     """Each logged attempt with its ``kept`` buildings: all that publishing needs of its body."""
-    classified = fetch_log.classify(fetch_log.only_attempts(fetches), site)
+    classified = fetch_log.classify(fetch_log.only_attempts(fetches), site, values=True)
     return classified.select(*fetch_log.REQUEST, "blocked", "records", "kept")
 
 

@@ -25,6 +25,7 @@ from rentmill.workspace import materialize
 _BUILDING_TEXTS = ["property_name", "location"]
 _TEXTS = [*_BUILDING_TEXTS, *UNIT_SPANS]
 _LINK = "link"
+_FLAT = ["apartment_floor", "madori", "menseki"]
 
 # A selector is adopted if, with 97.5% confidence, it is right more often than not.
 _Z_SCORE = 1.96
@@ -36,7 +37,7 @@ def damaged_pages(fetches: DataFrame, site: Site) -> DataFrame:
     attempts = fetch_log.only_attempts(fetches).withColumn("body", F.col("html"))
     shown = F.size(rules.all_units(F.col("page.buildings")))
     return (
-        fetch_log.classify(attempts, site)
+        fetch_log.classify(attempts, site, values=True)
         .where(~F.col("blocked") & (shown > F.col("records")))
         .select(
             *FETCH_KEY,
@@ -51,36 +52,48 @@ def damaged_pages(fetches: DataFrame, site: Site) -> DataFrame:
 
 
 def learn_selectors(damaged: DataFrame, listings: DataFrame, site: Site) -> DataFrame:
-    """At most one new ``selector`` per ``field``, with the published adverts that vouch for it."""
+    """At most one new ``selector`` per ``field``, with the published adverts that vouch for it.
+
+    An advert vouches for a text that equals its own, and for a link to it from a unit that has its
+    floor, plan and area. Adverts that were never published say nothing either way.
+    """
     field, element = F.col("field"), F.col("element")
     spare = F.get("spare", "building_pos")
-    nearby = F.when(field.isin(_BUILDING_TEXTS), spare["elements"]).otherwise(
-        F.get(spare["units"], "unit_pos")
+    in_unit = F.get(spare["units"], "unit_pos")
+    nearby = F.when(field.isin(_BUILDING_TEXTS), spare["elements"]).otherwise(in_unit)
+    links = (
+        F.when(field == _LINK, F.array(element["href"]))
+        .when(F.col("unit.href").isNull(), in_unit["href"])
+        .otherwise(F.array("unit.href"))
     )
-    href = F.when(field == _LINK, element["href"]).otherwise(F.col("unit.href"))
+    href = F.col("href")
+    flat = F.map_from_arrays(F.lit(_FLAT), F.array(*(f"unit.{name}" for name in _FLAT)))
+    claimed = F.when(field == _LINK, flat).otherwise(F.create_map(field, element["text"]))
     claims = materialize(
         _lost_units(damaged.withColumn("spare", spare_elements("html", site.markup)))
         .withColumn("field", F.explode("lacking"))
         .withColumn("element", F.explode(nearby))
+        .withColumn("href", F.explode(links))
         .where(href.contains(site.advert_path))
-        .withColumn("url_key", url_key(detail_url(href, site)))
-        .select(*ADVERT, "field", "element.text", F.explode("element.selectors").alias("selector"))
+        .withColumns({"url_key": url_key(detail_url(href, site)), "claim": F.map_entries(claimed)})
+        .select(*ADVERT, "field", "claim", F.explode("element.selectors").alias("selector"))
         .distinct()
     )
     mentioned = attach(listings, claims.select(*ADVERT).distinct(), ADVERT, "left_semi")
-    values = F.map_from_arrays(F.lit(_TEXTS), F.array(*_TEXTS)).alias("published")
-    known = adverts.latest_rows(mentioned, *_TEXTS).select(*ADVERT, values)
+    texts = sorted({*_TEXTS, *_FLAT})
+    values = F.map_from_arrays(F.lit(texts), F.array(*texts)).alias("published")
+    known = adverts.latest_rows(mentioned, *texts).select(*ADVERT, values)
+
+    def holds(entry: Column) -> Column:
+        published = F.try_element_at("published", entry["key"])
+        return entry["value"].isNull() | (fold(entry["value"]) == fold(published))
 
-    published = F.col("published")
-    agrees = F.when(field == _LINK, published.isNotNull()).otherwise(
-        fold("text") == fold(F.try_element_at(published, field))
-    )
     fields = [*_TEXTS, _LINK]
     current = F.map_from_arrays(F.lit(fields), F.lit([getattr(site.markup, f) for f in fields]))
     scored = (
-        claims.join(known, ADVERT, "left")
+        claims.join(known, ADVERT)
         .groupBy(*ADVERT, "field", "selector")
-        .agg(F.bool_or(agrees).alias("agrees"))
+        .agg(F.bool_or(F.forall("claim", holds)).alias("agrees"))
         .groupBy("field", "selector")
         .agg(F.count("agrees").alias("witnesses"), F.count_if("agrees").alias("agreeing"))
         .withColumn("confidence", _wilson_lower_bound(F.col("agreeing"), F.col("witnesses")))

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentmill.functions.jsonl import record_line
 from rentmill.functions.keys import object_key
 from rentmill.operators import fetch_log, frontier, publishing
 from rentmill.schemas import PAGE_KEY
@@ -38,7 +37,8 @@ def crawl_all_locations(
     chosen = materialize(publishing.choose_published(parsed, site))
     outputs.listings().upsert(publishing.chosen_records(parsed, chosen, site), PAGE_KEY)
 
-    archived = archive.read_partitions(parsed).join(parsed, PAGE_KEY, "left_semi")
+    pages = parsed.select(*PAGE_KEY).distinct()
+    archived = archive.read_partitions(parsed).join(pages, PAGE_KEY, "left_semi")
     return outputs.save("manifest", publishing.manifest(archived, chosen, site))
 
 
@@ -90,8 +90,9 @@ def listing_jsonl_sink(
     """Export records as gzip JSON Lines by day and city, and return the stored lines."""
     export = Outputs(spark, output_root).listings()
     export.upsert(read_table(spark, data_dir, "listings"), PAGE_KEY)
-    shard = object_key("jsonl", site).alias("object_key")
-    return export.read().select(*PAGE_KEY, "url_key", shard, record_line().alias("line"))
+    keys = F.from_json("line", "listing_page int, url_key string")
+    lines = export.read_lines().withColumn("keys", keys).select("*", "keys.*")
+    return lines.select(*PAGE_KEY, "url_key", object_key("jsonl", site).alias("object_key"), "line")
 
 
 def rerun_changes(spark: SparkSession, data_dir: str, *, site: Site = DEFAULT_SITE) -> DataFrame:

@@ -14,10 +14,10 @@ from rentmill.functions import page as rules
 from rentmill.functions.jsonl import record_line
 from rentmill.functions.markup import UNIT_SPANS
 from rentmill.operators import extraction, fetch_log, publishing
+from rentmill.operators.skew import replace_keys
 from rentmill.schemas import FETCH_KEY, LISTINGS, PAGE_KEY, POSITION, RUN
 from rentmill.settings import DEFAULT_SITE, Site
 from rentmill.sources.inputs import read_bodies, read_table
-from rentmill.sources.store import replace_keys
 from rentmill.workspace import materialize
 
 _BUILDING = [*PAGE_KEY, "building_pos"]

@@ -39,12 +39,34 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def first_file(spark: SparkSession, path: str) -> str | None:
+    """The name of any one file at or below ``path`` that Spark would read, without listing all."""
+    system, location = _resolve(spark, path)
+    for status in system.listStatus(location):
+        child = status.getPath()
+        name = child.getName()
+        if not name.startswith(("_", ".")):
+            if found := name if status.isFile() else first_file(spark, child.toString()):
+                return found
+    return None
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file unless it exists."""
     system, location = _resolve(spark, path)
     system.createNewFile(location)
 
 
+def claim(spark: SparkSession, path: str) -> None:
+    """Mark an unused folder as written by this library, or fail if it holds someone else's files."""
+    parent, _, name = path.rpartition("/")
+    marker = f"{parent}/_{name}.rentmill"
+    if not exists(spark, marker):
+        if child_names(spark, path):
+            raise FileExistsError(f"{path} was not written by rentmill; choose another output root")
+        touch(spark, marker)
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """A new folder in ``parent``, removed if the block succeeds and left behind if it fails."""

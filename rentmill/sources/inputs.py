@@ -1,9 +1,9 @@
 """Input tables, read with their declared schemas as batches or streams.
 
-A data folder holds each table as ``<name>.parquet`` (a file or a folder) or as a folder ``<name>``.
-In the second form ``listings`` and ``raw_pages`` are laid out as the jobs write them, so one job's
-output root is the next job's data folder, and ``staged_files`` is the crawler's own tree of gzip
-files.
+A data folder holds each table as Parquet, under ``<name>.parquet`` or ``<name>``. Three tables can
+also come the way the crawler and its operators keep them: ``listings`` as a folder of gzip JSON
+Lines, ``staged_files`` as the tree of gzip files itself, and ``locations`` as ``locations.csv``.
+So one job's output root is the next job's data folder.
 """
 
 from __future__ import annotations
@@ -30,15 +30,19 @@ class MissingColumnsError(ValueError):
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The input table called ``name``, with exactly its declared columns."""
     schema, path = INPUTS[name], _locate(spark, data_dir, name)
-    if not path.endswith(".parquet"):
+    sample = files.first_file(spark, path)
+    if path.endswith(".csv"):
+        return _checked(spark.read.csv(path, header=True), name).to(schema).fillna("")
+    if sample and not path.endswith(".parquet") and not sample.endswith(".parquet"):
         if name == "listings":
             return Outputs(spark, data_dir).listings().read()
-        if name == "raw_pages":
-            return Outputs(spark, data_dir).archive().read().select(*schema.names)
         if name == "staged_files":
             return read_gzip_tree(spark, path)
-    _require_columns(spark, path, name)
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+    if sample:
+        _checked(spark.read.parquet(path), name)
+    archive = Outputs(spark, data_dir).archive()
+    rows = archive.read() if path == archive.path else spark.read.schema(schema).parquet(path)
+    return rows.select(*schema.names)
 
 
 def read_bodies(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -51,8 +55,8 @@ def stream_table(
 ) -> DataFrame:
     """A growing Parquet table as a stream. Its files must never change once they are there."""
     schema, path = INPUTS[name], _locate(spark, data_dir, name)
-    if files.child_names(spark, path):
-        _require_columns(spark, path, name)
+    if files.first_file(spark, path):
+        _checked(spark.read.parquet(path), name)
     if not files.is_folder(spark, path):
         # A file stream takes a folder or a pattern, but not the path of a single file.
         path = f"{data_dir}/{{{name}.parquet}}"
@@ -85,14 +89,15 @@ def select_snapshots(rows: DataFrame, dates: Dates = None, cities: Cities = None
 
 
 def _locate(spark: SparkSession, data_dir: str, name: str) -> str:
-    for path in (f"{data_dir}/{name}.parquet", f"{data_dir}/{name}"):
-        if files.exists(spark, path):
-            return path
-    raise FileNotFoundError(f"{data_dir} holds neither {name}.parquet nor {name}")
+    candidates = [f"{name}.parquet", name, *([f"{name}.csv"] if name == "locations" else [])]
+    for candidate in candidates:
+        if files.exists(spark, f"{data_dir}/{candidate}"):
+            return f"{data_dir}/{candidate}"
+    raise FileNotFoundError(f"{data_dir} holds none of {', '.join(candidates)}")
 
 
-def _require_columns(spark: SparkSession, path: str, name: str) -> None:
-    found = spark.read.parquet(path).columns
-    missing = [column for column in INPUTS[name].names if column not in found]
+def _checked(found: DataFrame, name: str) -> DataFrame:
+    missing = [column for column in INPUTS[name].names if column not in found.columns]
     if missing:
-        raise MissingColumnsError(f"{path} lacks the columns {', '.join(missing)}")
+        raise MissingColumnsError(f"the table {name} lacks the columns {', '.join(missing)}")
+    return found

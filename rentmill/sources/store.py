@@ -1,7 +1,8 @@
 """Partitioned output tables that can be appended to, overwritten by partition, or merged into.
 
 A table is a plain folder of Parquet or gzip JSON Lines files in ``column=value`` subfolders, so
-any engine can read it. It takes one writer at a time.
+any engine can read it. It takes one writer at a time, and a folder that holds files from anywhere
+else is never written to.
 """
 
 from __future__ import annotations
@@ -13,13 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rentmill.schemas import DATE, TEXT
+from rentmill.operators.skew import replace_keys
+from rentmill.schemas import DATE, TEXT, struct
 from rentmill.sources import files
 from rentmill.workspace import materialize, materialize_measured
 
 # Parquet is compressed with the codec that the session sets.
 _WRITE_OPTIONS = {"parquet": {}, "json": {"compression": "gzip"}}
-_DATA_FILES = {"parquet": "*.parquet", "json": "*.{json,jsonl}.gz"}
+_JSON_FILES = {"pathGlobFilter": "*.{json,jsonl}.gz"}
+_READ_OPTIONS = {"parquet": {}, "json": {**_JSON_FILES, "mode": "FAILFAST"}, "text": _JSON_FILES}
 
 
 @dataclass(frozen=True)
@@ -40,12 +43,17 @@ class Table:
     file_format: str = "parquet"
 
     def has_data(self) -> bool:
-        """Whether any partition has been written."""
-        return bool(self._top_folders())
+        """Whether any data file has been written."""
+        return files.exists(self.spark, self.path) and bool(files.first_file(self.spark, self.path))
 
     def read(self) -> DataFrame:
         """All rows; none if the table was never written."""
-        return self._load([self.path] if files.exists(self.spark, self.path) else [])
+        return self._load([self.path] if self.has_data() else [])
+
+    def read_lines(self) -> DataFrame:
+        """Each ``line`` of a JSON Lines table as it is stored, with its partition columns."""
+        schema = struct(StructType([self.schema[name] for name in self.partition_by]), line=TEXT)
+        return Table(self.spark, self.path, schema, self.partition_by, file_format="text").read()
 
     def read_partitions(self, wanted: DataFrame) -> DataFrame:
         """The rows of the partitions that occur in ``wanted``.
@@ -57,7 +65,7 @@ class Table:
         if self.schema[level].dataType == DATE:
             folder = F.concat(F.lit(f"{level}="), F.col(level).cast("string"))
             partitions, folders = materialize_measured(partitions, F.collect_set(folder))
-            present = sorted(set(folders) & set(self._top_folders()))
+            present = sorted(set(folders) & set(files.child_names(self.spark, self.path)))
             stored = self._load([f"{self.path}/{name}" for name in present])
         else:
             partitions, stored = materialize(partitions), self.read()
@@ -66,6 +74,7 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` in new files."""
+        self._begin_writing()
         self._write(rows, "append")
 
     def overwrite(self, rows: DataFrame, arranged: bool = False) -> None:
@@ -73,7 +82,7 @@ class Table:
 
         With ``arranged``, the rows are written by the tasks and in the order that they are in.
         """
-        self._finish_interrupted_merges()
+        self._begin_writing()
         self._write(rows, "overwrite", arranged)
 
     def adopt(self, rows: DataFrame) -> None:
@@ -81,6 +90,7 @@ class Table:
 
         An adoption that was stopped halfway is done again.
         """
+        self._begin_writing()
         started, finished = f"{self.path}/_ADOPTING", f"{self.path}/_ADOPTED"
         in_use = self.has_data() and not files.exists(self.spark, started)
         if in_use or files.exists(self.spark, finished):
@@ -91,7 +101,7 @@ class Table:
 
     def merge(self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> None:
         """Set each partition that occurs in ``rows`` to ``reduce`` of its old and new rows."""
-        self._finish_interrupted_merges()
+        self._begin_writing()
         if self.has_data():
             self._rewrite(reduce(self.read_partitions(rows).unionByName(rows)))
         else:
@@ -99,10 +109,11 @@ class Table:
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Replace all stored rows of each ``key`` in ``rows``. Other keys stay as they are."""
-        self._finish_interrupted_merges()
+        self._begin_writing()
         if self.has_data():
             rows = materialize(rows)
-            self._rewrite(replace_keys(self.read_partitions(rows), rows.select(*key), rows))
+            stored = _in_arrival_order(self.read_partitions(rows))
+            self._rewrite(replace_keys(stored, rows.select(*key), _in_arrival_order(rows)))
         else:
             self._write(rows, "overwrite")
 
@@ -114,10 +125,10 @@ class Table:
         """
         if self.file_format != "json":
             raise ValueError("rows can only be withdrawn from JSON Lines tables")
-        self._finish_interrupted_merges()
+        self._begin_writing()
         if self.has_data():
-            stored = self.read_partitions(keys)
-            self._rewrite(replace_keys(stored, keys, rows), shrinking=stored)
+            stored = _in_arrival_order(self.read_partitions(keys))
+            self._rewrite(replace_keys(stored, keys, _in_arrival_order(rows)), shrinking=stored)
         else:
             self._write(rows, "overwrite")
 
@@ -137,7 +148,9 @@ class Table:
             files.touch(self.spark, f"{journal}/_READY")
             self._apply(journal)
 
-    def _finish_interrupted_merges(self) -> None:
+    def _begin_writing(self) -> None:
+        """Make sure that the folder is ours, and finish any rewrite that was interrupted."""
+        files.claim(self.spark, self.path)
         for name in files.child_names(self.spark, f"{self.path}/_journal"):
             journal = f"{self.path}/_journal/{name}"
             markers = files.child_names(self.spark, journal)
@@ -168,27 +181,12 @@ class Table:
         if not paths:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
             return self.spark.range(0).select(*nulls)
-        rows = self.spark.read.load(
-            paths,
-            self.file_format,
-            self.schema,
-            basePath=self.path,
-            pathGlobFilter=_DATA_FILES[self.file_format],
-        )
+        reader = self.spark.read.options(basePath=self.path, **_READ_OPTIONS[self.file_format])
+        rows = reader.load(paths, self.file_format, self.schema)
         # Spark files an empty name under its folder for null.
         names = [name for name in self.partition_by if self.schema[name].dataType == TEXT]
         return rows.fillna("", names).select(*self.schema.names)
 
-    def _top_folders(self) -> list[str]:
-        prefix = f"{self.partition_by[0]}="
-        return [name for name in files.child_names(self.spark, self.path) if name.startswith(prefix)]
-
-
-def replace_keys(old: DataFrame, keys: DataFrame, new: DataFrame) -> DataFrame:
-    """``old`` without the rows that match ``keys``, plus all of ``new``."""
-    kept = old.join(keys.distinct(), keys.columns, "left_anti")
-    return kept.unionByName(new, allowMissingColumns=True)
-
 
 def _in_arrival_order(rows: DataFrame) -> DataFrame:
     """Number the rows, so that those that tie in the sort keep their order across a shuffle."""

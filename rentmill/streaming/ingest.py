@@ -61,7 +61,7 @@ def stream_new_listings(
     known = materialize(read_table(spark, data_dir, "listings").select(*ADVERT).distinct())
 
     def shown(fetches: DataFrame) -> DataFrame:
-        parsed = fetch_log.classify(fetch_log.only_attempts(fetches), site)
+        parsed = fetch_log.classify(fetch_log.only_attempts(fetches), site, values=True)
         records = extraction.records(parsed, site, *FETCH_ORDER)
         return records.select(*ADVERT, *FETCH_ORDER, *POSITION, *_ANNOUNCED)
 

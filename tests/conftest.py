@@ -37,13 +37,16 @@ def pytest_generate_tests(metafunc):
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     conf = {
+        "spark.default.parallelism": "4",
         "spark.sql.shuffle.partitions": "4",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.log.level": "OFF",
     }
-    os.environ.setdefault("SPARK_SUBMIT_OPTS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
-    with build_session("rentmill tests", "local[4]", conf) as session:
+    # Thousands of tiny queries finish sooner without the JVM's optimising compiler.
+    os.environ.setdefault("SPARK_SUBMIT_OPTS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g")
+    os.environ.setdefault("SPARK_DRIVER_MEMORY", "6g")
+    with build_session("rentmill tests", "local[8]", conf) as session:
         yield session
 
 

@@ -138,6 +138,15 @@ def test_a_failed_write_fails_the_job(spark, rerun, tmp_path):
         publish.publish_pages(spark, rerun[0].path, str(tmp_path / "taken"))
 
 
+def test_a_folder_of_other_files_is_never_overwritten(spark, rerun, output):
+    keepsake = Path(output, file_key("html", 1).replace("data/raw/example", "listings"))
+    keepsake.parent.mkdir(parents=True)
+    keepsake.write_text("not ours")
+    with pytest.raises(FileExistsError):
+        publish.publish_pages(spark, rerun[0].path, output)
+    assert data_files(Path(output)) == {str(keepsake.relative_to(output)): b"not ours"}
+
+
 def test_the_archive_keeps_the_last_body_even_if_it_is_bad(spark, make, output):
     stored = [
         archived(1, results(1)),
@@ -187,6 +196,11 @@ def test_an_input_without_a_declared_column_is_refused(spark, tmp_path):
         crawl.fetch_flags(spark, str(tmp_path))
 
 
+def test_the_list_of_cities_can_be_a_csv_file(spark, tmp_path):
+    (tmp_path / "locations.csv").write_text("city,note,prefecture\n007,x,north\n,,south\n")
+    assert read_table(spark, str(tmp_path), "locations").collect() == [("north", "007"), ("south", "")]
+
+
 @pytest.fixture
 def tree(tmp_path):
     """A made-up working folder of the crawler, with a torn line and two corrupted files."""
