@@ -41,7 +41,8 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     parser = _parser()
     args = parser.parse_args(argv)
     args.options = {name: _value(text) for name, text in args.option}
-    args.options |= {name: getattr(args, name) for name in ("dates", "cities") if getattr(args, name)}
+    selection = {"dates": args.dates, "cities": args.cities}
+    args.options |= {name: values for name, values in selection.items() if values}
     if args.site or args.set:
         try:
             args.options["site"] = _site(args.site, args.set)

@@ -14,10 +14,10 @@ _BUS_ENTRY = rf"{_NAME}/{_NAME} バス{_N}分 \(バス停\){_NAME} 歩{_N}分"
 def yen(price: Column | str) -> Column:
     """A price in yen: ``6.55万円`` is 65500, ``3,000円`` is 3000 and ``-`` is 0."""
     text = F.replace(price, F.lit(","))
-    in_ten_thousands = ascii_digits(text, dropping="万円").try_cast("decimal(11,4)")
+    myriads = ascii_digits(text, dropping="万円").try_cast("decimal(11,4)")
     return (
         F.when(text == "-", F.lit(0).cast("long"))
-        .when(matches(text, rf"{_N}(\.{DIGIT}{{1,4}})?万円"), (in_ten_thousands * 10_000).cast("long"))
+        .when(matches(text, rf"{_N}(\.{DIGIT}{{1,4}})?万円"), (myriads * 10_000).cast("long"))
         .when(matches(text, f"{_N}円"), ascii_digits(text, dropping="円").try_cast("long"))
     )
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from rentmill.functions.scanner import ABSENT, Elements, Reader
-from rentmill.schemas import PRICES, TEXT, TEXTS, struct
+from rentmill.schemas import FLAG, PRICES, TEXT, TEXTS, struct
 from rentmill.settings import Markup
 
 UNIT_SPANS = [*PRICES, "madori", "menseki"]
@@ -28,9 +28,15 @@ UNIT_VALUES = [*UNIT_SPANS, "href", "apartment_floor"]
 
 UNIT = struct(**dict.fromkeys(UNIT_VALUES, TEXT))
 BUILDING = struct(
-    property_name=TEXT, location=TEXT, station_texts=TEXTS, fact_texts=TEXTS, units=ArrayType(UNIT)
+    property_name=TEXT,
+    location=TEXT,
+    station_texts=TEXTS,
+    has_facts=FLAG,
+    building_age=TEXT,
+    building_type=TEXT,
+    units=ArrayType(UNIT),
 )
-PAGE = struct(title=TEXT, pagination=TEXTS, buildings=ArrayType(BUILDING))
+PAGE = struct(title=TEXT, last_page_item=TEXT, buildings=ArrayType(BUILDING))
 
 _ELEMENT = struct(selectors=TEXTS, text=TEXT, href=TEXT)
 _SPARE = struct(elements=ArrayType(_ELEMENT), units=ArrayType(ArrayType(_ELEMENT)))
@@ -81,23 +87,26 @@ def read_pages(bodies: list[bytes], markup: Markup, values: bool = True) -> pa.A
             UNIT,
             *(text(first(getattr(markup, name), rows)) for name in UNIT_SPANS),
             page.href(first(markup.link, rows)),
-            text(first("td", rows, _CELLS_BEFORE_FLOOR)),
+            text(first("td", rows, skip=_CELLS_BEFORE_FLOOR)),
         )
 
     def buildings(cards: np.ndarray) -> pa.Array:
+        facts = first(markup.facts_box, cards)
         return _structs(
             BUILDING,
             text(first(markup.property_name, cards)),
             text(first(markup.location, cards)),
             each(markup.station, first(markup.station_box, cards), text),
-            each("div", first(markup.facts_box, cards), text),
+            pa.array(facts != ABSENT),
+            text(first("div", facts)),
+            text(first("div", facts, skip=1)),
             each(markup.unit, cards, units),
         )
 
     return _structs(
         PAGE,
         page.text(first("title", page.bodies)),
-        each("li", first(markup.pagination, page.bodies), page.text),
+        page.text(page.last("li", first(markup.pagination, page.bodies))),
         each(markup.building, page.bodies, buildings),
     )
 
@@ -124,7 +133,7 @@ def read_outlines(bodies: list[bytes]) -> pa.Array:
 
     def steps(elements: np.ndarray) -> pa.Array:
         known, places = np.unique(pairs[elements], return_inverse=True)
-        sides = ((page.labels[pair // shapes] or [""], page.labels[pair % shapes]) for pair in known)
+        sides = ((page.labels[n // shapes] or [""], page.labels[n % shapes]) for n in known)
         names = [[_ID.sub("#", f"{parent[0]}>{name}") for name in child] for parent, child in sides]
         return pa.array(names, pa.list_(pa.string())).take(places)
 

@@ -22,7 +22,7 @@ def is_blocked(title: Column, site: Site) -> Column:
 
 def page_count(page: Column) -> Column:
     """The number in the last pagination item, or 1 if there is no such number."""
-    last = F.try_element_at(page["pagination"], F.lit(-1))
+    last = page["last_page_item"]
     is_number = matches(last, rf"[+-]?{DIGIT}{{1,9}}")
     return F.when(is_number, ascii_digits(last).try_cast("int")).otherwise(1)
 
@@ -33,8 +33,8 @@ def building_values(building: Column) -> dict[str, Column]:
         "property_name": building["property_name"],
         "location": building["location"],
         "stations": F.array_remove(building["station_texts"], ""),
-        "building_age": F.get(building["fact_texts"], 0),
-        "building_type": F.get(building["fact_texts"], 1),
+        "building_age": building["building_age"],
+        "building_type": building["building_type"],
     }
 
 
@@ -44,8 +44,8 @@ def building_defect(building: Column) -> Column:
         F.when(building["property_name"].isNull(), "name")
         .when(building["location"].isNull(), "col1")
         .when(building["station_texts"].isNull(), "col2")
-        .when(building["fact_texts"].isNull(), "col3")
-        .when(F.size(building["fact_texts"]) < 2, "col3_divs")
+        .when(~building["has_facts"], "col3")
+        .when(building["building_type"].isNull(), "col3_divs")
     )
 
 

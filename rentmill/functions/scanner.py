@@ -2,9 +2,9 @@
 
 An end tag closes the nearest open element of its name and all that is open inside it, a stray end
 tag is ignored, and what is never closed runs to the end. Comments, scripts and styles hold neither
-elements nor text. No body makes the scan fail.
+elements nor text. Broken markup is never an error.
 
-A whole batch of bodies is scanned at once, as arrays. Python only looks at each distinct tag, and at
+A whole batch of bodies is scanned at once, as arrays. Python only looks at each distinct tag and at
 the few places where the markup is irregular.
 """
 
@@ -22,9 +22,11 @@ import pyarrow.compute as pc
 from rentmill.functions.text import WHITE_SPACE
 
 ABSENT = -1
+_BORDER = 1
 
 Reader = Callable[[np.ndarray], pa.Array]
 
+# One tag. In order: a whole script or style, a start tag, an end tag, a comment, a declaration.
 _EQUALS = r"""\s*+=\s*+["']?+"""
 _VALUE = r"""(?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+"""
 _TAG = re.compile(
@@ -57,6 +59,9 @@ class Elements:
     An element is the number of its start tag among all tags of the batch, so what lies inside it is
     a range of numbers, up to its entry in ``ends``. Each body is an element too, one of ``bodies``.
     Methods take and give arrays of elements, in which :data:`ABSENT` stands for none.
+
+    Tags with the same name and classes have the same ``shape``, a number into ``labels``, which
+    lists the ``tag`` and ``tag.class`` selectors that such a start tag answers to.
     """
 
     def __init__(self, bodies: list[bytes]):
@@ -67,7 +72,6 @@ class Elements:
         borders = np.searchsorted(starts, borders)
         self.bodies = borders[:-1]
 
-        # Tags that differ only in other attributes than their class have the same shape.
         shapes: dict[tuple, int] = {}
         numbers = [shapes.setdefault(tag[:-1], len(shapes)) for tag in self._tags]
         self.shape = np.take(numbers, self._codes)
@@ -78,7 +82,7 @@ class Elements:
         self._of_shape = np.split(by_shape, np.bincount(self.shape).cumsum())
 
     def matching(self, selector: str) -> np.ndarray:
-        """All elements that match ``*``, ``tag``, ``tag.class`` or a comma-separated list of such."""
+        """All elements that match ``*``, ``tag``, ``tag.class`` or any of ``one, other``."""
         wanted = {alternative.strip() for alternative in selector.split(",")}
         shapes = zip(self._of_shape, self.labels)
         hits = [found for found, labels in shapes if labels and wanted & {"*", *labels}]
@@ -90,8 +94,14 @@ class Elements:
         following = found[np.searchsorted(found, parents, "right") + skip]
         return np.where((parents != ABSENT) & (following < self.ends[parents]), following, ABSENT)
 
+    def last(self, selector: str, parents: np.ndarray) -> np.ndarray:
+        """Per parent, the match inside it that starts last."""
+        found = np.append(ABSENT, self.matching(selector))
+        preceding = found[found.searchsorted(self.ends[parents]) - 1]
+        return np.where((parents != ABSENT) & (preceding > parents), preceding, ABSENT)
+
     def each(self, found: np.ndarray, parents: np.ndarray, read: Reader) -> pa.ListArray:
-        """Per parent, ``read`` of those ``found`` elements that lie inside it; null if it is absent."""
+        """Per parent, ``read`` of the ``found`` elements inside it; null if it is absent."""
         low, high = found.searchsorted(parents, "right"), found.searchsorted(self.ends[parents])
         return _lists(low, high, parents == ABSENT, lambda members: read(found[members]))
 
@@ -117,12 +127,14 @@ class Elements:
         def depth(at: np.ndarray) -> np.ndarray:
             return np.searchsorted(among, at) - np.searchsorted(closings, at)
 
+        # The holder is the last element before this one that lies one level higher.
         levels = np.sort(np.where(np.isin(among, self.bodies), 0, depth(among)) * size + among)
         return levels[np.searchsorted(levels, (depth(elements) - 1) * size + elements) - 1] % size
 
 
 def _find_tags(source: bytes, borders: np.ndarray) -> tuple:
     """Where each tag starts and stops, its place among the distinct tags, and their parts."""
+    # The first guess is that every tag ends at the next angle bracket.
     raw = np.frombuffer(source, np.uint8)
     marks = np.flatnonzero((raw == ord("<")) | (raw == ord(">")))
     marks = marks[(raw[marks] == ord(">")) | _BEGINS_TAG[raw.take(marks + 1, mode="clip")]]
@@ -131,7 +143,8 @@ def _find_tags(source: bytes, borders: np.ndarray) -> tuple:
     stops += raw[stops] == ord(">")
     guesses = _pieces(source, starts, stops).take(2 * np.arange(len(starts))).dictionary_encode()
     codes = guesses.indices.to_numpy().astype(np.intp)
-    tags = [tag and tag.group(*_PARTS) for tag in map(_TAG.match, guesses.dictionary.to_numpy(False))]
+    distinct = guesses.dictionary.to_numpy(zero_copy_only=False)
+    tags = [tag and tag.group(*_PARTS) for tag in map(_TAG.match, distinct)]
 
     # Scripts, comments and quoted brackets reach past the next bracket, and swallow false tags.
     real, reached = np.ones(len(starts), bool), 0
@@ -154,28 +167,32 @@ def _read_shapes(shapes: dict[tuple, int]) -> tuple[list[list[str]], np.ndarray]
         words = _decode((classes or b"").decode()).split()
         labels.append([name, *(f"{name}.{word}" for word in words)] if start else [])
         direction = -1 if end else int(bool(start) and not empty and name not in _VOID)
-        steps.append(direction * numbers.setdefault(name, len(numbers) + 2))
+        steps.append(direction * numbers.setdefault(name, _BORDER + 1 + len(numbers)))
     return labels, np.array(steps, np.int32)
 
 
 def _match_tags(steps: np.ndarray, borders: np.ndarray) -> np.ndarray:
     """Per tag, the tag that ends its element; itself if it has no content."""
     ends = np.arange(len(steps))
-    steps[borders] = 1
+    steps[borders] = _BORDER
     places = np.flatnonzero(steps)
     steps = steps[places]
-    # A start tag right before its own end tag needs no stack, and without the two, more are so.
-    while len(pairs := np.flatnonzero((steps[:-1] > 0) & (steps[:-1] == -steps[1:]))) > len(steps) / 64:
+    # Peel off start tags that stand right before their end tag, layer by layer.
+    while True:
+        pairs = np.flatnonzero((steps[:-1] > 0) & (steps[:-1] == -steps[1:]))
+        if len(pairs) <= len(steps) / 64:
+            break
         ends[places[pairs]] = places[pairs + 1]
         steps[pairs] = steps[pairs + 1] = 0
         left = np.flatnonzero(steps != 0)
         places, steps = places[left], steps[left]
 
+    # What is left is irregular, and needs a stack.
     stack, open_by_name = [], defaultdict(list)
     for place, step in zip(places.tolist(), steps.tolist()):
         namesakes, closed = open_by_name[abs(step)], None
         # A border both ends one body and starts the next.
-        if step <= 1 and namesakes:
+        if step <= _BORDER and namesakes:
             while closed is not namesakes:
                 closed = stack.pop()
                 ends[closed.pop()] = place
@@ -186,7 +203,7 @@ def _match_tags(steps: np.ndarray, borders: np.ndarray) -> np.ndarray:
 
 
 def _pieces(source: bytes, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
-    """The source as an array in which each tag is followed by the text after it. Nothing is copied."""
+    """A view of the source as an array in which each tag is followed by the text after it."""
     cuts = np.column_stack([starts, stops]).ravel()
     buffers = [None, pa.py_buffer(cuts), pa.py_buffer(source)]
     return pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)

@@ -66,6 +66,6 @@ def plain_sql() -> dict[str, str]:
 
 
 def with_sql_terms(statement: str) -> str:
-    """A DuckDB statement that may use the shared definitions of sightings, snapshots and the like."""
+    """A DuckDB statement with the shared definitions of sightings, snapshots and the like."""
     terms = (resources.files("rentmill.plans") / "sql/terms.sql").read_text(encoding="utf-8")
     return f"{terms}SELECT * FROM (\n{statement})"

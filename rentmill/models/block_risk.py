@@ -56,4 +56,4 @@ def examples(fetches: DataFrame, site: Site) -> DataFrame:
 
 def fit(rows: DataFrame) -> PipelineModel:
     """Learn from the training split of :func:`examples`."""
-    return linear.fit_classifier(rows, hash_bits=12, penalty=1.0)
+    return linear.fit_classifier(rows)

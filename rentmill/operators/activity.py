@@ -99,7 +99,7 @@ def sessions(slots: DataFrame) -> DataFrame:
 
 
 def upload_events(due_files: DataFrame, uploads: DataFrame) -> DataFrame:
-    """Writes under their day, and tries under each day with writes that they could be in time for."""
+    """Writes under their day, and tries under each day whose writes they could be in time for."""
     writes = due_files.select(utc_date("modified_at").alias("day"), "object_key", "modified_at")
     earliest_write = F.timestamp_seconds(F.unix_seconds("finished_at") - UPLOAD_DEADLINE_SECONDS)
     days = F.explode(F.array_distinct(F.array(utc_date(earliest_write), utc_date("finished_at"))))

@@ -34,7 +34,7 @@ def plan_files(listings: DataFrame, target_bytes: int) -> DataFrame:
 
 
 def arrange(listings: DataFrame, plan: DataFrame, target_bytes: int) -> DataFrame:
-    """Cut each snapshot into ranges of whole pages, and give each of its ranges a different task."""
+    """Cut each snapshot into ranges of whole pages, each of which goes to a different task."""
     size, most_files = plan.agg(F.sum("bytes"), F.max("files")).first()
     cores = listings.sparkSession.sparkContext.defaultParallelism
     tasks = max(cores, most_files or 0, math.ceil((size or 0) / max(target_bytes, 64 << 20)))
@@ -50,19 +50,22 @@ def arrange(listings: DataFrame, plan: DataFrame, target_bytes: int) -> DataFram
 
 def describe_files(stored: DataFrame) -> DataFrame:
     """Per snapshot of a table that is read straight from its files, what those files hold."""
-    return (
-        stored.withColumn("file", F.xxhash64(F.input_file_name()))
+    pieces = stored.withColumn("file", F.input_file_name()).groupBy(*PAGE_KEY, "file", "crawl_ts")
+    totals = (
+        pieces.agg(F.count("*").alias("records"), _checksum())
         .groupBy(*SNAPSHOT)
         .agg(
-            F.count("*").alias("records"),
+            F.sum("records").alias("records"),
             F.count_distinct("listing_page").alias("pages"),
-            F.count_distinct("url_key").alias("adverts"),
             F.min("crawl_ts").alias("first_crawl_ts"),
             F.max("crawl_ts").alias("last_crawl_ts"),
             F.count_distinct("file").alias("files"),
-            _checksum(),
+            F.sum("checksum").alias("checksum"),
         )
     )
+    adverts = stored.groupBy(*SNAPSHOT).agg(F.count_distinct("url_key").alias("adverts"))
+    facts = ["records", "pages", "adverts", "first_crawl_ts", "last_crawl_ts", "files", "checksum"]
+    return totals.join(adverts, SNAPSHOT).select(*SNAPSHOT, *facts)
 
 
 def verify(plan: DataFrame, described: DataFrame) -> None:

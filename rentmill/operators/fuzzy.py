@@ -21,7 +21,7 @@ _SEGMENTS = 8
 
 
 def near_pairs(texts: DataFrame, scope: Sequence[str], text: str) -> DataFrame:
-    """The pairs of the distinct rows of ``texts`` that share a scope and are one or two edits apart.
+    """The pairs among the distinct rows of ``texts`` that share a scope and lie within two edits.
 
     The result has the scope, ``<text>_a``, the greater ``<text>_b``, and their ``distance``.
     """

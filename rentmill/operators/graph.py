@@ -108,7 +108,7 @@ def _union_find(edges: pd.DataFrame) -> pd.DataFrame:
 
 
 def _shortest_paths(rows: pd.DataFrame) -> pd.DataFrame:
-    """Distances in one block, from the rows that give a vertex's hops through those with members."""
+    """Distances in one block, whose rows give either a vertex's hops or a clique's members."""
     unopened = dict(enumerate(rows["members"].dropna()))
     cliques_of = defaultdict(list)
     for clique, members in unopened.items():

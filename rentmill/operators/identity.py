@@ -142,7 +142,8 @@ def building_entities(listings: DataFrame, site: Site) -> DataFrame:
     edges = attach(linked, renamed, ADVERT).where("vertex != other").drop("url_key").distinct()
     cards = shown.drop("url_key").distinct()
     labelled = attach(cards, connected_components(edges, CITY), [*CITY, "vertex"], "left")
-    labelled = materialize(labelled.select(*CARD, F.coalesce("component", "vertex").alias("entity")))
+    entity = F.coalesce("component", "vertex").alias("entity")
+    labelled = materialize(labelled.select(*CARD, entity))
 
     least = F.min(F.struct("property_name", "location"))
     entities = labelled.groupBy("entity", *CITY).agg(least.alias("least"), F.count("*").alias("n"))

@@ -2,7 +2,7 @@
 
 A body's *layout* is the set of parent-to-child steps in its markup. Similar layouts form a
 *template*, such as the result page or an error page. A template's *core* is what nearly all its
-pages had on the day it was first seen. Pages of a template that lack the same part of that core form
+pages had on the day it was first seen. Those of its pages that lack the same part of that core form
 a *cluster*, so optional badges do not split a template, while a renamed class does.
 """
 
@@ -28,7 +28,7 @@ _NEARLY_ALL = 0.8
 
 
 def cluster_bodies(fetches: DataFrame, site: Site) -> DataFrame:
-    """Each answered fetch with its ``layout``, its ``template``, its ``cluster`` and what it lacks."""
+    """Each answered fetch with its ``layout``, ``template`` and ``cluster``, and what it lacks."""
     answers = fetches.where(F.col("html").isNotNull()).withColumn("layout", page_outline("html"))
     bodies = materialize(fetch_log.once(fetch_log.screen(answers, site), "blocked", "layout"))
 

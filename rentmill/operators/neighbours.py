@@ -31,7 +31,7 @@ _QUERIES_PER_BLOCK = 64
 def nearest_neighbours(
     points: DataFrame, scope: Sequence[str], key: str, axes: Sequence[str], count: int
 ) -> DataFrame:
-    """Per point, its ``count`` nearest others of the same scope, as place, neighbour and distance."""
+    """Per point, its ``count`` nearest others in its scope, as place, neighbour and distance."""
     if count < 1:
         raise ValueError("the number of neighbours must be positive")
     axes, cell = list(axes), [*scope, "_cell"]
@@ -69,7 +69,7 @@ def _place_in_cells(
     """The points with their ``_cell``, and for each level the cuts of the cells that were split."""
     cell, cuts = [*scope, "_cell"], []
     shifted = [
-        F.col(axis) + F.pmod(F.xxhash64(key, F.lit(axis)), 2**40) * (_JITTER / 2**40) for axis in axes
+        F.col(axis) + _JITTER * (F.xxhash64(key, F.lit(axis)) / 2.0**64 + 0.5) for axis in axes
     ]
     size, spreads = F.count("*"), F.array(*map(F.var_pop, shifted))
     widest = (F.array_position(spreads, F.array_max(spreads)) - 1).cast("int")

@@ -18,7 +18,7 @@ from rentmill.functions.markup import UNIT_SPANS, spare_elements
 from rentmill.functions.text import fold, names_where
 from rentmill.operators import adverts, extraction, fetch_log
 from rentmill.operators.skew import attach, greatest_per_key
-from rentmill.schemas import ADVERT, CITY, FETCH_KEY, LISTINGS, PAGE_KEY, POSITION
+from rentmill.schemas import ADVERT, FETCH_KEY, LISTINGS, PAGE_KEY, POSITION
 from rentmill.settings import Site
 from rentmill.workspace import materialize
 

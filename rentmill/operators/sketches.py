@@ -20,12 +20,14 @@ _QUANTILE_ACCURACY = 1_000
 
 def link_sketches(listings: DataFrame) -> DataFrame:
     """One HyperLogLog ``sketch`` of the links of each snapshot."""
-    return listings.groupBy(*SNAPSHOT).agg(F.hll_sketch_agg("url_key", _SKETCH_BITS).alias("sketch"))
+    sketch = F.hll_sketch_agg("url_key", _SKETCH_BITS)
+    return listings.groupBy(*SNAPSHOT).agg(sketch.alias("sketch"))
 
 
 def distinct_links(sketches: DataFrame, *by: str) -> DataFrame:
     """The estimated number of different ``links`` in any choice of sketched days and cities."""
-    return sketches.groupBy(*by).agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("links"))
+    links = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
+    return sketches.groupBy(*by).agg(links.alias("links"))
 
 
 def active_links(sketches: DataFrame) -> DataFrame:
@@ -48,6 +50,7 @@ def weekly_rent_quantiles(
     listings: DataFrame, percents: Sequence[int] = (10, 25, 50, 75, 90, 99)
 ) -> DataFrame:
     """Approximate percentiles of all published rents, per prefecture and week."""
+    week = ["prefecture", "week_start"]
     levels = [percent / 100 for percent in percents]
     return (
         listings.withColumn("rent", F.nullifzero(yen("monthly_rent")))
@@ -57,6 +60,6 @@ def weekly_rent_quantiles(
             F.count("rent").alias("records"),
             F.percentile_approx("rent", levels, _QUANTILE_ACCURACY).alias("rent_yen"),
         )
-        .select("prefecture", "week_start", "records", F.inline(F.arrays_zip("percent", "rent_yen")))
-        .select("prefecture", "week_start", "percent", "records", "rent_yen")
+        .select(*week, "records", F.inline(F.arrays_zip("percent", "rent_yen")))
+        .select(*week, "percent", "records", "rent_yen")
     )

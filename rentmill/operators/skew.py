@@ -46,8 +46,10 @@ class Lookup:
             marked = side.withColumn("_hot", key_hash).join(F.broadcast(hot), "_hot", "left")
             return marked.select(*side.columns, salt.alias("_salt"))
 
-        # The salt comes from the row's values, so a retried task sends each row to the same place.
-        scattered = salted(rows, F.pmod(F.xxhash64(*rows.columns), ways))
+        # The salt comes from the row's own values and not from helper columns such as row numbers,
+        # so a retried task sends each row to the same place.
+        values = [name for name in rows.columns if name in self.keys or not name.startswith("_")]
+        scattered = salted(rows, F.pmod(F.xxhash64(*values), ways))
         copied = salted(self.table, F.explode(F.sequence(F.lit(0).cast("long"), ways - 1)))
         return scattered.join(copied.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
 

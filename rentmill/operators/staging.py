@@ -98,7 +98,8 @@ def due_files(files: DataFrame, site: Site) -> DataFrame:
     return (
         identify(files, site)
         .where("body IS NOT NULL AND (kind = 'html' OR kind = 'jsonl' AND body != '')")
-        .select("object_key", "modified_at", F.octet_length("body").cast("long").alias("body_bytes"))
+        .withColumn("body_bytes", F.octet_length("body").cast("long"))
+        .select("object_key", "modified_at", "body_bytes")
     )
 
 

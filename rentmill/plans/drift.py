@@ -26,7 +26,7 @@ def page_template_clusters(
     clusters = outputs.save("layout_clusters", layouts.describe_clusters(clustered))
     traits = clusters.select("cluster", "cluster_fetches", "added_steps")
     return attach(clustered, traits, ["cluster"]).select(
-        *FETCH_KEY, *PAGE_KEY, "template", "cluster", "cluster_fetches", "missing_steps", "added_steps"
+        *FETCH_KEY, *PAGE_KEY, "template", *traits.columns, "missing_steps"
     )
 
 

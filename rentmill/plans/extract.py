@@ -36,7 +36,7 @@ def listing_records(
 def partitioned_layout(
     spark: SparkSession, data_dir: str, output_root: str | None = None, *, site: Site = DEFAULT_SITE
 ) -> DataFrame:
-    """Publish the archive's records like :func:`listing_records`, and list the folders they fill."""
+    """Publish the archive's records, and list the day and city folders that they fill."""
     outputs = Outputs(spark, output_root)
     listing_records(spark, data_dir, outputs.root, site=site)
     folder = F.substring_index(F.substring_index(F.input_file_name(), "/", -4), "/", 3)

@@ -9,7 +9,8 @@ pairs AS (
     SELECT
         prefecture, city, location, a.name AS name_a, b.name AS name_b,
         array_to_string(list_distinct(string_split(a.name || b.name, '')), '') AS alphabet,
-        array_to_string([chr((1 + place % 127)::INT) FOR place IN range(length(alphabet))], '') AS codes
+        array_to_string([chr((1 + place % 127)::INT) FOR place IN range(length(alphabet))], '')
+            AS codes
     FROM names AS a JOIN names AS b USING (prefecture, city, location)
     WHERE a.name < b.name
 )

@@ -1,5 +1,8 @@
 WITH pairs AS (
-    SELECT now.crawl_date, prefecture, city, was.crawl_date AS previous_date, now.rent / was.rent AS ratio
+    SELECT
+        now.crawl_date, prefecture, city,
+        was.crawl_date AS previous_date,
+        now.rent / was.rent AS ratio
     FROM sightings AS now JOIN sightings AS was USING (prefecture, city, url_key)
     WHERE now.rent > 0 AND was.rent > 0
 )

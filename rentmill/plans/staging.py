@@ -29,7 +29,8 @@ def page_scan(
     archive = outputs.archive()
     archive.merge(pages.where("html IS NOT NULL").to(archive.schema), publishing.newest_bodies)
     key = object_key("html", site).alias("object_key")
-    return publishing.with_body_checksum(archive.read().select(*PAGE_KEY, key, "fetched_at", "html"))
+    stored = archive.read().select(*PAGE_KEY, key, "fetched_at", "html")
+    return publishing.with_body_checksum(stored)
 
 
 def shard_tree_load(

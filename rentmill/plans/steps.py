@@ -30,9 +30,9 @@ def parse_pages(spark: SparkSession, data_dir: str, *, site: Site = DEFAULT_SITE
 
 
 def page_count(spark: SparkSession, data_dir: str, *, site: Site = DEFAULT_SITE) -> DataFrame:
-    """Show each archived page's pagination items and the page count read from them."""
+    """Show each archived page's last pagination item and the page count read from it."""
     count = rules.page_count(F.col("page")).alias("page_count")
-    return _archive(spark, data_dir, site).select(*PAGE_KEY, "page.pagination", count)
+    return _archive(spark, data_dir, site).select(*PAGE_KEY, "page.last_page_item", count)
 
 
 def soft_block_filter(
@@ -147,7 +147,9 @@ def crawl_date(spark: SparkSession, data_dir: str) -> DataFrame:
     log = fetch_log.describe(read_table(spark, data_dir, "fetches"))
     elsewhen = F.count_if(clock.utc_date("fetched_at") != F.col("crawl_date"))
     requests = log.select(*RUN, "fetch_seq", "fetched_at").distinct()
-    return requests.groupBy(*RUN).agg(F.count("*").alias("fetches"), elsewhen.alias("on_other_days"))
+    return requests.groupBy(*RUN).agg(
+        F.count("*").alias("fetches"), elsewhen.alias("on_other_days")
+    )
 
 
 def http_error_flag(spark: SparkSession, data_dir: str) -> DataFrame:

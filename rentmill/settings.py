@@ -6,6 +6,9 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Any
 
+# Where the crawler keeps its files, on its own disk and in the object store.
+TREE_ROOT = "data/raw"
+
 
 @dataclass(frozen=True)
 class Markup:
@@ -72,7 +75,7 @@ class Site:
     @property
     def key_prefix(self) -> str:
         """The folder under which the crawler files this site's pages."""
-        return f"data/raw/{self.source}"
+        return f"{TREE_ROOT}/{self.source}"
 
     @classmethod
     def from_dict(cls, values: Mapping[str, Any]) -> Site:

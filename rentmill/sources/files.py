@@ -19,6 +19,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def matches_any(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches a pattern with wildcards."""
+    system, location = _resolve(spark, pattern)
+    return len(system.globStatus(location)) > 0
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether there is a folder at ``path``."""
     system, location = _resolve(spark, path)
@@ -58,7 +64,7 @@ def touch(spark: SparkSession, path: str) -> None:
 
 
 def claim(spark: SparkSession, path: str) -> None:
-    """Mark an unused folder as written by this library, or fail if it holds someone else's files."""
+    """Mark an unused folder as written by this library, or fail if it holds other files."""
     parent, _, name = path.rpartition("/")
     marker = f"{parent}/_{name}.rentmill"
     if not exists(spark, marker):

@@ -2,8 +2,9 @@
 
 A data folder holds each table as Parquet, under ``<name>.parquet`` or ``<name>``. Three tables can
 also come the way the crawler and its operators keep them: ``listings`` as a folder of gzip JSON
-Lines, ``staged_files`` as the tree of gzip files itself, and ``locations`` as ``locations.csv``.
-So one job's output root is the next job's data folder.
+Lines, ``locations`` as ``locations.csv``, and ``staged_files`` as the tree of gzip files itself,
+either inside that folder or right in the data folder. So the crawler's working folder is a data
+folder, and so is any job's output root.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentmill.schemas import INPUTS
+from rentmill.settings import TREE_ROOT
 from rentmill.sources import files
 from rentmill.sources.outputs import Outputs
 from rentmill.sources.tree import read_gzip_tree
@@ -22,6 +24,9 @@ from rentmill.sources.tree import read_gzip_tree
 Dates = Iterable[datetime.date | str] | None
 Cities = Iterable[tuple[str, str]] | None
 
+_CITY_LIST = "locations.csv"
+_OTHER_PLACES = {"locations": [_CITY_LIST], "staged_files": [TREE_ROOT]}
+
 
 class MissingColumnsError(ValueError):
     """An input lacks declared columns, which Spark would otherwise fill with nulls in silence."""
@@ -31,7 +36,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The input table called ``name``, with exactly its declared columns."""
     schema, path = INPUTS[name], _locate(spark, data_dir, name)
     sample = files.first_file(spark, path)
-    if path.endswith(".csv"):
+    if path.endswith(TREE_ROOT):
+        return read_gzip_tree(spark, data_dir, TREE_ROOT)
+    if path.endswith(_CITY_LIST):
         return _checked(spark.read.csv(path, header=True), name).to(schema).fillna("")
     if sample and not path.endswith(".parquet") and not sample.endswith(".parquet"):
         if name == "listings":
@@ -89,7 +96,7 @@ def select_snapshots(rows: DataFrame, dates: Dates = None, cities: Cities = None
 
 
 def _locate(spark: SparkSession, data_dir: str, name: str) -> str:
-    candidates = [f"{name}.parquet", name, *([f"{name}.csv"] if name == "locations" else [])]
+    candidates = [f"{name}.parquet", name, *_OTHER_PLACES.get(name, [])]
     for candidate in candidates:
         if files.exists(spark, f"{data_dir}/{candidate}"):
             return f"{data_dir}/{candidate}"

@@ -7,6 +7,7 @@ else is never written to.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -77,6 +78,19 @@ class Table:
         self._begin_writing()
         self._write(rows, "append")
 
+    def append_batch(self, rows: DataFrame) -> DataFrame:
+        """Add ``rows`` without a shuffle, in a subfolder of each partition, and read them back.
+
+        A table that is written this way must be written in no other.
+        """
+        self._begin_writing()
+        batch = f"b{uuid.uuid4().hex}"
+        writer = rows.withColumn("batch", F.lit(batch)).write.mode("append")
+        writer.partitionBy(*self.partition_by, "batch").save(self.path, self.file_format)
+        partitions = "/".join(f"{name}=*" for name in self.partition_by)
+        pattern = f"{self.path}/{partitions}/batch={batch}"
+        return self._load([pattern] if files.matches_any(self.spark, pattern) else [])
+
     def overwrite(self, rows: DataFrame, arranged: bool = False) -> None:
         """Replace the partitions that occur in ``rows``, or all of an unpartitioned table.
 

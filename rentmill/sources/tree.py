@@ -13,15 +13,15 @@ from rentmill.schemas import TEXT
 from rentmill.sources import files
 
 
-def read_gzip_tree(spark: SparkSession, root: str) -> DataFrame:
-    """One row per file below ``root``: its relative path, its last write and its unzipped text.
+def read_gzip_tree(spark: SparkSession, root: str, folder: str = "") -> DataFrame:
+    """One row per file in ``root/folder``: its path from ``root``, last write and unzipped text.
 
     A file that is not whole gzip of UTF-8 text gets a null body, where Spark's text reader would
     fail the job or drop the file unreported. As in every Spark source, files of zero bytes and
     names that start with ``_`` or ``.`` are not listed.
     """
     prefix = files.qualified(spark, root).rstrip("/") + "/"
-    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
+    found = spark.read.load(prefix + folder, "binaryFile", recursiveFileLookup=True)
     return found.select(
         F.substr("path", F.lit(len(prefix) + 1)).alias("object_key"),
         F.col("modificationTime").alias("modified_at"),

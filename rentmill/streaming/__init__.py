@@ -1,7 +1,7 @@
 """Jobs that follow growing inputs and update stored tables after every batch.
 
 Rows of the crawler's log can come twice or hours late, and a late row can revise a decision, so no
-watermark would be safe and a state store would grow for ever. Instead each job appends the few facts
+watermark would be safe and a state store would grow for ever. Instead each job appends the facts
 it needs to a :class:`~rentmill.streaming.runner.Ledger` and derives anew whatever a batch touches,
 with the same operators as the batch jobs. Doing a batch twice changes nothing, which is what makes
 a restart exact.

@@ -87,7 +87,7 @@ def stream_rent_changes(
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep the feed ``rent_changes`` of cuts and rises, which late records can alter or withdraw."""
+    """Keep the feed ``rent_changes`` of cuts and rises; late records can alter or withdraw one."""
     outputs = Outputs(spark, output_root)
     listings = stream_table(spark, data_dir, "listings", files_per_batch)
     schema = history.rent_changes(listings).schema

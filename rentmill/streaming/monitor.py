@@ -30,7 +30,8 @@ def stream_page_outcomes(
         return classified.select(*fetch_log.REQUEST, "blocked", "records")
 
     def states(attempts: DataFrame) -> DataFrame:
-        outcomes = fetch_log.page_outcomes(fetch_log.label_attempts(attempts.distinct(), site.retry))
+        labelled = fetch_log.label_attempts(attempts.distinct(), site.retry)
+        outcomes = fetch_log.page_outcomes(labelled)
         return outcomes.select(*RUN_PAGE, "outcome", "attempts", "last_seq", "records")
 
     def update(batch: DataFrame) -> None:

@@ -13,7 +13,7 @@ from rentmill.workspace import materialize, scratch_scope
 
 
 def follow(
-    stream: DataFrame, checkpoint: str, update: Callable[[DataFrame], None], every: str | None = None
+    stream: DataFrame, checkpoint: str, update: Callable[[DataFrame], None], every: str | None
 ) -> None:
     """Call ``update`` on each batch that the checkpoint has not seen through.
 
@@ -32,9 +32,9 @@ def follow(
 
 @dataclass(frozen=True)
 class Ledger:
-    """An append-only table of facts. A replayed batch repeats rows, so readers must not mind copies.
+    """An append-only table of facts, in which those of one ``key`` share a partition.
 
-    All facts with the same ``key`` must fall into the same partition.
+    A batch that is done again repeats its rows, so readers must not mind copies.
     """
 
     outputs: Outputs
@@ -45,10 +45,9 @@ class Ledger:
     def record(self, facts: DataFrame) -> DataFrame:
         """Store a batch's facts, and return all facts so far about the keys that it touches."""
         table = self.outputs.table(self.name, facts.schema, self.partition_by)
-        history = facts = materialize(facts)
-        if table.has_data():
-            touched = facts.select(*self.key).distinct()
-            earlier = attach(table.read_partitions(facts), touched, self.key, "left_semi")
-            history = facts.unionByName(materialize(earlier))
-        table.append(facts)
-        return history
+        is_first = not table.has_data()
+        new = table.append_batch(facts)
+        if is_first:
+            return new
+        touched = new.select(*self.key).distinct()
+        return materialize(attach(table.read_partitions(new), touched, self.key, "left_semi"))

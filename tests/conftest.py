@@ -37,6 +37,7 @@ def pytest_generate_tests(metafunc):
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     conf = {
+        "spark.driver.memory": "6g",
         "spark.default.parallelism": "4",
         "spark.sql.shuffle.partitions": "4",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
@@ -44,8 +45,8 @@ def spark(tmp_path_factory):
         "spark.log.level": "OFF",
     }
     # Thousands of tiny queries finish sooner without the JVM's optimising compiler.
-    os.environ.setdefault("SPARK_SUBMIT_OPTS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g")
-    os.environ.setdefault("SPARK_DRIVER_MEMORY", "6g")
+    options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g"
+    os.environ.setdefault("SPARK_SUBMIT_OPTS", options)
     with build_session("rentmill tests", "local[8]", conf) as session:
         yield session
 

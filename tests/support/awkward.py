@@ -16,6 +16,8 @@ from tests.support.made_up import BLOCKED, EMPTY, NOON, building, page, results,
 HOT = ("north", "harbour")
 CITIES = [HOT, ("south", "harbour"), ("南", "a b/c%"), ("007", "")]
 
+_HOT_DAYS = [-22, -21, -15, -8, -7, -2, -1, 0]
+_GAPS = [0, 0.998, 0.9995, 1, 4.6, 4.598, -2, 300, 300.000001]
 _PRICES = ["6.5万円", "７万円", "65,000円", "6.5001万円", "8万円", "-", "相談", "", "6.12345万円", "5円\n"]
 _AREAS = ["22m2", "25m2", "25.01m2", "２８m２", "28.01m2", "19m2", "0m2", "-", "25.123m2", "9999999m2"]
 _AGES = ["新築", "築5年", "築６年", "築10年以上", "築11年", "築年不詳"]
@@ -92,12 +94,12 @@ def _fetches(pick: random.Random) -> list[dict]:
             clock = start
             for number, is_probe, html in requests:
                 seq += pick.choice([1, 1, 1, 9])
-                clock += seconds(pick.choice([0, 0.998, 0.9995, 1, 4.6, 4.598, -2, 300, 300.000001]))
+                clock += seconds(pick.choice(_GAPS))
                 status = pick.choice([200, 200, 399, 400, 599, 600, None])
                 run = {"run_id": run_id, "run_started_at": start, **_place(city)}
                 facts = {"is_probe": is_probe, "fetched_at": clock, "status": status}
                 rows.append(made_up.fetch(seq, html, number, **run, **facts))
-    rows += [made_up.fetch(9_000, results(run_id), 7, run_id=run_id) for run_id in ("tie a", "tie b")]
+    rows += [made_up.fetch(9_000, results(run), 7, run_id=run) for run in ("tie a", "tie b")]
     rows += pick.choices(rows, k=40) + [rows[-1]] * 60
     pick.shuffle(rows)
     return rows
@@ -144,7 +146,7 @@ def _listings(pick: random.Random) -> list[dict]:
             flat["monthly_rent"] = pick.choice(["0.6万円", "60万円"])
         if link % 20 == 19:
             flat["url"] = DEFAULT_SITE.origin + "#"
-        days = [-22, -21, -15, -8, -7, -2, -1, 0] if city == HOT else [-8, -2, -CITIES.index(city) + 1]
+        days = _HOT_DAYS if city == HOT else [-8, -2, 1 - CITIES.index(city)]
         start = pick.randrange(len(days))
         for offset in days[start : pick.choice([start + 1, len(days), len(days)])]:
             if pick.random() < 0.15:
@@ -188,22 +190,24 @@ def _staged_files(pick: random.Random) -> list[dict]:
         *(json.dumps(record | change) for change in changes),
         *(good, good, json.dumps(dict(reversed(record.items()))), f" {good}\r", "", " 　"),
         *(good[:-9], good + good, good + " x", good + "}", good + ',"seal":0', f"[{good}]", "null"),
-        *("{}", "7", f"{good},{good}", f"{good}]", good.replace('"source"', "'source'"), good.replace('"url":', '"URL":')),
+        *("{}", "7", f"{good},{good}", f"{good}]"),
+        *(good.replace('"source"', "'source'"), good.replace('"url":', '"URL":')),
     ]
     key = made_up.file_key
     bodies = {key("jsonl", 99): "\n".join(lines), key("jsonl", 1_234_567): good + "\n"}
     for city, number, kind in itertools.product(CITIES, range(1, 9), ("jsonl", "html")):
         body = _body(pick) + "\r\n" if kind == "html" else "\n".join(pick.sample(lines, 4)) + "\n"
         if pick.random() < 0.85:
-            bodies[key(kind, number, **_place(city))] = pick.choice([body, body, body[:-1], "", None])
+            path = key(kind, number, **_place(city))
+            bodies[path] = pick.choice([body, body, body[:-1], "", None])
     strays = [key("html", 0), key("html", 10**9), key("html", 1, "2025-02-30"), "notes.txt"]
     strays += [key("html", 1) + end for end in (".tmp", "\n")] + ["x/" + key("jsonl", 1)]
     strays += [key("jsonl", 1).replace("000001", "0000001"), key("jsonl", 1, "2025-3-8")]
     bodies |= {stray: pick.choice([good, None]) for stray in strays}
     bodies[key("html", 1, city="港 *[1]")] = "<p>"
-    midnight = NOON + seconds(12 * 3600)
+    moments = [NOON + seconds(12 * 3600 + offset) for offset in (-600, -5, 9)]
     return [
-        {"object_key": path, "modified_at": midnight + seconds(pick.choice([-600, -5, 9])), "body": body}
+        {"object_key": path, "modified_at": pick.choice(moments), "body": body}
         for path, body in bodies.items()
     ]
 

@@ -117,7 +117,7 @@ def listing(link: object, offset: int = 0, **columns) -> dict:
     }
 
 
-def file_key(kind: str, listing_page: int, crawl_date=DAY, prefecture="north", city="harbour") -> str:
+def file_key(kind, listing_page, crawl_date=DAY, prefecture="north", city="harbour") -> str:
     folder = f"data/raw/example/crawl_date={crawl_date}/prefecture={prefecture}/city={city}"
     if kind == "html":
         return f"{folder}/html/page-{listing_page:06d}.html.gz"

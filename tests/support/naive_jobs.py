@@ -428,8 +428,7 @@ def markup_drift(data):
     values = defaultdict(list)
     for row in attempts(data):
         for card in [] if row["blocked"] else read(row["html"]).buildings:
-            age, height, *_ = [*(card["fact_texts"] or []), None, None]
-            own = pick(card, ATTRIBUTES[:2], building_age=age, building_type=height)
+            own = pick(card, [name for name in ATTRIBUTES if name != "stations"])
             for thing in [own, *card["units"]]:
                 for name, value in thing.items():
                     values[row["crawl_date"], name].append(value)
@@ -647,7 +646,8 @@ def stream_new_listings(data):
         for record in records_of(row):
             if key_of(record, advert) not in seen:
                 seen.add(key_of(record, advert))
-                yield pick(record, advert, first_fetched_at=row["fetched_at"], **pick(record, shown))
+                values = pick(record, shown)
+                yield pick(record, advert, first_fetched_at=row["fetched_at"], **values)
 
 
 @expected
@@ -688,7 +688,8 @@ def crawl_date(data):
 @expected
 def retry_backoff(data):
     for row in labelled(log(data), "retry_blocked", "retry_empty"):
-        yield pick(row, [*FETCH_KEY, *PAGE_KEY, "attempt", "wait_seconds"], retry_after=due_again(row))
+        shown = [*FETCH_KEY, *PAGE_KEY, "attempt", "wait_seconds"]
+        yield pick(row, shown, retry_after=due_again(row))
 
 
 @expected
@@ -722,8 +723,8 @@ EXPECTED |= {
     "attempt_labels": columns(attempts, *_FETCH, "attempt", "records", "label", "wait_seconds"),
     "attempt_number": columns(attempts, *_FETCH, "attempt"),
     "page_record_counts": columns(attempts, *_FETCH, "records"),
-    "parse_pages": columns(described_archive, *PAGE_KEY, "title", "pagination", "buildings"),
-    "page_count": columns(described_archive, *PAGE_KEY, "pagination", "page_count"),
+    "parse_pages": columns(described_archive, *PAGE_KEY, "title", "last_page_item", "buildings"),
+    "page_count": columns(described_archive, *PAGE_KEY, "last_page_item", "page_count"),
     "soft_block_filter": columns(described_archive, *PAGE_KEY, "title", unless="blocked"),
     "crawl_ts": columns(described_archive, *PAGE_KEY, "fetched_at", "crawl_ts"),
     "page_url": columns(described_archive, *PAGE_KEY, "page_url"),

@@ -34,7 +34,7 @@ class Node:
 
     def select(self, tag: str, css: str | None = None) -> list[Node]:
         named = (node for node in self.walk() if isinstance(node, Node) and node.tag == tag)
-        return [node for node in named if not css or css in node.attributes.get("class", "").split()]
+        return [n for n in named if not css or css in n.attributes.get("class", "").split()]
 
     def texts(self, tag: str, css: str | None = None) -> list[str]:
         return [
@@ -83,16 +83,20 @@ def _building(card: Node) -> dict:
         "property_name": _at(card.texts("div", "cassetteitem_content-title")),
         "location": _at(card.texts("li", "cassetteitem_detail-col1")),
         "station_texts": ways and ways.texts("div", "cassetteitem_detail-text"),
-        "fact_texts": facts and facts.texts("div"),
+        "has_facts": facts is not None,
+        "building_age": facts and _at(facts.texts("div")),
+        "building_type": facts and _at(facts.texts("div"), 1),
         "units": [_unit(row) for row in card.select("tr", "js-cassette_link")],
     }
 
 
 def defect(building: dict) -> str | None:
-    for reason, value in zip(("name", "col1", "col2", "col3"), building.values()):
+    for reason, value in zip(("name", "col1", "col2"), building.values()):
         if value is None:
             return reason
-    return "col3_divs" if len(building["fact_texts"]) < 2 else None
+    if building["building_type"] is None:
+        return "col3_divs" if building["has_facts"] else "col3"
+    return None
 
 
 class Page:
@@ -106,8 +110,8 @@ class Page:
         pager = _at(root.select("ol", "pagination-parts"))
         self.title = _at(root.texts("title"))
         self.blocked = self.title in DEFAULT_SITE.block_titles
-        self.pagination = pager and pager.texts("li")
-        last = self.pagination[-1] if self.pagination else ""
+        self.last_page_item = pager and _at(pager.texts("li")[::-1])
+        last = self.last_page_item or ""
         self.count = int(last) if re.fullmatch("[+-]?[0-9０-９]{1,9}", last) else 1
         self.buildings = [_building(card) for card in root.select("div", "cassetteitem")]
         sound = itertools.takewhile(lambda card: not defect(card), self.buildings)
@@ -116,8 +120,6 @@ class Page:
                 **card,
                 "building_pos": position,
                 "stations": [text for text in card["station_texts"] if text],
-                "building_age": card["fact_texts"][0],
-                "building_type": card["fact_texts"][1],
             }
             for position, card in enumerate([] if self.blocked else sound)
         ]

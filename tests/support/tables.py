@@ -68,7 +68,7 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: list[dict]) -> No
     if actual and expected:
         assert list(actual[0]) == list(expected[0]), f"{list(actual[0])} != {list(expected[0])}"
     for got, wanted in zip(sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)):
-        wrong = {name: (got[name], wanted[name]) for name in got if not _close(got[name], wanted[name])}
+        wrong = {key: (got[key], wanted[key]) for key in got if not _close(got[key], wanted[key])}
         assert not wrong, f"(got, wanted) {wrong} in {got}; {len(actual)}/{len(expected)} rows"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 

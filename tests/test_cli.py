@@ -9,7 +9,7 @@ from tests.support.made_up import DAY, TOWN, archived, results
 
 def test_settings_come_from_a_file_and_can_be_overridden(tmp_path):
     file = tmp_path / "site.toml"
-    file.write_text('source = "other"\nblock_titles = ["Busy"]\n[retry]\nmax_attempts = 5\npause = 2')
+    file.write_text('source="other"\nblock_titles=["Busy"]\n[retry]\nmax_attempts=5\npause=2')
     line = f"listing_records --input in --site {file} --set retry.max_attempts=7"
     line += " --set markup.unit=tr.row --dates 2025-03-08 --cities north/harbour"
     options = cli.parse_arguments(line.split()).options

@@ -56,7 +56,8 @@ def test_a_bad_unit_loses_itself_but_a_bad_building_ends_the_page(spark, make):
     ]
     data = make(raw_pages=[archived(number, body) for number, body in enumerate(pages, 1)])
     found = extract.listing_records(spark, data.path)["listing_page", "building_pos", "unit_pos"]
-    assert sorted(found.collect()) == [(1, 0, 0), (1, 0, 4), (2, 0, 0), (3, 1, 0), (5, 0, 0), (6, 0, 0)]
+    places = [(1, 0, 0), (1, 0, 4), (2, 0, 0), (3, 1, 0), (5, 0, 0), (6, 0, 0)]
+    assert sorted(found.collect()) == places
 
 
 def test_extraction_can_be_limited_to_days_and_cities_of_another_site(spark, make):
@@ -71,9 +72,9 @@ def test_extraction_can_be_limited_to_days_and_cities_of_another_site(spark, mak
 def outcomes(spark, make, scripts, **options) -> dict[str, tuple]:
     steps = [(number, letter) for number, script in enumerate(scripts) for letter in script]
     log = [fetch(seq, BODIES[letter], number) for seq, (number, letter) in enumerate(steps)]
-    rows = rows_of(crawl.page_outcome(spark, make(fetches=log).path, **options))
+    rows = crawl.page_outcome(spark, make(fetches=log).path, **options).collect()
     return {
-        scripts[row["listing_page"]]: (row["outcome"], row["attempts"], round(row["backoff_seconds"], 3))
+        scripts[row.listing_page]: (row.outcome, row.attempts, round(row.backoff_seconds, 3))
         for row in rows
     }
 

@@ -39,7 +39,7 @@ def test_tag_soup_reads_as_in_a_full_tree(halves):
     bodies = [one + building(unit(floor=other), name=one) + other for one, other in halves]
     trees = [naive_markup.Page(body) for body in bodies]
     assert parsed(*bodies) == [
-        {"title": tree.title, "pagination": tree.pagination, "buildings": tree.buildings}
+        {"title": tree.title, "last_page_item": tree.last_page_item, "buildings": tree.buildings}
         for tree in trees
     ]
     titles = read_titles([body.encode() for body in bodies])
@@ -77,7 +77,8 @@ def test_noise_never_fails_and_never_leaks_between_bodies(noise):
 
 
 @pytest.mark.parametrize(
-    "hostile", ["<b>", "<b></i>", "<a ", "<!--", "<script>", "<a b='", "<a b=c ", "<", "&", "<a>" * 9]
+    "hostile",
+    ["<b>", "<b></i>", "<a ", "<!--", "<script>", "<a b='", "<a b=c ", "<", "&", "<a>" * 9],
 )
 def test_time_stays_linear_on_hostile_markup(hostile):
     started = time.monotonic()
@@ -85,6 +86,11 @@ def test_time_stays_linear_on_hostile_markup(hostile):
     assert time.monotonic() - started < 20
 
 
+def test_a_pager_of_many_unclosed_items_is_cheap():
+    body = '<ol class="pagination-parts">' + "".join(f"<li>{n}" for n in range(100_000))
+    assert parsed(body)[0]["last_page_item"] == "99999"
+
+
 def test_a_selector_can_name_alternatives():
     body = page(building(unit().replace("price--rent", "price--monthly"), unit(monthly_rent="7万円")))
     both = Markup(monthly_rent="span.cassetteitem_price--rent, span.cassetteitem_price--monthly")

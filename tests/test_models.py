@@ -61,7 +61,8 @@ def test_the_rent_model_with_one_advert(spark, make, link_key, predicted):
 
 
 def test_quick_lets_are_predicted_better_than_chance(spark, given, output):
-    area = roc_area(models.quick_let_model(spark, given("sf0.1").path, output).toPandas(), "gone_in_week")
+    scored = models.quick_let_model(spark, given("sf0.1").path, output)
+    area = roc_area(scored.toPandas(), "gone_in_week")
     assert area >= 0.6
     report = spark.read.parquet(f"{output}/quick_let_model/quality").first()
     assert report.test_roc_area == pytest.approx(area, abs=0.005)
@@ -76,7 +77,8 @@ def test_every_new_advert_gets_its_label_and_a_probability(spark, awkward_data):
             gone = (seen[-1] - seen[0]).days < 7 if (last - seen[0]).days >= 7 else None
             split = "score" if gone is None else split_of(rows[0])
             if seen[0] > first:
-                wanted.append(pick(rows[0], ADVERT, first_seen=seen[0], split=split, gone_in_week=gone))
+                facts = {"first_seen": seen[0], "split": split, "gone_in_week": gone}
+                wanted.append(pick(rows[0], ADVERT, **facts))
     result = models.quick_let_model(spark, awkward_data.path)
     assert_same_rows(result.where("probability BETWEEN 0 AND 1").drop("probability"), wanted)
 
@@ -97,7 +99,8 @@ def test_blocks_are_predicted_from_earlier_answers(spark, given, output):
     assert roc_area(scored.toPandas(), "blocked") >= 0.7
 
     examples = block_risk.examples(read_table(spark, data.path, "fetches"), DEFAULT_SITE)
-    again = linear.with_probability(examples, PipelineModel.load(f"{output}/block_risk_model/model"))
+    model = PipelineModel.load(f"{output}/block_risk_model/model")
+    again = linear.with_probability(examples, model)
     columns = [*FETCH_KEY, "probability"]
     assert_same_rows(again.select(*columns), rows_of(scored.select(*columns)))
 
@@ -111,9 +114,11 @@ def test_every_attempt_gets_a_block_risk_even_without_training_rows(spark, awkwa
 
 def test_block_features_see_neither_their_own_answer_nor_later_ones(spark, make):
     def features(*bodies: str) -> list[dict]:
-        log = [fetch(n, html, status=503 if html == BLOCKED else 200) for n, html in enumerate(bodies)]
+        statuses = {BLOCKED: 503, EMPTY: 200}
+        log = [fetch(seq, html, status=statuses[html]) for seq, html in enumerate(bodies)]
         fetches = read_table(spark, make(fetches=log).path, "fetches")
-        return rows_of(block_risk.examples(fetches, DEFAULT_SITE).where("fetch_seq < 2").drop("label"))
+        examples = block_risk.examples(fetches, DEFAULT_SITE)
+        return rows_of(examples.where("fetch_seq < 2").drop("label"))
 
     assert_same_rows(features(BLOCKED, EMPTY), features(BLOCKED, BLOCKED, BLOCKED))
 
@@ -122,7 +127,10 @@ def test_segments_are_tight_and_their_centres_are_saved(spark, given, output):
     data = given("sf0.01")
     result = models.market_segments(spark, data.path, output)
     names = {"rent_yen": "rent", "area_m2": "area", "age_years": "age", "walk_minutes": "walk"}
-    wanted = [pick(row, ADVERT, **{n: row[v] for n, v in names.items()}) for row in priced_adverts(data)]
+    wanted = [
+        pick(row, ADVERT, **{name: row[source] for name, source in names.items()})
+        for row in priced_adverts(data)
+    ]
     values = result.withColumn("area_m2", result.area_m2.cast("double")).select(*ADVERT, *names)
     assert_same_rows(values, [row for row in wanted if None not in row.values()])
 

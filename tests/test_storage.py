@@ -64,7 +64,7 @@ def test_records_are_written_as_ordered_lines_of_the_record_fields(spark, make,
         assert links == [link for number in sorted(shown) for link in shown[number]]
 
 
-def test_the_main_job_stores_what_its_manifest_says_and_can_be_repeated(spark, awkward_data, output):
+def test_the_main_job_stores_what_its_manifest_says_every_time(spark, awkward_data, output):
     attempts = naive_jobs.planned_attempts(awkward_data)
     bodies = map(naive_jobs.newest, naive_jobs.grouped(attempts, PAGE_KEY).values())
     bodies = [naive_jobs.pick(row, [*PAGE_KEY, "fetched_at", "html"]) for row in bodies]
@@ -159,7 +159,8 @@ def test_the_archive_keeps_the_last_body_even_if_it_is_bad(spark, make, output):
     before = data_files(Path(output, "raw_pages"))
     for _ in range(2):
         publish.page_archive_sink(spark, make(raw_pages=stored, fetches=log).path, output)
-        assert_same_rows(read_table(spark, output, "raw_pages"), [archived(1, BLOCKED), *stored[1:]])
+        archive = read_table(spark, output, "raw_pages")
+        assert_same_rows(archive, [archived(1, BLOCKED), *stored[1:]])
     assert of_day(data_files(Path(output, "raw_pages")), -1) == of_day(before, -1)
 
 
@@ -169,7 +170,8 @@ def test_a_second_backfill_adds_nothing(spark, make, output):
     before = data_files(Path(output, "listings"))
     assert publish.archive_backfill(spark, data.path, output).first()["records_added"] == 0
     assert data_files(Path(output, "listings")) == before
-    assert_same_rows(read_table(spark, output, "listings"), [listing(1), listing(8, listing_page=2)])
+    wanted = [listing(1), listing(8, listing_page=2)]
+    assert_same_rows(read_table(spark, output, "listings"), wanted)
 
 
 def test_a_work_list_replaces_the_one_before(spark, make, output):
@@ -180,7 +182,8 @@ def test_a_work_list_replaces_the_one_before(spark, make, output):
 
 
 def test_a_hot_partition_is_written_by_several_tasks(spark, output):
-    rows = spark.range(0, 90_000, 1, 6).selectExpr("if(id % 3 = 0, 'hot', string(id % 7)) city", "id")
+    city = F.expr("if(id % 3 = 0, 'hot', string(id % 7))")
+    rows = spark.range(0, 90_000, 1, 6).select(city.alias("city"), "id")
     table = Outputs(spark, output).table("ids", rows.schema, ["city"])
     with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"}):
         table.overwrite(rows)
@@ -198,7 +201,8 @@ def test_an_input_without_a_declared_column_is_refused(spark, tmp_path):
 
 def test_the_list_of_cities_can_be_a_csv_file(spark, tmp_path):
     (tmp_path / "locations.csv").write_text("city,note,prefecture\n007,x,north\n,,south\n")
-    assert read_table(spark, str(tmp_path), "locations").collect() == [("north", "007"), ("south", "")]
+    cities = read_table(spark, str(tmp_path), "locations")
+    assert cities.collect() == [("north", "007"), ("south", "")]
 
 
 @pytest.fixture
@@ -222,8 +226,8 @@ def tree(tmp_path):
     return tmp_path / "disk"
 
 
-def test_pages_load_from_a_folder_of_gzip_files(spark, tree, output):
-    staging.page_scan(spark, str(tree), output)
+def test_pages_load_straight_from_the_working_folder(spark, tree, output):
+    staging.page_scan(spark, str(tree / "staged_files"), output)
     wanted = [archived(1, "<p>\r\n家\n"), archived(1, "", city="港 1%")]
     assert_same_rows(read_table(spark, output, "raw_pages"), wanted)
     unreadable = spark.read.parquet(f"{output}/unreadable_pages").select("object_key")
@@ -285,7 +289,8 @@ def test_compaction_keeps_every_row_and_reports_its_files(spark, data, output):
 def test_compaction_follows_the_target_size_without_splitting_pages(spark, make, output):
     data = make(listings=[listing(link, listing_page=link % 10 + 1) for link in range(200)])
     for target, files in ((1, 10), (30_000, 3), (10**9, 1)):
-        (row,) = rows_of(quality.snapshot_compaction(spark, data.path, output, target_file_bytes=target))
+        manifest = quality.snapshot_compaction(spark, data.path, output, target_file_bytes=target)
+        (row,) = rows_of(manifest)
         assert (row["records"], row["files"]) == (200, files)
         assert len(data_files(Path(output, "compact_listings"))) == files
 

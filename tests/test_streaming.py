@@ -104,7 +104,8 @@ def test_a_stream_with_an_interval_picks_up_new_files_until_it_is_stopped(spark,
 
     inbox.add("fetches", [fetch(0, EMPTY)])
     with ThreadPoolExecutor(1) as pool:
-        running = pool.submit(monitor.stream_block_rate, spark, inbox.path, output, every="1 second")
+        job = monitor.stream_block_rate
+        running = pool.submit(job, spark, inbox.path, output, every="1 second")
         try:
             wait_for_batch(0)
             inbox.add("fetches", [fetch(1, EMPTY)])
