@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from rentmill.functions import display
 from rentmill.functions.clock import parse_crawl_ts
-from rentmill.operators.skew import attach, greatest_per_key
+from rentmill.operators.skew import Lookup, attach, greatest_per_key
 from rentmill.schemas import ADVERT, CITY, CONTENT, LISTINGS, PAGE_KEY, SNAPSHOT
 
 # Of an advert's rows of one day, the sighting is the greatest in these columns.
@@ -97,11 +97,18 @@ def latest_rows(listings: DataFrame, *fields: str) -> DataFrame:
     return chosen.select(*ADVERT, *fields)
 
 
+def in_snapshots(rows: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """The rows of the given distinct snapshots. The scan skips the days that none of them is on."""
+    wanted = Lookup(snapshots, SNAPSHOT)
+    days = wanted.table.agg(F.collect_set("crawl_date")).first()[0]
+    return wanted.join(rows.where(F.col("crawl_date").isin(days)), "left_semi")
+
+
 def live_rows(listings: DataFrame, *fields: str) -> DataFrame:
-    """:func:`latest_rows` of the live adverts. Earlier snapshots are dropped before any shuffle."""
+    """:func:`latest_rows` of the live adverts, for which only the last snapshots are read."""
     last = listings.groupBy(*CITY).agg(F.max("crawl_date").alias("crawl_date"))
     needed = listings.select("crawl_date", *ADVERT, *deciding_columns(fields))
-    return sightings(attach(needed, last, SNAPSHOT, "left_semi"), *fields).drop("crawl_date")
+    return sightings(in_snapshots(needed, last), *fields).drop("crawl_date")
 
 
 def calendar(listings: DataFrame) -> DataFrame:

@@ -25,11 +25,6 @@ def seed_locations(locations: DataFrame, site: Site) -> DataFrame:
     )
 
 
-def in_listed_cities(rows: DataFrame, locations: DataFrame) -> DataFrame:
-    """The rows whose city is on the list, compared exactly."""
-    return attach(rows, locations.select(*CITY).distinct(), CITY, "left_semi")
-
-
 def plan_runs(readings: DataFrame, *more: Column) -> DataFrame:
     """Per run, the page count that it planned, followed by any ``more`` aggregates.
 
@@ -84,10 +79,15 @@ def expand_pages(plans: DataFrame, site: Site) -> DataFrame:
     )
 
 
+def listed_plans(locations: DataFrame, fetches: DataFrame, site: Site) -> DataFrame:
+    """The plans of the runs whose city is on the list, compared exactly."""
+    return plan_runs(probe_readings(fetches, site)).join(locations.distinct(), CITY, "left_semi")
+
+
 def plan_frontier(locations: DataFrame, fetches: DataFrame, site: Site) -> DataFrame:
     """The pages and urls that each run of a listed city set out to fetch."""
-    plans = plan_runs(probe_readings(in_listed_cities(fetches, locations), site))
-    return expand_pages(plans, site).select(*RUN_PAGE, "total_pages", "resolved", "page_url")
+    pages = expand_pages(listed_plans(locations, fetches, site), site)
+    return pages.select(*RUN_PAGE, "total_pages", "resolved", "page_url")
 
 
 def within_plan(rows: DataFrame, plans: DataFrame) -> DataFrame:
@@ -98,9 +98,8 @@ def within_plan(rows: DataFrame, plans: DataFrame) -> DataFrame:
 
 def planned_attempts(locations: DataFrame, fetches: DataFrame, site: Site) -> DataFrame:
     """The unparsed attempts at pages that are on the frontier."""
-    listed = in_listed_cities(fetches, locations)
-    attempts = fetch_log.describe(fetch_log.only_attempts(listed))
-    return within_plan(attempts, plan_runs(probe_readings(listed, site)))
+    attempts = fetch_log.describe(fetch_log.only_attempts(fetches))
+    return within_plan(attempts, listed_plans(locations, fetches, site))
 
 
 def remaining_pages(fetches: DataFrame, site: Site) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rentmill.functions.keys import object_key
 from rentmill.operators import extraction, fetch_log
+from rentmill.operators.adverts import in_snapshots
 from rentmill.operators.fetch_log import ACCEPTED
 from rentmill.operators.skew import attach, greatest_per_key
 from rentmill.schemas import CONTENT, FETCH_KEY, FETCH_ORDER, PAGE_KEY, SNAPSHOT
@@ -102,7 +103,7 @@ def preview_rerun(published: DataFrame, new_records: DataFrame) -> DataFrame:
     """
     link = [*PAGE_KEY, "url_key"]
     new = materialize(new_records.select(*link, F.lit(True).alias("replaced")))
-    affected = attach(published.select(*link), new.select(*SNAPSHOT).distinct(), SNAPSHOT)
+    affected = in_snapshots(published.select(*link), new.select(*SNAPSHOT).distinct())
     old = attach(affected, new.select(*PAGE_KEY, "replaced").distinct(), PAGE_KEY, "left")
     links = materialize(
         old.fillna(False, "replaced")

@@ -15,6 +15,8 @@ DEFAULTS = {
     # Small shuffles often feed costly tasks here (many files, parsing), so keep them spread.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # A body can be most of a megabyte, and the usual 4,096 of them would not fit one vector.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording a Python call site for every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
