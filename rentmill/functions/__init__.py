@@ -1 +1 @@
-"""Column expressions. All are built from Spark's own functions, except the HTML scanner."""
+"""Column expressions. All but those that scan HTML are built from Spark's own functions."""

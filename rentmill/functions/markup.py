@@ -7,10 +7,9 @@ means that an element is absent and ``""`` that it is there but empty.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
-from dataclasses import astuple
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -38,11 +37,7 @@ BUILDING = struct(
 )
 PAGE = struct(title=TEXT, last_page_item=TEXT, buildings=ArrayType(BUILDING))
 
-_ELEMENT = struct(selectors=TEXTS, text=TEXT, href=TEXT)
-_SPARE = struct(elements=ArrayType(_ELEMENT), units=ArrayType(ArrayType(_ELEMENT)))
-
 _CELLS_BEFORE_FLOOR = 2
-_ID = re.compile("[0-9]{3,}")
 
 # Arrow batches are scanned in slices of about this size, which keeps the working arrays small.
 _SLICE_BYTES = 4 << 20
@@ -53,25 +48,12 @@ def parse_page(html: Column | str, markup: Markup, values: bool = True) -> Colum
 
     Without ``values``, every text that a building has reads ``""``, which is enough for counting.
     """
-    return _scan(html, partial(read_pages, markup=markup, values=values), PAGE)
+    return scan_bodies(html, partial(read_pages, markup=markup, values=values), PAGE)
 
 
 def page_title(html: Column | str) -> Column:
     """Only the title of :func:`parse_page`, at a fraction of its cost."""
-    return _scan(html, read_titles, TEXT)
-
-
-def page_outline(html: Column | str) -> Column:
-    """The different ``parent>tag`` and ``parent>tag.class`` steps that occur in a body, sorted.
-
-    Long numbers in class names tend to be ids, which say nothing about a layout, and read ``#``.
-    """
-    return F.sort_array(F.array_distinct(F.flatten(_scan(html, read_outlines, ArrayType(TEXTS)))))
-
-
-def spare_elements(html: Column | str, markup: Markup) -> Column:
-    """Per building, and per unit in it, the classed elements that ``markup`` has no use for."""
-    return _scan(html, partial(read_spare_elements, markup=markup), ArrayType(_SPARE))
+    return scan_bodies(html, read_titles, TEXT)
 
 
 def read_pages(bodies: list[bytes], markup: Markup, values: bool = True) -> pa.Array:
@@ -83,7 +65,7 @@ def read_pages(bodies: list[bytes], markup: Markup, values: bool = True) -> pa.A
         return page.each(page.matching(selector), parents, read)
 
     def units(rows: np.ndarray) -> pa.Array:
-        return _structs(
+        return structs(
             UNIT,
             *(text(first(getattr(markup, name), rows)) for name in UNIT_SPANS),
             page.href(first(markup.link, rows)),
@@ -92,7 +74,7 @@ def read_pages(bodies: list[bytes], markup: Markup, values: bool = True) -> pa.A
 
     def buildings(cards: np.ndarray) -> pa.Array:
         facts = first(markup.facts_box, cards)
-        return _structs(
+        return structs(
             BUILDING,
             text(first(markup.property_name, cards)),
             text(first(markup.location, cards)),
@@ -103,7 +85,7 @@ def read_pages(bodies: list[bytes], markup: Markup, values: bool = True) -> pa.A
             each(markup.unit, cards, units),
         )
 
-    return _structs(
+    return structs(
         PAGE,
         page.text(first("title", page.bodies)),
         page.text(page.last("li", first(markup.pagination, page.bodies))),
@@ -122,64 +104,32 @@ def read_titles(bodies: list[bytes]) -> pa.Array:
     return pc.replace_with_mask(heads.text(titles), unsure, late)
 
 
-def read_outlines(bodies: list[bytes]) -> pa.Array:
-    """:func:`page_outline` for one batch, as one list of steps per distinct parent and child."""
-    page = Elements(bodies)
-    children, shapes = page.matching("*"), len(page.labels)
-    pairs = np.zeros(len(page.shape), np.int64)
-    pairs[children] = page.shape[page.enclosing(children, children)] * shapes + page.shape[children]
-    in_body = np.searchsorted(page.bodies, children) * shapes**2 + pairs[children]
-    distinct = np.sort(children[np.unique(in_body, return_index=True)[1]])
-
-    def steps(elements: np.ndarray) -> pa.Array:
-        known, places = np.unique(pairs[elements], return_inverse=True)
-        sides = ((page.labels[n // shapes] or [""], page.labels[n % shapes]) for n in known)
-        names = [[_ID.sub("#", f"{parent[0]}>{name}") for name in child] for parent, child in sides]
-        return pa.array(names, pa.list_(pa.string())).take(places)
-
-    return page.each(distinct, page.bodies, steps)
-
-
-def read_spare_elements(bodies: list[bytes], markup: Markup) -> pa.Array:
-    """:func:`spare_elements` for one batch."""
-    page = Elements(bodies)
-    selectors = pa.array([labels[1:] for labels in page.labels], pa.list_(pa.string()))
-    used = page.matching(",".join(astuple(markup)))
-    classed = np.flatnonzero(selectors.value_lengths().to_numpy()[page.shape])
-    unused = np.setdiff1d(classed, used)
-    owners = page.enclosing(unused, used)
-
-    def describe(elements: np.ndarray) -> pa.Array:
-        names = selectors.take(page.shape[elements])
-        return _structs(_ELEMENT, names, page.text(elements), page.href(elements))
-
-    def spare(parents: np.ndarray) -> pa.Array:
-        return page.each(unused[np.isin(owners, parents)], parents, describe)
-
-    def buildings(cards: np.ndarray) -> pa.Array:
-        return _structs(_SPARE, spare(cards), page.each(page.matching(markup.unit), cards, spare))
-
-    return page.each(page.matching(markup.building), page.bodies, buildings)
-
-
-def _presence(elements: np.ndarray) -> pa.Array:
-    return pc.if_else(elements == ABSENT, None, "")
-
-
-def _structs(schema: StructType, *columns: pa.Array) -> pa.Array:
+def structs(schema: StructType, *columns: pa.Array) -> pa.Array:
+    """Arrays as the fields of the schema, in its order."""
     return pa.StructArray.from_arrays(columns, schema.names)
 
 
-def _scan(html: Column | str, read: Callable[[list[bytes]], pa.Array], result: DataType) -> Column:
+def scan_bodies(
+    html: Column | str, read: Callable[[list[bytes]], pa.Array], result: DataType
+) -> Column:
+    """Apply ``read`` to batches of bodies. It gets valid UTF-8, with null as an empty body."""
+
     def scan_html(batch: pa.Array) -> pa.Array:
-        bodies = batch.cast(pa.large_binary()).fill_null(b"").to_pylist()
+        # Block pages and rows that were logged twice are scanned only once per batch.
+        distinct = batch.cast(pa.large_binary()).fill_null(b"").dictionary_encode()
+        bodies = distinct.dictionary.to_pylist()
         try:
             batch.validate(full=True)
         except pa.ArrowInvalid:
             bodies = [body.decode(errors="replace").encode() for body in bodies]
         slices = np.cumsum([len(body) for body in bodies]) // _SLICE_BYTES
         cuts = [0, *(np.flatnonzero(np.diff(slices)) + 1), len(bodies)]
-        return pa.concat_arrays([read(bodies[start:stop]) for start, stop in zip(cuts, cuts[1:])])
+        parts = [read(bodies[start:stop]) for start, stop in pairwise(cuts)]
+        return pa.concat_arrays(parts).take(distinct.indices)
 
     # The flag keeps the optimizer from copying the call into filters, which would scan twice.
     return F.arrow_udf(scan_html, result).asNondeterministic()(html)
+
+
+def _presence(elements: np.ndarray) -> pa.Array:
+    return pc.if_else(elements == ABSENT, None, "")

@@ -25,7 +25,7 @@ class Limits:
 
     broadcast_bytes: int = 32 << 20
     group_rows: int = 250_000
-    chunk_width: int = 16_384
+    chunk_width: int = 4_096
     cell_points: int = 2_048
     dense_unknowns: int = 512
 

@@ -2,47 +2,44 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentmill.operators.skew import attach, row_bytes
 from rentmill.schemas import LISTINGS, PAGE_KEY, SNAPSHOT
 
+_MIN_TASK_BYTES = 64 << 20
+
 
 class CompactionError(RuntimeError):
     """The written files do not hold exactly the input rows."""
 
 
 def plan_files(listings: DataFrame, target_bytes: int) -> DataFrame:
-    """Per snapshot: its size, its checksum, and how many files of ``target_bytes`` it needs."""
+    """Per snapshot: its size, its checksum, and how many files of ``target_bytes`` it needs.
+
+    However small the target, a snapshot never gets more files than it had page shards.
+    """
     if target_bytes < 1:
         raise ValueError("the target file size must be positive")
-    return (
-        listings.groupBy(*SNAPSHOT)
-        .agg(
-            F.count("*").alias("records"),
-            _checksum(),
-            F.sum(row_bytes(listings)).alias("bytes"),
-            F.min("listing_page").cast("long").alias("first_page"),
-            F.max("listing_page").cast("long").alias("last_page"),
-        )
-        .withColumn("span", F.col("last_page") - F.col("first_page") + 1)
-        .withColumn("files", F.least(F.ceil(F.col("bytes") / target_bytes), "span"))
+    size = F.sum(row_bytes(listings))
+    return listings.groupBy(*SNAPSHOT).agg(
+        F.count("*").alias("records"),
+        _checksum(),
+        size.alias("bytes"),
+        F.least(F.ceil(size / target_bytes), F.count_distinct("listing_page")).alias("files"),
     )
 
 
 def arrange(listings: DataFrame, plan: DataFrame, target_bytes: int) -> DataFrame:
-    """Cut each snapshot into ranges of whole pages, each of which goes to a different task."""
+    """Deal each snapshot's rows evenly over as many different tasks as it needs files."""
     size, most_files = plan.agg(F.sum("bytes"), F.max("files")).first()
     cores = listings.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, most_files or 0, math.ceil((size or 0) / max(target_bytes, 64 << 20)))
-    offset = F.col("listing_page") - F.col("first_page")
-    task = F.pmod(F.hash(*SNAPSHOT) + F.floor(offset / F.col("span") * F.col("files")), tasks)
+    tasks = max(cores, most_files or 0, (size or 0) // max(target_bytes, _MIN_TASK_BYTES))
+    file = F.pmod(F.xxhash64("listing_page", "url_key"), F.col("files"))
     return (
-        attach(listings, plan.select(*SNAPSHOT, "first_page", "span", "files"), SNAPSHOT)
-        .repartitionById(tasks, task.cast("int"))
+        attach(listings, plan.select(*SNAPSHOT, "files"), SNAPSHOT)
+        .repartitionById(tasks, F.pmod(F.hash(*SNAPSHOT) + file, tasks).cast("int"))
         .sortWithinPartitions(*PAGE_KEY)
         .select(*listings.columns)
     )

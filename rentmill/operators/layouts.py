@@ -3,7 +3,8 @@
 A body's *layout* is the set of parent-to-child steps in its markup. Similar layouts form a
 *template*, such as the result page or an error page. A template's *core* is what nearly all its
 pages had on the day it was first seen. Those of its pages that lack the same part of that core form
-a *cluster*, so optional badges do not split a template, while a renamed class does.
+a *cluster*, so optional badges do not split a template, while a renamed class does. Notices and
+error pages are too plain to have optional parts, so there an added step makes a cluster too.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentmill.functions.markup import page_outline
+from rentmill.functions.structure import page_outline
 from rentmill.operators import fetch_log
 from rentmill.operators.graph import connected_components
 from rentmill.operators.skew import attach
@@ -25,6 +26,7 @@ _HASHES_PER_BAND = 3
 _MIN_SIMILARITY = 0.7
 
 _NEARLY_ALL = 0.8
+_PLAIN_PAGE_STEPS = 15
 
 
 def cluster_bodies(fetches: DataFrame, site: Site) -> DataFrame:
@@ -37,11 +39,13 @@ def cluster_bodies(fetches: DataFrame, site: Site) -> DataFrame:
     first_days = bodies.groupBy("template").agg(F.min("crawl_date").alias("crawl_date"))
     originals = attach(bodies, first_days, ["template", "crawl_date"])
     cores = _common_steps(originals, "template").withColumnRenamed("common", "core")
+    is_plain = F.size("core") <= _PLAIN_PAGE_STEPS
+    telling = F.when(is_plain, F.col("layout")).otherwise(F.col("missing_steps"))
     return (
         attach(bodies, cores, ["template"], "left")
         .withColumn("core", _or_empty("core"))
         .withColumn("missing_steps", F.array_except("core", "layout"))
-        .withColumn("cluster", _short_id(F.array_prepend("missing_steps", F.col("template"))))
+        .withColumn("cluster", _short_id(F.array_prepend(telling, F.col("template"))))
     )
 
 

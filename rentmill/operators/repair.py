@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from rentmill.functions import page as rules
 from rentmill.functions.keys import detail_url, url_key
-from rentmill.functions.markup import UNIT_SPANS, spare_elements
+from rentmill.functions.markup import UNIT_SPANS
+from rentmill.functions.structure import spare_elements
 from rentmill.functions.text import fold, names_where
 from rentmill.operators import adverts, extraction, fetch_log
 from rentmill.operators.skew import attach, greatest_per_key
@@ -57,28 +58,7 @@ def learn_selectors(damaged: DataFrame, listings: DataFrame, site: Site) -> Data
     An advert vouches for a text that equals its own, and for a link to it from a unit that has its
     floor, plan and area. Adverts that were never published say nothing either way.
     """
-    field, element = F.col("field"), F.col("element")
-    spare = F.get("spare", "building_pos")
-    in_unit = F.get(spare["units"], "unit_pos")
-    nearby = F.when(field.isin(_BUILDING_TEXTS), spare["elements"]).otherwise(in_unit)
-    links = (
-        F.when(field == _LINK, F.array(element["href"]))
-        .when(F.col("unit.href").isNull(), in_unit["href"])
-        .otherwise(F.array("unit.href"))
-    )
-    href = F.col("href")
-    flat = F.map_from_arrays(F.lit(_FLAT), F.array(*(f"unit.{name}" for name in _FLAT)))
-    claimed = F.when(field == _LINK, flat).otherwise(F.create_map(field, element["text"]))
-    claims = materialize(
-        _lost_units(damaged.withColumn("spare", spare_elements("html", site.markup)))
-        .withColumn("field", F.explode("lacking"))
-        .withColumn("element", F.explode(nearby))
-        .withColumn("href", F.explode(links))
-        .where(href.contains(site.advert_path))
-        .withColumns({"url_key": url_key(detail_url(href, site)), "claim": F.map_entries(claimed)})
-        .select(*ADVERT, "field", "claim", F.explode("element.selectors").alias("selector"))
-        .distinct()
-    )
+    claims = materialize(_claims(damaged, site))
     mentioned = attach(listings, claims.select(*ADVERT).distinct(), ADVERT, "left_semi")
     texts = sorted({*_TEXTS, *_FLAT})
     values = F.map_from_arrays(F.lit(texts), F.array(*texts)).alias("published")
@@ -98,7 +78,7 @@ def learn_selectors(damaged: DataFrame, listings: DataFrame, site: Site) -> Data
         .agg(F.count("agrees").alias("witnesses"), F.count_if("agrees").alias("agreeing"))
         .withColumn("confidence", _wilson_lower_bound(F.col("agreeing"), F.col("witnesses")))
         .where(F.col("confidence") >= _MIN_CONFIDENCE)
-        .withColumn("likeness", -F.levenshtein("selector", F.try_element_at(current, field)))
+        .withColumn("likeness", -F.levenshtein("selector", F.try_element_at(current, "field")))
     )
     best = greatest_per_key(scored, ["field"], ["confidence", "likeness", "selector"])
     return best.drop("likeness")
@@ -125,6 +105,32 @@ def recover_units(damaged: DataFrame, selectors: Mapping[str, str], site: Site)
     )
 
 
+def _claims(damaged: DataFrame, site: Site) -> DataFrame:
+    """Per advert, lacking field and spare selector: the values it has if that selector is right."""
+    field, element = F.col("field"), F.col("element")
+    spare = F.get("spare", "building_pos")
+    in_unit = F.get(spare["units"], "unit_pos")
+    nearby = F.when(field.isin(_BUILDING_TEXTS), spare["elements"]).otherwise(in_unit)
+    links = (
+        F.when(field == _LINK, F.array(element["href"]))
+        .when(F.col("unit.href").isNull(), in_unit["href"])
+        .otherwise(F.array("unit.href"))
+    )
+    href = F.col("href")
+    flat = F.map_from_arrays(F.lit(_FLAT), F.array(*(f"unit.{name}" for name in _FLAT)))
+    claimed = F.when(field == _LINK, flat).otherwise(F.create_map(field, element["text"]))
+    return (
+        _lost_units(damaged.withColumn("spare", spare_elements("html", site.markup)))
+        .withColumn("field", F.explode("lacking"))
+        .withColumn("element", F.explode(nearby))
+        .withColumn("href", F.explode(links))
+        .where(href.contains(site.advert_path))
+        .withColumns({"url_key": url_key(detail_url(href, site)), "claim": F.map_entries(claimed)})
+        .select(*ADVERT, "field", "claim", F.explode("element.selectors").alias("selector"))
+        .distinct()
+    )
+
+
 def _lost_units(damaged: DataFrame) -> DataFrame:
     """The units that gave no record, with the repairable fields that each is ``lacking``."""
     building, unit = F.col("building"), F.col("unit")

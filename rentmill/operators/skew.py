@@ -104,9 +104,7 @@ def with_preceding(
     return chunked.join(carried, chunk_key).withColumns(results).select(*rows.columns, *results)
 
 
-def with_previous(
-    rows: DataFrame, keys: Sequence[str], counter: str, *values: str
-) -> DataFrame:
+def with_previous(rows: DataFrame, keys: Sequence[str], counter: str, *values: str) -> DataFrame:
     """Add ``previous``: the counter and values of the group's row before, or null for the first.
 
     The counter is an integer column that is unique within a group.

@@ -19,7 +19,7 @@ def page_template_clusters(
     """Assign every fetched body to a cluster of like layouts, described in ``layout_clusters``.
 
     A redesign or a trial shows as a cluster with ``missing_steps`` and ``added_steps``, and a new
-    kind of block page as a new template.
+    kind of block page as a cluster that has no ``known_blocks``.
     """
     clustered = layouts.cluster_bodies(read_bodies(spark, data_dir, "fetches"), site)
     outputs = Outputs(spark, output_root)

@@ -6,7 +6,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rentmill.functions.markup import read_outlines, read_pages, read_titles
+from rentmill.functions.markup import read_pages, read_titles
+from rentmill.functions.structure import read_outlines
 from rentmill.settings import Markup
 from tests.support import naive_markup
 from tests.support.made_up import building, page, unit

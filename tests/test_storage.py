@@ -286,7 +286,7 @@ def test_compaction_keeps_every_row_and_reports_its_files(spark, data, output):
     assert_same_rows(stored.read(), data["listings"])
 
 
-def test_compaction_follows_the_target_size_without_splitting_pages(spark, make, output):
+def test_compaction_follows_the_target_size_up_to_one_file_per_page(spark, make, output):
     data = make(listings=[listing(link, listing_page=link % 10 + 1) for link in range(200)])
     for target, files in ((1, 10), (30_000, 3), (10**9, 1)):
         manifest = quality.snapshot_compaction(spark, data.path, output, target_file_bytes=target)
@@ -295,6 +295,13 @@ def test_compaction_follows_the_target_size_without_splitting_pages(spark, make,
         assert len(data_files(Path(output, "compact_listings"))) == files
 
 
+def test_compaction_fills_files_evenly_when_one_page_holds_most_rows(spark, make, output):
+    data = make(listings=[listing(link, listing_page=max(link, 590)) for link in range(600)])
+    quality.snapshot_compaction(spark, data.path, output, target_file_bytes=100_000)
+    sizes = [pq.read_metadata(path).num_rows for path in Path(output).rglob("*.parquet")]
+    assert len(sizes) == 3 and max(sizes) < 250
+
+
 def test_compaction_notices_a_changed_value(spark, make, output, monkeypatch):
     def spoil(rows, *_):
         return rows.withColumn("deposit", F.lit("1円"))
