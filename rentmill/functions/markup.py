@@ -40,7 +40,7 @@ PAGE = struct(title=TEXT, last_page_item=TEXT, buildings=ArrayType(BUILDING))
 _CELLS_BEFORE_FLOOR = 2
 
 # Arrow batches are scanned in slices of about this size, which keeps the working arrays small.
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 8 << 20
 
 
 def parse_page(html: Column | str, markup: Markup, values: bool = True) -> Column:

@@ -96,6 +96,13 @@ def overwrite_losses(labelled: DataFrame) -> DataFrame:
     )
 
 
+def after_rerun(published: DataFrame, new_records: DataFrame) -> DataFrame:
+    """The published records with each page that has new records replaced by those."""
+    new = materialize(new_records.select(*published.columns))
+    kept = attach(published, new.select(*PAGE_KEY).distinct(), PAGE_KEY, "left_anti")
+    return new.unionByName(kept)
+
+
 def preview_rerun(published: DataFrame, new_records: DataFrame) -> DataFrame:
     """Per page that has both old and new records, the links that it would keep, gain and lose.
 

@@ -61,12 +61,6 @@ def attach(
     return Lookup(summary, keys).join(rows, how)
 
 
-def replace_keys(old: DataFrame, keys: DataFrame, new: DataFrame) -> DataFrame:
-    """``old`` without the rows that match ``keys``, plus all of ``new``."""
-    kept = attach(old, keys.distinct(), keys.columns, "left_anti")
-    return kept.unionByName(new, allowMissingColumns=True)
-
-
 def with_preceding(
     rows: DataFrame,
     keys: Sequence[str],

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rentmill.operators import adverts, history
-from rentmill.schemas import CITY, SNAPSHOT
+from rentmill.schemas import ADVERT, CITY, SNAPSHOT
 from rentmill.sources.inputs import Cities, Dates, read_table, select_snapshots
 from rentmill.sources.outputs import Outputs
 
@@ -52,7 +52,7 @@ def current_listings_upsert(
     listings = select_snapshots(read_table(spark, data_dir, "listings"), dates, cities)
     rows = history.master_rows(listings)
     master = Outputs(spark, output_root).table("advert_master", rows.schema, CITY, ["url_key"])
-    master.merge(rows, history.combine_master)
+    master.merge(rows, ADVERT, history.combine_master)
     return history.current_listings(master.read())
 
 
@@ -72,7 +72,7 @@ def price_history(
     rows = history.daily_prices(listings)
     order = ["url_key", "version"]
     versions = Outputs(spark, output_root).table("price_history", rows.schema, CITY, order)
-    versions.merge(rows, history.price_versions)
+    versions.merge(rows, ADVERT, history.price_versions)
     return versions.read().drop("days")
 
 

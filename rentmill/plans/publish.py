@@ -31,7 +31,7 @@ def crawl_all_locations(
     attempts = frontier.planned_attempts(locations, read_bodies(spark, data_dir, "fetches"), site)
 
     archive = outputs.archive()
-    archive.merge(publishing.archive_rows(attempts), publishing.newest_bodies)
+    archive.merge(publishing.archive_rows(attempts), PAGE_KEY, publishing.newest_bodies)
 
     parsed = materialize(publishing.parse_attempts(attempts, site))
     chosen = materialize(publishing.choose_published(parsed, site))
@@ -52,7 +52,7 @@ def page_archive_sink(
     archive = Outputs(spark, output_root).archive()
     archive.adopt(read_table(spark, data_dir, "raw_pages").to(archive.schema))
     fetched = publishing.archive_rows(read_table(spark, data_dir, "fetches"))
-    archive.merge(fetched, publishing.newest_bodies)
+    archive.merge(fetched, PAGE_KEY, publishing.newest_bodies)
     origin = F.when(F.col("run_id").isNull(), "raw_pages").otherwise("fetches")
     pages = archive.read().select(*PAGE_KEY, "fetched_at", origin.alias("taken_from"), "html")
     return publishing.with_body_checksum(pages)

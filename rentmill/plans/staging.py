@@ -27,7 +27,8 @@ def page_scan(
     pages = staging.html_files(read_table(spark, data_dir, "staged_files"), site)
     outputs.save("unreadable_pages", pages.where("html IS NULL").drop("html"))
     archive = outputs.archive()
-    archive.merge(pages.where("html IS NOT NULL").to(archive.schema), publishing.newest_bodies)
+    readable = pages.where("html IS NOT NULL").to(archive.schema)
+    archive.merge(readable, PAGE_KEY, publishing.newest_bodies)
     key = object_key("html", site).alias("object_key")
     stored = archive.read().select(*PAGE_KEY, key, "fetched_at", "html")
     return publishing.with_body_checksum(stored)
@@ -46,7 +47,7 @@ def shard_tree_load(
 
     bad = lines.where("problem IS NOT NULL").drop("record")
     quarantine = outputs.table("shard_quarantine", bad.schema, ["crawl_date"], file_format="json")
-    quarantine.replace(shards.select("crawl_date", "object_key"), bad)
+    quarantine.upsert(bad, ["object_key"], scope=shards)
 
     good = lines.where("problem IS NULL").select("object_key", *SNAPSHOT, "record.*")
     records = outputs.table("shard_records", good.schema, SNAPSHOT, ["object_key"])

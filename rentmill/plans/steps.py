@@ -14,8 +14,7 @@ from rentmill.functions import page as rules
 from rentmill.functions.jsonl import record_line
 from rentmill.functions.markup import UNIT_SPANS
 from rentmill.operators import extraction, fetch_log, publishing
-from rentmill.operators.skew import replace_keys
-from rentmill.schemas import FETCH_KEY, LISTINGS, PAGE_KEY, POSITION, RUN
+from rentmill.schemas import FETCH_KEY, PAGE_KEY, POSITION, RUN
 from rentmill.settings import DEFAULT_SITE, Site
 from rentmill.sources.inputs import read_bodies, read_table
 from rentmill.workspace import materialize
@@ -188,10 +187,8 @@ def latest_page_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rerun_merge(spark: SparkSession, data_dir: str, *, site: Site = DEFAULT_SITE) -> DataFrame:
     """Show the published records as they would be after publishing the fetched pages."""
-    fetches = read_bodies(spark, data_dir, "fetches")
-    new = materialize(publishing.accepted_records(fetches, site))
-    merged = replace_keys(read_table(spark, data_dir, "listings"), new.select(*PAGE_KEY), new)
-    return merged.select(*LISTINGS.names)
+    records = publishing.accepted_records(read_bodies(spark, data_dir, "fetches"), site)
+    return publishing.after_rerun(read_table(spark, data_dir, "listings"), records)
 
 
 def _archive(spark: SparkSession, data_dir: str, site: Site) -> DataFrame:

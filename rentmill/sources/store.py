@@ -1,21 +1,22 @@
 """Partitioned output tables that can be appended to, overwritten by partition, or merged into.
 
 A table is a plain folder of Parquet or gzip JSON Lines files in ``column=value`` subfolders, so
-any engine can read it. It takes one writer at a time, and a folder that holds files from anywhere
+any engine can read it. A merge rewrites only the partitions in which stored rows change, and adds
+files to the others. A table takes one writer at a time, and a folder that holds files from anywhere
 else is never written to.
 """
 
 from __future__ import annotations
 
-import uuid
+import secrets
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rentmill.operators.skew import replace_keys
+from rentmill.operators.skew import Lookup
 from rentmill.schemas import DATE, TEXT, struct
 from rentmill.sources import files
 from rentmill.workspace import materialize, materialize_measured
@@ -84,8 +85,8 @@ class Table:
         A table that is written this way must be written in no other.
         """
         self._begin_writing()
-        batch = f"b{uuid.uuid4().hex}"
-        writer = rows.withColumn("batch", F.lit(batch)).write.mode("append")
+        batch = f"b{secrets.token_hex(16)}"
+        writer = self._writer(rows.withColumn("batch", F.lit(batch)), "append")
         writer.partitionBy(*self.partition_by, "batch").save(self.path, self.file_format)
         partitions = "/".join(f"{name}=*" for name in self.partition_by)
         pattern = f"{self.path}/{partitions}/batch={batch}"
@@ -113,40 +114,51 @@ class Table:
         self.overwrite(rows)
         files.touch(self.spark, finished)
 
-    def merge(self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> None:
-        """Set each partition that occurs in ``rows`` to ``reduce`` of its old and new rows."""
+    def merge(
+        self, rows: DataFrame, key: Sequence[str], reduce: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Store ``reduce`` of each ``key``'s old and new rows. ``rows`` is read more than once."""
         self._begin_writing()
         if self.has_data():
-            self._rewrite(reduce(self.read_partitions(rows).unionByName(rows)))
-        else:
-            self._write(reduce(rows), "overwrite")
-
-    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Replace all stored rows of each ``key`` in ``rows``. Other keys stay as they are."""
-        self._begin_writing()
-        if self.has_data():
-            rows = materialize(rows)
-            stored = _in_arrival_order(self.read_partitions(rows))
-            self._rewrite(replace_keys(stored, rows.select(*key), _in_arrival_order(rows)))
-        else:
-            self._write(rows, "overwrite")
-
-    def replace(self, keys: DataFrame, rows: DataFrame) -> None:
-        """Withdraw the stored rows of ``keys`` and store ``rows``, which may lack some of them.
-
-        ``keys`` must include the partition columns. A partition that ends up without rows is left
-        with one blank line, so this is for JSON Lines tables only.
+            occupied = self._partitions_holding(self._key_lookup(rows, key))
+            if occupied.bytes:
+                old = self.read_partitions(occupied.table)
+                self._rewrite(reduce(old.unionByName(occupied.join(rows, "left_semi"))))
+                rows = occupied.join(rows, "left_anti")
+        self._write(reduce(rows), "append")
+
+    def upsert(self, rows: DataFrame, key: Sequence[str], scope: DataFrame | None = None) -> None:
+        """Replace all stored rows of each ``key`` in ``rows``. Other keys stay as they are.
+
+        With ``scope``, its keys are replaced instead, so those that ``rows`` lacks are withdrawn. A
+        partition that ends up empty is left with one blank line, which only JSON Lines can hold.
         """
-        if self.file_format != "json":
+        if scope is not None and self.file_format != "json":
             raise ValueError("rows can only be withdrawn from JSON Lines tables")
         self._begin_writing()
         if self.has_data():
-            stored = _in_arrival_order(self.read_partitions(keys))
-            self._rewrite(replace_keys(stored, keys, _in_arrival_order(rows)), shrinking=stored)
-        else:
-            self._write(rows, "overwrite")
+            rows = materialize(_in_arrival_order(rows))
+            keys = self._key_lookup(rows if scope is None else scope, key)
+            occupied = self._partitions_holding(keys)
+            if occupied.bytes:
+                old = _in_arrival_order(self.read_partitions(occupied.table))
+                kept, new = keys.join(old, "left_anti"), occupied.join(rows, "left_semi")
+                may_empty = None if scope is None else occupied.table
+                self._rewrite(kept.unionByName(new, allowMissingColumns=True), may_empty)
+                rows = occupied.join(rows, "left_anti")
+        self._write(rows, "append")
+
+    def _key_lookup(self, rows: DataFrame, key: Sequence[str]) -> Lookup:
+        columns = list(dict.fromkeys([*key, *self.partition_by]))
+        return Lookup(rows.select(*columns).distinct(), columns)
+
+    def _partitions_holding(self, keys: Lookup) -> Lookup:
+        """The partitions in which any of the keys is stored. Only these need to be rewritten."""
+        stored = self.read_partitions(keys.table).select(*keys.keys)
+        partitions = keys.join(stored, "left_semi").select(*self.partition_by)
+        return Lookup(partitions.distinct(), self.partition_by)
 
-    def _rewrite(self, rows: DataFrame, shrinking: DataFrame | None = None) -> None:
+    def _rewrite(self, rows: DataFrame, may_empty: DataFrame | None = None) -> None:
         """Overwrite partitions with rows that derive from those same partitions.
 
         Spark drops an old partition just before it moves the new one in, so a stop between the
@@ -155,10 +167,9 @@ class Table:
         """
         with files.temporary_folder(self.spark, f"{self.path}/_journal") as journal:
             _in_arrival_order(rows).write.parquet(f"{journal}/rows")
-            saved = self.spark.read.parquet(f"{journal}/rows")
-            if shrinking is not None:
-                before = shrinking.select(*self.partition_by)
-                before.subtract(saved.select(*self.partition_by)).write.parquet(f"{journal}/vacant")
+            if may_empty is not None:
+                filled = self.spark.read.parquet(f"{journal}/rows").select(*self.partition_by)
+                may_empty.subtract(filled.distinct()).write.parquet(f"{journal}/vacant")
             files.touch(self.spark, f"{journal}/_READY")
             self._apply(journal)
 
@@ -187,9 +198,11 @@ class Table:
         writer = self._writer(rows.select(*self.schema.names), mode)
         writer.save(self.path, self.file_format, **_WRITE_OPTIONS[self.file_format])
 
-    def _writer(self, rows: DataFrame, mode: str):
+    def _writer(self, rows: DataFrame, mode: str) -> DataFrameWriter:
+        # Hadoop commits whatever lies in the attempt's folder, including files of a killed job.
+        own_folder = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
         writer = rows.write.mode(mode).partitionBy(*self.partition_by)
-        return writer.option("partitionOverwriteMode", "dynamic")
+        return writer.options(partitionOverwriteMode="dynamic", **own_folder)
 
     def _load(self, paths: list[str]) -> DataFrame:
         if not paths:

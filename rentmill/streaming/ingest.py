@@ -36,11 +36,11 @@ def incremental_ingest(
     ledger = Ledger(outputs, "state/ingest/attempts", ["crawl_date"], PAGE_KEY)
 
     def update(batch: DataFrame) -> None:
-        archive.merge(publishing.archive_rows(batch), publishing.newest_bodies)
+        archive.merge(publishing.archive_rows(batch), PAGE_KEY, publishing.newest_bodies)
         parsed = ledger.record(publishing.parse_attempts(spread(batch), site))
         records = publishing.chosen_records(parsed, publishing.choose_published(parsed, site), site)
         # Only a page that some attempt had records for can have any to withdraw.
-        published.replace(parsed.where("records > 0").select(*PAGE_KEY), records)
+        published.upsert(records, PAGE_KEY, scope=parsed.where("records > 0"))
 
     fetches = stream_table(spark, data_dir, "fetches", files_per_batch)
     follow(fetches, outputs.path("state/ingest/checkpoint"), update, every)
@@ -70,7 +70,7 @@ def stream_new_listings(
 
     def update(batch: DataFrame) -> None:
         unknown = earliest(shown(spread(batch))).join(known, adverts.BY_ADVERT, "left_anti")
-        table.merge(materialize(unknown), earliest)
+        table.merge(materialize(unknown), ADVERT, earliest)
 
     fetches = stream_table(spark, data_dir, "fetches", files_per_batch)
     table = outputs.table("new_listings", shown(fetches).schema, CITY)
@@ -97,7 +97,7 @@ def stream_rent_changes(
 
     def update(batch: DataFrame) -> None:
         seen = ledger.record(batch)
-        feed.replace(seen.select(*ADVERT), history.rent_changes(seen))
+        feed.upsert(history.rent_changes(seen), ADVERT, scope=seen)
 
     needed = listings.select("crawl_date", *ADVERT, *ranking)
     follow(needed, outputs.path("state/rent_changes/checkpoint"), update, every)

@@ -42,6 +42,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "4",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.stage.maxConsecutiveAttempts": "100",
         "spark.log.level": "OFF",
     }
     # Thousands of tiny queries finish sooner without the JVM's optimising compiler.

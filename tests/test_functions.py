@@ -40,6 +40,7 @@ CASES = {
     address.neighbourhood: {"港市 青葉１－２": "港市青葉", "北1条2": "北1条", "1-2": ""},
 }
 
+# Made-up addresses in real municipalities.
 ADDRESSES = {
     "宮城県仙台市青葉区一番町３丁目７－１": "宮城県|仙台市|青葉区|一番町|3-7-1|",
     "〒100-0013 東京都千代田区霞ヶ関二丁目1番2号": "東京都|千代田区||霞ケ関|2-1-2|",

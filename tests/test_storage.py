@@ -119,6 +119,18 @@ def test_a_stop_while_a_partition_is_swapped_loses_nothing(spark, rerun, output,
     assert_same_rows(published.read(), [listing(5), listing(6, listing_page=4), *wanted[2:]])
 
 
+def test_files_that_a_killed_job_never_committed_stay_out(spark, make, output):
+    table = Outputs(spark, output).listings()
+    table.append(spark.createDataFrame([], LISTINGS))
+    uncommitted = file_key("jsonl", 1).replace("data/raw/example", "_temporary/0/task_1_m_1")
+    leftover = Path(table.path, uncommitted)
+    leftover.parent.mkdir(parents=True)
+    leftover.write_bytes(gzip.compress(naive_jobs.line_of(listing(1)).encode()))
+
+    extract.listing_records(spark, make(raw_pages=[archived(1, results(1))]).path, output)
+    assert_same_rows(table.read(), [listing(1)])
+
+
 def test_an_adoption_that_was_stopped_is_done_again(spark, rerun, output, monkeypatch):
     data, wanted = rerun
 

@@ -55,15 +55,18 @@ def test_shuffled_arrival_and_a_crash_change_nothing(
             rows = awkward_data[table]
             inbox.add(table, random.Random(1).sample(rows, len(rows))[part::3])
 
-    def crash(table, journal):
-        raise RuntimeError("made-up crash")
+    def crash_in_second_batch(table, *arguments):
+        write(table, *arguments)
+        if any(Path(output).glob("state/*/checkpoint/commits/0")):
+            raise RuntimeError("made-up crash")
 
+    write = Table._write
     if name == "stream_new_listings":
         inbox.add("listings", awkward_data["listings"])
     deliver(0)
     deliver(1)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
-        patch.setattr(Table, "_apply", crash)
+        patch.setattr(Table, "_write", crash_in_second_batch)
         JOBS[name](spark, inbox.path, output, files_per_batch=1)
     deliver(2)
     result = JOBS[name](spark, inbox.path, output, files_per_batch=1)
@@ -88,6 +91,15 @@ def test_a_late_fetch_that_abandons_a_page_withdraws_its_records(spark, inbox, o
     assert data_files(Path(output)) == before
 
 
+def test_a_batch_of_new_pages_rewrites_no_stored_file(spark, inbox, output):
+    inbox.add("fetches", [fetch(0, results(1))])
+    ingest.incremental_ingest(spark, inbox.path, output)
+    before = data_files(Path(output))
+    inbox.add("fetches", [fetch(1, results(2), 2)])
+    assert ingest.incremental_ingest(spark, inbox.path, output).count() == 2
+    assert before.items() <= data_files(Path(output)).items()
+
+
 def test_a_late_record_can_withdraw_a_rent_change(spark, inbox, output):
     inbox.add("listings", [listing(1, 0), listing(1, 2, monthly_rent="7万円")])
     assert ingest.stream_rent_changes(spark, inbox.path, output).first()["change_yen"] == 5_000
