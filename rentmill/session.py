@@ -6,26 +6,38 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-DEFAULTS = {
+_STARTUP = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Small shuffles often feed costly tasks here (many files, parsing), so keep them spread.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording a Python call site for every column expression slows down plan building.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+_TUNING = {
+    # Pages and records compress about tenfold, so a split of the usual size is a very long task.
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.files.openCostInBytes": "1m",
     # A body can be most of a megabyte, and the usual 4,096 of them would not fit one vector.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # Small shuffles often feed costly tasks here, such as writing many files, so keep them spread.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Recording a Python call site for every column expression slows plan building severalfold.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
 }
 
 
 def build_session(
     name: str = "rentmill", master: str | None = None, conf: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session, leaving the master to ``spark-submit`` unless one is given."""
-    builder = SparkSession.builder.appName(name).config(map={**DEFAULTS, **(conf or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start a tuned session, leaving the master to ``spark-submit`` unless one is given."""
+    builder = SparkSession.builder.appName(name).config(map={**_STARTUP, **(conf or {})})
+    return tune((builder.master(master) if master else builder).getOrCreate())
+
+
+def tune(spark: SparkSession) -> SparkSession:
+    """Apply the settings that suit these jobs, except those that the session already has."""
+    for name, value in _TUNING.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rentmill.schemas import LISTINGS, LONG, POSITION, RAW_PAGES, SNAPSHOT, TEXT, struct
+from rentmill.sources import files
 from rentmill.sources.store import Table
 from rentmill.workspace import scratch_path
 
@@ -47,6 +49,12 @@ class Outputs:
         table.overwrite(rows)
         return table.read()
 
+    def save_model(self, name: str, model: PipelineModel) -> PipelineModel:
+        """Replace a model and return the saved copy, which scores now exactly as it will later."""
+        files.claim(self.spark, self.path(name))
+        model.write().overwrite().save(self.path(name))
+        return PipelineModel.load(self.path(name))
+
     def listings(self, schema: StructType = LISTINGS) -> Table:
         """The published records: gzip JSON Lines by day and city, in the order of the site."""
         return self.table("listings", schema, SNAPSHOT, ["listing_page", *POSITION], "json")

@@ -4,7 +4,9 @@ import pytest
 
 from rentmill import Site, cli
 from rentmill.jobs import JOBS
+from rentmill.session import tune
 from tests.support.made_up import DAY, TOWN, archived, results
+from tests.support.tables import session_settings
 
 
 def test_settings_come_from_a_file_and_can_be_overridden(tmp_path):
@@ -40,6 +42,13 @@ def test_help_describes_every_job(capsys):
     assert set(JOBS) <= set(capsys.readouterr().out.split())
 
 
+def test_tuning_fills_in_only_what_is_unset(spark):
+    name = "spark.sql.files.maxPartitionBytes"
+    assert spark.conf.get(name) == "32m"
+    with session_settings(spark, {name: "1g"}):
+        assert tune(spark).conf.get(name) == "1g"
+
+
 def test_jobs_keep_their_tables_and_reports_are_saved_by_name(spark, make, output):
     data = make(locations=[TOWN], raw_pages=[archived(1, results(1, 2))])
     for job in ("location_seed", "listing_records"):

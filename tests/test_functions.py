@@ -68,6 +68,17 @@ def test_text_is_read_as_expected(spark, function, ansi):
     assert {row["given"]: row["read"] for row in rows} == CASES[function]
 
 
+@pytest.mark.parametrize("zone", ["Asia/Tokyo", "America/Los_Angeles"])
+def test_days_and_stamps_are_utc_in_any_session(spark, zone):
+    moments = ["1969-12-31T23:59:59", "2025-03-09T02:30:00", "2025-11-02T09:30:00"]
+    moments.append("2040-01-01T23:00:00")
+    with session_settings(spark, {"spark.sql.session.timeZone": zone}):
+        stamps = spark.range(1).select(F.explode(F.lit(moments)).alias("moment"))
+        instant = F.concat("moment", F.lit(".999999Z")).cast("timestamp")
+        rows = stamps.select(clock.format_crawl_ts(instant), clock.utc_date(instant).cast("string"))
+        assert rows.collect() == [(f"{moment}+00:00Z", moment[:10]) for moment in moments]
+
+
 def test_the_nearest_station_is_the_first_with_the_shortest_walk(spark):
     ways = ["東線/遠駅 バス1分 (バス停)角 歩1分", None, "東線/乙駅 歩７分", "西線/甲駅 歩7分", "西線/乙駅 歩9分"]
     summaries = (display.walk_minutes, display.nearest_station, display.station_names)
