@@ -1,7 +1,7 @@
 """Connected components and hop distances in graphs that never cross a scope, such as a city.
 
-Most scopes are small and are finished in one step by one task. A scope too large for that is never
-gathered: it is first shrunk, or worked on in blocks, by as many Spark jobs as it takes.
+No graph is ever gathered in one task: it is shrunk by joins, or worked on in blocks of bounded
+size, by as many Spark jobs as it takes.
 """
 
 from __future__ import annotations
@@ -20,28 +20,25 @@ from rentmill.operators.skew import Lookup, attach
 from rentmill.workspace import materialize, materialize_measured
 
 
-def connected_components(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
+def connected_components(edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Each ``vertex`` of the edges (``vertex``, ``other``) with the label of its ``component``.
 
-    While any scope has too many edges, every vertex merges into the first of its neighbours in a
-    pseudo-random order, which shrinks the graph by a constant factor each time (Łącki, Mirrokni and
-    Włodarczyk, "Connected Components at Scale via Local Contractions", 2018).
+    Until no edge is left, every vertex merges into the first of its neighbours in a pseudo-random
+    order, which shrinks the graph by a constant factor each time (Łącki, Mirrokni and Włodarczyk,
+    "Connected Components at Scale via Local Contractions", 2018). The label is one of the
+    component's vertices.
     """
-    node, limit = [*scope, "vertex"], Limits.of(edges).group_rows
-    edges, merges = materialize(edges.select(*node, "other")), []
-    while not edges.groupBy(*scope).count().where(F.col("count") > limit).isEmpty():
-        # Keeping an order for two steps lets a star collapse fully.
-        merges.append(Lookup(_first_neighbours(edges, scope, seed=len(merges) // 2), node))
+    node, merges = [*scope, "vertex"], []
+    edges, remaining = materialize_measured(edges.select(*node, "other"), F.count("*"))
+    while remaining:
+        merges.append(Lookup(_first_neighbours(edges, scope, step=len(merges)), node))
         half = merges[-1].join(edges).select(*scope, "other", "component").toDF(*node, "other")
         ends = (F.least("component", "other"), F.greatest("component", "other"))
         merged = merges[-1].join(half).where("component != other").select(*scope, *ends)
-        edges = materialize(merged.toDF(*node, "other").distinct())
+        merged = merged.toDF(*node, "other").distinct()
+        edges, remaining = materialize_measured(merged, F.count("*"))
 
-    def label(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        return _union_find(group).assign(**dict(zip(scope, key)))
-
-    schema = edges.withColumnRenamed("other", "component").schema
-    labels = edges.groupBy(*scope).applyInPandas(label, schema)
+    labels = merges.pop().table if merges else edges.withColumnRenamed("other", "component")
     for merge in reversed(merges):
         final = labels.toDF(*scope, "component", "final")
         labels = attach(merge.table, final, [*scope, "component"], "left")
@@ -83,30 +80,18 @@ def hop_distances(cliques: DataFrame, sources: DataFrame, scope: Sequence[str])
             return known.drop("block").distinct()
 
 
-def _first_neighbours(edges: DataFrame, scope: Sequence[str], seed: int) -> DataFrame:
+def _first_neighbours(edges: DataFrame, scope: Sequence[str], step: int) -> DataFrame:
     def ranked(name: str) -> Column:
-        return F.struct(F.xxhash64(name, F.lit(seed)).alias("rank"), F.col(name).alias("id"))
+        # The first step takes the plain order, which settles pairs and stars around a least vertex.
+        # Each later order is kept for two steps, which lets any star collapse fully.
+        rank = F.xxhash64(name, F.lit((step + 1) // 2)) if step else F.lit(0)
+        return F.struct(rank.alias("rank"), F.col(name).alias("id"))
 
     first_end = F.least(ranked("vertex"), ranked("other")).alias("first")
     ends = edges.select(*scope, first_end, F.explode(F.array("vertex", "other")).alias("vertex"))
     return ends.groupBy(*scope, "vertex").agg(F.min("first")["id"].alias("component"))
 
 
-def _union_find(edges: pd.DataFrame) -> pd.DataFrame:
-    parents: dict = {}
-
-    def root(vertex):
-        while (parent := parents.setdefault(vertex, vertex)) != vertex:
-            parents[vertex] = parents[parent]
-            vertex = parents[parent]
-        return vertex
-
-    for one, other in zip(edges["vertex"], edges["other"]):
-        low, high = sorted((root(one), root(other)))
-        parents[high] = low
-    return pd.DataFrame({"vertex": list(parents), "component": [root(v) for v in parents]})
-
-
 def _shortest_paths(rows: pd.DataFrame) -> pd.DataFrame:
     """Distances in one block, whose rows give either a vertex's hops or a clique's members."""
     unopened = dict(enumerate(rows["members"].dropna()))

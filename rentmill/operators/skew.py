@@ -19,7 +19,7 @@ class Lookup:
     """A table of one row per key that joins to other rows without sending a hot key to one task.
 
     The table is computed once and measured. A small one is broadcast, so that the other rows are
-    not shuffled at all. Otherwise the two meet in a shuffle in which only the hot keys are salted.
+    not shuffled at all. Otherwise the two meet in a :func:`salted_join`.
     """
 
     def __init__(self, summary: DataFrame, keys: Sequence[str]):
@@ -27,31 +27,45 @@ class Lookup:
         self.table, size = materialize_measured(summary, F.sum(row_bytes(summary)))
         self.bytes = size or 0
 
-    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """Join with ``rows`` on the left: ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
-        limits = Limits.of(rows)
-        if self.bytes <= limits.broadcast_bytes:
+    def join(self, rows: DataFrame, how: str = "inner", hot_keys: bool = True) -> DataFrame:
+        """Join with ``rows`` on the left: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+
+        Pass ``hot_keys=False`` if no key can be frequent in ``rows``, which saves counting them.
+        """
+        if self.bytes <= Limits.of(rows).broadcast_bytes:
             return rows.join(F.broadcast(self.table), self.keys, how)
+        if hot_keys:
+            return salted_join(rows, self.table, self.keys, how)
+        return rows.join(self.table.hint("merge"), self.keys, how)
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A shuffle join in which each hot key of ``rows`` is split over as many tasks as it needs.
+
+    The rows of ``table`` with such a key are copied to each of those tasks. The key columns of
+    ``rows`` are read once more, to count them.
+    """
+    key_hash, ways = F.xxhash64(*keys), F.coalesce("_ways", F.lit(1))
+    hot = materialize(
+        rows.groupBy(key_hash.alias("_hot"))
+        .agg(F.ceil(F.count("*") / Limits.of(rows).group_rows).alias("_ways"))
+        .where("_ways > 1")
+        .orderBy(F.desc("_ways"), "_hot")
+        .limit(_MAX_HOT_KEYS)
+    )
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.withColumn("_hot", key_hash).join(F.broadcast(hot), "_hot", "left")
+        return marked.select(*side.columns, salt.alias("_salt"))
 
-        key_hash, ways = F.xxhash64(*self.keys), F.coalesce("_ways", F.lit(1))
-        hot = materialize(
-            rows.groupBy(key_hash.alias("_hot"))
-            .agg(F.ceil(F.count("*") / limits.group_rows).alias("_ways"))
-            .where("_ways > 1")
-            .orderBy(F.desc("_ways"), "_hot")
-            .limit(_MAX_HOT_KEYS)
-        )
-
-        def salted(side: DataFrame, salt: Column) -> DataFrame:
-            marked = side.withColumn("_hot", key_hash).join(F.broadcast(hot), "_hot", "left")
-            return marked.select(*side.columns, salt.alias("_salt"))
-
-        # The salt comes from the row's own values and not from helper columns such as row numbers,
-        # so a retried task sends each row to the same place.
-        values = [name for name in rows.columns if name in self.keys or not name.startswith("_")]
-        scattered = salted(rows, F.pmod(F.xxhash64(*values), ways))
-        copied = salted(self.table, F.explode(F.sequence(F.lit(0).cast("long"), ways - 1)))
-        return scattered.join(copied.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
+    # The salt comes from the row's own values and not from helper columns such as row numbers,
+    # so a retried task sends each row to the same place.
+    values = [name for name in rows.columns if name in keys or not name.startswith("_")]
+    scattered = salted(rows, F.pmod(F.xxhash64(*values), ways))
+    copied = salted(table, F.explode(F.sequence(F.lit(0).cast("long"), ways - 1)))
+    return scattered.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def attach(

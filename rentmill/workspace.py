@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from rentmill.sources import files
 
@@ -59,9 +59,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
-    """:func:`materialize`, also returning the value of one aggregate over the stored rows."""
-    stored = materialize(rows)
-    return stored, stored.agg(measure).first()[0]
+    """:func:`materialize`, also returning one aggregate that is taken during the write."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, measure.alias("value")))
+    return stored, observation.get["value"]
 
 
 def _application_folder(spark: SparkSession) -> str:

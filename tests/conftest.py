@@ -55,8 +55,10 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def given():
     """Opens a folder of the shared test tables by its name."""
-    folders = {}
-    return lambda name: folders.setdefault(name, Folder(f"{os.environ['TEST_DATA_DIR']}/{name}"))
+    root, folders = os.environ.get("TEST_DATA_DIR"), {}
+    if not root:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 2)
+    return lambda name: folders.setdefault(name, Folder(f"{root}/{name}"))
 
 
 @pytest.fixture(scope="session")
