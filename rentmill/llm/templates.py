@@ -126,10 +126,8 @@ class Automaton:
 def find_all(automata: list[Automaton], texts: words.Hashes) -> list[np.ndarray]:
     """For each automaton, its accepted runs from wherever one of its first words stands."""
     first_words = set().union(*(automaton.first_words for automaton in automata))
-    places = {
-        word: np.flatnonzero(texts.values == word) for word in first_words - {_ANY_WORD}
-        for word in first_words
-    }
+    places = {word: np.flatnonzero(texts.values == word) for word in first_words - {_ANY_WORD}}
+    places[_ANY_WORD] = np.arange(len(texts.values))
     return [
         automaton.run(texts, np.concatenate([places[word] for word in automaton.first_words]))
         for automaton in automata

@@ -8,7 +8,8 @@ CLEAN = [(n, f"{prose(n, 120)} {PASSAGE if n % 3 == 0 else ''}") for n in range(
 
 
 def folder(spark, path, rows):
-    documents(spark, [(*row, "aa") for row in rows]).write.parquet(f"{path}/documents.parquet")
+    labelled = [(*row, "aa" if row in CLEAN else None) for row in rows]
+    documents(spark, labelled).write.parquet(f"{path}/documents.parquet")
     items = spark.createDataFrame([(1, ITEM)], "item_id long, text string")
     items.write.parquet(f"{path}/benchmark.parquet")
     return str(path)
