@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,8 +51,3 @@ def examples(fetches: DataFrame, site: Site) -> DataFrame:
         blocked.alias("label"),
         *linear.feature_columns(numbers, {"last_answer": last_answer}),
     )
-
-
-def fit(rows: DataFrame) -> PipelineModel:
-    """Learn from the training split of :func:`examples`."""
-    return linear.fit_classifier(rows)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -63,8 +62,3 @@ def examples(listings: DataFrame) -> DataFrame:
         F.when(decided, F.date_diff("last_seen", "first_seen") < _HORIZON_DAYS).alias("label"),
         *linear.feature_columns(numbers, {"plan": fold("madori")}),
     )
-
-
-def fit(rows: DataFrame) -> PipelineModel:
-    """Learn from the training split of :func:`examples`."""
-    return linear.fit_classifier(rows)

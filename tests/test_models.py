@@ -40,6 +40,7 @@ def test_the_rent_model_beats_the_median_and_scores_later_adverts(spark, given,
     assert error <= 0.4 * baseline
     report = spark.read.parquet(f"{output}/rent_model/quality").first()
     assert (report.model_error, report.baseline_error) == pytest.approx((error, baseline), rel=0.05)
+    assert report.converged
 
     strange = listing(1, city="unseen", stations=[], building_age="", menseki="9999999m2")
     examples = rent.examples(read_table(spark, make(listings=[strange]).path, "listings"))
@@ -47,6 +48,22 @@ def test_the_rent_model_beats_the_median_and_scores_later_adverts(spark, given,
     assert 0 < later.first()["predicted_rent"] < math.inf
 
 
+def test_the_rent_model_learns_a_dear_city_but_not_a_slipped_decimal(spark, make, output):
+    def advert(link: int, city: str, rent: int) -> dict:
+        return listing(link, city=city, url_key=f"f{link}", monthly_rent=f"{rent}万円")
+
+    rows = [advert(n, "harbour", 60 if n < 3 else 6) for n in range(80)]
+    data = make(listings=rows + [advert(n, "palace", 90) for n in range(30)])
+    predicted = models.rent_model(spark, data.path, output, hash_bits=10)
+    found = dict(predicted.select("city", "predicted_rent").distinct().collect())
+    assert found == pytest.approx({"harbour": 60_000, "palace": 900_000}, rel=0.04)
+    hasher = PipelineModel.load(f"{output}/rent_model/model").stages[0]
+    assert hasher.getNumFeatures() == 1_024
+
+    models.rent_model(spark, data.path, output, hash_bits=10, max_iterations=1)
+    assert not spark.read.parquet(f"{output}/rent_model/quality").first().converged
+
+
 def test_held_out_rents_do_not_move_any_prediction(spark, make):
     rows = [listing(n, menseki=f"{20 + n}m2", monthly_rent=f"{5 + n // 9}万円") for n in range(60)]
     changed = [row | {"monthly_rent": "99万円"} if split_of(row) == "test" else row for row in rows]
@@ -65,7 +82,7 @@ def test_quick_lets_are_predicted_better_than_chance(spark, given, output):
     area = roc_area(scored.toPandas(), "gone_in_week")
     assert area >= 0.6
     report = spark.read.parquet(f"{output}/quick_let_model/quality").first()
-    assert report.test_roc_area == pytest.approx(area, abs=0.005)
+    assert report.test_roc_area == pytest.approx(area, abs=0.005) and report.converged
 
 
 def test_every_new_advert_gets_its_label_and_a_probability(spark, awkward_data):
@@ -146,6 +163,7 @@ def test_segments_are_tight_and_their_centres_are_saved(spark, given, output):
     distances = np.linalg.norm(points[:, None] - centres, axis=2)
     assert np.allclose(table["distance"], distances[table.index, table["segment"]])
     assert (distances.argmin(axis=1) == table["segment"]).mean() >= 0.97
+    assert spark.read.parquet(f"{output}/market_segments/quality").first().converged
     assert (table["distance"] ** 2).sum() <= 0.5 * (points**2).sum()
 
 
