@@ -6,11 +6,15 @@ rarely do. Only texts that share a signature are compared. Texts of any length t
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rentmill.limits import Limits
+from rentmill.operators.skew import Lookup, attach
 from rentmill.workspace import materialize
 
 _EDITS = 2
@@ -18,6 +22,8 @@ _EDITS = 2
 # Up to this length, deleting characters gives fewer signatures than blanking segments does.
 _SHORT = 28
 _SEGMENTS = 8
+# Long texts that share a signature with more others than this are signed again on the rest.
+_CROWD = 32
 
 
 def near_pairs(texts: DataFrame, scope: Sequence[str], text: str) -> DataFrame:
@@ -25,22 +31,12 @@ def near_pairs(texts: DataFrame, scope: Sequence[str], text: str) -> DataFrame:
 
     The result has the scope, ``<text>_a``, the greater ``<text>_b``, and their ``distance``.
     """
-    numbered = materialize(texts.withColumn("id", F.monotonically_increasing_id()))
-    subjects = numbered.select(
-        "id",
-        F.xxhash64(*scope).alias("scope"),
-        F.col(text).alias("text"),
-        F.length(text).alias("length"),
-    )
-    short = _deletion_signatures(subjects.where(F.col("length") <= _SHORT + _EDITS))
-    long = _segment_signatures(subjects.where(F.col("length") > _SHORT))
-    signatures = short.unionByName(long).repartition("signature").distinct().hint("merge")
-    candidates = (
-        signatures.join(signatures.withColumnRenamed("id", "other_id"), "signature")
-        .where("id < other_id")
-        .select("id", "other_id")
-        .distinct()
-    )
+    texts = materialize(texts)
+    shared_scopes = texts.groupBy(*scope).count().where("count > 1").drop("count")
+    in_company = attach(texts, shared_scopes, scope, "left_semi")
+    numbered = materialize(in_company.withColumn("id", F.monotonically_increasing_id()))
+    subjects = numbered.select("id", F.xxhash64(*scope).alias("scope"), F.col(text).alias("text"))
+    candidates = candidate_pairs(subjects).distinct()
     others = numbered.withColumnsRenamed({"id": "other_id", text: "other"})
     pairs = candidates.join(numbered, "id").join(others, ["other_id", *scope])
     return pairs.select(
@@ -51,6 +47,61 @@ def near_pairs(texts: DataFrame, scope: Sequence[str], text: str) -> DataFrame:
     ).where("distance > 0")
 
 
+def candidate_pairs(subjects: DataFrame) -> DataFrame:
+    """An ``id`` and ``other_id`` for each signature that two rows of id, scope and text share.
+
+    The texts of a frequent signature are dealt into blocks, and each pair of blocks meets alone.
+    """
+    signatures = materialize(_signatures(subjects).distinct())
+    blocks = F.ceil(F.count("*") / math.isqrt(Limits.of(subjects).group_rows)).alias("blocks")
+    frequent = signatures.groupBy("signature").agg(blocks).where("blocks > 1")
+    dealt = attach(signatures, frequent, ["signature"], "left").fillna(1, "blocks")
+    dealt = dealt.withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")))
+    dealt = dealt.select("signature", "id", "own", _each(F.lit(0), F.col("blocks") - 1))
+    one = dealt.toDF("signature", "id", "block", "other_block").hint("merge")
+    other = dealt.toDF("signature", "other_id", "other_block", "block")
+    met = one.join(other, ["signature", "block", "other_block"])
+    return met.where("id < other_id").select("id", "other_id")
+
+
+def _signatures(subjects: DataFrame) -> DataFrame:
+    """Each id's signatures. Every pass cuts the texts that are still in a crowd to a quarter."""
+    length, found = F.col("length"), []
+    while True:
+        tasks = subjects.sparkSession.sparkContext.defaultParallelism
+        subjects = subjects.withColumn("length", F.length("text")).repartition(tasks, "id")
+        found.append(_deletion_signatures(subjects.where(length <= _SHORT + _EDITS)))
+        long = _segment_signatures(subjects.where(length > _SHORT))
+        sizes = long.groupBy("signature").agg(F.count_distinct("id").alias("texts"))
+        crowded = Lookup(sizes.where(F.col("texts") > _CROWD).drop("texts"), ["signature"])
+        found.append(crowded.join(long.drop("rest"), "left_anti"))
+        if not crowded.bytes:
+            return reduce(DataFrame.unionByName, found)
+        subjects = materialize(_differing_parts(crowded.join(long, "left_semi")))
+
+
+def _differing_parts(crowds: DataFrame) -> DataFrame:
+    """What each crowd's signature blanked, less the start and end that all its texts share.
+
+    That keeps their distances. Crowds that come out the same get one scope, and so count once.
+    """
+    crowds, backwards = materialize(crowds.distinct()), F.reverse("rest")
+    start = _common_start(F.min("rest"), F.max("rest"))
+    shared_end = _common_start(F.min(backwards), F.max(backwards))
+    end = F.least(shared_end, F.min(F.length("rest")) - start)
+    margins = crowds.groupBy("signature").agg(start.alias("start"), end.alias("end"))
+    inner = F.expr("substr(rest, start + 1, length(rest) - start - `end`)").alias("text")
+    trimmed = attach(crowds, margins, ["signature"]).select("signature", "id", inner)
+    scopes = trimmed.groupBy("signature").agg(F.bit_xor(F.xxhash64("id", "text")).alias("scope"))
+    return attach(trimmed, scopes, ["signature"]).select("id", "scope", "text").distinct()
+
+
+def _common_start(one: Column, other: Column) -> Column:
+    """How many leading characters two texts share; 0 if they are equal."""
+    same = F.zip_with(F.split(one, ""), F.split(other, ""), lambda a, b: a.eqNullSafe(b))
+    return F.greatest(F.array_position(same, False) - 1, F.lit(0)).cast("int")
+
+
 def _deletion_signatures(subjects: DataFrame) -> DataFrame:
     """The text with any two characters or fewer deleted. Deleting past the end does nothing."""
     first, length = F.col("first"), F.col("length")
@@ -66,23 +117,27 @@ def _segment_signatures(subjects: DataFrame) -> DataFrame:
     """The text with any two of its equal segments blanked, since two edits spoil at most two.
 
     Segments are those of the shorter text of a pair, whose length is ``base``. In the longer one,
-    the part between the blanks may be shifted by the first edit.
+    the part between the blanks may be shifted by the first edit. What is blanked is the ``rest``.
     """
     length, base, first, second = (F.col(name) for name in ("length", "base", "first", "second"))
 
     def cut(segment: Column) -> Column:
         return F.floor(segment * base / _SEGMENTS).cast("int")
 
-    head = F.left("text", cut(first))
-    middle = F.substr("text", cut(first + 1) + F.col("shift") + 1, cut(second) - cut(first + 1))
-    tail = F.right("text", base - cut(second + 1))
+    def part(start: Column, stop: Column) -> Column:
+        return F.substr("text", start + 1, stop - start)
+
+    shift, tail_start = F.col("shift"), length - base + cut(second + 1)
+    head, tail = F.left("text", cut(first)), part(tail_start, length)
+    middle = part(cut(first + 1) + shift, cut(second) + shift)
+    rest = F.concat(part(cut(first), cut(first + 1) + shift), part(cut(second) + shift, tail_start))
     signature = F.xxhash64("scope", base, first, second, head, middle, tail)
     return (
         subjects.withColumn("base", _each(F.greatest(length - _EDITS, F.lit(_SHORT + 1)), length))
         .withColumn("first", _each(F.lit(0), F.lit(_SEGMENTS - 2)))
         .withColumn("second", _each(first + 1, F.lit(_SEGMENTS - 1)))
         .withColumn("shift", _each(F.lit(-1), F.lit(1)))
-        .select("id", signature.alias("signature"))
+        .select("id", signature.alias("signature"), rest.alias("rest"))
     )
 
 

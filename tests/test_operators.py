@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rentmill.operators.fuzzy import near_pairs
+from rentmill.operators.fuzzy import candidate_pairs, near_pairs
 from rentmill.operators.graph import connected_components, hop_distances
 from rentmill.operators.quantiles import exact_quantiles
 from rentmill.operators.skew import attach, with_previous
@@ -96,3 +96,26 @@ def test_near_pairs_equal_a_comparison_of_all_pairs(spark):
     wanted = everything.withColumn("d", F.levenshtein("a", "b")).where("d <= 2").collect()
     assert len(wanted) > 500
     assert sorted(near_pairs(texts, ["scope"], "name").collect()) == sorted(wanted)
+
+
+def test_crowded_long_names_still_give_all_their_pairs(spark):
+    pick = random.Random(3)
+
+    def slip() -> str:
+        return "".join(pick.choices("ab𠮷", k=pick.randrange(5)))
+
+    stem = "".join(pick.choices("cdefg", k=200))
+    forms = ["{}" + stem[:40], stem[:30] + "{}{}", f"{stem[:20]}{{}}{stem[20:170]}{{}}{stem[170:]}"]
+    names = sorted({("x", form.format(slip(), slip())) for form in forms for _ in range(150)})
+    texts = spark.createDataFrame(names, "scope string, name string")
+    everything = texts.toDF("scope", "a").join(texts.toDF("scope", "b"), "scope").where("a < b")
+    wanted = everything.withColumn("d", F.levenshtein("a", "b", 2)).where("d > 0").collect()
+    with session_settings(spark, {"spark.rentmill.group_rows": "400"}):
+        assert sorted(near_pairs(texts, ["scope"], "name").collect()) == sorted(wanted)
+
+
+def test_long_names_with_one_prefix_are_not_all_paired(spark):
+    ending = "substr(base64(unhex(sha1(string(id)))), 1, 10)"
+    names = spark.range(20_000).selectExpr("id", "0L AS scope", f"repeat('x', 30) || {ending} text")
+    # All pairs would be 10,000 for each name, while no signature is left with over 32 names.
+    assert candidate_pairs(names).count() < 32 * 20_000
