@@ -19,6 +19,7 @@ from rentmill.settings import Markup
 
 _ELEMENT = struct(selectors=TEXTS, text=TEXT, href=TEXT)
 _SPARE = struct(elements=ArrayType(_ELEMENT), units=ArrayType(ArrayType(_ELEMENT)))
+_LINK = struct(href=TEXT, unit_text=TEXT, unit=TEXTS, building=TEXTS)
 
 _ID = re.compile("[0-9]{3,}")
 
@@ -37,6 +38,15 @@ def spare_elements(html: Column | str, markup: Markup) -> Column:
     return scan_bodies(html, partial(read_spare_elements, markup=markup), ArrayType(_SPARE))
 
 
+def link_containers(html: Column | str, markup: Markup) -> Column:
+    """Per link, the selectors of the elements around it that could be its unit and its building.
+
+    Only tags are relied on. The unit is the nearest element with a unit's tag. The building is the
+    nearest with a building's tag that also holds, outside any unit, one with an address's tag.
+    """
+    return scan_bodies(html, partial(read_link_containers, markup=markup), ArrayType(_LINK))
+
+
 def read_outlines(bodies: list[bytes]) -> pa.Array:
     """:func:`page_outline` for one batch, as one list of steps per distinct parent and child."""
     page = Elements(bodies)
@@ -65,7 +75,7 @@ def read_spare_elements(bodies: list[bytes], markup: Markup) -> pa.Array:
     used = page.matching(",".join(astuple(markup)))
     classed = np.flatnonzero(selectors.value_lengths().to_numpy()[page.shape])
     unused = np.setdiff1d(classed, used)
-    owners = page.enclosing(unused, used)
+    owners = page.enclosing(unused, page.matching(f"{markup.building},{markup.unit}"))
 
     def describe(elements: np.ndarray) -> pa.Array:
         names = selectors.take(page.shape[elements])
@@ -78,3 +88,24 @@ def read_spare_elements(bodies: list[bytes], markup: Markup) -> pa.Array:
         return structs(_SPARE, spare(cards), page.each(page.matching(markup.unit), cards, spare))
 
     return page.each(page.matching(markup.building), page.bodies, buildings)
+
+
+def read_link_containers(bodies: list[bytes], markup: Markup) -> pa.Array:
+    """:func:`link_containers` for one batch."""
+    page = Elements(bodies)
+    selectors = pa.array([labels[1:] for labels in page.labels], pa.list_(pa.string()))
+    rows, links, heads, cards = (
+        page.matching(re.split("[.,]", selector)[0])
+        for selector in (markup.unit, markup.link, markup.location, markup.building)
+    )
+    links = links[np.isin(page.enclosing(links, rows), rows)]
+    heads = heads[~np.isin(page.enclosing(heads, rows), rows)]
+    is_classed = selectors.value_lengths().to_numpy()[page.shape[cards]] > 0
+    cards = cards[is_classed & (heads.searchsorted(cards) < heads.searchsorted(page.ends[cards]))]
+
+    def describe(elements: np.ndarray) -> pa.Array:
+        row, card = page.enclosing(elements, rows), page.enclosing(elements, cards)
+        around = (selectors.take(page.shape[holder]) for holder in (row, card))
+        return structs(_LINK, page.href(elements), page.text(row), *around)
+
+    return page.each(links, page.bodies, describe)

@@ -159,7 +159,7 @@ def normalised_addresses(listings: DataFrame) -> DataFrame:
     """Each advert's latest address in standard parts.
 
     An address that leaves out its prefecture or municipality takes the one most common in its city,
-    and is marked ``inferred``.
+    and is marked ``inferred``, unless the part that it does name is another.
     """
     latest = adverts.latest_rows(listings, "location")
     spelled = latest.withColumn("spelling", address.standard_spelling("location"))
@@ -169,7 +169,8 @@ def normalised_addresses(listings: DataFrame) -> DataFrame:
     area = ["address_prefecture", "municipality"]
     counts = parsed.dropna(subset=area).groupBy(*CITY, *area).count()
     usual = greatest_per_key(counts, CITY, ["count", *area])
-    filled = {name: F.coalesce(name, f"usual.{name}") for name in area}
+    fits = F.expr(" AND ".join(f"({name} IS NULL OR {name} = usual.{name})" for name in area))
+    filled = {name: F.coalesce(name, F.when(fits, F.col("usual")[name])) for name in area}
     inferred = F.greatest(*(~value.eqNullSafe(F.col(name)) for name, value in filled.items()))
     joined = F.concat_ws("", *area, "ward", "town", "block")
     return (

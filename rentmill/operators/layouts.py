@@ -2,13 +2,15 @@
 
 A body's *layout* is the set of parent-to-child steps in its markup. Similar layouts form a
 *template*, such as the result page or an error page. A template's *core* is what nearly all its
-pages had on the day it was first seen. Those of its pages that lack the same part of that core form
-a *cluster*, so optional badges do not split a template, while a renamed class does. Notices and
-error pages are too plain to have optional parts, so there an added step makes a cluster too.
+pages had on the day it was first seen. Its pages form a *cluster* if they lack the same part of
+that core and add the same *telling* steps: those that take the place of a usual one, as a renamed
+class does, or that come with a whole block of elements, as a trial does. A lone badge is neither.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +28,11 @@ _HASHES_PER_BAND = 3
 _MIN_SIMILARITY = 0.7
 
 _NEARLY_ALL = 0.8
-_PLAIN_PAGE_STEPS = 15
+_MIN_BODIES = 2
+# A block has this many elements, or this share of those in its template's core if that is fewer.
+_BLOCK_ELEMENTS, _BLOCK_SHARE = 3, 0.1
+# Two steps exclude each other if they would meet as rarely only with this chance.
+_BY_CHANCE = 0.001
 
 
 def cluster_bodies(fetches: DataFrame, site: Site) -> DataFrame:
@@ -39,13 +45,12 @@ def cluster_bodies(fetches: DataFrame, site: Site) -> DataFrame:
     first_days = bodies.groupBy("template").agg(F.min("crawl_date").alias("crawl_date"))
     originals = attach(bodies, first_days, ["template", "crawl_date"])
     cores = _common_steps(originals, "template").withColumnRenamed("common", "core")
-    is_plain = F.size("core") <= _PLAIN_PAGE_STEPS
-    telling = F.when(is_plain, F.col("layout")).otherwise(F.col("missing_steps"))
+    bodies = attach(bodies, cores, ["template"], "left").withColumn("core", _or_empty("core"))
+    added = F.array_intersect("layout", _or_empty("telling"))
     return (
-        attach(bodies, cores, ["template"], "left")
-        .withColumn("core", _or_empty("core"))
+        attach(bodies, _telling_steps(bodies), ["template"], "left")
         .withColumn("missing_steps", F.array_except("core", "layout"))
-        .withColumn("cluster", _short_id(F.array_prepend(telling, F.col("template"))))
+        .withColumn("cluster", _short_id(F.concat(F.array("template"), "missing_steps", added)))
     )
 
 
@@ -76,7 +81,7 @@ def _templates(layouts: DataFrame) -> DataFrame:
     def min_hash(seed: int) -> Column:
         return F.array_min(F.transform("hashes", lambda step: F.xxhash64(F.lit(seed), step)))
 
-    named = layouts.withColumns({"vertex": _short_id(F.col("layout")), "site": F.lit(0)})
+    named = layouts.withColumn("vertex", _short_id(F.col("layout")))
     seeds = range(0, _BANDS * _HASHES_PER_BAND, _HASHES_PER_BAND)
     bands = [F.xxhash64(*map(min_hash, range(at, at + _HASHES_PER_BAND))) for at in seeds]
     members = named.withColumn("hashes", F.transform("layout", lambda step: F.xxhash64(step)))
@@ -86,16 +91,60 @@ def _templates(layouts: DataFrame) -> DataFrame:
     edges = (
         attach(members, members.groupBy("bucket").agg(leader), ["bucket"])
         .where(shared >= _MIN_SIMILARITY * F.size(F.array_union("hashes", "leader.hashes")))
-        .select("site", "vertex", F.col("leader.vertex").alias("other"))
+        .select("vertex", F.col("leader.vertex").alias("other"))
         .distinct()
     )
-    grouped = named.join(connected_components(edges, ["site"]), ["site", "vertex"], "left")
+    grouped = named.join(connected_components(edges), "vertex", "left")
     grouped = materialize(grouped.withColumn("component", F.coalesce("component", "vertex")))
     name = F.max_by("vertex", F.struct("count", "vertex")).alias("template")
     names = grouped.groupBy("component").agg(name)
     return attach(grouped, names, ["component"]).select("layout", "template")
 
 
+def _telling_steps(bodies: DataFrame) -> DataFrame:
+    """Per template, the steps beyond its core that mark a design. Steps pair only within a page."""
+    step, size = F.col("step"), F.col("size")
+    layouts = materialize(bodies.groupBy("template", "core", "layout").count())
+    steps = layouts.withColumn("step", F.explode("layout")).groupBy("template", "step")
+    support = materialize(steps.agg(F.sum("count").alias("bodies")))
+    sizes = layouts.groupBy("template").agg(F.sum("count").alias("size"))
+    usual = attach(support, sizes, ["template"]).where(F.col("bodies") >= (1 - _NEARLY_ALL) * size)
+    usual = usual.groupBy("template", "size").agg(F.collect_list("step").alias("usual"))
+
+    added = F.array_except("layout", "core")
+    rivals = F.filter(F.array_except("usual", "layout"), lambda s: _element(s) == _element(step))
+    block = F.least(F.lit(_BLOCK_ELEMENTS), _BLOCK_SHARE * F.size(_elements(F.col("core"))))
+    pairs = (
+        attach(layouts, usual, ["template"])
+        .withColumn("step", F.explode(added))
+        .withColumn("other", F.explode(F.concat(_elements(added), rivals)))
+        .withColumns({"block": block, "beside": F.array_contains("layout", F.col("other"))})
+        .groupBy("template", "size", "block", "step", "other", "beside")
+        .agg(F.sum("count").alias("count"))
+    )
+    pairs = attach(pairs, support.where(F.col("bodies") >= _MIN_BODIES), ["template", "step"])
+    pairs = attach(pairs, support.toDF("template", "other", "others"), ["template", "other"])
+
+    beside, count, own, others = map(F.col, ("beside", "count", "bodies", "others"))
+    companions = F.count_if(beside & (count >= _NEARLY_ALL * F.greatest(own, others)))
+    seldom_met = own - count <= (1 - _NEARLY_ALL) * own * others / size
+    no_accident = count * F.log1p(-others / size) <= math.log(_BY_CHANCE)
+    tells = (companions >= F.greatest("block", F.lit(1))) | F.bool_or(
+        ~beside & seldom_met & no_accident
+    )
+    judged = pairs.groupBy("template", "block", "step").agg(tells.alias("tells"))
+    return judged.where("tells").groupBy("template").agg(F.collect_list("step").alias("telling"))
+
+
+def _element(step: Column) -> Column:
+    """A step without its class."""
+    return F.substring_index(step, ".", 1)
+
+
+def _elements(steps: Column) -> Column:
+    return F.filter(steps, lambda step: _element(step) == step)
+
+
 def _common_steps(bodies: DataFrame, group: str) -> DataFrame:
     """Per group, the steps that nearly all its bodies have: never many more than one body holds."""
     counts = (

@@ -1,13 +1,14 @@
 """Finding where a value went after the site changed its markup.
 
-Many units on a broken page were published before the change, so their values are known. An unused
-element that keeps showing the known value of a missing field is that field's new home.
+Many units on a broken page were published before the change, so their links and values are known.
+The elements that keep standing around known links are the new *containers* of units and buildings.
+An unused element that keeps showing the known value of a missing field is that field's new home.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import replace
+from collections.abc import Sequence
+from dataclasses import asdict, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,135 +16,208 @@ from pyspark.sql import functions as F
 from rentmill.functions import page as rules
 from rentmill.functions.keys import detail_url, url_key
 from rentmill.functions.markup import UNIT_SPANS
-from rentmill.functions.structure import spare_elements
+from rentmill.functions.structure import link_containers, spare_elements
 from rentmill.functions.text import fold, names_where
 from rentmill.operators import adverts, extraction, fetch_log
 from rentmill.operators.skew import attach, greatest_per_key
-from rentmill.schemas import ADVERT, FETCH_KEY, LISTINGS, PAGE_KEY, POSITION
+from rentmill.schemas import ADVERT, CONTENT, FETCH_KEY, LISTINGS, PAGE_KEY, POSITION
 from rentmill.settings import Site
 from rentmill.workspace import materialize
 
-_BUILDING_TEXTS = ["property_name", "location"]
-_TEXTS = [*_BUILDING_TEXTS, *UNIT_SPANS]
+# Pairs of a field of the markup settings and a further selector for it.
+Selectors = Sequence[tuple[str, str]]
+
+_CONTAINERS = ["building", "unit"]
+_BOXES = ["station_box", "station", "facts_box"]
+_IN_BUILDING = ["property_name", "location", *_BOXES]
 _LINK = "link"
 _FLAT = ["apartment_floor", "madori", "menseki"]
 
 # A selector is adopted if, with 97.5% confidence, it is right more often than not.
 _Z_SCORE = 1.96
 _MIN_CONFIDENCE = 0.5
+# More than this many are no settings any more, but a site that names its classes at random.
+_MAX_SELECTORS = 1_000
 
 
 def damaged_pages(fetches: DataFrame, site: Site) -> DataFrame:
-    """The unblocked attempts that show more units than they give records, parsed and in full."""
+    """The unblocked attempts that have more ``units`` than records, or advert links but no unit."""
     attempts = fetch_log.only_attempts(fetches).withColumn("body", F.col("html"))
-    shown = F.size(rules.all_units(F.col("page.buildings")))
+    units = F.size(rules.all_units(F.col("page.buildings")))
+    unseen = (units == 0) & F.col("body").contains(site.advert_path)
     return (
-        fetch_log.classify(attempts, site, values=True)
-        .where(~F.col("blocked") & (shown > F.col("records")))
-        .select(
-            *FETCH_KEY,
-            *PAGE_KEY,
-            "fetched_at",
-            "page.buildings",
-            F.size("kept").alias("sound"),
-            F.col("body").alias("html"),
-        )
+        fetch_log.classify(attempts, site)
+        .where(~F.col("blocked") & ((units > F.col("records")) | unseen))
+        .select(*FETCH_KEY, *PAGE_KEY, "fetched_at", units.alias("units"), "body")
+        .withColumnRenamed("body", "html")
         .dropDuplicates(FETCH_KEY)
     )
 
 
-def learn_selectors(damaged: DataFrame, listings: DataFrame, site: Site) -> DataFrame:
-    """At most one new ``selector`` per ``field``, with the published adverts that vouch for it.
+def learn_containers(damaged: DataFrame, listings: DataFrame, site: Site) -> DataFrame:
+    """New selectors for units and buildings, from the pages on which no unit is found.
+
+    An advert vouches for the elements around a link to it, if the inner one shows its area.
+    """
+    links = damaged.where("units = 0").withColumn("links", link_containers("html", site.markup))
+    candidates = F.create_map(*(part for name in _CONTAINERS for part in (F.lit(name), name)))
+    claims = (
+        links.select(*FETCH_KEY, *PAGE_KEY, F.inline("links"))
+        .select("*", F.explode(candidates).alias("field", "selectors"))
+        .where(~F.arrays_overlap("selectors", F.split(_current(site), r"\s*,\s*")))
+    )
+    judged = _with_published(claims, listings, site, "unit_text")
+    agrees = fold("unit_text").contains(fold(F.col("published")["menseki"]))
+    return _adopted(judged.withColumn("agrees", agrees), site)
+
+
+def learn_fields(damaged: DataFrame, listings: DataFrame, site: Site) -> DataFrame:
+    """New selectors for what lies inside the containers.
 
     An advert vouches for a text that equals its own, and for a link to it from a unit that has its
     floor, plan and area. Adverts that were never published say nothing either way.
     """
-    claims = materialize(_claims(damaged, site))
-    mentioned = attach(listings, claims.select(*ADVERT).distinct(), ADVERT, "left_semi")
-    texts = sorted({*_TEXTS, *_FLAT})
-    values = F.map_from_arrays(F.lit(texts), F.array(*texts)).alias("published")
-    known = adverts.latest_rows(mentioned, *texts).select(*ADVERT, values)
+    field, element = F.col("field"), F.col("element")
+    spare = F.get("spare", "building_pos")
+    in_unit = F.get(spare["units"], "unit_pos")
+    nearby = F.when(field.isin(_IN_BUILDING), spare["elements"]).otherwise(in_unit)
+    links = (
+        F.when(field == _LINK, F.array(element["href"]))
+        .when(F.col("unit.href").isNull(), in_unit["href"])
+        .otherwise(F.array("unit.href"))
+    )
+    flat = F.map_from_arrays(F.lit(_FLAT), F.array(*(f"unit.{name}" for name in _FLAT)))
+    claimed = F.when(field == _LINK, flat).otherwise(F.create_map(field, element["text"]))
+    # A box with one entry shows the same text as that entry, so there the tag must be right too.
+    fits = ~field.isin(_BOXES) | (_tag(F.get("selectors", 0)) == _tag(_current(site)))
+    claims = (
+        _shown_units(damaged.withColumn("spare", spare_elements("html", site.markup)), site)
+        .withColumn("field", F.explode("lacking"))
+        .withColumn("element", F.explode(nearby))
+        .withColumn("href", F.explode(links))
+        .withColumns({"selectors": element["selectors"], "claim": F.map_entries(claimed)})
+        .where(fits)
+    )
 
     def holds(entry: Column) -> Column:
         published = F.try_element_at("published", entry["key"])
         return entry["value"].isNull() | (fold(entry["value"]) == fold(published))
 
-    fields = [*_TEXTS, _LINK]
-    current = F.map_from_arrays(F.lit(fields), F.lit([getattr(site.markup, f) for f in fields]))
-    scored = (
-        claims.join(known, ADVERT)
-        .groupBy(*ADVERT, "field", "selector")
-        .agg(F.bool_or(F.forall("claim", holds)).alias("agrees"))
-        .groupBy("field", "selector")
-        .agg(F.count("agrees").alias("witnesses"), F.count_if("agrees").alias("agreeing"))
-        .withColumn("confidence", _wilson_lower_bound(F.col("agreeing"), F.col("witnesses")))
-        .where(F.col("confidence") >= _MIN_CONFIDENCE)
-        .withColumn("likeness", -F.levenshtein("selector", F.try_element_at(current, "field")))
-    )
-    best = greatest_per_key(scored, ["field"], ["confidence", "likeness", "selector"])
-    return best.drop("likeness")
+    judged = _with_published(claims, listings, site, "claim")
+    return _adopted(judged.withColumn("agrees", F.forall("claim", holds)), site)
+
 
+def as_settings(learned: DataFrame) -> Selectors:
+    """The pairs of field and selector in a table of learned selectors."""
+    pairs = learned.select("field", "selector").take(_MAX_SELECTORS + 1)
+    if len(pairs) > _MAX_SELECTORS:
+        raise ValueError(f"over {_MAX_SELECTORS} selectors would be needed to read these pages")
+    return sorted(map(tuple, pairs))
 
-def with_fallbacks(site: Site, selectors: Mapping[str, str]) -> Site:
-    """The site's settings with a further selector for each of the given fields."""
-    widened = {field: f"{getattr(site.markup, field)}, {new}" for field, new in selectors.items()}
-    return replace(site, markup=replace(site.markup, **widened))
 
+def with_fallbacks(site: Site, selectors: Selectors) -> Site:
+    """The site's settings with the further selectors."""
+    markup = asdict(site.markup)
+    for field, selector in selectors:
+        markup[field] += f", {selector}"
+    return replace(site, markup=replace(site.markup, **markup))
 
-def recover_units(damaged: DataFrame, selectors: Mapping[str, str], site: Site) -> DataFrame:
+
+def recover_units(damaged: DataFrame, selectors: Selectors, site: Site) -> DataFrame:
     """The lost units that become records once the new ``selectors`` count as well."""
-    pages = damaged.select(*FETCH_KEY, *PAGE_KEY, "fetched_at", "html")
+    pairs = F.lit([list(pair) for pair in selectors]).cast("array<array<string>>")
+    html = F.col("html")
+    on_page = F.filter(pairs, lambda pair: html.contains(F.substring_index(pair[1], ".", -1)))
+    pages = damaged.drop("units").withColumn("on_page", on_page)
     parsed = extraction.parse(pages, with_fallbacks(site, selectors))
-    unit = [*FETCH_KEY, *POSITION]
-    lost = _lost_units(damaged).select(*unit, F.col("lacking").alias("repaired_fields"))
-    used = {new: F.array_contains("repaired_fields", field) for field, new in selectors.items()}
+    unit, lacking = [*FETCH_KEY, *POSITION], F.col("lacking")
+    before = _shown_units(damaged, site).select(*unit, "lacking", "lost")
+    # A unit that was not even found owes itself to all that is new on its page.
+    used = F.filter("on_page", lambda pair: lacking.isNull() | F.array_contains(lacking, pair[0]))
+    fields = F.array_intersect(F.lit(list(asdict(site.markup))), F.transform(used, lambda p: p[0]))
     return (
-        extraction.records(parsed, site, *FETCH_KEY)
-        .join(lost, unit)
-        .select(*FETCH_KEY, *LISTINGS.names, *POSITION, "repaired_fields")
-        .withColumn("selectors", names_where(used).cast("array<string>"))
+        extraction.records(parsed, site, *FETCH_KEY, "on_page")
+        .join(before, unit, "left")
+        .where("lost IS NOT FALSE")
+        .withColumns({"repaired_fields": fields, "selectors": F.transform(used, lambda p: p[1])})
+        .select(*FETCH_KEY, *LISTINGS.names, *POSITION, "repaired_fields", "selectors")
     )
 
 
-def _claims(damaged: DataFrame, site: Site) -> DataFrame:
-    """Per advert, lacking field and spare selector: the values it has if that selector is right."""
-    field, element = F.col("field"), F.col("element")
-    spare = F.get("spare", "building_pos")
-    in_unit = F.get(spare["units"], "unit_pos")
-    nearby = F.when(field.isin(_BUILDING_TEXTS), spare["elements"]).otherwise(in_unit)
-    links = (
-        F.when(field == _LINK, F.array(element["href"]))
-        .when(F.col("unit.href").isNull(), in_unit["href"])
-        .otherwise(F.array("unit.href"))
+def _with_published(claims: DataFrame, listings: DataFrame, site: Site, shown: str) -> DataFrame:
+    """Each ``selector`` claimed around a link to a known advert, with its ``published`` values."""
+    claims = materialize(
+        claims.where(F.col("href").contains(site.advert_path))
+        .withColumn("url_key", url_key(detail_url("href", site)))
+        .select(*FETCH_KEY, *ADVERT, "field", shown, F.explode("selectors").alias("selector"))
     )
-    href = F.col("href")
-    flat = F.map_from_arrays(F.lit(_FLAT), F.array(*(f"unit.{name}" for name in _FLAT)))
-    claimed = F.when(field == _LINK, flat).otherwise(F.create_map(field, element["text"]))
-    return (
-        _lost_units(damaged.withColumn("spare", spare_elements("html", site.markup)))
-        .withColumn("field", F.explode("lacking"))
-        .withColumn("element", F.explode(nearby))
-        .withColumn("href", F.explode(links))
-        .where(href.contains(site.advert_path))
-        .withColumns({"url_key": url_key(detail_url(href, site)), "claim": F.map_entries(claimed)})
-        .select(*ADVERT, "field", "claim", F.explode("element.selectors").alias("selector"))
-        .distinct()
+    mentioned = attach(listings, claims.select(*ADVERT).distinct(), ADVERT, "left_semi")
+    values = {name: F.col(name) for name in ["property_name", "location", *UNIT_SPANS, *_FLAT]} | {
+        "station_box": F.array_join("stations", ""),
+        "station": F.get("stations", 0),
+        "facts_box": F.concat("building_age", "building_type"),
+    }
+    published = F.map_from_arrays(F.lit(list(values)), F.array(*values.values())).alias("published")
+    known = adverts.latest_rows(mentioned, *CONTENT).select(*ADVERT, published)
+    return attach(claims, known, ADVERT)
+
+
+def _adopted(judged: DataFrame, site: Site) -> DataFrame:
+    """Every ``selector`` that enough adverts vouch for, with its ``field`` and that evidence.
+
+    Several designs can each give a field a selector of their own. But a selector serves only the
+    field that it fits best, and gives way to a better one that mostly stands beside it.
+    """
+    pair, merit = ["field", "selector"], ["confidence", "likeness"]
+    verdicts = judged.groupBy(*FETCH_KEY, *ADVERT, *pair).agg(F.bool_or("agrees").alias("agrees"))
+    verdicts = materialize(verdicts)
+    scored = (
+        verdicts.groupBy(*ADVERT, *pair)
+        .agg(F.bool_or("agrees").alias("agrees"))
+        .groupBy(*pair)
+        .agg(F.count("agrees").alias("witnesses"), F.count_if("agrees").alias("agreeing"))
+        .withColumn("confidence", _wilson_lower_bound(F.col("agreeing"), F.col("witnesses")))
+        .where(F.col("confidence") >= _MIN_CONFIDENCE)
+        .withColumn("likeness", -F.levenshtein("selector", _current(site)))
     )
+    passing = materialize(greatest_per_key(scored, ["selector"], [*merit, "field"]))
+    contests = attach(verdicts, passing, pair)
+    winners = greatest_per_key(contests, [*FETCH_KEY, *ADVERT, "field"], [*merit, "selector"])
+    wins = winners.groupBy(*pair).agg(F.count("*").alias("wins"))
+    mostly_best = wins.join(contests.groupBy(*pair).count(), pair).where("2 * wins > count")
+    return passing.join(mostly_best, pair, "left_semi").drop("likeness")
 
 
-def _lost_units(damaged: DataFrame) -> DataFrame:
-    """The units that gave no record, with the repairable fields that each is ``lacking``."""
+def _shown_units(pages: DataFrame, site: Site) -> DataFrame:
+    """Every unit found, with the fields that it is ``lacking`` and whether it is ``lost``."""
     building, unit = F.col("building"), F.col("unit")
-    absent = {name: building[name].isNull() for name in _BUILDING_TEXTS}
-    absent |= {name: unit[name].isNull() for name in UNIT_SPANS} | {_LINK: unit["href"].isNull()}
+    absent = {name: building[name].isNull() for name in ("property_name", "location")} | {
+        "station_box": building["station_texts"].isNull(),
+        "station": F.get(building["station_texts"], 0).isNull(),
+        "facts_box": ~building["has_facts"],
+        **{name: unit[name].isNull() for name in UNIT_SPANS},
+        _LINK: unit["href"].isNull(),
+    }
+    lost = (F.col("building_pos") >= F.size("kept")) | ~rules.is_complete(unit)
     return (
-        damaged.select("*", F.posexplode("buildings").alias("building_pos", "building"))
+        extraction.parse(pages, site)
+        .select("*", F.posexplode("page.buildings").alias("building_pos", "building"))
         .select("*", F.posexplode(building["units"]).alias("unit_pos", "unit"))
-        .where((F.col("building_pos") >= F.col("sound")) | ~rules.is_complete(unit))
-        .withColumn("lacking", names_where(absent))
+        .withColumns({"lacking": names_where(absent), "lost": lost})
     )
 
 
+def _current(site: Site) -> Column:
+    """The selector that the settings give for the row's ``field``."""
+    markup = asdict(site.markup)
+    by_field = F.map_from_arrays(F.lit(list(markup)), F.lit(list(markup.values())))
+    return F.try_element_at(by_field, "field")
+
+
+def _tag(selector: Column) -> Column:
+    return F.substring_index(selector, ".", 1)
+
+
 def _wilson_lower_bound(successes: Column, trials: Column) -> Column:
     spread = F.sqrt(F.try_divide(successes, trials) * (trials - successes) + _Z_SCORE**2 / 4)
     return (successes + _Z_SCORE**2 / 2 - _Z_SCORE * spread) / (trials + _Z_SCORE**2)

@@ -40,7 +40,8 @@ def selector_repair(
     """
     outputs, listings = Outputs(spark, output_root), read_table(spark, data_dir, "listings")
     damaged = materialize(repair.damaged_pages(read_bodies(spark, data_dir, "fetches"), site))
-    learned = outputs.save("learned_selectors", repair.learn_selectors(damaged, listings, site))
-    # One row per field at most, so no more than nine.
-    selectors = dict(learned.select("field", "selector").collect())
+    containers = materialize(repair.learn_containers(damaged, listings, site))
+    opened_up = repair.with_fallbacks(site, repair.as_settings(containers))
+    fields = repair.learn_fields(damaged, listings, opened_up)
+    selectors = repair.as_settings(outputs.save("learned_selectors", containers.union(fields)))
     return outputs.save("recovered_units", repair.recover_units(damaged, selectors, site))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rentmill.functions import clock, keys, text
 from rentmill.functions import page as rules
 from rentmill.functions.jsonl import record_line
-from rentmill.functions.markup import UNIT_SPANS
+from rentmill.functions.markup import UNIT_SPANS, page_title
 from rentmill.operators import extraction, fetch_log, publishing
 from rentmill.schemas import FETCH_KEY, PAGE_KEY, POSITION, RUN
 from rentmill.settings import DEFAULT_SITE, Site
@@ -31,14 +31,17 @@ def parse_pages(spark: SparkSession, data_dir: str, *, site: Site = DEFAULT_SITE
 def page_count(spark: SparkSession, data_dir: str, *, site: Site = DEFAULT_SITE) -> DataFrame:
     """Show each archived page's last pagination item and the page count read from it."""
     count = rules.page_count(F.col("page")).alias("page_count")
-    return _archive(spark, data_dir, site).select(*PAGE_KEY, "page.last_page_item", count)
+    parsed = extraction.parse(read_bodies(spark, data_dir, "raw_pages"), site, values=False)
+    return parsed.select(*PAGE_KEY, "page.last_page_item", count)
 
 
 def soft_block_filter(
     spark: SparkSession, data_dir: str, *, site: Site = DEFAULT_SITE
 ) -> DataFrame:
     """List the archived pages that are not block pages, with their titles."""
-    return _archive(spark, data_dir, site).where("NOT blocked").select(*PAGE_KEY, "page.title")
+    pages = read_bodies(spark, data_dir, "raw_pages")
+    titled = pages.select(*PAGE_KEY, page_title("html").alias("title"))
+    return titled.where(~rules.is_blocked(F.col("title"), site))
 
 
 def building_unnest(spark: SparkSession, data_dir: str, *, site: Site = DEFAULT_SITE) -> DataFrame:

@@ -42,7 +42,11 @@ CASES = {
 
 # Made-up addresses in real municipalities.
 ADDRESSES = {
-    "宮城県仙台市青葉区一番町３丁目７－１": "宮城県|仙台市|青葉区|一番町|3-7-1|",
+    "宮城県仙台市青葉区一番町３丁目７－１": "宮城県|仙台市|青葉区|1番町|3-7-1|",
+    "札幌市北一条西2": "|札幌市||北1条西|2|",
+    "札幌市北1条西2": "|札幌市||北1条西|2|",
+    "横浜市ｾﾝﾀｰ北1ｰ2": "|横浜市||センター北|1-2|",
+    "横浜市ﾎﾟｰﾄｻｲﾄﾞ": "|横浜市||ポートサイド||",
     "〒100-0013 東京都千代田区霞ヶ関二丁目1番2号": "東京都|千代田区||霞ケ関|2-1-2|",
     "東京都港区麻布十番一丁目": "東京都|港区||麻布十番|1|",
     "東京都新宿区市谷田町1ー2 青葉ハイツ101": "東京都|新宿区||市谷田町|1-2|青葉ハイツ101",
