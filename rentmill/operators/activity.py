@@ -20,7 +20,14 @@ SESSION_GAP_SECONDS = 300
 UPLOAD_DEADLINE_SECONDS = 600
 
 CONFIRMATIONS = struct(
-    day=DATE, object_key=TEXT, modified_at=TIME, tries=LONG, confirmed=FLAG, confirmed_at=TIME
+    day=DATE,
+    prefecture=TEXT,
+    city=TEXT,
+    object_key=TEXT,
+    modified_at=TIME,
+    tries=LONG,
+    confirmed=FLAG,
+    confirmed_at=TIME,
 )
 
 
@@ -70,7 +77,7 @@ def slot_totals(slotted: DataFrame) -> DataFrame:
     """Per city and slot, the first and last fetch and the counts that sessions add up."""
     return (
         slotted.distinct()
-        .groupBy(*CITY, "slot")
+        .groupBy("day", *CITY, "slot")
         .agg(
             F.min("fetched_at").alias("started_at"),
             F.max("fetched_at").alias("ended_at"),
@@ -98,6 +105,19 @@ def sessions(slots: DataFrame) -> DataFrame:
     )
 
 
+def next_to(rows: DataFrame, others: DataFrame, seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """The slots or sessions that come that close to the time that ``others`` span in their city."""
+    spans = attach(rows, _time_spanned(others), CITY)
+    gap = F.greatest(seconds_between("ended_at", "since"), seconds_between("until", "started_at"))
+    return spans.where(gap <= seconds).select(*rows.columns)
+
+
+def days_spanned(stretches: DataFrame) -> DataFrame:
+    """Each city with every ``day`` from the first of its slots or sessions to the last."""
+    days = F.explode(F.sequence(utc_date("since"), utc_date("until")))
+    return _time_spanned(stretches).select(*CITY, days.alias("day"))
+
+
 def upload_events(due_files: DataFrame, uploads: DataFrame) -> DataFrame:
     """Writes under their day, and tries under each day whose writes they could be in time for."""
     writes = due_files.select(utc_date("modified_at").alias("day"), "object_key", "modified_at")
@@ -109,7 +129,7 @@ def upload_events(due_files: DataFrame, uploads: DataFrame) -> DataFrame:
 
 def confirmations(events: DataFrame) -> DataFrame:
     """Per write, the tries that finished within the deadline and the first that succeeded."""
-    key = ["day", "object_key"]
+    key = ["day", *CITY, "object_key"]
     writes = events.dropna(subset="modified_at").select(*key, "modified_at").distinct()
     tries = events.dropna(subset="upload_id").drop("modified_at").distinct()
     delay = seconds_between("modified_at", "finished_at")
@@ -125,3 +145,9 @@ def confirmations(events: DataFrame) -> DataFrame:
             confirmed_at.alias("confirmed_at"),
         )
     )
+
+
+def _time_spanned(stretches: DataFrame) -> DataFrame:
+    return stretches.groupBy(*CITY).agg(
+        F.min("started_at").alias("since"), F.max("ended_at").alias("until")
+    )

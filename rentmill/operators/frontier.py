@@ -96,10 +96,9 @@ def within_plan(rows: DataFrame, plans: DataFrame) -> DataFrame:
     return planned.where(F.col("listing_page").between(1, F.col("total_pages"))).drop("total_pages")
 
 
-def planned_attempts(locations: DataFrame, fetches: DataFrame, site: Site) -> DataFrame:
-    """The unparsed attempts at pages that are on the frontier."""
-    attempts = fetch_log.describe(fetch_log.only_attempts(fetches))
-    return within_plan(attempts, listed_plans(locations, fetches, site))
+def planned_attempts(fetches: DataFrame, plans: DataFrame) -> DataFrame:
+    """The unparsed attempts at pages that are in the :func:`listed_plans`."""
+    return within_plan(fetch_log.describe(fetch_log.only_attempts(fetches)), plans)
 
 
 def remaining_pages(fetches: DataFrame, site: Site) -> DataFrame:

@@ -9,15 +9,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rentmill.functions.jsonl import record_line
 from rentmill.functions.keys import object_key
+from rentmill.limits import Limits
 from rentmill.operators import extraction, fetch_log
 from rentmill.operators.adverts import in_snapshots
 from rentmill.operators.fetch_log import ACCEPTED
-from rentmill.operators.skew import attach, greatest_per_key
-from rentmill.schemas import CONTENT, FETCH_KEY, FETCH_ORDER, PAGE_KEY, SNAPSHOT
+from rentmill.operators.skew import Lookup, attach, greatest_per_key
+from rentmill.schemas import CONTENT, FETCH_KEY, FETCH_ORDER, PAGE_KEY, POSITION, SNAPSHOT
 from rentmill.settings import Site
 from rentmill.workspace import materialize
 
+_PAGES_PER_FILE = 1_024
+
 
 def archive_rows(fetches: DataFrame) -> DataFrame:
     """Every attempt in the shape of the archive. Probes are never archived."""
@@ -30,6 +34,27 @@ def newest_bodies(pages: DataFrame) -> DataFrame:
     return greatest_per_key(pages, PAGE_KEY, FETCH_ORDER)
 
 
+def hot_pages(fetches: DataFrame) -> Lookup:
+    """The page keys with more requests than one task should take. No body is read for this."""
+    requests = fetch_log.describe(fetches).groupBy(*PAGE_KEY).count()
+    hot = requests.where(F.col("count") > Limits.of(fetches).group_rows // _PAGES_PER_FILE + 1)
+    return Lookup(hot.drop("count"), PAGE_KEY)
+
+
+def arranged_bodies(pages: DataFrame, hot: Lookup | None = None) -> DataFrame:
+    """:func:`newest_bodies`, dealt out and sorted for writing, with bodies shuffled only once.
+
+    A task gets ranges of a snapshot's pages. Only ``hot`` pages are thinned out beforehand.
+    """
+    if hot and hot.bytes:
+        thinned = newest_bodies(hot.join(pages, "left_semi"))
+        pages = hot.join(pages, "left_anti").unionByName(thinned)
+    file_key = [*SNAPSHOT, "_range"]
+    ranged = pages.withColumn("_range", F.floor(F.col("listing_page") / _PAGES_PER_FILE))
+    dealt = ranged.repartition(*file_key)
+    return greatest_per_key(dealt, [*file_key, "listing_page"], FETCH_ORDER).drop("_range")
+
+
 def with_body_checksum(pages: DataFrame) -> DataFrame:
     """Replace ``html`` by its length in bytes and its SHA-1."""
     checks = {"html_bytes": F.octet_length("html").cast("long"), "html_sha1": F.sha1("html")}
@@ -50,10 +75,10 @@ def choose_published(parsed: DataFrame, site: Site) -> DataFrame:
     return greatest_per_key(candidates, PAGE_KEY, FETCH_ORDER)
 
 
-def chosen_records(parsed: DataFrame, chosen: DataFrame, site: Site) -> DataFrame:
+def chosen_records(parsed: DataFrame, chosen: DataFrame, site: Site, *carried: str) -> DataFrame:
     """The records of the chosen attempts. Pages cross the shuffle nested, one row each."""
     fruitful = parsed.where("records > 0").dropDuplicates(FETCH_KEY)
-    return extraction.records(fruitful.join(chosen, FETCH_KEY, "left_semi"), site)
+    return extraction.records(fruitful.join(chosen, FETCH_KEY, "left_semi"), site, *carried)
 
 
 def accepted_records(fetches: DataFrame, site: Site) -> DataFrame:
@@ -62,6 +87,33 @@ def accepted_records(fetches: DataFrame, site: Site) -> DataFrame:
     return chosen_records(parsed, choose_published(parsed, site), site)
 
 
+def page_files(fetches: DataFrame, parsed: DataFrame, site: Site) -> DataFrame:
+    """The ``object_key`` and ``body`` of each page's html file and shard, and what they hold."""
+    bodies = newest_bodies(archive_rows(fetches)).select(
+        object_key("html", site).alias("object_key"), *FETCH_KEY, F.col("html").alias("body")
+    )
+    records = chosen_records(parsed, choose_published(parsed, site), site, *FETCH_KEY)
+    line = F.concat(record_line(), F.lit("\n")).alias("line")
+    in_order = F.sort_array(F.collect_list(F.struct(*POSITION, line)))["line"]
+    shards = records.groupBy(object_key("jsonl", site).alias("object_key"), *FETCH_KEY).agg(
+        F.array_join(in_order, "").alias("body"), F.count("*").alias("records")
+    )
+    return bodies.unionByName(shards, allowMissingColumns=True)
+
+
+def tree_report(before: DataFrame, written: DataFrame, after: DataFrame) -> DataFrame:
+    """Each file of a tree, with what became of it when the :func:`page_files` were written."""
+    existed = before.select("object_key", F.lit(True).alias("existed"))
+    action = F.expr("if(run_id IS NULL, 'kept', if(existed, 'replaced', 'added'))")
+    return (
+        after.select("object_key", F.sha1("body").alias("body_sha1"))
+        .join(written, "object_key", "left")
+        .join(existed, "object_key", "left")
+        .withColumn("body_sha1", F.when(F.isnull("records"), F.col("body_sha1")))
+        .select("object_key", action.alias("action"), *FETCH_KEY, "records", "body_sha1")
+    )
+
+
 def manifest(archived: DataFrame, chosen: DataFrame, site: Site) -> DataFrame:
     """One row per stored page and kind of file, naming the fetch that it holds."""
 

@@ -11,9 +11,24 @@ from pyspark.sql import functions as F
 from rentmill.functions import jsonl
 from rentmill.functions.keys import parse_object_key
 from rentmill.functions.text import names_where, strip
-from rentmill.schemas import PAGE_KEY, SNAPSHOT
+from rentmill.operators import extraction
+from rentmill.schemas import DATE, FLAG, INT, LONG, PAGE_KEY, SNAPSHOT, TEXT, TIME, struct
 from rentmill.settings import Site
 
+FILE_FACTS = struct(
+    crawl_date=DATE,
+    prefecture=TEXT,
+    city=TEXT,
+    listing_page=INT,
+    kind=TEXT,
+    object_key=TEXT,
+    modified_at=TIME,
+    unreadable=FLAG,
+    html_records=LONG,
+    good_lines=LONG,
+    bad_lines=LONG,
+)
+
 
 def identify(files: DataFrame, site: Site) -> DataFrame:
     """Add each file's ``kind`` and page key from its path; they are null for a stray file."""
@@ -66,6 +81,35 @@ def shard_lines(shards: DataFrame) -> DataFrame:
     )
 
 
+def file_facts(identified: DataFrame, lines: DataFrame, site: Site) -> DataFrame:
+    """The :data:`FILE_FACTS` of html files and shards, given the :func:`shard_lines` of those."""
+    files, readable = identified.withColumn("unreadable", F.isnull("body")), ~F.col("unreadable")
+    pages = files.where("kind = 'html'").withColumnRenamed("body", "html")
+    records = F.when(readable, extraction.record_count().cast("long"))
+    pages = extraction.parse(pages, site, values=False).withColumn("html_records", records)
+    counts = lines.groupBy("object_key").agg(
+        F.count_if(F.isnull("problem")).alias("good_lines"), F.count("problem").alias("bad_lines")
+    )
+    known = {name: F.when(readable, F.zeroifnull(name)) for name in counts.columns[1:]}
+    shards = files.where("kind = 'jsonl'").drop("body").join(counts, "object_key", "left")
+    both = pages.unionByName(shards.withColumns(known), allowMissingColumns=True)
+    return both.select(*FILE_FACTS.names)
+
+
+def page_states(facts: DataFrame) -> DataFrame:
+    """Per page, whether both its files are there and the shard has just the records of the html."""
+    state = (
+        F.when(F.bool_or("unreadable"), "unreadable")
+        .when(F.max("html_records").isNull(), "no_html")
+        .when(F.max("good_lines").isNull(), "no_shard")
+        .when(F.expr("max(bad_lines) = 0 AND max(good_lines) = max(html_records)"), "complete")
+        .otherwise("damaged")
+    )
+    measures = ("modified_at", "html_records", "good_lines", "bad_lines")
+    greatest = (F.max(name).alias(name) for name in measures)
+    return facts.groupBy(*PAGE_KEY).agg(*greatest, state.alias("state"))
+
+
 def audit_tree(files: DataFrame, site: Site) -> DataFrame:
     """One row per file and thing that is wrong with it. A sound file has none."""
     body, kind = F.col("body"), F.col("kind")

@@ -29,7 +29,7 @@ def listing_records(
     """
     pages = select_snapshots(read_table(spark, data_dir, "raw_pages"), dates, cities)
     records = materialize(extraction.extract_records(spread(pages), site))
-    Outputs(spark, output_root).listings().upsert(records, PAGE_KEY)
+    Outputs(spark, output_root).listings().upsert(records, PAGE_KEY, is_stored=True)
     return records
 
 
@@ -39,7 +39,9 @@ def partitioned_layout(
     """Publish the archive's records, and list the day and city folders that they fill."""
     outputs = Outputs(spark, output_root)
     listing_records(spark, data_dir, outputs.root, site=site)
-    folder = F.substring_index(F.substring_index(F.input_file_name(), "/", -4), "/", 3)
+    in_uri = F.substring_index(F.substring_index(F.input_file_name(), "/", -4), "/", 3)
+    # A plus in a URI's path is itself, but the decoder would take it for a space.
+    folder = F.url_decode(F.replace(in_uri, F.lit("+"), F.lit("%2B")))
     return (
         outputs.listings()
         .read()

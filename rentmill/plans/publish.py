@@ -1,38 +1,62 @@
 """Jobs that keep the page archive (``raw_pages``) and the published records (``listings``).
 
-All of them can be run again after a stop, and a failed write fails the job. Those that extend an
-existing table first adopt it from the data folder if the output root does not hold it yet; give the
-same folder as both to work in place.
+All of them can be run again after a stop, and a failed write fails the job. Those that extend a
+given table first copy the pages of it that the output root lacks; give the same folder as both to
+work in place. With ``dates`` or ``cities``, a job reads, writes and returns only those.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentmill.functions.keys import object_key
-from rentmill.operators import fetch_log, frontier, publishing
-from rentmill.schemas import PAGE_KEY
-from rentmill.settings import DEFAULT_SITE, Site
-from rentmill.sources.inputs import read_bodies, read_table
+from rentmill.operators import fetch_log, frontier, migration, publishing
+from rentmill.operators.skew import Lookup
+from rentmill.schemas import CITY, PAGE_KEY, SNAPSHOT
+from rentmill.settings import DEFAULT_SITE, TREE_ROOT, Site
+from rentmill.sources import files
+from rentmill.sources.inputs import (
+    Cities,
+    Dates,
+    locate,
+    read_bodies,
+    read_table,
+    select_snapshots,
+    spread,
+)
 from rentmill.sources.outputs import Outputs
+from rentmill.sources.store import Table
+from rentmill.sources.tree import Tree
 from rentmill.workspace import materialize
 
 
 def crawl_all_locations(
-    spark: SparkSession, data_dir: str, output_root: str | None = None, *, site: Site = DEFAULT_SITE
+    spark: SparkSession,
+    data_dir: str,
+    output_root: str | None = None,
+    *,
+    site: Site = DEFAULT_SITE,
+    dates: Dates = None,
+    cities: Cities = None,
 ) -> DataFrame:
     """Archive every planned page of the listed cities and publish the records of accepted ones.
 
     This is the main job. It returns the manifest of what it stored, also kept in ``manifest``.
     """
     outputs = Outputs(spark, output_root)
+    fetches = select_snapshots(read_table(spark, data_dir, "fetches"), dates, cities)
     locations = read_table(spark, data_dir, "locations")
-    attempts = frontier.planned_attempts(locations, read_bodies(spark, data_dir, "fetches"), site)
+    plans = materialize(frontier.listed_plans(locations, spread(fetches), site))
 
     archive = outputs.archive()
-    archive.merge(publishing.archive_rows(attempts), PAGE_KEY, publishing.newest_bodies)
+    bodies = publishing.archive_rows(frontier.planned_attempts(fetches, plans))
+    newest = partial(publishing.arranged_bodies, hot=publishing.hot_pages(fetches))
+    archive.merge(bodies, PAGE_KEY, newest, arranged=True)
 
+    attempts = frontier.planned_attempts(spread(fetches), plans)
     parsed = materialize(publishing.parse_attempts(attempts, site))
     chosen = materialize(publishing.choose_published(parsed, site))
     outputs.listings().upsert(publishing.chosen_records(parsed, chosen, site), PAGE_KEY)
@@ -43,45 +67,130 @@ def crawl_all_locations(
 
 
 def page_archive_sink(
-    spark: SparkSession, data_dir: str, output_root: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_root: str | None = None,
+    *,
+    dates: Dates = None,
+    cities: Cities = None,
 ) -> DataFrame:
     """Merge fetched bodies into the archive, where each page keeps its last one, good or bad.
 
-    Returns the whole archive, with checksums in place of the bodies.
+    Returns the archive, with checksums in place of the bodies.
     """
     archive = Outputs(spark, output_root).archive()
-    archive.adopt(read_table(spark, data_dir, "raw_pages").to(archive.schema))
-    fetched = publishing.archive_rows(read_table(spark, data_dir, "fetches"))
-    archive.merge(fetched, PAGE_KEY, publishing.newest_bodies)
+    fetches = select_snapshots(read_table(spark, data_dir, "fetches"), dates, cities)
+    bodies = publishing.archive_rows(fetches)
+    if unwritten := _take_over(archive, data_dir, "raw_pages", dates, cities):
+        bodies = bodies.unionByName(unwritten)
+    newest = partial(publishing.arranged_bodies, hot=publishing.hot_pages(fetches))
+    archive.merge(bodies, PAGE_KEY, newest, arranged=True)
     origin = F.when(F.col("run_id").isNull(), "raw_pages").otherwise("fetches")
-    pages = archive.read().select(*PAGE_KEY, "fetched_at", origin.alias("taken_from"), "html")
+    stored = select_snapshots(archive.read(), dates, cities)
+    pages = stored.select(*PAGE_KEY, "fetched_at", origin.alias("taken_from"), "html")
     return publishing.with_body_checksum(pages)
 
 
 def publish_pages(
-    spark: SparkSession, data_dir: str, output_root: str | None = None, *, site: Site = DEFAULT_SITE
+    spark: SparkSession,
+    data_dir: str,
+    output_root: str | None = None,
+    *,
+    site: Site = DEFAULT_SITE,
+    dates: Dates = None,
+    cities: Cities = None,
 ) -> DataFrame:
     """Replace the published records of each page that a crawl accepted, and keep all others."""
     published = Outputs(spark, output_root).listings()
-    published.adopt(read_table(spark, data_dir, "listings"))
-    records = publishing.accepted_records(read_bodies(spark, data_dir, "fetches"), site)
-    published.upsert(records, PAGE_KEY)
-    return published.read()
+    unwritten = _take_over(published, data_dir, "listings", dates, cities)
+    fetches = select_snapshots(read_table(spark, data_dir, "fetches"), dates, cities)
+    records = publishing.accepted_records(spread(fetches), site)
+    if unwritten:
+        published.append(publishing.after_rerun(unwritten, records))
+    else:
+        published.upsert(records, PAGE_KEY)
+    return select_snapshots(published.read(), dates, cities)
 
 
 def archive_backfill(
-    spark: SparkSession, data_dir: str, output_root: str | None = None, *, site: Site = DEFAULT_SITE
+    spark: SparkSession,
+    data_dir: str,
+    output_root: str | None = None,
+    *,
+    site: Site = DEFAULT_SITE,
+    dates: Dates = None,
+    cities: Cities = None,
 ) -> DataFrame:
     """Publish the archived pages that have no published records, and report what each day gained.
 
     New pages arrive whole in new files, so published files are never rewritten.
     """
     published = Outputs(spark, output_root).listings()
-    published.adopt(read_table(spark, data_dir, "listings"))
-    before = materialize(publishing.page_sizes(published.read()))
-    archive = read_bodies(spark, data_dir, "raw_pages")
-    published.append(publishing.unpublished_records(archive, before, site))
-    return publishing.snapshot_growth(before, published.read())
+    unwritten = _take_over(published, data_dir, "listings", dates, cities)
+    known = unwritten or select_snapshots(published.read(), dates, cities)
+    before = materialize(publishing.page_sizes(known))
+    archive = select_snapshots(read_table(spark, data_dir, "raw_pages"), dates, cities)
+    added = publishing.unpublished_records(spread(archive), before, site)
+    published.append(added.unionByName(unwritten, allowMissingColumns=True) if unwritten else added)
+    return publishing.snapshot_growth(before, select_snapshots(published.read(), dates, cities))
+
+
+def publish_into_tree(
+    spark: SparkSession,
+    data_dir: str,
+    output_root: str | None = None,
+    *,
+    tree_root: str | None = None,
+    site: Site = DEFAULT_SITE,
+    dates: Dates = None,
+    cities: Cities = None,
+) -> DataFrame:
+    """Publish a crawl into the crawler's own folder tree, one named file per page and kind.
+
+    With ``tree_root``, the folder that holds ``data/raw``, the job works there in place, and copies
+    or changes no other file. Without, it works on a copy of ``staged_files`` in the output root.
+    Returns every file of the tree with what became of it.
+    """
+    if tree_root:
+        tree = Tree(spark, tree_root, TREE_ROOT)
+    else:
+        tree = Tree(spark, Outputs(spark, output_root).path("staged_files"))
+        files.claim(spark, tree.root)
+        given = read_table(spark, data_dir, "staged_files")
+        tree.write(given.join(tree.list_files(), "object_key", "left_anti"))
+    before = tree.list_files()
+    fetches = select_snapshots(read_table(spark, data_dir, "fetches"), dates, cities)
+    parsed = materialize(publishing.parse_attempts(spread(fetches), site))
+    written = tree.write(publishing.page_files(fetches, parsed, site))
+    return publishing.tree_report(before, written, tree.read())
+
+
+def schema_upgrade(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """Bring the published records of version 1 up to date and key them anew.
+
+    Only partitions that hold such records are rewritten. ``key_changes`` maps former keys to new
+    ones, and ``unsupported_listings`` lists the records that could not be upgraded. Returns the
+    whole table with each record's outcome.
+    """
+    outputs = Outputs(spark, output_root)
+    published, outcome = outputs.listings(), F.col("outcome")
+    unwritten = _take_over(published, data_dir, "listings")
+    upgraded = migration.upgrade(unwritten or published.read())
+    snapshots = upgraded.where(outcome == migration.UPGRADED).select(*SNAPSHOT).distinct()
+    affected = Lookup(snapshots, SNAPSHOT)
+    changed = materialize(affected.join(upgraded, "left_semi"))
+
+    # The former keys are saved first, as they cannot be found again after the rewrite.
+    pairs = migration.key_changes(changed)
+    outputs.table("key_changes", pairs.schema, CITY).adopt(pairs, pairs.columns)
+    if unwritten:
+        published.append(upgraded)
+    elif affected.bytes:
+        published.rewrite(changed)
+
+    result = changed.unionByName(migration.upgrade(affected.join(published.read(), "left_anti")))
+    outputs.save("unsupported_listings", result.where(outcome == migration.UNSUPPORTED))
+    return result
 
 
 def listing_jsonl_sink(
@@ -89,7 +198,7 @@ def listing_jsonl_sink(
 ) -> DataFrame:
     """Export records as gzip JSON Lines by day and city, and return the stored lines."""
     export = Outputs(spark, output_root).listings()
-    export.upsert(read_table(spark, data_dir, "listings"), PAGE_KEY)
+    export.upsert(read_table(spark, data_dir, "listings"), PAGE_KEY, is_stored=True)
     keys = F.from_json("line", "listing_page int, url_key string")
     lines = export.read_lines().withColumn("keys", keys).select("*", "keys.*")
     return lines.select(*PAGE_KEY, "url_key", object_key("jsonl", site).alias("object_key"), "line")
@@ -115,3 +224,21 @@ def archive_overwrite_losses(
     """Find pages whose good body a later bad one displaces, and the fetch to restore it from."""
     fetches = read_bodies(spark, data_dir, "fetches")
     return publishing.overwrite_losses(fetch_log.labelled_attempts(fetches, site))
+
+
+def _take_over(
+    table: Table, data_dir: str, name: str, dates: Dates = None, cities: Cities = None
+) -> DataFrame | None:
+    """Make sure that ``table`` gets every page of the given table that it lacks.
+
+    If it is still empty, the given rows are returned instead, for the job to write together with
+    its own in one go.
+    """
+    spark, in_use = table.spark, table.open()
+    if files.qualified(spark, locate(spark, data_dir, name)) == files.qualified(spark, table.path):
+        return None
+    given = select_snapshots(read_table(spark, data_dir, name), dates, cities).to(table.schema)
+    if not in_use:
+        return given
+    table.adopt(given, PAGE_KEY)
+    return None

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rentmill.functions.keys import object_key
 from rentmill.operators import publishing, staging
-from rentmill.schemas import PAGE_KEY, SNAPSHOT
+from rentmill.schemas import PAGE_KEY
 from rentmill.settings import DEFAULT_SITE, Site
 from rentmill.sources.inputs import read_bodies, read_table
 from rentmill.sources.outputs import Outputs
+from rentmill.sources.shards import replace_shards
 from rentmill.workspace import materialize
 
 
@@ -28,7 +29,7 @@ def page_scan(
     outputs.save("unreadable_pages", pages.where("html IS NULL").drop("html"))
     archive = outputs.archive()
     readable = pages.where("html IS NOT NULL").to(archive.schema)
-    archive.merge(readable, PAGE_KEY, publishing.newest_bodies)
+    archive.merge(readable, PAGE_KEY, publishing.arranged_bodies, arranged=True)
     key = object_key("html", site).alias("object_key")
     stored = archive.read().select(*PAGE_KEY, key, "fetched_at", "html")
     return publishing.with_body_checksum(stored)
@@ -39,20 +40,11 @@ def shard_tree_load(
 ) -> DataFrame:
     """Load the shards' good lines into ``shard_records`` and the rest into ``shard_quarantine``.
 
-    A shard that is loaded again replaces its own rows in both tables.
+    A shard that is loaded again replaces its own rows in both tables, even by none.
     """
-    outputs = Outputs(spark, output_root)
     shards = staging.shard_files(read_bodies(spark, data_dir, "staged_files"), site)
     lines = materialize(staging.shard_lines(shards))
-
-    bad = lines.where("problem IS NOT NULL").drop("record")
-    quarantine = outputs.table("shard_quarantine", bad.schema, ["crawl_date"], file_format="json")
-    quarantine.upsert(bad, ["object_key"], scope=shards)
-
-    good = lines.where("problem IS NULL").select("object_key", *SNAPSHOT, "record.*")
-    records = outputs.table("shard_records", good.schema, SNAPSHOT, ["object_key"])
-    records.upsert(good, ["object_key"])
-    return records.read()
+    return replace_shards(Outputs(spark, output_root), shards, lines).read()
 
 
 def staged_tree_audit(

@@ -45,6 +45,12 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def file_sizes(spark: SparkSession, path: str) -> list[int]:
+    """The bytes of each file directly inside a folder."""
+    system, location = _resolve(spark, path)
+    return [status.getLen() for status in system.listStatus(location) if status.isFile()]
+
+
 def first_file(spark: SparkSession, path: str) -> str | None:
     """The name of any one file at or below ``path`` that Spark would read, without listing all."""
     system, location = _resolve(spark, path)
@@ -63,6 +69,21 @@ def touch(spark: SparkSession, path: str) -> None:
     system.createNewFile(location)
 
 
+def move_into(spark: SparkSession, source: str, target: str) -> None:
+    """Move the data files below ``source`` to the same places below ``target``, replacing none."""
+    system, location = _resolve(spark, source)
+    for status in system.listStatus(location):
+        name = status.getPath().getName()
+        if name.startswith(("_", ".")):
+            continue
+        _, destination = _resolve(spark, f"{target}/{name}")
+        if not system.exists(destination):
+            if not system.rename(status.getPath(), destination):
+                raise OSError(f"could not move {source}/{name} into {target}")
+        elif status.isDirectory():
+            move_into(spark, f"{source}/{name}", f"{target}/{name}")
+
+
 def claim(spark: SparkSession, path: str) -> None:
     """Mark an unused folder as written by this library, or fail if it holds other files."""
     parent, _, name = path.rpartition("/")
@@ -74,9 +95,9 @@ def claim(spark: SparkSession, path: str) -> None:
 
 
 @contextmanager
-def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+def temporary_folder(spark: SparkSession, parent: str, prefix: str = "rentmill") -> Iterator[str]:
     """A new folder in ``parent``, removed if the block succeeds and left behind if it fails."""
-    system, location = _create_unique(spark, parent)
+    system, location = _create_unique(spark, parent, prefix)
     yield location.toString()
     if not system.delete(location, True):
         raise OSError(f"could not remove the temporary folder {location.toString()}")
@@ -84,13 +105,13 @@ def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
 
 def folder_until_exit(spark: SparkSession, parent: str) -> str:
     """A new folder in ``parent``, removed when the application exits."""
-    system, location = _create_unique(spark, parent)
+    system, location = _create_unique(spark, parent, "rentmill")
     system.deleteOnExit(location)
     return location.toString()
 
 
-def _create_unique(spark: SparkSession, parent: str):
-    system, location = _resolve(spark, f"{parent}/rentmill-{uuid.uuid4().hex}")
+def _create_unique(spark: SparkSession, parent: str, prefix: str):
+    system, location = _resolve(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
     system.mkdirs(location)
     return system, location
 

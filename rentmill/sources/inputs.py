@@ -11,15 +11,17 @@ from __future__ import annotations
 
 import datetime
 from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentmill.schemas import INPUTS
 from rentmill.settings import TREE_ROOT
 from rentmill.sources import files
 from rentmill.sources.outputs import Outputs
-from rentmill.sources.tree import read_gzip_tree
+from rentmill.sources.tree import Tree
 
 Dates = Iterable[datetime.date | str] | None
 Cities = Iterable[tuple[str, str]] | None
@@ -34,18 +36,14 @@ class MissingColumnsError(ValueError):
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The input table called ``name``, with exactly its declared columns."""
-    schema, path = INPUTS[name], _locate(spark, data_dir, name)
-    sample = files.first_file(spark, path)
-    if path.endswith(TREE_ROOT):
-        return read_gzip_tree(spark, data_dir, TREE_ROOT)
+    schema, path = INPUTS[name], locate(spark, data_dir, name)
+    if name == "staged_files" and (tree := given_tree(spark, data_dir)):
+        return tree.read()
+    if name == "listings" and not _is_parquet(spark, path):
+        return Outputs(spark, data_dir).listings().read()
     if path.endswith(_CITY_LIST):
         return _checked(spark.read.csv(path, header=True), name).to(schema).fillna("")
-    if sample and not path.endswith(".parquet") and not sample.endswith(".parquet"):
-        if name == "listings":
-            return Outputs(spark, data_dir).listings().read()
-        if name == "staged_files":
-            return read_gzip_tree(spark, path)
-    if sample:
+    if files.first_file(spark, path):
         _checked(spark.read.parquet(path), name)
     archive = Outputs(spark, data_dir).archive()
     rows = archive.read() if path == archive.path else spark.read.schema(schema).parquet(path)
@@ -60,17 +58,28 @@ def read_bodies(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A growing Parquet table as a stream. Its files must never change once they are there."""
-    schema, path = INPUTS[name], _locate(spark, data_dir, name)
+    """A growing table as a stream. Its files must never change once they are there."""
+    schema, path = INPUTS[name], locate(spark, data_dir, name)
+    # By default Spark skips a file that turns up with a time stamp over a week behind the others.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if name == "listings" and not _is_parquet(spark, path):
+        return Outputs(spark, data_dir).listings().read_stream(reader)
     if files.first_file(spark, path):
         _checked(spark.read.parquet(path), name)
     if not files.is_folder(spark, path):
         # A file stream takes a folder or a pattern, but not the path of a single file.
         path = f"{data_dir}/{{{name}.parquet}}"
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path).select(*schema.names)
+    return reader.schema(schema).parquet(path).select(*schema.names)
+
+
+def given_tree(spark: SparkSession, data_dir: str) -> Tree | None:
+    """The tree of gzip files that stands for ``staged_files``, unless that is a table."""
+    path = locate(spark, data_dir, "staged_files")
+    if path.endswith(TREE_ROOT):
+        return Tree(spark, data_dir, TREE_ROOT)
+    return None if _is_parquet(spark, path) else Tree(spark, path)
 
 
 def spread(scan: DataFrame) -> DataFrame:
@@ -84,10 +93,16 @@ def spread(scan: DataFrame) -> DataFrame:
 
 
 def select_snapshots(rows: DataFrame, dates: Dates = None, cities: Cities = None) -> DataFrame:
-    """Keep the given days and (prefecture, city) pairs, by filters that prune partitions."""
+    """Keep the given days and (prefecture, city) pairs, by filters that reach the scan.
+
+    Fetches are selected by the day on which their run began.
+    """
     if dates is not None:
         days = [datetime.date.fromisoformat(str(day)) for day in dates]
-        rows = rows.where(F.col("crawl_date").isin(days))
+        if "crawl_date" in rows.columns:
+            rows = rows.where(F.col("crawl_date").isin(days))
+        else:
+            rows = rows.where(reduce(or_, map(_run_began_on, days), F.lit(False)))
     if cities is not None:
         pairs = [list(pair) for pair in cities]
         rows = rows.where(F.col("city").isin([city for _, city in pairs]))
@@ -95,7 +110,8 @@ def select_snapshots(rows: DataFrame, dates: Dates = None, cities: Cities = None
     return rows
 
 
-def _locate(spark: SparkSession, data_dir: str, name: str) -> str:
+def locate(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The path of an input table."""
     candidates = [f"{name}.parquet", name, *_OTHER_PLACES.get(name, [])]
     for candidate in candidates:
         if files.exists(spark, f"{data_dir}/{candidate}"):
@@ -103,6 +119,16 @@ def _locate(spark: SparkSession, data_dir: str, name: str) -> str:
     raise FileNotFoundError(f"{data_dir} holds none of {', '.join(candidates)}")
 
 
+def _is_parquet(spark: SparkSession, path: str) -> bool:
+    return path.endswith(".parquet") or (files.first_file(spark, path) or "").endswith(".parquet")
+
+
+def _run_began_on(day: datetime.date) -> Column:
+    start = datetime.datetime.combine(day, datetime.time(), datetime.UTC)
+    began = F.col("run_started_at")
+    return (began >= start) & (began < start + datetime.timedelta(days=1))
+
+
 def _checked(found: DataFrame, name: str) -> DataFrame:
     missing = [column for column in INPUTS[name].names if column not in found.columns]
     if missing:

@@ -39,9 +39,11 @@ class Outputs:
         partition_by: Sequence[str] = (),
         sort_by: Sequence[str] = (),
         file_format: str = "parquet",
+        never_null: str | None = None,
     ) -> Table:
         """The table called ``name``, whether or not it has been written."""
-        return Table(self.spark, self.path(name), schema, partition_by, sort_by, file_format)
+        path = self.path(name)
+        return Table(self.spark, path, schema, partition_by, sort_by, file_format, never_null)
 
     def save(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Overwrite a Parquet table, by partition if it has any, and return what it now holds."""
@@ -55,10 +57,11 @@ class Outputs:
         model.write().overwrite().save(self.path(name))
         return PipelineModel.load(self.path(name))
 
-    def listings(self, schema: StructType = LISTINGS) -> Table:
+    def listings(self) -> Table:
         """The published records: gzip JSON Lines by day and city, in the order of the site."""
-        return self.table("listings", schema, SNAPSHOT, ["listing_page", *POSITION], "json")
+        return self.table("listings", LISTINGS, SNAPSHOT, ["listing_page", *POSITION], "json")
 
     def archive(self) -> Table:
         """The last body of every page: Parquet by day and city."""
-        return self.table("raw_pages", ARCHIVE, SNAPSHOT, ["listing_page"])
+        page = "listing_page"
+        return self.table("raw_pages", ARCHIVE, SNAPSHOT, [page], never_null=page)

@@ -1,31 +1,45 @@
 """Partitioned output tables that can be appended to, overwritten by partition, or merged into.
 
 A table is a plain folder of Parquet or gzip JSON Lines files in ``column=value`` subfolders, so
-any engine can read it. A merge rewrites only the partitions in which stored rows change, and adds
+any engine can read it. A merge rewrites only the partitions that hold one of its keys, and adds
 files to the others. A table takes one writer at a time, and a folder that holds files from anywhere
 else is never written to.
 """
 
 from __future__ import annotations
 
+import re
 import secrets
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from rentmill.operators.skew import Lookup
-from rentmill.schemas import DATE, TEXT, struct
+from rentmill.schemas import TEXT, struct
 from rentmill.sources import files
-from rentmill.workspace import materialize, materialize_measured
+from rentmill.workspace import materialize
 
 # Parquet is compressed with the codec that the session sets.
 _WRITE_OPTIONS = {"parquet": {}, "json": {"compression": "gzip"}}
 _JSON_FILES = {"pathGlobFilter": "*.{json,jsonl}.gz"}
 _READ_OPTIONS = {"parquet": {}, "json": {**_JSON_FILES, "mode": "FAILFAST"}, "text": _JSON_FILES}
 
+# How Spark names partition folders: the characters that it escapes, and its name for no value.
+_ESCAPED = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{[\]^]""")
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
+_SMALL_FILE_BYTES = 4 << 20
+MAX_SMALL_FILES = 8
+
+
+class UnfinishedWriteError(RuntimeError):
+    """A table is read while a write to it is half done, so that rows could be missing."""
+
 
 @dataclass(frozen=True)
 class Table:
@@ -35,6 +49,9 @@ class Table:
         partition_by: The folder levels. Text values in them are never null.
         sort_by: The order of rows within a file. These columns need not be stored themselves.
         file_format: ``parquet`` or ``json``.
+        never_null: A column that every real row has. Spark cannot write an empty partition, so one
+            that loses all its rows keeps a blank line, or in Parquet a row of nulls, which readers
+            tell by this column.
     """
 
     spark: SparkSession
@@ -43,110 +60,134 @@ class Table:
     partition_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
     file_format: str = "parquet"
+    never_null: str | None = None
 
-    def has_data(self) -> bool:
-        """Whether any data file has been written."""
-        return files.exists(self.spark, self.path) and bool(files.first_file(self.spark, self.path))
+    def open(self) -> bool:
+        """Take the table as its writer, finish any interrupted write, and tell if it has data."""
+        files.claim(self.spark, self.path)
+        for journal in self._pending_journals():
+            self._apply(journal)
+        return self._has_data()
 
     def read(self) -> DataFrame:
         """All rows; none if the table was never written."""
-        return self._load([self.path] if self.has_data() else [])
+        if self._pending_journals():
+            raise UnfinishedWriteError(f"let the job that writes {self.path} finish, or rerun it")
+        return self._load([self.path] if self._has_data() else [])
 
     def read_lines(self) -> DataFrame:
         """Each ``line`` of a JSON Lines table as it is stored, with its partition columns."""
         schema = struct(StructType([self.schema[name] for name in self.partition_by]), line=TEXT)
-        return Table(self.spark, self.path, schema, self.partition_by, file_format="text").read()
+        lines = Table(self.spark, self.path, schema, self.partition_by, file_format="text").read()
+        return lines.where("line != ''")
+
+    def read_stream(self, reader: DataStreamReader) -> DataFrame:
+        """The rows of every file that appears. A partition that is rewritten comes again whole."""
+        fields = sorted(self.schema, key=lambda field: field.name in self.partition_by)
+        reader = reader.options(ignoreMissingFiles=True, **_READ_OPTIONS[self.file_format])
+        return self._as_declared(reader.load(self.path, self.file_format, StructType(fields)))
 
     def read_partitions(self, wanted: DataFrame) -> DataFrame:
-        """The rows of the partitions that occur in ``wanted``.
+        """For the writer: the rows of the partitions that occur in ``wanted``.
 
-        Other partitions are pruned from the scan, and the folders of other days are not listed.
-        """
-        level = self.partition_by[0]
-        partitions = wanted.groupBy(*self.partition_by).count()
-        if self.schema[level].dataType == DATE:
-            folder = F.concat(F.lit(f"{level}="), F.col(level).cast("string"))
-            partitions, folders = materialize_measured(partitions, F.collect_set(folder))
-            present = sorted(set(folders) & set(files.child_names(self.spark, self.path)))
-            stored = self._load([f"{self.path}/{name}" for name in present])
-        else:
-            partitions, stored = materialize(partitions), self.read()
-        # Spark prunes partitions through a join only if the other side carries a filter.
-        return stored.join(partitions.where("count > 0"), list(self.partition_by), "left_semi")
-
-    def append(self, rows: DataFrame) -> None:
-        """Add ``rows`` in new files."""
-        self._begin_writing()
-        self._write(rows, "append")
-
-    def append_batch(self, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` without a shuffle, in a subfolder of each partition, and read them back.
-
-        A table that is written this way must be written in no other.
+        The folders of other partitions are not even listed.
         """
-        self._begin_writing()
-        batch = f"b{secrets.token_hex(16)}"
-        writer = self._writer(rows.withColumn("batch", F.lit(batch)), "append")
-        writer.partitionBy(*self.partition_by, "batch").save(self.path, self.file_format)
-        partitions = "/".join(f"{name}=*" for name in self.partition_by)
-        pattern = f"{self.path}/{partitions}/batch={batch}"
-        return self._load([pattern] if files.matches_any(self.spark, pattern) else [])
+        return self._load(self._folders(wanted) if self.open() else [])
 
-    def overwrite(self, rows: DataFrame, arranged: bool = False) -> None:
-        """Replace the partitions that occur in ``rows``, or all of an unpartitioned table.
+    def append(self, rows: DataFrame, arranged: bool = False) -> None:
+        """Add ``rows`` in new files: all of them or, if the job stops, none.
 
         With ``arranged``, the rows are written by the tasks and in the order that they are in.
         """
-        self._begin_writing()
-        self._write(rows, "overwrite", arranged)
+        with self._journal() as journal:
+            self._stage_files(journal, rows, arranged)
 
-    def adopt(self, rows: DataFrame) -> None:
-        """Take over the rows of an existing dataset, unless the table is already in use.
+    def overwrite(self, rows: DataFrame, arranged: bool = False) -> None:
+        """Replace the partitions that occur in ``rows``, or all of an unpartitioned table."""
+        self.open()
+        self._write(rows if arranged else self._arrange(rows), self.path, "overwrite")
 
-        An adoption that was stopped halfway is done again.
-        """
-        self._begin_writing()
-        started, finished = f"{self.path}/_ADOPTING", f"{self.path}/_ADOPTED"
-        in_use = self.has_data() and not files.exists(self.spark, started)
-        if in_use or files.exists(self.spark, finished):
-            return
-        files.touch(self.spark, started)
-        self.overwrite(rows)
-        files.touch(self.spark, finished)
+    def rewrite(self, rows: DataFrame) -> None:
+        """:meth:`overwrite` with rows that derive from those same partitions."""
+        with self._journal() as journal:
+            self._stage_rewrite(journal, rows, arranged=False)
+
+    def adopt(self, rows: DataFrame, key: Sequence[str]) -> None:
+        """Add the rows of each ``key`` that the table lacks. ``rows`` is read more than once."""
+        if self.open():
+            rows = self._key_lookup(self.read_partitions(rows), key).join(rows, "left_anti")
+        self.append(rows)
 
     def merge(
-        self, rows: DataFrame, key: Sequence[str], reduce: Callable[[DataFrame], DataFrame]
+        self,
+        rows: DataFrame,
+        key: Sequence[str],
+        reduce: Callable[[DataFrame], DataFrame],
+        arranged: bool = False,
     ) -> None:
         """Store ``reduce`` of each ``key``'s old and new rows. ``rows`` is read more than once."""
-        self._begin_writing()
-        if self.has_data():
-            occupied = self._partitions_holding(self._key_lookup(rows, key))
-            if occupied.bytes:
-                old = self.read_partitions(occupied.table)
-                self._rewrite(reduce(old.unionByName(occupied.join(rows, "left_semi"))))
-                rows = occupied.join(rows, "left_anti")
-        self._write(reduce(rows), "append")
-
-    def upsert(self, rows: DataFrame, key: Sequence[str], scope: DataFrame | None = None) -> None:
+        with self._journal() as journal:
+            if self._has_data():
+                occupied = self._partitions_holding(self._key_lookup(rows, key))
+                if occupied.bytes:
+                    old = self.read_partitions(occupied.table)
+                    merged = reduce(old.unionByName(occupied.join(rows, "left_semi")))
+                    self._stage_rewrite(journal, merged, arranged)
+                    rows = occupied.join(rows, "left_anti")
+            self._stage_files(journal, reduce(rows), arranged)
+
+    def upsert(
+        self,
+        rows: DataFrame,
+        key: Sequence[str],
+        scope: DataFrame | None = None,
+        is_stored: bool = False,
+    ) -> None:
         """Replace all stored rows of each ``key`` in ``rows``. Other keys stay as they are.
 
-        With ``scope``, its keys are replaced instead, so those that ``rows`` lacks are withdrawn. A
-        partition that ends up empty is left with one blank line, which only JSON Lines can hold.
+        With ``scope``, its keys are replaced instead, so those that ``rows`` lacks are withdrawn.
+        ``is_stored`` says that ``rows`` is cheap to read more than once.
         """
-        if scope is not None and self.file_format != "json":
-            raise ValueError("rows can only be withdrawn from JSON Lines tables")
-        self._begin_writing()
-        if self.has_data():
-            rows = materialize(_in_arrival_order(rows))
-            keys = self._key_lookup(rows if scope is None else scope, key)
-            occupied = self._partitions_holding(keys)
-            if occupied.bytes:
-                old = _in_arrival_order(self.read_partitions(occupied.table))
-                kept, new = keys.join(old, "left_anti"), occupied.join(rows, "left_semi")
-                may_empty = None if scope is None else occupied.table
-                self._rewrite(kept.unionByName(new, allowMissingColumns=True), may_empty)
-                rows = occupied.join(rows, "left_anti")
-        self._write(rows, "append")
+        if scope is not None and self.file_format != "json" and not self.never_null:
+            raise ValueError("rows can only be withdrawn from Parquet if never_null names a column")
+        with self._journal() as journal:
+            if self._has_data():
+                rows = _in_arrival_order(rows if is_stored else materialize(rows))
+                keys = self._key_lookup(rows if scope is None else scope, key)
+                occupied = self._partitions_holding(keys)
+                if occupied.bytes:
+                    old = _in_arrival_order(self.read_partitions(occupied.table))
+                    kept, new = keys.join(old, "left_anti"), occupied.join(rows, "left_semi")
+                    merged = kept.unionByName(new, allowMissingColumns=True)
+                    filled = self._stage_rewrite(journal, merged, arranged=False)
+                    if scope is not None:
+                        self._stage_vacant(journal, occupied.table.subtract(filled))
+                    rows = occupied.join(rows, "left_anti")
+            self._stage_files(journal, rows, arranged=False)
+
+    def compact(self, wanted: DataFrame) -> None:
+        """Rewrite those of the partitions in ``wanted`` that have gathered too many small files."""
+
+        def is_crowded(folder: str) -> bool:
+            sizes = files.file_sizes(self.spark, folder)
+            return sum(size < _SMALL_FILE_BYTES for size in sizes) > MAX_SMALL_FILES
+
+        if crowded := list(filter(is_crowded, self._folders(wanted))):
+            self.rewrite(self._load(crowded))
+
+    def _has_data(self) -> bool:
+        return files.exists(self.spark, self.path) and bool(files.first_file(self.spark, self.path))
+
+    def _folders(self, wanted: DataFrame) -> list[str]:
+        """The existing folders of partitions: a list no longer than Spark's own of their files."""
+
+        def level(name: str, value: object) -> str:
+            text = _ESCAPED.sub(lambda match: f"%{ord(match[0]):02X}", str(value))
+            return f"{name}={_NO_VALUE if value in (None, '') else text}"
+
+        partitions = wanted.select(*self.partition_by).distinct().collect()
+        folders = ("/".join([self.path, *map(level, self.partition_by, row)]) for row in partitions)
+        return sorted(folder for folder in folders if files.exists(self.spark, folder))
 
     def _key_lookup(self, rows: DataFrame, key: Sequence[str]) -> Lookup:
         columns = list(dict.fromkeys([*key, *self.partition_by]))
@@ -158,45 +199,67 @@ class Table:
         partitions = keys.join(stored, "left_semi").select(*self.partition_by)
         return Lookup(partitions.distinct(), self.partition_by)
 
-    def _rewrite(self, rows: DataFrame, may_empty: DataFrame | None = None) -> None:
-        """Overwrite partitions with rows that derive from those same partitions.
+    @contextmanager
+    def _journal(self) -> Iterator[str]:
+        """A folder in which a change is prepared in full before the table is touched.
 
-        Spark drops an old partition just before it moves the new one in, so a stop between the
-        two would lose the old rows. The new content is therefore saved to a journal first, from
-        which the next writer can finish the work.
+        Spark drops an old partition just before it moves the new one in, and moves new files in one
+        by one. If a job stops in between, the next writer finishes the work from the journal.
         """
+        self.open()
         with files.temporary_folder(self.spark, f"{self.path}/_journal") as journal:
-            _in_arrival_order(rows).write.parquet(f"{journal}/rows")
-            if may_empty is not None:
-                filled = self.spark.read.parquet(f"{journal}/rows").select(*self.partition_by)
-                may_empty.subtract(filled.distinct()).write.parquet(f"{journal}/vacant")
+            yield journal
             files.touch(self.spark, f"{journal}/_READY")
             self._apply(journal)
 
-    def _begin_writing(self) -> None:
-        """Make sure that the folder is ours, and finish any rewrite that was interrupted."""
-        files.claim(self.spark, self.path)
-        for name in files.child_names(self.spark, f"{self.path}/_journal"):
-            journal = f"{self.path}/_journal/{name}"
-            markers = files.child_names(self.spark, journal)
-            if "_READY" in markers and "_APPLIED" not in markers:
-                self._apply(journal)
+    def _pending_journals(self) -> list[str]:
+        names = files.child_names(self.spark, f"{self.path}/_journal")
+        journals = (f"{self.path}/_journal/{name}" for name in names)
+        ready = (path for path in journals if files.exists(self.spark, f"{path}/_READY"))
+        return [path for path in ready if not files.exists(self.spark, f"{path}/_APPLIED")]
+
+    def _stage_files(self, journal: str, rows: DataFrame, arranged: bool) -> None:
+        self._write(rows if arranged else self._arrange(rows), f"{journal}/files", "error")
+
+    def _stage_rewrite(self, journal: str, rows: DataFrame, arranged: bool) -> DataFrame:
+        """Save the new content of partitions in writing order, and return those partitions."""
+        rows = (rows if arranged else self._arrange(rows)).select(*self.schema.names)
+        rows.write.parquet(f"{journal}/rows")
+        return self._staged(f"{journal}/rows").select(*self.partition_by).distinct()
+
+    def _stage_vacant(self, journal: str, partitions: DataFrame) -> None:
+        if not partitions.isEmpty():
+            partitions.write.parquet(f"{journal}/vacant")
+
+    def _staged(self, path: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(path)
 
     def _apply(self, journal: str) -> None:
-        self._write(self.spark.read.parquet(f"{journal}/rows"), "overwrite")
-        if files.exists(self.spark, f"{journal}/vacant"):
-            blank = self.spark.read.parquet(f"{journal}/vacant").withColumn("line", F.lit(""))
+        parts = files.child_names(self.spark, journal)
+        if "rows" in parts:
+            rows = _in_arrival_order(self._staged(f"{journal}/rows"))
+            ordered = rows.sortWithinPartitions(*self.partition_by, "_arrival")
+            self._write(ordered, self.path, "overwrite")
+        if "vacant" in parts and self.file_format == "json":
+            blank = self._staged(f"{journal}/vacant").select(*self.partition_by, F.lit(""))
             self._writer(blank, "overwrite").text(self.path, compression="gzip")
+        elif "vacant" in parts:
+            self._write(self._staged(f"{journal}/vacant"), self.path, "overwrite")
+        if "files" in parts:
+            files.move_into(self.spark, f"{journal}/files", self.path)
         files.touch(self.spark, f"{journal}/_APPLIED")
 
-    def _write(self, rows: DataFrame, mode: str, arranged: bool = False) -> None:
-        if self.partition_by and not arranged:
-            # Rebalancing gathers a small partition in one file and splits a hot one over tasks.
-            order = [name for name in self.sort_by if name in rows.columns]
-            rows = _in_arrival_order(rows).hint("rebalance", *self.partition_by)
-            rows = rows.sortWithinPartitions(*self.partition_by, *order, "_arrival")
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        if not self.partition_by:
+            return rows
+        # Rebalancing gathers a small partition in one file and splits a hot one over tasks.
+        order = [name for name in self.sort_by if name in rows.columns]
+        rows = _in_arrival_order(rows).hint("rebalance", *self.partition_by)
+        return rows.sortWithinPartitions(*self.partition_by, *order, "_arrival")
+
+    def _write(self, rows: DataFrame, path: str, mode: str) -> None:
         writer = self._writer(rows.select(*self.schema.names), mode)
-        writer.save(self.path, self.file_format, **_WRITE_OPTIONS[self.file_format])
+        writer.save(path, self.file_format, **_WRITE_OPTIONS[self.file_format])
 
     def _writer(self, rows: DataFrame, mode: str) -> DataFrameWriter:
         # Hadoop commits whatever lies in the attempt's folder, including files of a killed job.
@@ -209,7 +272,10 @@ class Table:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
             return self.spark.range(0).select(*nulls)
         reader = self.spark.read.options(basePath=self.path, **_READ_OPTIONS[self.file_format])
-        rows = reader.load(paths, self.file_format, self.schema)
+        return self._as_declared(reader.load(paths, self.file_format, self.schema))
+
+    def _as_declared(self, rows: DataFrame) -> DataFrame:
+        rows = rows.where(F.isnotnull(self.never_null)) if self.never_null else rows
         # Spark files an empty name under its folder for null.
         names = [name for name in self.partition_by if self.schema[name].dataType == TEXT]
         return rows.fillna("", names).select(*self.schema.names)

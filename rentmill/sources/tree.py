@@ -1,40 +1,135 @@
-"""The crawler's working folder of gzip files, as a table."""
+"""The crawler's working folder of gzip files, as a table of ``object_key`` and ``body``.
+
+Spark's sources cannot see files of zero bytes or write a file under a given name. So tasks list,
+read and write the files through Arrow's file systems: a shared mount, HDFS, S3, GCS or Azure.
+"""
 
 from __future__ import annotations
 
 import gzip
+import math
+import posixpath
+import re
+import uuid
 import zlib
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import partial
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentmill.schemas import TEXT
 from rentmill.sources import files
+from rentmill.workspace import materialize, materialize_measured
+
+_ENTRIES = pa.schema({"object_key": pa.string(), "modified_micros": pa.int64()})
+# The listing is shared out anew at the depths of the day folders and of the city folders.
+_FAN_OUT_DEPTHS = (4, 6, math.inf)
+_FILES_PER_TASK = 1_000
+_STAGING = "_rentmill"
+
+
+@dataclass(frozen=True)
+class Tree:
+    """The files in ``root/folder``, each known by its path from ``root``."""
+
+    spark: SparkSession
+    root: str
+    folder: str = ""
+
+    def read(self) -> DataFrame:
+        """:meth:`list_files` :meth:`with_bodies`."""
+        return self.with_bodies(self.list_files())
+
+    def list_files(self) -> DataFrame:
+        """Each file's ``object_key`` and ``modified_at``, as of this call."""
+        entries = self.spark.range(1, numPartitions=1).select(
+            F.lit(self.folder).alias("object_key"), F.expr("bigint(NULL) AS modified_micros")
+        )
+        for depth in _FAN_OUT_DEPTHS:
+            dealt = entries.repartition(self.spark.sparkContext.defaultParallelism, "object_key")
+            entries = dealt.mapInArrow(partial(_expand, self._uri, depth), entries.schema.toDDL())
+        modified_at = F.timestamp_micros("modified_micros").alias("modified_at")
+        return materialize(entries.select("object_key", modified_at))
 
+    def with_bodies(self, listed: DataFrame) -> DataFrame:
+        """Add each file's unzipped ``body``: null unless the file is whole gzip of UTF-8 text."""
+        listed, count = materialize_measured(listed, F.count("*"))
+        tasks = max(self.spark.sparkContext.defaultParallelism, count // _FILES_PER_TASK)
+        uri = self._uri
 
-def read_gzip_tree(spark: SparkSession, root: str, folder: str = "") -> DataFrame:
-    """One row per file in ``root/folder``: its path from ``root``, last write and unzipped text.
+        def read(keys: pa.Array) -> pa.Array:
+            system = _file_system(uri)
+            return pa.array([_read_text(system, key) for key in keys.to_pylist()], pa.string())
 
-    A file that is not whole gzip of UTF-8 text gets a null body, where Spark's text reader would
-    fail the job or drop the file unreported. As in every Spark source, files of zero bytes and
-    names that start with ``_`` or ``.`` are not listed.
-    """
-    prefix = files.qualified(spark, root).rstrip("/") + "/"
-    found = spark.read.load(prefix + folder, "binaryFile", recursiveFileLookup=True)
-    return found.select(
-        F.substr("path", F.lit(len(prefix) + 1)).alias("object_key"),
-        F.col("modificationTime").alias("modified_at"),
-        F.arrow_udf(_unzip_all, TEXT)("content").alias("body"),
-    )
+        body = F.arrow_udf(read, TEXT)("object_key")
+        return listed.repartition(tasks, "object_key").withColumn("body", body)
 
+    def write(self, contents: DataFrame) -> DataFrame:
+        """Write each ``body`` to its ``object_key``, and return the rows without their bodies.
 
-def _unzip_all(contents: pa.Array) -> pa.Array:
-    return pa.array([_unzip(content.as_py()) for content in contents], pa.string())
+        A file takes its place, and that of any file with its key, only once it is whole. A null
+        body gives a file of zero bytes. A key that would lead anywhere else fails the job.
+        """
+        with files.temporary_folder(self.spark, self.root, _STAGING) as staging:
+            write = partial(_write_texts, self._uri, posixpath.basename(staging))
+            return materialize(contents.mapInArrow(write, contents.drop("body").schema))
 
+    @property
+    def _uri(self) -> str:
+        return files.qualified(self.spark, self.root)
 
-def _unzip(content: bytes) -> str | None:
+
+def _file_system(uri: str) -> fs.FileSystem:
+    """The files below a path in Hadoop's spelling, which escapes nothing."""
+    scheme, authority, path = re.fullmatch(r"(\w+):(?://([^/]*))?(.*)", uri, re.DOTALL).groups("")
+    scheme = "s3" if scheme == "s3a" else scheme
+    system, base = fs.FileSystem.from_uri(f"{scheme}://{authority}{quote(path)}")
+    return fs.SubTreeFileSystem(base, system)
+
+
+def _expand(uri: str, depth: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each folder that lies less deep by what is in it. A folder has no time."""
+    system = _file_system(uri)
+    for batch in batches:
+        waiting, found = list(zip(*batch.to_pydict().values())), []
+        while waiting:
+            key, modified = waiting.pop()
+            if modified is not None or key.count("/") + 1 >= depth:
+                found.append((key, modified))
+            elif not key.startswith(_STAGING):
+                for child in system.get_file_info(fs.FileSelector(key, allow_not_found=True)):
+                    micros = child.mtime_ns // 1_000 if child.is_file else None
+                    waiting.append((posixpath.join(key, child.base_name), micros))
+            if len(found) >= _FILES_PER_TASK or (found and not waiting):
+                yield pa.record_batch(list(zip(*found)), _ENTRIES)
+                found = []
+
+
+def _read_text(system: fs.FileSystem, key: str) -> str | None:
     try:
-        return gzip.decompress(content).decode("utf-8")
-    except (OSError, EOFError, zlib.error, UnicodeDecodeError):
+        with system.open_input_stream(key, compression=None) as stream:
+            content = stream.read()
+        return gzip.decompress(content).decode("utf-8") if content else None
+    except (FileNotFoundError, gzip.BadGzipFile, EOFError, zlib.error, UnicodeDecodeError):
         return None
+
+
+def _write_texts(
+    uri: str, staging: str, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    system, unfinished = _file_system(uri), f"{staging}/{uuid.uuid4().hex}"
+    for batch in batches:
+        for key, body in zip(batch["object_key"].to_pylist(), batch["body"]):
+            if {"", ".", ".."} & set(key.split("/")):
+                raise ValueError(f"{key!r} is not a plain path inside the tree")
+            with system.open_output_stream(unfinished, compression=None) as stream:
+                stream.write(gzip.compress(body.as_buffer(), 6, mtime=0) if body.is_valid else b"")
+            if folder := posixpath.dirname(key):
+                system.create_dir(folder)
+            system.move(unfinished, key)
+        yield batch.drop_columns("body")

@@ -4,5 +4,6 @@ Rows of the crawler's log can come twice or hours late, and a late row can revis
 watermark would be safe and a state store would grow for ever. Instead each job appends the facts
 it needs to a :class:`~rentmill.streaming.runner.Ledger` and derives anew whatever a batch touches,
 with the same operators as the batch jobs. Doing a batch twice changes nothing, which is what makes
-a restart exact.
+a restart exact. Ledgers and results are partitioned by city and by day or key, so a batch costs
+what it touches and not what is stored.
 """

@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
 
-from rentmill.operators import adverts, extraction, fetch_log, history, publishing
-from rentmill.operators.skew import least_per_key
-from rentmill.schemas import ADVERT, CITY, FETCH_ORDER, INT, LISTINGS, PAGE_KEY, POSITION, struct
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rentmill.operators import adverts, extraction, fetch_log, history, publishing, staging
+from rentmill.operators.skew import greatest_per_key, least_per_key
+from rentmill.schemas import ADVERT, CITY, FETCH_ORDER, PAGE_KEY, POSITION, SNAPSHOT
 from rentmill.settings import DEFAULT_SITE, Site
-from rentmill.sources.inputs import read_table, spread, stream_table
+from rentmill.sources.inputs import given_tree, read_table, spread, stream_table
 from rentmill.sources.outputs import Outputs
+from rentmill.sources.shards import replace_shards
 from rentmill.streaming.runner import Ledger, follow
-from rentmill.workspace import materialize
+from rentmill.workspace import materialize, materialize_measured
 
 _ANNOUNCED = ["url", "property_name", "monthly_rent", "madori", "menseki"]
+# What is known of adverts spans all days, so it is filed by city and by a hash of the link.
+_LINK_BUCKETS = 8
+_BY_LINK = [*CITY, "bucket"]
 
 
 def incremental_ingest(
@@ -25,26 +32,84 @@ def incremental_ingest(
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Archive and publish pages as their fetches arrive. Lines also carry each unit's position.
+    """Archive and publish pages as their fetches arrive.
 
     If a late fetch shows that a page was settled earlier, what later attempts published is
-    withdrawn.
+    withdrawn. Returns the stream's records with each unit's position, which no line carries.
     """
     outputs = Outputs(spark, output_root)
-    archive = outputs.archive()
-    published = outputs.listings(struct(LISTINGS, **dict.fromkeys(POSITION, INT)))
-    ledger = Ledger(outputs, "state/ingest/attempts", ["crawl_date"], PAGE_KEY)
+    fetches = stream_table(spark, data_dir, "fetches", files_per_batch)
+    schema = publishing.parse_attempts(fetches, site).schema
+    ledger = Ledger(outputs.table("state/ingest/attempts", schema, SNAPSHOT), PAGE_KEY)
 
-    def update(batch: DataFrame) -> None:
-        archive.merge(publishing.archive_rows(batch), PAGE_KEY, publishing.newest_bodies)
-        parsed = ledger.record(publishing.parse_attempts(spread(batch), site))
-        records = publishing.chosen_records(parsed, publishing.choose_published(parsed, site), site)
+    def records(parsed: DataFrame) -> DataFrame:
+        return publishing.chosen_records(parsed, publishing.choose_published(parsed, site), site)
+
+    def update(batch: DataFrame, parsed: DataFrame) -> None:
+        newest = partial(publishing.arranged_bodies, hot=publishing.hot_pages(batch))
+        outputs.archive().merge(publishing.archive_rows(batch), PAGE_KEY, newest, arranged=True)
         # Only a page that some attempt had records for can have any to withdraw.
-        published.upsert(records, PAGE_KEY, scope=parsed.where("records > 0"))
+        outputs.listings().upsert(records(parsed), PAGE_KEY, scope=parsed.where("records > 0"))
 
-    fetches = stream_table(spark, data_dir, "fetches", files_per_batch)
-    follow(fetches, outputs.path("state/ingest/checkpoint"), update, every)
-    return published.read()
+    def handle(batch: DataFrame) -> None:
+        ledger.record(publishing.parse_attempts(spread(batch), site), partial(update, batch))
+
+    follow(fetches, outputs.path("state/ingest/checkpoint"), handle, every)
+    return records(materialize(ledger.table.read()))
+
+
+def stream_tree_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    output_root: str | None = None,
+    *,
+    site: Site = DEFAULT_SITE,
+    files_per_batch: int | None = None,
+    every: str | None = None,
+) -> DataFrame:
+    """Follow the crawler's html files and shards, and return the state of each page.
+
+    Bodies go to ``raw_pages``, good lines to ``shard_records``, and bad lines and unreadable files
+    to ``shard_quarantine``. A file that comes again with a later time replaces all that it gave.
+    File streams do not notice rewritten or empty files, so a folder tree is listed anew instead.
+    """
+    outputs = Outputs(spark, output_root)
+    archive, checkpoint = outputs.archive(), outputs.path("state/tree/checkpoint")
+    known = outputs.table("state/tree/files", staging.FILE_FACTS, SNAPSHOT)
+
+    def changed(files: DataFrame) -> DataFrame:
+        found = staging.identify(files, site).where("kind IS NOT NULL")
+        loaded = known.read_partitions(found).selectExpr("object_key", "modified_at AS loaded_at")
+        newest = greatest_per_key(found, ["object_key"], ["modified_at"])
+        is_later = "loaded_at IS NULL OR modified_at > loaded_at"
+        return newest.join(loaded, "object_key", "left").where(is_later).drop("loaded_at")
+
+    def load(files: DataFrame) -> None:
+        files, count = materialize_measured(files, F.count("*"))
+        if not count:
+            return
+        pages = staging.html_files(files, site)
+        readable = pages.where("html IS NOT NULL").to(archive.schema)
+        archive.upsert(readable, PAGE_KEY, scope=pages, is_stored=True)
+        with_lines = spread(files).where("kind = 'jsonl' OR body IS NULL")
+        lines = materialize(staging.shard_lines(with_lines))
+        replace_shards(outputs, files, lines)
+        # A file counts as loaded only after everything else is written.
+        known.upsert(staging.file_facts(spread(files), lines, site), ["object_key"])
+
+    def look_at_tree(_: DataFrame | None = None) -> None:
+        load(tree.with_bodies(changed(tree.list_files())))
+
+    tree = given_tree(spark, data_dir)
+    if not tree:
+        files = stream_table(spark, data_dir, "staged_files", files_per_batch)
+        follow(files, checkpoint, lambda batch: load(changed(batch)), every)
+    elif every:
+        clock = spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
+        follow(clock, checkpoint, look_at_tree, every)
+    else:
+        look_at_tree()
+    return staging.page_states(known.read())
 
 
 def stream_new_listings(
@@ -56,9 +121,15 @@ def stream_new_listings(
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Add each advert that was never published to ``new_listings``, as first seen on any page."""
+    """Add each advert that was never published to ``new_listings``, as first seen on any page.
+
+    The published adverts are indexed when the stream is first started.
+    """
     outputs = Outputs(spark, output_root)
-    known = materialize(read_table(spark, data_dir, "listings").select(*ADVERT).distinct())
+    published = read_table(spark, data_dir, "listings").select(*ADVERT, _link_bucket())
+    index = outputs.table("state/new_listings/published", published.schema, _BY_LINK, ["url_key"])
+    if not index.open():
+        index.append(published.distinct())
 
     def shown(fetches: DataFrame) -> DataFrame:
         parsed = fetch_log.classify(fetch_log.only_attempts(fetches), site, values=True)
@@ -69,8 +140,14 @@ def stream_new_listings(
         return least_per_key(records, adverts.BY_ADVERT, [*FETCH_ORDER, *POSITION])
 
     def update(batch: DataFrame) -> None:
-        unknown = earliest(shown(spread(batch))).join(known, adverts.BY_ADVERT, "left_anti")
-        table.merge(materialize(unknown), ADVERT, earliest)
+        seen = materialize(earliest(shown(spread(batch))))
+        known = index.read_partitions(seen.select(*CITY, _link_bucket()))
+        unknown = seen.join(known, adverts.BY_ADVERT, "left_anti")
+        announced = table.read_partitions(seen).join(seen, adverts.BY_ADVERT, "left_semi")
+        news = earliest(announced.unionByName(unknown)).subtract(announced)
+        news, count = materialize_measured(news, F.count("*"))
+        if count:
+            table.upsert(news, ADVERT, is_stored=True)
 
     fetches = stream_table(spark, data_dir, "fetches", files_per_batch)
     table = outputs.table("new_listings", shown(fetches).schema, CITY)
@@ -87,18 +164,30 @@ def stream_rent_changes(
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep the feed ``rent_changes`` of cuts and rises; late records can alter or withdraw one."""
+    """Keep the feed ``rent_changes`` of cuts and rises; late records can alter or withdraw one.
+
+    The input may be the table that the publishing jobs keep. A record counts from when it appears,
+    even if a rerun of its page later takes it away.
+    """
     outputs = Outputs(spark, output_root)
     listings = stream_table(spark, data_dir, "listings", files_per_batch)
-    schema = history.rent_changes(listings).schema
-    feed = outputs.table("rent_changes", schema, CITY, ["crawl_date"], "json")
-    ledger = Ledger(outputs, "state/rent_changes/sightings", CITY, ADVERT)
     ranking = adverts.deciding_columns(["monthly_rent"])
+    needed = listings.select("crawl_date", *ADVERT, *ranking, _link_bucket())
+    ledger = Ledger(outputs.table("state/rent_changes/sightings", needed.schema, _BY_LINK), ADVERT)
+    schema = history.rent_changes(listings).schema
+    feed = outputs.table("rent_changes", schema, SNAPSHOT, ["url_key"], "json")
 
-    def update(batch: DataFrame) -> None:
-        seen = ledger.record(batch)
-        feed.upsert(history.rent_changes(seen), ADVERT, scope=seen)
+    def update(seen: DataFrame) -> None:
+        before = history.rent_changes(seen.where("NOT is_new")).withColumn("holds", F.lit(False))
+        both = history.rent_changes(seen).withColumn("holds", F.lit(True)).union(before)
+        sides = (F.max("holds").alias("holds"), F.count("*").alias("sides"))
+        altered = materialize(both.groupBy(*schema.names).agg(*sides).where("sides = 1"))
+        feed.upsert(altered.where("holds"), ADVERT, scope=altered, is_stored=True)
 
-    needed = listings.select("crawl_date", *ADVERT, *ranking)
-    follow(needed, outputs.path("state/rent_changes/checkpoint"), update, every)
+    handle = partial(ledger.record, update=update)
+    follow(needed, outputs.path("state/rent_changes/checkpoint"), handle, every)
     return feed.read()
+
+
+def _link_bucket() -> Column:
+    return F.pmod(F.hash("url_key"), F.lit(_LINK_BUCKETS)).alias("bucket")

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rentmill.operators import activity, fetch_log, staging
-from rentmill.schemas import CITY, RUN_PAGE
+from rentmill.schemas import CITY, RUN_PAGE, SNAPSHOT
 from rentmill.settings import DEFAULT_SITE, Site
 from rentmill.sources.inputs import spread, stream_table
 from rentmill.sources.outputs import Outputs
 from rentmill.streaming.runner import Ledger, follow
+from rentmill.workspace import materialize
+
+_CITY_DAY = ["day", *CITY]
 
 
 def stream_page_outcomes(
@@ -23,7 +28,6 @@ def stream_page_outcomes(
 ) -> DataFrame:
     """Keep each page's retry state in ``page_states``. A late fetch can revise a settled page."""
     outputs = Outputs(spark, output_root)
-    ledger = Ledger(outputs, "state/page_states/attempts", ["crawl_date"], RUN_PAGE)
 
     def facts(fetches: DataFrame) -> DataFrame:
         classified = fetch_log.classify(fetch_log.only_attempts(fetches), site)
@@ -34,12 +38,14 @@ def stream_page_outcomes(
         outcomes = fetch_log.page_outcomes(labelled)
         return outcomes.select(*RUN_PAGE, "outcome", "attempts", "last_seq", "records")
 
-    def update(batch: DataFrame) -> None:
-        table.upsert(states(ledger.record(facts(spread(batch)))), RUN_PAGE)
+    def handle(batch: DataFrame) -> None:
+        ledger.record(facts(spread(batch)), lambda known: table.upsert(states(known), RUN_PAGE))
 
     fetches = stream_table(spark, data_dir, "fetches", files_per_batch)
-    table = outputs.table("page_states", states(facts(fetches)).schema, ["crawl_date"])
-    follow(fetches, outputs.path("state/page_states/checkpoint"), update, every)
+    attempts = outputs.table("state/page_states/attempts", facts(fetches).schema, SNAPSHOT)
+    ledger = Ledger(attempts, RUN_PAGE)
+    table = outputs.table("page_states", states(facts(fetches)).schema, SNAPSHOT)
+    follow(fetches, outputs.path("state/page_states/checkpoint"), handle, every)
     return table.read()
 
 
@@ -54,15 +60,15 @@ def stream_block_rate(
 ) -> DataFrame:
     """Keep sliding windows per city in ``block_rates``, with an alert where most are blocked."""
     outputs, window = Outputs(spark, output_root), [*CITY, "window_start"]
-    ledger = Ledger(outputs, "state/block_rates/fetches", ["day"], window)
     fetches = stream_table(spark, data_dir, "fetches", files_per_batch)
     windowed = activity.in_sliding_windows(fetch_log.screen(fetches, site))
-    table = outputs.table("block_rates", activity.block_rates(windowed).schema, ["day"])
+    ledger = Ledger(outputs.table("state/block_rates/fetches", windowed.schema, _CITY_DAY), window)
+    table = outputs.table("block_rates", activity.block_rates(windowed).schema, _CITY_DAY)
 
-    def update(batch: DataFrame) -> None:
-        table.upsert(activity.block_rates(ledger.record(batch)), window)
+    def handle(batch: DataFrame) -> None:
+        ledger.record(batch, lambda known: table.upsert(activity.block_rates(known), window))
 
-    follow(windowed, outputs.path("state/block_rates/checkpoint"), update, every)
+    follow(windowed, outputs.path("state/block_rates/checkpoint"), handle, every)
     return table.read().drop("day")
 
 
@@ -76,19 +82,25 @@ def stream_crawl_sessions(
 ) -> DataFrame:
     """Keep each city's stretches of activity in ``crawl_sessions``, to show stalls and restarts."""
     outputs, slot = Outputs(spark, output_root), [*CITY, "slot"]
-    ledger = Ledger(outputs, "state/crawl_sessions/fetches", ["day"], slot)
     fetches = stream_table(spark, data_dir, "fetches", files_per_batch)
     slotted = activity.in_slots(fetch_log.describe(fetches))
+    ledger = Ledger(outputs.table("state/crawl_sessions/fetches", slotted.schema, _CITY_DAY), slot)
     totals = activity.slot_totals(slotted)
-    slots = outputs.table("state/crawl_sessions/slots", totals.schema, CITY)
-    sessions = outputs.table("crawl_sessions", activity.sessions(totals).schema, CITY)
-
-    def update(batch: DataFrame) -> None:
-        requests = ledger.record(batch)
-        slots.upsert(activity.slot_totals(requests), slot)
-        sessions.overwrite(activity.sessions(slots.read_partitions(requests)))
-
-    follow(slotted, outputs.path("state/crawl_sessions/checkpoint"), update, every)
+    slots = outputs.table("state/crawl_sessions/slots", totals.schema, _CITY_DAY)
+    schema, session = activity.sessions(totals).schema, [*CITY, "started_at"]
+    sessions = outputs.table("crawl_sessions", schema, CITY, ["started_at"], never_null="fetches")
+
+    def update(requests: DataFrame) -> None:
+        touched = materialize(activity.slot_totals(requests))
+        slots.upsert(touched, slot, is_stored=True)
+        adjoining = materialize(activity.next_to(sessions.read_partitions(touched), touched))
+        stretches = touched.unionByName(adjoining, allowMissingColumns=True)
+        nearby = slots.read_partitions(activity.days_spanned(stretches))
+        joined = materialize(activity.sessions(activity.next_to(nearby, stretches, seconds=0)))
+        sessions.upsert(joined, session, scope=joined.unionByName(adjoining), is_stored=True)
+
+    handle = partial(ledger.record, update=update)
+    follow(slotted, outputs.path("state/crawl_sessions/checkpoint"), handle, every)
     return sessions.read()
 
 
@@ -106,14 +118,16 @@ def stream_upload_confirmation(
     A file counts as missed until a timely success turns up, whichever stream is ahead.
     """
     outputs, key = Outputs(spark, output_root), ["day", "object_key"]
-    ledger = Ledger(outputs, "state/upload_confirmations/events", ["day"], key)
     files = stream_table(spark, data_dir, "staged_files", files_per_batch)
     uploads = stream_table(spark, data_dir, "uploads", files_per_batch)
     events = activity.upload_events(staging.due_files(files, site), uploads)
-    table = outputs.table("upload_confirmations", activity.CONFIRMATIONS, ["day"])
+    events = staging.identify(events, site).where("kind IS NOT NULL").select(*events.columns, *CITY)
+    stored = outputs.table("state/upload_confirmations/events", events.schema, _CITY_DAY)
+    ledger = Ledger(stored, key)
+    table = outputs.table("upload_confirmations", activity.CONFIRMATIONS, _CITY_DAY)
 
-    def update(batch: DataFrame) -> None:
-        table.upsert(activity.confirmations(ledger.record(batch)), key)
+    def handle(batch: DataFrame) -> None:
+        ledger.record(batch, lambda known: table.upsert(activity.confirmations(known), key))
 
-    follow(events, outputs.path("state/upload_confirmations/checkpoint"), update, every)
-    return table.read().drop("day")
+    follow(events, outputs.path("state/upload_confirmations/checkpoint"), handle, every)
+    return table.read().drop(*_CITY_DAY)

@@ -6,10 +6,11 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rentmill.operators.skew import attach
-from rentmill.sources.outputs import Outputs
-from rentmill.workspace import materialize, scratch_scope
+from rentmill.sources.store import Table
+from rentmill.workspace import materialize, materialize_measured, scratch_scope
 
 
 def follow(
@@ -32,22 +33,32 @@ def follow(
 
 @dataclass(frozen=True)
 class Ledger:
-    """An append-only table of facts, in which those of one ``key`` share a partition.
+    """A table of the facts seen so far, in which those of one ``key`` share a partition.
 
-    A batch that is done again repeats its rows, so readers must not mind copies.
+    It can hold copies of a fact, which readers must not mind.
     """
 
-    outputs: Outputs
-    name: str
-    partition_by: Sequence[str]
+    table: Table
     key: Sequence[str]
 
-    def record(self, facts: DataFrame) -> DataFrame:
-        """Store a batch's facts, and return all facts so far about the keys that it touches."""
-        table = self.outputs.table(self.name, facts.schema, self.partition_by)
-        is_first = not table.has_data()
-        new = table.append_batch(facts)
+    def record(self, facts: DataFrame, update: Callable[[DataFrame], None]) -> None:
+        """Call ``update`` with all facts about the keys of which a batch tells something new.
+
+        They come with a flag ``is_new``. A batch that tells nothing new does nothing. New facts are
+        stored only after the update, so one that was stopped is done again.
+        """
+        facts, is_first = materialize(facts), not self.table.open()
         if is_first:
-            return new
-        touched = new.select(*self.key).distinct()
-        return materialize(attach(table.read_partitions(new), touched, self.key, "left_semi"))
+            update(facts.withColumn("is_new", F.lit(True)))
+            self.table.append(facts)
+            return
+        touched = facts.select(*self.key).distinct()
+        stored = self.table.read_partitions(facts)
+        earlier = materialize(attach(stored, touched, self.key, "left_semi").select(*facts.columns))
+        new, count = materialize_measured(facts.subtract(earlier), F.count("*"))
+        if count:
+            changed = attach(earlier, new.select(*self.key).distinct(), self.key, "left_semi")
+            known = changed.withColumn("is_new", F.lit(False))
+            update(materialize(known.unionByName(new.withColumn("is_new", F.lit(True)))))
+            self.table.append(new)
+            self.table.compact(new)

@@ -1,6 +1,7 @@
 """One Spark session for all tests, and the data folders that jobs are checked on."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -82,6 +83,23 @@ def data(request, spark, given, awkward_data):
         yield given(request.param)
 
 
+@pytest.fixture(scope="session")
+def side_by_side():
+    """Does a test's work for all its selected ``name`` cases at once, as one leaves cores idle."""
+    finished = {}
+
+    def result(request, work, *arguments):
+        key = request.function, arguments
+        if key not in finished:
+            siblings = (item for item in request.session.items if item.function is request.function)
+            names = {item.callspec.params["name"] for item in siblings}
+            with ThreadPoolExecutor(6) as pool:
+                finished[key] = {name: pool.submit(work, name, *arguments) for name in names}
+        return finished[key][request.node.callspec.params["name"]].result()
+
+    return result
+
+
 @pytest.fixture
 def make(tmp_path_factory):
     """Writes lists of rows as a new data folder."""

@@ -618,6 +618,50 @@ def shard_tree_load(data):
                 yield pick(file, ["object_key", *SNAPSHOT], **record)
 
 
+@expected
+def publish_into_tree(data):
+    def entry(key: str, attempt: dict, **values) -> dict:
+        action = "kept" if not attempt else "replaced" if key in before else "added"
+        source = {name: attempt.get(name) for name in FETCH_KEY}
+        return {"object_key": key, "action": action, **source, "records": None} | values
+
+    before = {file["object_key"]: file["body"] for file in data["staged_files"]}
+    sums = {key: None if body is None else sha1(body) for key, body in before.items()}
+    tree = {key: entry(key, {}, body_sha1=checksum) for key, checksum in sums.items()}
+    for row in map(newest, grouped(attempts(data), PAGE_KEY).values()):
+        key = file_key("html", **pick(row, PAGE_KEY))
+        tree[key] = entry(key, row, body_sha1=sha1(row["html"]))
+    for row in winners(log(data)).values():
+        key = file_key("jsonl", **pick(row, PAGE_KEY))
+        tree[key] = entry(key, row, records=row["records"], body_sha1=None)
+    return tree.values()
+
+
+@expected
+def stream_tree_ingest(data):
+    good = Counter(row["object_key"] for row in shard_tree_load(data))
+    files = [file | {"kind": kind} for kind in ("html", "jsonl") for file in staged(data, kind)]
+    for own in grouped(files, PAGE_KEY).values():
+        records = good_lines = bad_lines = None
+        for file in (file for file in own if file["body"] is not None):
+            if file["kind"] == "html":
+                records = len(read(file["body"]).records)
+            else:
+                good_lines = good[file["object_key"]]
+                bad_lines = sum(line.strip() != "" for line in file["body"].split("\n"))
+                bad_lines -= good_lines
+        reasons = {
+            "unreadable": any(file["body"] is None for file in own),
+            "no_html": records is None,
+            "no_shard": good_lines is None,
+            "complete": (good_lines, bad_lines) == (records, 0),
+            "damaged": True,
+        }
+        counts = {"html_records": records, "good_lines": good_lines, "bad_lines": bad_lines}
+        modified_at = max(file["modified_at"] for file in own)
+        yield pick(own[0], PAGE_KEY, modified_at=modified_at, **counts, state=first_true(reasons))
+
+
 @expected
 def stream_block_rate(data):
     copies = (

@@ -8,13 +8,18 @@ from types import SimpleNamespace
 import pytest
 
 from rentmill import workspace
+from rentmill.jobs import JOBS
 from rentmill.operators import adverts, extraction
 from rentmill.plans import crawl, market, publish
+from rentmill.schemas import SNAPSHOT
 from rentmill.settings import DEFAULT_SITE
 from rentmill.sources import files
 from rentmill.sources.inputs import read_table, select_snapshots, spread
 from rentmill.sources.outputs import Outputs
+from rentmill.sources.store import Table
 from tests.support.made_up import DAY
+from tests.support.naive_jobs import EXPECTED, grouped, key_of
+from tests.support.tables import assert_same_rows, data_files
 
 
 def plan_of(frame) -> str:
@@ -63,8 +68,54 @@ def test_a_merge_reads_only_the_partitions_that_it_touches(spark, awkward_data,
     publish.listing_jsonl_sink(spark, awkward_data.path, output)
     touched = select_snapshots(read_table(spark, output, "listings"), [DAY], [("north", "harbour")])
     stored = Outputs(spark, output).listings().read_partitions(touched)
-    assert all(str(DAY) in path for path in stored.inputFiles() if "/listings/" in path)
-    assert "dynamicpruning" in plan_of(stored)
+    (file,) = stored.inputFiles()
+    assert f"crawl_date={DAY}/prefecture=north/city=harbour/" in file
+
+
+@pytest.fixture
+def writes(monkeypatch):
+    """The name of each table that is written, with the plan of its rows."""
+    seen, write = [], Table._write
+
+    def record(table, rows, *arguments):
+        seen.append((table.path.rpartition("/")[2], plan_of(rows)))
+        write(table, rows, *arguments)
+
+    monkeypatch.setattr(Table, "_write", record)
+    return seen
+
+
+@pytest.mark.parametrize(
+    "name", ["crawl_all_locations", "page_archive_sink", "page_scan", "incremental_ingest"]
+)
+def test_bodies_are_shuffled_once_on_their_way_to_the_archive(spark, given, writes, name):
+    JOBS[name](spark, given("sf0.001").path)
+    (plan,) = (plan for table, plan in writes if table == "raw_pages")
+    assert sum("html#" in shuffle for shuffle in steps(plan, "Exchange")) == 1
+
+
+@pytest.mark.parametrize("name", ["publish_pages", "archive_backfill", "schema_upgrade"])
+def test_a_new_table_of_records_is_written_once(spark, given, writes, name):
+    JOBS[name](spark, given("sf0.001").path)
+    assert [table for table, _ in writes].count("listings") == 1
+
+
+@pytest.mark.parametrize(
+    "name", ["crawl_all_locations", "page_archive_sink", "publish_pages", "archive_backfill"]
+)
+def test_publishing_can_be_limited_to_days_and_cities(spark, awkward_data, output, name):
+    everything = EXPECTED[name](awkward_data)
+    day, *city = chosen = key_of(everything[-1], SNAPSHOT)
+    result = JOBS[name](spark, awkward_data.path, output, dates=[day], cities=[city])
+    assert_same_rows(result, grouped(everything, SNAPSHOT)[chosen])
+    folders = {path.split("/", 1)[1].rpartition("/")[0] for path in data_files(output)}
+    assert len(folders - {""}) == 1
+
+
+def test_a_choice_of_days_and_cities_reaches_the_scan_of_the_log(spark, awkward_data):
+    fetches = read_table(spark, awkward_data.path, "fetches")
+    plan = plan_of(select_snapshots(fetches, [DAY], [("north", "harbour")]))
+    assert "GreaterThanOrEqual(run_started_at" in plan and "EqualTo(city,harbour)" in plan
 
 
 def test_scratch_space_lies_in_the_shared_folder_and_a_scope_cleans_up(spark):

@@ -1,7 +1,5 @@
 """Every job with an exact answer returns it: on the shared tables, and on the awkward ones."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from rentmill.jobs import JOBS, plain_sql
@@ -13,22 +11,11 @@ STATEMENTS = plain_sql()
 
 
 @pytest.fixture(scope="module")
-def result_of(spark):
-    """Runs all selected jobs of a test side by side, since one alone leaves most cores idle."""
-    finished = {}
-
-    def result(request, folder: Folder, name: str) -> list[dict]:
-        if (folder, name) not in finished:
-            siblings = (item for item in request.session.items if item.function is request.function)
-            with ThreadPoolExecutor(6) as pool:
-                for job in {item.callspec.params["name"] for item in siblings}:
-                    finished[folder, job] = pool.submit(run, job, folder)
-        return finished[folder, name].result()
-
+def result_of(spark, side_by_side):
     def run(name: str, folder: Folder) -> list[dict]:
         return rows_of(JOBS[name](spark, folder.path))
 
-    return result
+    return lambda request, folder: side_by_side(request, run, folder)
 
 
 @pytest.fixture(scope="module")
@@ -38,17 +25,17 @@ def empty_data(tmp_path_factory):
 
 @pytest.mark.parametrize("name", EXPECTED)
 def test_job_matches_plain_loops(request, result_of, data, name):
-    assert_same_rows(result_of(request, data, name), EXPECTED[name](data))
+    assert_same_rows(result_of(request, data), EXPECTED[name](data))
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_job_matches_plain_sql(request, result_of, data, name):
-    assert_same_rows(result_of(request, data, name), data.sql(STATEMENTS[name]))
+    assert_same_rows(result_of(request, data), data.sql(STATEMENTS[name]))
 
 
 @pytest.mark.parametrize("name", JOBS)
 def test_empty_tables_give_an_empty_result(request, result_of, empty_data, name):
-    assert result_of(request, empty_data, name) == []
+    assert result_of(request, empty_data) == []
 
 
 def test_the_awkward_tables_give_every_job_something_to_return(awkward_data):

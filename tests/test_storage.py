@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from rentmill.operators import compaction
 from rentmill.plans import crawl, extract, history, publish, quality, staging
 from rentmill.schemas import LISTINGS, PAGE_KEY, RECORD
+from rentmill.sources import files
 from rentmill.sources.inputs import MissingColumnsError, read_table
 from rentmill.sources.outputs import Outputs
-from rentmill.sources.store import Table
+from rentmill.sources.store import Table, UnfinishedWriteError
 from tests.support import naive_jobs
 from tests.support.made_up import (
     BLOCKED,
@@ -44,8 +45,8 @@ class Stopped(Exception):
     """Stands for the application being killed."""
 
 
-def of_day(files: dict[str, bytes], offset: int) -> dict[str, bytes]:
-    found = {name: data for name, data in files.items() if f"crawl_date={day(offset)}" in name}
+def of_day(stored: dict[str, bytes], offset: int) -> dict[str, bytes]:
+    found = {name: data for name, data in stored.items() if f"crawl_date={day(offset)}" in name}
     assert found
     return found
 
@@ -106,10 +107,14 @@ def test_a_stop_while_a_partition_is_swapped_loses_nothing(spark, rerun, output,
             Path(table.path, name).unlink()
         raise Stopped
 
+    publish.listing_jsonl_sink(spark, data.path, output)
+    Path(output, "fetches.parquet").write_bytes(Path(data.path, "fetches.parquet").read_bytes())
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(Table, "_apply", lose_the_partition)
-        publish.publish_pages(spark, data.path, output)
-    assert_same_rows(publish.publish_pages(spark, data.path, output), wanted)
+        publish.publish_pages(spark, output, output)
+    with pytest.raises(UnfinishedWriteError):
+        read_table(spark, output, "listings")
+    assert_same_rows(publish.publish_pages(spark, output, output), wanted)
 
     # The finished journal is never applied again over newer rows.
     published = Outputs(spark, output).listings()
@@ -134,16 +139,59 @@ def test_files_that_a_killed_job_never_committed_stay_out(spark, make, output):
 def test_an_adoption_that_was_stopped_is_done_again(spark, rerun, output, monkeypatch):
     data, wanted = rerun
 
-    def write_one_day(table, rows):
-        table.append(rows.where(F.col("crawl_date") == day(-1)))
+    def move_one_day(_, source, target):
+        folder = f"crawl_date={day(-1)}"
+        Path(source, folder).rename(Path(target, folder))
         raise Stopped
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(Table, "overwrite", write_one_day)
+        patch.setattr(files, "move_into", move_one_day)
         publish.publish_pages(spark, data.path, output)
     assert_same_rows(publish.publish_pages(spark, data.path, output), wanted)
 
 
+def test_a_given_table_is_not_ignored_on_a_root_that_is_in_use(spark, make, output):
+    scanned = {"object_key": file_key("html", 5), "modified_at": NOON, "body": EMPTY}
+    tables = {"raw_pages": [archived(1, results(7))], "fetches": [fetch(0, results(8), 4)]}
+    data = make(listings=[listing(2, listing_page=2)], staged_files=[scanned], **tables)
+
+    def pages(result) -> list[int]:
+        return sorted(row.listing_page for row in result.collect())
+
+    extract.listing_records(spark, data.path, output)
+    assert pages(publish.publish_pages(spark, data.path, output)) == [1, 2, 4]
+    staging.page_scan(spark, data.path, output)
+    assert pages(publish.page_archive_sink(spark, data.path, output)) == [1, 4, 5]
+    more = make(listings=[listing(3, listing_page=3)] * 2, **tables)
+    assert publish.archive_backfill(spark, more.path, output).first().records_before == 5
+
+
+def test_the_listed_folders_are_those_on_disk(spark, make, output):
+    names = ["a b", "a/b", "a+b", "50%", "港", "{x}", ""]
+    pages = [archived(n, results(*range(n)), city=name) for name in names for n in (1, 2)]
+    for _ in range(2):
+        rows = extract.partitioned_layout(spark, make(raw_pages=pages).path, output).collect()
+        assert {row.city: (row.pages, row.records) for row in rows} == dict.fromkeys(names, (2, 3))
+    on_disk = {str(Path(name).parent) for name in data_files(Path(output, "listings"))}
+    assert {row.folder for row in rows} == on_disk
+
+
+def test_an_upgrade_in_place_rewrites_only_days_with_old_records(spark, make, output):
+    old = {"schema_version": 1, "crawl_ts": f"{day(0)}T12:00:00Z", "url_key": "former"}
+    unsupported = listing(4, -1, schema_version=1, crawl_ts="2025-02-30T00:00:00Z")
+    rows = [listing(1, **old), listing(2, **old), listing(2), listing(3, -1), unsupported]
+    publish.listing_jsonl_sink(spark, make(listings=rows).path, output)
+    before = data_files(Path(output, "listings"))
+    for upgraded in (2, 0):
+        result = publish.schema_upgrade(spark, output, output)
+        assert result.where("outcome = 'upgraded'").count() == upgraded
+        assert_same_rows(read_table(spark, output, "listings"), [listing(1), listing(2), *rows[2:]])
+        pairs = spark.read.parquet(f"{output}/key_changes").select("previous_key", "url_key")
+        assert sorted(pairs.collect()) == sorted(("former", listing(n)["url_key"]) for n in (1, 2))
+        assert spark.read.parquet(f"{output}/unsupported_listings").count() == 1
+    assert of_day(data_files(Path(output, "listings")), -1) == of_day(before, -1)
+
+
 def test_a_failed_write_fails_the_job(spark, rerun, tmp_path):
     (tmp_path / "taken").write_text("a file where the output root should be")
     with pytest.raises(Py4JJavaError):
@@ -248,8 +296,8 @@ def test_pages_load_straight_from_the_working_folder(spark, tree, output):
 
 def test_shards_load_from_a_folder_and_a_mended_one_leaves_quarantine(spark, tree, output):
     def quarantined() -> set[tuple]:
-        files = data_files(Path(output, "shard_quarantine")).values()
-        return {(row["object_key"], row["problem"]) for data in files for row in json_lines(data)}
+        found = data_files(Path(output, "shard_quarantine")).values()
+        return {(row["object_key"], row["problem"]) for data in found for row in json_lines(data)}
 
     first, third = file_key("jsonl", 1), file_key("jsonl", 3)
     loaded = {"object_key": first, **listing(1)}
@@ -300,11 +348,11 @@ def test_compaction_keeps_every_row_and_reports_its_files(spark, data, output):
 
 def test_compaction_follows_the_target_size_up_to_one_file_per_page(spark, make, output):
     data = make(listings=[listing(link, listing_page=link % 10 + 1) for link in range(200)])
-    for target, files in ((1, 10), (30_000, 3), (10**9, 1)):
+    for target, count in ((1, 10), (30_000, 3), (10**9, 1)):
         manifest = quality.snapshot_compaction(spark, data.path, output, target_file_bytes=target)
         (row,) = rows_of(manifest)
-        assert (row["records"], row["files"]) == (200, files)
-        assert len(data_files(Path(output, "compact_listings"))) == files
+        assert (row["records"], row["files"]) == (200, count)
+        assert len(data_files(Path(output, "compact_listings"))) == count
 
 
 def test_compaction_fills_files_evenly_when_one_page_holds_most_rows(spark, make, output):

@@ -11,10 +11,11 @@ from pyspark.errors import StreamingQueryException
 from rentmill.jobs import JOBS, plain_sql
 from rentmill.schemas import PAGE_KEY
 from rentmill.sources.inputs import read_table
-from rentmill.sources.store import Table
+from rentmill.sources.store import MAX_SMALL_FILES, Table
 from rentmill.streaming import ingest, monitor
+from rentmill.streaming.runner import Ledger
 from tests.support import naive_jobs
-from tests.support.made_up import EMPTY, fetch, listing, results
+from tests.support.made_up import EMPTY, NOON, fetch, file_key, listing, results, seconds
 from tests.support.tables import assert_same_rows, data_files, write_rows
 
 STREAMED_TABLES = {
@@ -25,6 +26,7 @@ STREAMED_TABLES = {
     "stream_crawl_sessions": ["fetches"],
     "stream_rent_changes": ["listings"],
     "stream_upload_confirmation": ["staged_files", "uploads"],
+    "stream_tree_ingest": ["staged_files"],
 }
 
 
@@ -46,30 +48,43 @@ def inbox(tmp_path):
     return Inbox(tmp_path / "inbox")
 
 
+@pytest.fixture
+def fresh(tmp_path):
+    """An inbox and an output root for the stream of a name."""
+    return lambda name: (Inbox(tmp_path / name / "inbox"), str(tmp_path / name / "output"))
+
+
 @pytest.mark.parametrize("name", STREAMED_TABLES)
 def test_shuffled_arrival_and_a_crash_change_nothing(
-    spark, awkward_data, inbox, output, monkeypatch, name
+    request, spark, awkward_data, fresh, side_by_side, monkeypatch, name
 ):
-    def deliver(part: int) -> None:
-        for table in STREAMED_TABLES[name]:
-            rows = awkward_data[table]
-            inbox.add(table, random.Random(1).sample(rows, len(rows))[part::3])
-
     def crash_in_second_batch(table, *arguments):
         write(table, *arguments)
-        if any(Path(output).glob("state/*/checkpoint/commits/0")):
-            raise RuntimeError("made-up crash")
-
-    write = Table._write
-    if name == "stream_new_listings":
-        inbox.add("listings", awkward_data["listings"])
-    deliver(0)
-    deliver(1)
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
-        patch.setattr(Table, "_write", crash_in_second_batch)
-        JOBS[name](spark, inbox.path, output, files_per_batch=1)
-    deliver(2)
-    result = JOBS[name](spark, inbox.path, output, files_per_batch=1)
+        for root in doomed & set(Path(table.path).parents):
+            if any(root.glob("state/*/checkpoint/commits/0")):
+                raise RuntimeError("made-up crash")
+
+    def run(name: str) -> tuple:
+        def deliver(part: int) -> None:
+            for table in STREAMED_TABLES[name]:
+                rows = awkward_data[table]
+                inbox.add(table, random.Random(1).sample(rows, len(rows))[part::3])
+
+        inbox, output = fresh(name)
+        if name == "stream_new_listings":
+            inbox.add("listings", awkward_data["listings"])
+        deliver(0)
+        deliver(1)
+        doomed.add(Path(output))
+        with pytest.raises(StreamingQueryException, match="made-up"):
+            JOBS[name](spark, inbox.path, output, files_per_batch=1)
+        doomed.remove(Path(output))
+        deliver(2)
+        return JOBS[name](spark, inbox.path, output, files_per_batch=1), output
+
+    write, doomed = Table._write, set()
+    monkeypatch.setattr(Table, "_write", crash_in_second_batch)
+    result, output = side_by_side(request, run)
 
     answer = naive_jobs.EXPECTED.get(name, lambda data: data.sql(plain_sql()[name]))
     assert_same_rows(result, answer(awkward_data))
@@ -80,6 +95,72 @@ def test_shuffled_arrival_and_a_crash_change_nothing(
         assert_same_rows(archive, newest)
 
 
+def one_row(table: str, number: int, city: str) -> dict:
+    key, when = file_key("html", number + 1, city=city), NOON + seconds(number)
+    return {
+        "fetches": fetch(number, results(100 + number), number + 1, city=city, run_id=city),
+        "listings": listing(1, number, city=city, monthly_rent=f"{5 + number}万円"),
+        "staged_files": {"object_key": key, "modified_at": when, "body": EMPTY},
+        "uploads": {"upload_id": number, "object_key": key, "finished_at": when, "succeeded": True},
+    }[table]
+
+
+@pytest.mark.parametrize("name", STREAMED_TABLES)
+def test_a_batch_leaves_other_cities_alone_and_a_repeat_writes_nothing(
+    request, spark, fresh, side_by_side, name
+):
+    def run(name: str) -> list[dict[str, bytes]]:
+        (inbox, output), states = fresh(name), []
+        if name == "stream_new_listings":
+            inbox.add("listings", [listing(1)])
+        for batch in [(0, "harbour"), (0, "hill"), (1, "hill")], [(1, "harbour")], [(1, "harbour")]:
+            for table in STREAMED_TABLES[name]:
+                inbox.add(table, [one_row(table, *row) for row in batch])
+            JOBS[name](spark, inbox.path, output)
+            stored = data_files(output)
+            states.append({path: stored[path] for path in stored if "checkpoint" not in path})
+        return states
+
+    def of_hill(stored: dict[str, bytes]) -> dict[str, bytes]:
+        return {path: data for path, data in stored.items() if "city=hill" in path}
+
+    first, second, repeated = side_by_side(request, run)
+    assert all("city=" in path for path in first)
+    assert second != first and of_hill(second) == of_hill(first) != {}
+    assert repeated == second
+
+
+def test_a_ledger_keeps_few_files_however_many_batches_come(spark, output):
+    def facts(number: int):
+        return spark.range(number, number + 1, 1, 1).selectExpr("id", "'harbour' AS city")
+
+    ledger = Ledger(Table(spark, output, facts(0).schema, ["city"]), ["id"])
+    for number in range(50):
+        ledger.record(facts(number), lambda _: None)
+        assert len(data_files(output)) <= MAX_SMALL_FILES
+    assert sorted(row.id for row in ledger.table.read().collect()) == list(range(50))
+
+
+def test_a_late_fetch_joins_two_sessions_across_midnight(spark, inbox, output):
+    def at(seq: int, offset: int) -> dict:
+        return fetch(seq, EMPTY, fetched_at=NOON + seconds(43_200 + offset))
+
+    inbox.add("fetches", [at(0, -9_000), at(1, -500), at(2, -250), at(4, 350), at(5, 9_000)])
+    assert monitor.stream_crawl_sessions(spark, inbox.path, output).count() == 4
+    inbox.add("fetches", [at(3, 50)])
+    sessions = monitor.stream_crawl_sessions(spark, inbox.path, output).orderBy("started_at")
+    assert [row.fetches for row in sessions.collect()] == [1, 4, 1]
+
+
+def test_rent_changes_follow_what_the_library_publishes(spark, make, tmp_path, output):
+    lake = str(tmp_path / "lake")
+    tomorrow = fetch(0, results(1), run_started_at=NOON + seconds(86_400))
+    for log, changes in (([], []), ([tomorrow], [(-5_000,)])):
+        data = make(listings=[listing(1, monthly_rent="7万円")], fetches=log)
+        JOBS["publish_pages"](spark, data.path, lake)
+        assert ingest.stream_rent_changes(spark, lake, output)[["change_yen"]].collect() == changes
+
+
 def test_a_late_fetch_that_abandons_a_page_withdraws_its_records(spark, inbox, output):
     inbox.add("fetches", [*(fetch(seq, EMPTY) for seq in range(1, 20)), fetch(20, results(1))])
     assert ingest.incremental_ingest(spark, inbox.path, output).count() == 1
