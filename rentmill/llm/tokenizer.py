@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-import itertools
 import json
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from rentmill.llm.arrays import offsets_of, ranges, sliced_batches, text_slices, utf8
@@ -65,7 +66,7 @@ _AS_LEFT, _AS_RIGHT = (
 )
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x130))))
 
-_BATCH_BYTES, _BATCH_ROWS = 4 << 20, 1 << 16
+_BATCH_BYTES, _BATCH_ROWS = 4 << 20, 1 << 14
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -145,20 +146,25 @@ class _KnownWords:
     def number(self, arrays: list[pa.Array]) -> list[np.ndarray]:
         """The number of every piece, after learning the ids of the new ones."""
         known = len(self)
-        encoded = pa.concat_arrays([self.pieces, *arrays]).dictionary_encode()
-        self.pieces = encoded.dictionary
-        new = [self._encode(piece) for piece in self.pieces[known:].to_pylist()]
-        self.ids = np.append(self.ids, np.fromiter(itertools.chain.from_iterable(new), "<u4"))
-        ends = self.offsets[-1] + np.fromiter(map(len, new), np.int64, len(new)).cumsum()
-        self.offsets = np.append(self.offsets, ends)
+        # Arrow's own allocator would hold on to the memory of each batch's hash table.
+        pool = pa.system_memory_pool()
+        pieces = pa.concat_arrays([self.pieces, *arrays], memory_pool=pool)
+        encoded = pc.dictionary_encode(pieces, memory_pool=pool)
+        self.pieces, ids, ends = encoded.dictionary, array("I"), array("q")
+        for start in range(known, len(self), _BATCH_ROWS):
+            for piece in self.pieces[start : start + _BATCH_ROWS].to_pylist():
+                ids.fromlist(self._encode(piece))
+                ends.append(len(ids))
+        self.offsets = np.append(self.offsets, len(self.ids) + np.asarray(ends))
+        self.ids = np.append(self.ids, ids)
         bounds = np.cumsum([known, *map(len, arrays)])
         return np.split(encoded.indices.to_numpy(), bounds)[1:-1]
 
-    def _encode(self, piece: str) -> tuple[int, ...]:
+    def _encode(self, piece: str) -> list[int]:
         if self.spelling and self.is_plain_word(piece):
             tokens = self.tokenizer.model.tokenize(piece.translate(self.spelling))
-            return tuple([token.id for token in tokens])
-        return tuple(self.tokenizer.encode_batch_fast([piece], add_special_tokens=False)[0].ids)
+            return [token.id for token in tokens]
+        return self.tokenizer.encode_batch_fast([piece], add_special_tokens=False)[0].ids
 
     def _model_spelling(self) -> dict[int, str]:
         """What the steps before the model make of each letter, and of a space before a word."""
