@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rentmill.sources import files
 
@@ -44,11 +45,16 @@ class BucketedTable:
         self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name).hint("merge")
 
+    def lacking(self, rows: DataFrame) -> DataFrame:
+        """Those of ``rows`` whose key is not stored, with one partition per bucket."""
+        # Without a step in between, Spark moves the join below whatever made the keys distinct,
+        # and then all copies of a hot key meet in one task.
+        offered = rows.repartition(self.buckets, self.key).observe("offered", F.count("*"))
+        return offered.join(self.read().select(self.key), self.key, "left_anti")
+
     def append_new(self, rows: DataFrame) -> None:
-        """Add those of ``rows`` whose key is not stored yet. The keys in ``rows`` must be distinct.
+        """Add the rows that the table is :meth:`lacking`. Their keys must be distinct.
 
         After a stop at any point, the same call adds just what is still missing.
         """
-        arranged = rows.repartition(self.buckets, self.key)
-        new = arranged.join(self.read().select(self.key), self.key, "left_anti")
-        new.select(*self.read().columns).write.insertInto(self.name)
+        self.lacking(rows).select(*self.read().columns).write.insertInto(self.name)

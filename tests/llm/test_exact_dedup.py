@@ -5,6 +5,7 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from rentmill.llm import jobs
 from rentmill.llm.exact_dedup import DigestIndex
@@ -56,16 +57,16 @@ def test_a_later_delivery_meets_the_stored_index(spark, output):
         DigestIndex(spark, output, buckets=4)
 
 
-def test_the_index_is_sorted_and_joins_without_a_shuffle(spark, output):
+def test_the_sorted_index_is_not_shuffled_and_meets_only_distinct_digests(spark, output):
     index = DigestIndex(spark, output, buckets=5)
     index.add(documents(spark, [(n, str(n)) for n in range(200)]))
     stored = [pq.read_table(f"{output}/{name}")[0].to_pylist() for name in data_files(output)]
     assert len(stored) == 5 and all(digests == sorted(digests) for digests in stored)
 
-    probe = spark.range(9).selectExpr("string(id) AS text_sha256").repartition(5, "text_sha256")
-    plan = probe.join(index.table.read(), "text_sha256", "left_anti")._jdf.queryExecution()
-    plan = plan.executedPlan().toString()
-    assert "SortMergeJoin" in plan and plan.count("Exchange") == 1
+    firsts = spark.range(9).groupBy(F.expr("string(id % 2) AS text_sha256")).min("id")
+    plan = index.table.lacking(firsts)._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("SortMergeJoin") < plan.index("HashAggregate")
+    assert "Exchange" not in plan[plan.index("Range") :]
 
 
 def test_no_documents(spark):
