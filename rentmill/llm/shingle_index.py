@@ -88,7 +88,7 @@ class ShingleIndex:
         width, bucket_postings, limit = self.width, self.bucket_postings, Limits.of(rows).group_rows
         postings = described.agg(F.zeroifnull(F.sum("size"))).first()[0]
         tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        buckets = max(math.ceil(postings / bucket_postings), 2 * tasks)
+        buckets = tasks * max(math.ceil(postings / bucket_postings / tasks), 1)
         hot, hot_counts = _hot_shingles(described)
         hot_lengths = hot_counts * limit // _SAMPLED_PER_HOT_LIST
 
@@ -101,7 +101,7 @@ class ShingleIndex:
             starts, counts = runs(bucket[order])
             return pa.record_batch(
                 {
-                    "bucket": bucket[order[starts]].astype(np.int64),
+                    "bucket": bucket[order[starts]].astype(np.int32),
                     "shingles": blobs_of(offsets_of(counts), shingles[order]),
                     "owners": blobs_of(offsets_of(counts), owners[order]),
                 }
@@ -125,9 +125,10 @@ class ShingleIndex:
             return _invert(shingles, owners, hot, hot_lengths)
 
         blocks = rows.select("row_id", "text").mapInArrow(
-            scatter, "bucket long, shingles binary, owners binary"
+            scatter, "bucket int, shingles binary, owners binary"
         )
-        entries = blocks.groupBy("bucket").applyInArrow(
+        # Buckets are few and of equal size, so dealing them in turn is more even than hashing.
+        entries = blocks.repartitionById(tasks, "bucket").groupBy("bucket").applyInArrow(
             invert, "row_id long, length long, list_id long, weight long"
         )
         merged = entries.repartition("row_id").groupBy("row_id", "length", "list_id")
