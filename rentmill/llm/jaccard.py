@@ -19,7 +19,7 @@ from __future__ import annotations
 import itertools
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from operator import itemgetter
 
@@ -184,9 +184,8 @@ class JaccardJoin:
         def own_part(count: str) -> Column:
             return F.pmod(F.xxhash64("row_id"), F.col(count))
 
-        def copies(role: str, count: str, tile) -> Column:
-            numbers = F.sequence(F.lit(0).cast("long"), F.col(count) - 1)
-            return F.transform(F.filter(numbers, lambda _: F.col(role)), tile)
+        def copies(role: str, count: str, tile: Callable[[Column], Column]) -> Column:
+            return F.transform(F.expr(f"if({role}, sequence(0, {count} - 1), array())"), tile)
 
         def tile(index_part: Column, query_part: Column) -> Column:
             return F.struct(index_part.alias("index_part"), query_part.alias("query_part"))
