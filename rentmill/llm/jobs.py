@@ -134,3 +134,20 @@ def shard_placement(
     stored = ShardTable.numbered(shards).write(read(spark, data_dir, "documents"), path)
     size = F.zeroifnull(F.octet_length("text")).cast("long")
     return stored.select("doc_id", "slot", "shard", size.alias("text_bytes"))
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        language_id,
+        decontamination,
+        token_blocks,
+        quality_scores,
+        packed_pieces,
+        page_archive,
+        jaccard_components,
+        exact_duplicates,
+        license_notices,
+        shard_placement,
+    )
+}
