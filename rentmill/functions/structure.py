@@ -14,11 +14,11 @@ from pyspark.sql.types import ArrayType
 
 from rentmill.functions.markup import scan_bodies, structs
 from rentmill.functions.scanner import Elements
-from rentmill.schemas import TEXT, TEXTS, struct
+from rentmill.schemas import FLAG, TEXT, TEXTS, struct
 from rentmill.settings import Markup
 
-_ELEMENT = struct(selectors=TEXTS, text=TEXT, href=TEXT)
-_SPARE = struct(elements=ArrayType(_ELEMENT), units=ArrayType(ArrayType(_ELEMENT)))
+_ELEMENT = struct(selectors=TEXTS, text=TEXT, href=TEXT, spare=FLAG)
+_CLASSED = struct(elements=ArrayType(_ELEMENT), units=ArrayType(ArrayType(_ELEMENT)))
 _LINK = struct(href=TEXT, unit_text=TEXT, unit=TEXTS, building=TEXTS)
 
 _ID = re.compile("[0-9]{3,}")
@@ -33,9 +33,9 @@ def page_outline(html: Column | str) -> Column:
     return F.sort_array(F.array_distinct(steps))
 
 
-def spare_elements(html: Column | str, markup: Markup) -> Column:
-    """Per building, and per unit in it, the classed elements that ``markup`` has no use for."""
-    return scan_bodies(html, partial(read_spare_elements, markup=markup), ArrayType(_SPARE))
+def classed_elements(html: Column | str, markup: Markup) -> Column:
+    """Per building, and per unit in it, the classed elements: ``spare`` if not in ``markup``."""
+    return scan_bodies(html, partial(read_classed_elements, markup=markup), ArrayType(_CLASSED))
 
 
 def link_containers(html: Column | str, markup: Markup) -> Column:
@@ -68,24 +68,23 @@ def read_outlines(bodies: list[bytes]) -> pa.Array:
     return page.each(first_of_each, page.bodies, steps)
 
 
-def read_spare_elements(bodies: list[bytes], markup: Markup) -> pa.Array:
-    """:func:`spare_elements` for one batch."""
+def read_classed_elements(bodies: list[bytes], markup: Markup) -> pa.Array:
+    """:func:`classed_elements` for one batch."""
     page = Elements(bodies)
     selectors = pa.array([labels[1:] for labels in page.labels], pa.list_(pa.string()))
     used = page.matching(",".join(astuple(markup)))
     classed = np.flatnonzero(selectors.value_lengths().to_numpy()[page.shape])
-    unused = np.setdiff1d(classed, used)
-    owners = page.enclosing(unused, page.matching(f"{markup.building},{markup.unit}"))
+    owners = page.enclosing(classed, page.matching(f"{markup.building},{markup.unit}"))
 
     def describe(elements: np.ndarray) -> pa.Array:
-        names = selectors.take(page.shape[elements])
-        return structs(_ELEMENT, names, page.text(elements), page.href(elements))
+        names, spare = selectors.take(page.shape[elements]), pa.array(~np.isin(elements, used))
+        return structs(_ELEMENT, names, page.text(elements), page.href(elements), spare)
 
-    def spare(parents: np.ndarray) -> pa.Array:
-        return page.each(unused[np.isin(owners, parents)], parents, describe)
+    def owned(parents: np.ndarray) -> pa.Array:
+        return page.each(classed[np.isin(owners, parents)], parents, describe)
 
     def buildings(cards: np.ndarray) -> pa.Array:
-        return structs(_SPARE, spare(cards), page.each(page.matching(markup.unit), cards, spare))
+        return structs(_CLASSED, owned(cards), page.each(page.matching(markup.unit), cards, owned))
 
     return page.each(page.matching(markup.building), page.bodies, buildings)
 

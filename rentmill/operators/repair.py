@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from rentmill.functions import page as rules
 from rentmill.functions.keys import detail_url, url_key
 from rentmill.functions.markup import UNIT_SPANS
-from rentmill.functions.structure import link_containers, spare_elements
+from rentmill.functions.structure import classed_elements, link_containers
 from rentmill.functions.text import fold, names_where
 from rentmill.operators import adverts, extraction, fetch_log
 from rentmill.operators.skew import attach, greatest_per_key
@@ -78,9 +78,15 @@ def learn_fields(damaged: DataFrame, listings: DataFrame, site: Site) -> DataFra
     floor, plan and area. Adverts that were never published say nothing either way.
     """
     field, element = F.col("field"), F.col("element")
-    spare = F.get("spare", "building_pos")
-    in_unit = F.get(spare["units"], "unit_pos")
-    nearby = F.when(field.isin(_IN_BUILDING), spare["elements"]).otherwise(in_unit)
+    card = F.get("classed", "building_pos")
+    in_unit = F.get(card["units"], "unit_pos")
+    nearby = F.when(field.isin(_IN_BUILDING), card["elements"]).otherwise(in_unit)
+
+    def singles_out(selector: Column) -> Column:
+        """A class that all prices share would find the wrong one. Only stations come in lists."""
+        bearers = F.filter("nearby", lambda other: F.array_contains(other["selectors"], selector))
+        return (field == "station") | (F.size(bearers) == 1)
+
     links = (
         F.when(field == _LINK, F.array(element["href"]))
         .when(F.col("unit.href").isNull(), in_unit["href"])
@@ -91,11 +97,13 @@ def learn_fields(damaged: DataFrame, listings: DataFrame, site: Site) -> DataFra
     # A box with one entry shows the same text as that entry, so there the tag must be right too.
     fits = ~field.isin(_BOXES) | (_tag(F.get("selectors", 0)) == _tag(_current(site)))
     claims = (
-        _shown_units(damaged.withColumn("spare", spare_elements("html", site.markup)), site)
+        _shown_units(damaged.withColumn("classed", classed_elements("html", site.markup)), site)
         .withColumn("field", F.explode("lacking"))
-        .withColumn("element", F.explode(nearby))
+        .withColumn("nearby", nearby)
+        .withColumn("element", F.explode(F.filter("nearby", lambda other: other["spare"])))
+        .withColumn("selectors", F.filter(element["selectors"], singles_out))
         .withColumn("href", F.explode(links))
-        .withColumns({"selectors": element["selectors"], "claim": F.map_entries(claimed)})
+        .withColumn("claim", F.map_entries(claimed))
         .where(fits)
     )
 
@@ -130,15 +138,15 @@ def recover_units(damaged: DataFrame, selectors: Selectors, site: Site) -> DataF
     on_page = F.filter(pairs, lambda pair: html.contains(F.substring_index(pair[1], ".", -1)))
     pages = damaged.drop("units").withColumn("on_page", on_page)
     parsed = extraction.parse(pages, with_fallbacks(site, selectors))
-    unit, lacking = [*FETCH_KEY, *POSITION], F.col("lacking")
-    before = _shown_units(damaged, site).select(*unit, "lacking", "lost")
-    # A unit that was not even found owes itself to all that is new on its page.
-    used = F.filter("on_page", lambda pair: lacking.isNull() | F.array_contains(lacking, pair[0]))
+    unit, containers = [*FETCH_KEY, *POSITION], [p for p in selectors if p[0] in _CONTAINERS]
+    before = _shown_units(damaged, with_fallbacks(site, containers))
+    hidden_by = F.filter(F.lit(_CONTAINERS), lambda _: F.col("units") == 0)
+    lost = before.where("lost OR units = 0").withColumn("gaps", F.concat(hidden_by, "lacking"))
+    used = F.filter("on_page", lambda pair: F.array_contains("gaps", pair[0]))
     fields = F.array_intersect(F.lit(list(asdict(site.markup))), F.transform(used, lambda p: p[0]))
     return (
         extraction.records(parsed, site, *FETCH_KEY, "on_page")
-        .join(before, unit, "left")
-        .where("lost IS NOT FALSE")
+        .join(lost.select(*unit, "gaps"), unit)
         .withColumns({"repaired_fields": fields, "selectors": F.transform(used, lambda p: p[1])})
         .select(*FETCH_KEY, *LISTINGS.names, *POSITION, "repaired_fields", "selectors")
     )

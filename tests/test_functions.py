@@ -43,6 +43,7 @@ CASES = {
 # Made-up addresses in real municipalities.
 ADDRESSES = {
     "宮城県仙台市青葉区一番町３丁目７－１": "宮城県|仙台市|青葉区|1番町|3-7-1|",
+    "太宰府市宰府4": "|太宰府市||宰府|4|",
     "札幌市北一条西2": "|札幌市||北1条西|2|",
     "札幌市北1条西2": "|札幌市||北1条西|2|",
     "横浜市ｾﾝﾀｰ北1ｰ2": "|横浜市||センター北|1-2|",
