@@ -55,7 +55,7 @@ def incremental_ingest(
         ledger.record(publishing.parse_attempts(spread(batch), site), partial(update, batch))
 
     follow(fetches, outputs.path("state/ingest/checkpoint"), handle, every)
-    return records(materialize(ledger.table.read()))
+    return records(ledger.table.read())
 
 
 def stream_tree_ingest(
