@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,4 +58,7 @@ class BucketedTable:
 
         After a stop at any point, the same call adds just what is still missing.
         """
+        # Hadoop commits whatever lies in the attempt's folder, including files of a killed job.
+        own_folder = f"'mapreduce.job.application.attempt.id' = '{secrets.randbits(31)}'"
+        self.spark.sql(f"ALTER TABLE {self.name} SET SERDEPROPERTIES ({own_folder})")
         self.lacking(rows).select(*self.read().columns).write.insertInto(self.name)

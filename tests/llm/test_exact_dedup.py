@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -69,5 +70,16 @@ def test_the_sorted_index_is_not_shuffled_and_meets_only_distinct_digests(spark,
     assert "Exchange" not in plan[plan.index("Range") :]
 
 
+def test_files_that_a_killed_job_never_committed_stay_out(spark, output):
+    index = DigestIndex(spark, output, buckets=1)
+    index.add(documents(spark, [(1, "a")]))
+    ((name, content),) = data_files(output).items()
+    leftover = Path(output, name.replace("/part-", "/_temporary/0/task_1_m_1/part-9"))
+    leftover.parent.mkdir(parents=True)
+    leftover.write_bytes(content)
+    assert index.add(documents(spark, [(2, "a"), (3, "b")])).count() == 2
+    assert index.table.read().count() == 2
+
+
 def test_no_documents(spark):
     assert DigestIndex(spark).add(documents(spark, []), increments=2).count() == 0
