@@ -20,17 +20,19 @@ import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentmill.llm import words
 from rentmill.llm.arrays import find, lists_of, offsets_of, ranges, text_function
 from rentmill.llm.hamming import HammingIndex, simhash
-from rentmill.operators.skew import attach
+from rentmill.llm.rows import identify
+from rentmill.operators.skew import Lookup, attach
 from rentmill.workspace import materialize, materialize_measured
 
 _MATCHES = (
@@ -79,17 +81,24 @@ class Decontaminator:
         return self._scan(documents, benchmark).where(F.size("matches") == 0).select("row.*")
 
     def _scan(self, documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-        rows = documents.select(F.struct("*").alias("row"))
-        rows = rows.withColumn("matches", F.array().cast(_MATCHES))
-        for number, items in enumerate(self._blocks(benchmark)):
-            matcher = _Matcher(items, self.threshold, self.radius)
-            found = text_function(matcher.match, _MATCHES)("row.text")
-            # Storing the rows between two blocks keeps one block at a time in a task's memory.
-            rows = materialize(rows) if number else rows
-            rows = rows.withColumn("matches", F.sort_array(F.concat("matches", found), asc=False))
-        return rows
-
-    def _blocks(self, benchmark: DataFrame) -> Iterator[pa.Table]:
+        """The first block is matched row by row, and any further block's matches are joined in."""
+        first, *further = self._blocks(benchmark)
+        none = F.array().cast(_MATCHES)
+        rows = documents.select(F.struct("*").alias("row")).withColumn("earlier", none)
+        if further:
+            rows = identify(documents).select("row_id", "row")
+            found = (rows.select("row_id", F.explode(self._find(block))) for block in further)
+            by_row = reduce(DataFrame.union, map(materialize, found)).groupBy("row_id")
+            earlier = Lookup(by_row.agg(F.collect_list("col").alias("earlier")), ["row_id"])
+            rows = earlier.join(rows, "left", hot_keys=False)
+        matches = F.concat(F.coalesce("earlier", none), self._find(first))
+        return rows.withColumn("matches", F.sort_array(matches, asc=False))
+
+    def _find(self, block: DataFrame) -> Column:
+        matcher = _Matcher(block.toArrow(), self.threshold, self.radius)
+        return text_function(matcher.match, _MATCHES)("row.text")
+
+    def _blocks(self, benchmark: DataFrame) -> list[DataFrame]:
         """The items, each with its shingles and their weights, in blocks of bounded size."""
         width = self.width
 
@@ -115,10 +124,10 @@ class Decontaminator:
         in_order = F.sort_array(F.collect_list(F.struct("at", "shingle", weight))).alias("places")
         weighted = attach(places, common, ["shingle"], "left").groupBy("item_id", "key", "width")
         weighted = materialize(weighted.agg(in_order))
-        blocks = math.ceil(size / self.block_shingles)
-        for block in range(blocks):
-            chosen = weighted.where(F.pmod(F.xxhash64("key"), F.lit(blocks)) == block)
-            yield chosen.select("item_id", "width", "places.shingle", "places.weight").toArrow()
+        blocks = max(math.ceil(size / self.block_shingles), 1)
+        block_of_item = F.pmod(F.xxhash64("key"), F.lit(blocks))
+        columns = ["item_id", "width", "places.shingle", "places.weight"]
+        return [weighted.where(block_of_item == block).select(*columns) for block in range(blocks)]
 
 
 def plain_words(texts: pa.Array) -> words.Hashes:
