@@ -24,6 +24,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     A document whose own ``lang`` is null is judged like any other. If all are, nothing stays.
     """
+    jobs.use_small_batches(spark)
     docs = spread(docs)
     return LanguageProfiles.learn(docs).keep_recognised(docs)
 
@@ -35,6 +36,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts linked by sharing 80% of their five-word shingles, keep the smallest doc_id."""
+    jobs.use_small_batches(spark)
     return JaccardJoin(width=5, percent=80).keep_one_per_component(docs)
 
 
@@ -45,6 +47,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack every row into sequences of 2,048 tokens, and return the pieces with their ids."""
+    jobs.use_small_batches(spark)
     return pieces_of(pack_documents(docs, jobs.packing_encoder()))
 
 

@@ -27,9 +27,23 @@ from rentmill.llm.tokenizer import TextEncoder, tokenizer_file
 from rentmill.sources.inputs import spread
 from rentmill.workspace import scratch_path
 
+# By default a batch of texts is tens of megabytes, of which an executor holds several copies.
+_SMALL_BATCHES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+}
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session move texts in small batches, unless it has sizes of its own."""
+    for name, value in _SMALL_BATCHES.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of the data folder."""
+    """A table of the data folder, after :func:`use_small_batches`."""
+    use_small_batches(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

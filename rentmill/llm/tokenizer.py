@@ -117,6 +117,9 @@ class TextEncoder:
                 offsets = offsets_of(counts)[first_pieces]
                 ids = np.insert(words.ids[ranges(starts, counts)], offsets[1:], self.end_id)
                 yield batch[rows], ids, offsets + np.arange(len(offsets))
+            _release_memory()
+        del words
+        _release_memory()
 
 
 class _KnownWords:
@@ -200,3 +203,9 @@ def _cut(texts: pa.Array, into_words: bool) -> tuple[pa.Array, np.ndarray]:
 def _is_never_cut(added_token: dict) -> bool:
     takes_context = any(added_token[flag] for flag in ("single_word", "lstrip", "rstrip"))
     return not takes_context and bool(re.fullmatch(r"<[\w|/]+>", added_token["content"]))
+
+
+def _release_memory() -> None:
+    """Hand freed memory back to the system, as the worker process outlives its task."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
