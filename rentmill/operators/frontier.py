@@ -9,7 +9,7 @@ from rentmill.functions.keys import is_url_safe, page_url
 from rentmill.limits import Limits
 from rentmill.operators import fetch_log
 from rentmill.operators.fetch_log import ABANDONED, ACCEPTED, PENDING
-from rentmill.operators.skew import attach
+from rentmill.operators.skew import Lookup, attach
 from rentmill.schemas import CITY, PAGE_KEY, RUN, RUN_PAGE, SNAPSHOT
 from rentmill.settings import Site
 from rentmill.workspace import materialize
@@ -90,15 +90,20 @@ def plan_frontier(locations: DataFrame, fetches: DataFrame, site: Site) -> DataF
     return pages.select(*RUN_PAGE, "total_pages", "resolved", "page_url")
 
 
-def within_plan(rows: DataFrame, plans: DataFrame) -> DataFrame:
+def planned_counts(plans: DataFrame) -> Lookup:
+    """The page count of each planned run."""
+    return Lookup(plans.select(*RUN, "total_pages"), RUN)
+
+
+def within_plan(rows: DataFrame, counts: Lookup) -> DataFrame:
     """The rows whose page lies between 1 and their run's planned count."""
-    planned = attach(rows, plans.select(*RUN, "total_pages"), RUN)
+    planned = counts.join(rows)
     return planned.where(F.col("listing_page").between(1, F.col("total_pages"))).drop("total_pages")
 
 
-def planned_attempts(fetches: DataFrame, plans: DataFrame) -> DataFrame:
-    """The unparsed attempts at pages that are in the :func:`listed_plans`."""
-    return within_plan(fetch_log.describe(fetch_log.only_attempts(fetches)), plans)
+def planned_attempts(fetches: DataFrame, counts: Lookup) -> DataFrame:
+    """The unparsed attempts at pages that are on the frontier."""
+    return within_plan(fetch_log.describe(fetch_log.only_attempts(fetches)), counts)
 
 
 def remaining_pages(fetches: DataFrame, site: Site) -> DataFrame:
@@ -138,7 +143,7 @@ def summarise_runs(fetches: DataFrame, site: Site) -> DataFrame:
     labelled = fetch_log.label_attempts(fetch_log.only_attempts(log), site.retry)
     tallies = {f"{outcome}_pages": outcome for outcome in (ACCEPTED, ABANDONED, PENDING)}
     progress = (
-        within_plan(fetch_log.page_outcomes(labelled), runs)
+        within_plan(fetch_log.page_outcomes(labelled), planned_counts(runs))
         .groupBy(*RUN)
         .agg(
             *(F.count_if(F.col("outcome") == value).alias(name) for name, value in tallies.items()),

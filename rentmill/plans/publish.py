@@ -16,6 +16,7 @@ from rentmill.functions.keys import object_key
 from rentmill.operators import fetch_log, frontier, migration, publishing
 from rentmill.operators.skew import Lookup
 from rentmill.schemas import CITY, PAGE_KEY, SNAPSHOT
+from rentmill.session import concurrently
 from rentmill.settings import DEFAULT_SITE, TREE_ROOT, Site
 from rentmill.sources import files
 from rentmill.sources.inputs import (
@@ -49,18 +50,22 @@ def crawl_all_locations(
     outputs = Outputs(spark, output_root)
     fetches = select_snapshots(read_table(spark, data_dir, "fetches"), dates, cities)
     locations = read_table(spark, data_dir, "locations")
-    plans = materialize(frontier.listed_plans(locations, spread(fetches), site))
-
+    counts = frontier.planned_counts(frontier.listed_plans(locations, spread(fetches), site))
     archive = outputs.archive()
-    bodies = publishing.archive_rows(frontier.planned_attempts(fetches, plans))
-    newest = partial(publishing.arranged_bodies, hot=publishing.hot_pages(fetches))
-    archive.merge(bodies, PAGE_KEY, newest, arranged=True)
 
-    attempts = frontier.planned_attempts(spread(fetches), plans)
-    parsed = materialize(publishing.parse_attempts(attempts, site))
-    chosen = materialize(publishing.choose_published(parsed, site))
-    outputs.listings().upsert(publishing.chosen_records(parsed, chosen, site), PAGE_KEY)
+    def archive_bodies() -> None:
+        bodies = publishing.archive_rows(frontier.planned_attempts(fetches, counts))
+        newest = partial(publishing.arranged_bodies, hot=publishing.hot_pages(fetches))
+        archive.merge(bodies, PAGE_KEY, newest, arranged=True)
+
+    def publish_records() -> tuple[DataFrame, DataFrame]:
+        attempts = frontier.planned_attempts(spread(fetches), counts)
+        parsed = materialize(publishing.parse_attempts(attempts, site))
+        chosen = materialize(publishing.choose_published(parsed, site))
+        outputs.listings().upsert(publishing.chosen_records(parsed, chosen, site), PAGE_KEY)
+        return parsed, chosen
 
+    _, (parsed, chosen) = concurrently(spark, archive_bodies, publish_records)
     pages = parsed.select(*PAGE_KEY).distinct()
     archived = archive.read_partitions(parsed).join(pages, PAGE_KEY, "left_semi")
     return outputs.save("manifest", publishing.manifest(archived, chosen, site))

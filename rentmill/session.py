@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _STARTUP = {
@@ -41,3 +45,14 @@ def tune(spark: SparkSession) -> SparkSession:
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
+
+
+def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """The results of independent steps, run at once so that each fills the others' idle cores.
+
+    If one fails, the others are finished before its error is raised.
+    """
+    inheriting = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(copy_context().run, inheriting(step)) for step in steps]
+    return [step.result() for step in running]

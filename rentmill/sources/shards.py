@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from rentmill.schemas import SNAPSHOT
+from rentmill.session import concurrently
 from rentmill.sources.outputs import Outputs
 from rentmill.sources.store import Table
 
@@ -17,9 +18,11 @@ def replace_shards(outputs: Outputs, loaded: DataFrame, lines: DataFrame) -> Tab
     key = ["object_key"]
     bad = lines.where("problem IS NOT NULL").drop("record")
     quarantine = outputs.table("shard_quarantine", bad.schema, SNAPSHOT, file_format="json")
-    quarantine.upsert(bad, key, scope=loaded, is_stored=True)
-
     good = lines.where("problem IS NULL").select(*key, *SNAPSHOT, "record.*")
     records = outputs.table("shard_records", good.schema, SNAPSHOT, key, never_null="object_key")
-    records.upsert(good, key, scope=loaded, is_stored=True)
+    concurrently(
+        outputs.spark,
+        lambda: quarantine.upsert(bad, key, scope=loaded, is_stored=True),
+        lambda: records.upsert(good, key, scope=loaded, is_stored=True),
+    )
     return records

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rentmill.operators import adverts, extraction, fetch_log, history, publishing, staging
 from rentmill.operators.skew import greatest_per_key, least_per_key
 from rentmill.schemas import ADVERT, CITY, FETCH_ORDER, PAGE_KEY, POSITION, SNAPSHOT
+from rentmill.session import concurrently
 from rentmill.settings import DEFAULT_SITE, Site
 from rentmill.sources.inputs import given_tree, read_table, spread, stream_table
 from rentmill.sources.outputs import Outputs
@@ -45,14 +46,19 @@ def incremental_ingest(
     def records(parsed: DataFrame) -> DataFrame:
         return publishing.chosen_records(parsed, publishing.choose_published(parsed, site), site)
 
-    def update(batch: DataFrame, parsed: DataFrame) -> None:
+    def archive_bodies(batch: DataFrame) -> None:
         newest = partial(publishing.arranged_bodies, hot=publishing.hot_pages(batch))
         outputs.archive().merge(publishing.archive_rows(batch), PAGE_KEY, newest, arranged=True)
+
+    def publish_records(parsed: DataFrame) -> None:
         # Only a page that some attempt had records for can have any to withdraw.
         outputs.listings().upsert(records(parsed), PAGE_KEY, scope=parsed.where("records > 0"))
 
     def handle(batch: DataFrame) -> None:
-        ledger.record(publishing.parse_attempts(spread(batch), site), partial(update, batch))
+        def update(parsed: DataFrame) -> None:
+            concurrently(spark, partial(archive_bodies, batch), partial(publish_records, parsed))
+
+        ledger.record(publishing.parse_attempts(spread(batch), site), update)
 
     follow(fetches, outputs.path("state/ingest/checkpoint"), handle, every)
     return records(ledger.table.read())

@@ -74,11 +74,11 @@ def test_a_merge_reads_only_the_partitions_that_it_touches(spark, awkward_data,
 
 @pytest.fixture
 def writes(monkeypatch):
-    """The name of each table that is written, with the plan of its rows."""
+    """The name of each table that is written, with its rows."""
     seen, write = [], Table._write
 
     def record(table, rows, *arguments):
-        seen.append((table.path.rpartition("/")[2], plan_of(rows)))
+        seen.append((table.path.rpartition("/")[2], rows))
         write(table, rows, *arguments)
 
     monkeypatch.setattr(Table, "_write", record)
@@ -90,7 +90,7 @@ def writes(monkeypatch):
 )
 def test_bodies_are_shuffled_once_on_their_way_to_the_archive(spark, given, writes, name):
     JOBS[name](spark, given("sf0.001").path)
-    (plan,) = (plan for table, plan in writes if table == "raw_pages")
+    (plan,) = (plan_of(rows) for table, rows in writes if table == "raw_pages")
     assert sum("html#" in shuffle for shuffle in steps(plan, "Exchange")) == 1
 
 
