@@ -28,9 +28,13 @@ def divide_skip(
     short = sorted(lists, key=lambda pair: len(pair[0]))
     if sum(weight for _, weight in short) < needed:
         return
-    allowance = min(needed / (_MU * math.log2(len(short[-1][0])) + 1), needed - 1)
+    longest = len(short[-1][0])
+    allowance = needed / (_MU * math.log2(longest) + 1)
     long, set_aside = [], 0
-    while set_aside + short[-1][1] <= allowance:
+    while set_aside + short[-1][1] < needed:
+        # Beyond the paper's allowance, a list is still not worth merging if it is nearly as long.
+        if set_aside + short[-1][1] > allowance and 2 * len(short[-1][0]) < longest:
+            break
         long.append(short.pop())
         set_aside += long[-1][1]
 

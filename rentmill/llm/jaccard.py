@@ -171,8 +171,9 @@ class JaccardJoin:
         rest = routes.where(~is_anchor).join(anchored, ["home", "row_id"], "left")
         rest = materialize(rest.withColumn("loose", F.isnull("other")))
         own, loose = F.col("own"), F.col("loose")
-        among_loose = _roles(rest, indexed=own & loose, asks=F.lit(True))
-        with_anchored = _roles(rest, indexed=own & ~loose, asks=~own & loose, side=1)
+        among_loose = _roles(rest, indexed=own & loose, asks=loose | ~own)
+        # The loose ones ask, as what they share with the crowd is too light to need merging.
+        with_anchored = _roles(rest, indexed=own & ~loose, asks=loose, side=1)
         return to_anchors.union(self._search(among_loose.union(with_anchored), forest=True))
 
     def _search(self, rows: DataFrame, forest: bool = False) -> DataFrame:
