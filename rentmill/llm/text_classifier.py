@@ -8,7 +8,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from rentmill.llm import words
 from rentmill.llm.arrays import SLICE_BYTES, lists_of, text_function, utf8
