@@ -177,10 +177,10 @@ def _adopted(judged: DataFrame, site: Site) -> DataFrame:
     field that it fits best, and gives way to a better one that mostly stands beside it.
     """
     pair, merit = ["field", "selector"], ["confidence", "likeness"]
-    verdicts = judged.groupBy(*FETCH_KEY, *ADVERT, *pair).agg(F.bool_or("agrees").alias("agrees"))
-    verdicts = materialize(verdicts)
+    votes = judged.groupBy(*FETCH_KEY, *ADVERT, *pair).agg(F.bool_or("agrees").alias("agrees"))
+    votes = materialize(votes)
     scored = (
-        verdicts.groupBy(*ADVERT, *pair)
+        votes.groupBy(*ADVERT, *pair)
         .agg(F.bool_or("agrees").alias("agrees"))
         .groupBy(*pair)
         .agg(F.count("agrees").alias("witnesses"), F.count_if("agrees").alias("agreeing"))
@@ -189,7 +189,7 @@ def _adopted(judged: DataFrame, site: Site) -> DataFrame:
         .withColumn("likeness", -F.levenshtein("selector", _current(site)))
     )
     passing = materialize(greatest_per_key(scored, ["selector"], [*merit, "field"]))
-    contests = attach(verdicts, passing, pair)
+    contests = attach(votes, passing, pair)
     winners = greatest_per_key(contests, [*FETCH_KEY, *ADVERT, "field"], [*merit, "selector"])
     wins = winners.groupBy(*pair).agg(F.count("*").alias("wins"))
     mostly_best = wins.join(contests.groupBy(*pair).count(), pair).where("2 * wins > count")
