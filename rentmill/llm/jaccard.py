@@ -19,10 +19,11 @@ from __future__ import annotations
 import itertools
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,6 +39,9 @@ from rentmill.workspace import materialize
 _LINKS = pa.schema(dict.fromkeys(["home", "row_id", "other", "overlap", "union"], pa.int64()))
 _TILE = ["home", "side", "index_part", "query_part"]
 _LINKS_PER_BATCH = 10_000
+_RANK = itemgetter("size", "row_id")
+
+_Link = tuple[int, int, int, int]
 
 
 @dataclass(frozen=True)
@@ -131,7 +135,7 @@ class JaccardJoin:
             index.lists(identified, described)
             .join(sizes, "row_id")
             .where(100 * F.col("shared") >= self.percent * F.col("size"))
-            .select("row_id", "size", "lists", _short_lists(F.col("lists"), spare).alias("short"))
+            .withColumn("short", _short_lists(F.col("lists"), spare))
         )
 
         short = suspects.select("row_id", F.explode("short").alias("list_id"))
@@ -150,7 +154,7 @@ class JaccardJoin:
         keys = F.transform("lists", lambda one: F.xxhash64(one["length"], one["list_id"]))
         routes = asked.join(suspects, "row_id").select(
             F.col("target.list_id").alias("home"),
-            *("row_id", "own", "size", (typical / F.col("size")).alias("typicality")),
+            *("row_id", "own", "size", "shared", (typical / F.col("size")).alias("typicality")),
             *(keys.alias("keys"), F.col("lists.weight").alias("weights")),
         )
         return members, materialize(routes)
@@ -160,24 +164,37 @@ class JaccardJoin:
 
         Each home first indexes only its most typical document. Those that link to this anchor are
         connected already, so they are never compared with each other. A group of near copies of one
-        text thus takes time in proportion to its size, and not to its square.
+        text thus takes time in proportion to its size, and not to its square. Of the *loose* rest,
+        only those go on that share enough with the corpus to link to the smallest set they meet.
         """
-        most_typical = F.max(F.struct("typicality", "row_id"))["row_id"].alias("anchor")
-        anchors = routes.where("own").groupBy("home").agg(most_typical)
+
+        def may_link(size: str) -> Column:
+            return F.expr(f"{100 + self.percent} * shared >= {self.percent} * (size + {size})")
+
+        own = F.col("own")
+        anchors = routes.groupBy("home").agg(
+            F.max(F.when(own, F.struct("typicality", "row_id")))["row_id"].alias("anchor"),
+            F.min(F.when(own, F.col("size"))).alias("smallest_own"),
+            F.min("size").alias("smallest"),
+        )
         routes, is_anchor = attach(routes, anchors, ["home"]), F.expr("row_id = anchor")
         to_anchors = materialize(self._search(_roles(routes, indexed=is_anchor, asks=~is_anchor)))
 
         anchored = to_anchors.select("home", "row_id", "other")
-        rest = routes.where(~is_anchor).join(anchored, ["home", "row_id"], "left")
-        rest = materialize(rest.withColumn("loose", F.isnull("other")))
-        own, loose = F.col("own"), F.col("loose")
-        among_loose = _roles(rest, indexed=own & loose, asks=loose | ~own)
+        rest = routes.where(~is_anchor & may_link("smallest"))
+        rest = rest.join(anchored, ["home", "row_id"], "left")
+        rest = materialize(rest.withColumn("tree", F.coalesce("other", "row_id")))
+        loose, able = F.isnull("other"), may_link("smallest_own")
+        among_loose = _roles(rest, indexed=own & loose, asks=able & (loose | ~own))
         # The loose ones ask, as what they share with the crowd is too light to need merging.
-        with_anchored = _roles(rest, indexed=own & ~loose, asks=loose, side=1)
+        with_anchored = _roles(rest, indexed=own & ~loose, asks=able & loose, side=1)
         return to_anchors.union(self._search(among_loose.union(with_anchored), forest=True))
 
     def _search(self, rows: DataFrame, forest: bool = False) -> DataFrame:
-        """The links from rows that ask to indexed rows of their home, or a forest of them."""
+        """The links from rows that ask to indexed rows of their home, or a forest of them.
+
+        For a forest, rows that have the same ``tree`` count as connected from the start.
+        """
 
         def parts(role: str) -> Column:
             return F.ceil(F.count_if(role) / self.tile_rows)
@@ -205,16 +222,16 @@ class JaccardJoin:
             *("size", "row_id", F.col("indexed").alias("resident")),
             (F.col("indexed") & (F.col("index_part") == in_index)).alias("indexed"),
             (F.col("asks") & (F.col("query_part") == in_queries)).alias("asks"),
-            *("keys", "weights"),
+            *("keys", "weights", F.col("tree" if forest else "row_id").alias("tree")),
         )
 
-        percent, thinned = self.percent, _spanning_forest if forest else iter
+        percent, links_of = self.percent, _Tile.spanning_links if forest else _Tile.all_links
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             links = (
                 (key[0], *link)
                 for key, group in itertools.groupby(_tile_rows(batches), itemgetter(*_TILE))
-                for link in thinned(_search_tile(list(group), percent))
+                for link in links_of(_Tile(list(group), percent))
             )
             while found := list(itertools.islice(links, _LINKS_PER_BATCH)):
                 yield pa.record_batch(list(zip(*found)), _LINKS)
@@ -223,32 +240,60 @@ class JaccardJoin:
         return grouped.mapInArrow(search, from_arrow_schema(_LINKS))
 
 
-def _search_tile(rows: list[dict], percent: int) -> Iterator[tuple[int, int, int, int]]:
-    """The (row_id, other, overlap, union) of every link from a query to an indexed row."""
-    rank = itemgetter("size", "row_id")
-    indexed = sorted((row for row in rows if row["indexed"]), key=rank)
-    sizes, inverted = [row["size"] for row in indexed], defaultdict(list)
-    for position, row in enumerate(indexed):
-        for name in zip(row["keys"], row["weights"]):
-            inverted[name].append(position)
+class _Tile:
+    """The queries of one tile, and the inverted lists of its indexed rows in order of size.
 
-    for query in (row for row in rows if row["asks"]):
-        size = query["size"]
-        start = bisect_left(sizes, -(-percent * size // 100))
+    A link is given as (row_id, other, overlap, union).
+    """
+
+    def __init__(self, rows: list[dict], percent: int):
+        self.percent, self.queries = percent, [row for row in rows if row["asks"]]
+        self.indexed = sorted((row for row in rows if row["indexed"]), key=_RANK)
+        self.sizes, self.inverted = [row["size"] for row in self.indexed], defaultdict(list)
+        for position, row in enumerate(self.indexed):
+            for name in zip(row["keys"], row["weights"]):
+                self.inverted[name].append(position)
+
+    def all_links(self) -> Iterator[_Link]:
+        """Every link from a query to an indexed row."""
+        for query in self.queries:
+            yield from (link for _, link in self._partners(query, *self._bounds(query)))
+
+    def spanning_links(self) -> Iterator[_Link]:
+        """Links that each join two trees. The search jumps past rows of the query's own tree."""
+        trees = np.array([row["tree"] for row in self.indexed + self.queries], np.int64)
+        for own, query in enumerate(self.queries, len(self.indexed)):
+            start, stop = self._bounds(query)
+            while len(apart := np.flatnonzero(trees[start:stop] != trees[own]) + start):
+                found = next(self._partners(query, int(apart[0]), int(apart[-1]) + 1), None)
+                if not found:
+                    break
+                position, link = found
+                if trees[position] != trees[own]:
+                    trees[trees == trees[position]] = trees[own]
+                    yield link
+                start = position + 1
+
+    def _bounds(self, query: dict) -> tuple[int, int]:
+        """The start and stop of the indexed rows whose size allows a link."""
+        start = bisect_left(self.sizes, -(-self.percent * query["size"] // 100))
         # A query that is indexed too is found by the rows after it, so it seeks those before it.
         if query["resident"]:
-            stop = bisect_left(indexed, rank(query), key=rank)
-        else:
-            stop = bisect_right(sizes, 100 * size // percent)
+            return start, bisect_left(self.indexed, _RANK(query), key=_RANK)
+        return start, bisect_right(self.sizes, 100 * query["size"] // self.percent)
+
+    def _partners(self, query: dict, start: int, stop: int) -> Iterator[tuple[int, _Link]]:
+        """The position of each row within the bounds that the query links to, and that link."""
         if start >= stop:
-            continue
-        needed = -(-percent * (size + sizes[start]) // (100 + percent))
+            return
+        size, percent = query["size"], self.percent
+        needed = -(-percent * (size + self.sizes[start]) // (100 + percent))
         names = zip(query["keys"], query["weights"])
-        lists = [(inverted[name], name[1]) for name in names if name in inverted]
+        lists = [(self.inverted[name], name[1]) for name in names if name in self.inverted]
         for position, overlap in divide_skip(lists, needed, range(start, stop)):
-            union = size + sizes[position] - overlap
+            union = size + self.sizes[position] - overlap
             if 100 * overlap >= percent * union:
-                yield query["row_id"], indexed[position]["row_id"], overlap, union
+                yield position, (query["row_id"], self.indexed[position]["row_id"], overlap, union)
 
 
 def _short_lists(lists: Column, spare: Column) -> Column:
@@ -272,20 +317,3 @@ def _tile_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         for start in range(0, len(batch), 64):
             yield from batch.slice(start, 64).to_pylist()
-
-
-def _spanning_forest(links: Iterable[tuple]) -> Iterator[tuple]:
-    """Those links that join two rows which no earlier links have connected."""
-    parents: dict[int, int] = {}
-
-    def root(row: int) -> int:
-        while (parent := parents.get(row, row)) != row:
-            parents[row] = parents.get(parent, parent)
-            row = parent
-        return row
-
-    for link in links:
-        one, other = root(link[0]), root(link[1])
-        if one != other:
-            parents[one] = other
-            yield link

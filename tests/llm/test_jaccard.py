@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 
 from rentmill.llm import jobs, words
 from rentmill.llm.divide_skip import divide_skip, merge_skip
-from rentmill.llm.jaccard import JaccardJoin
+from rentmill.llm.jaccard import JaccardJoin, _Tile
 from rentmill.llm.rows import identify
 from tests.llm.support import ODD_ROWS, documents, edited, in_order, prose, tuples
 from tests.support.tables import assert_same_rows
@@ -79,6 +79,31 @@ def test_hashed_sets_overlap_as_the_real_ones(texts, width):
         assert len(set(hashes[i]) & set(hashes[j])) == len(real[i] & real[j])
 
 
+@settings(max_examples=300, deadline=None)
+@for_all(
+    st.lists(st.tuples(st.sets(st.integers(0, 7), min_size=1), st.integers(0, 15)), max_size=20),
+    st.integers(30, 100),
+)
+def test_a_tile_joins_the_trees_that_all_links_join(members, percent):
+    roles = dict.fromkeys(["indexed", "resident", "asks"], True)
+    rows = [
+        dict(roles, row_id=n, tree=tree, size=len(own), keys=list(own), weights=[1] * len(own))
+        for n, (own, tree) in enumerate(members)
+    ]
+
+    def trees_after(links):
+        trees = [tree for _, tree in members]
+        for one, other, *_ in links:
+            low, high = sorted([trees[one], trees[other]])
+            trees = [low if tree == high else tree for tree in trees]
+        return trees
+
+    found = list(_Tile(rows, percent).spanning_links())
+    expected = trees_after(all_links([own for own, _ in members], percent))
+    assert trees_after(found) == expected
+    assert len(found) == len(set(trees_after([]))) - len(set(expected))
+
+
 def test_components_of_the_shared_documents(spark, given):
     data = given("sf0.01")
     expected = data.sql(jobs.plain_sql("jaccard_components"))
@@ -111,6 +136,24 @@ def test_near_copies_of_one_text_are_not_paired_with_each_other(spark):
     assert len(rows) - 1 <= join._spanning_links(routes).count() < 1.2 * len(rows)
 
 
+def test_copies_too_far_from_the_text_meet_only_its_anchor(spark, monkeypatch):
+    rows = [(n, edited(prose(7, 150), n % 6, n)) for n in range(1_500)]
+    base, *_ = sets = [shingle_set(text, 5) for _, text in rows]
+    far = {n for n, own in enumerate(sets) if not all_links([own, base], 80)}
+    search, searched = JaccardJoin._search, []
+
+    def recording(join, roles, forest=False):
+        searched.append({row.row_id for row in roles.select("row_id").collect()})
+        return search(join, roles, forest)
+
+    monkeypatch.setattr(JaccardJoin, "_search", recording)
+    join = JaccardJoin()
+    join._spanning_links(join._route(identify(documents(spark, rows)))[1])
+    with_anchors, with_others = searched
+    assert len(far & with_anchors) > 300
+    assert not far & with_others
+
+
 def test_odd_rows(spark):
     found = JaccardJoin(4, 85).components(documents(spark, ODD_ROWS)).collect()
     assert in_order(row[:4] for row in found) == expected_components(ODD_ROWS, 4, 85)
