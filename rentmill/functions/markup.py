@@ -40,7 +40,7 @@ PAGE = struct(title=TEXT, last_page_item=TEXT, buildings=ArrayType(BUILDING))
 _CELLS_BEFORE_FLOOR = 2
 
 # Arrow batches are scanned in slices of about this size, which keeps the working arrays small.
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 2 << 20
 
 
 def parse_page(html: Column | str, markup: Markup, values: bool = True) -> Column:
@@ -115,21 +115,26 @@ def scan_bodies(
     """Apply ``read`` to batches of bodies. It gets valid UTF-8, with null as an empty body."""
 
     def scan_html(batch: pa.Array) -> pa.Array:
-        # Block pages and rows that were logged twice are scanned only once per batch.
-        distinct = batch.cast(pa.large_binary()).fill_null(b"").dictionary_encode()
-        bodies = distinct.dictionary.to_pylist()
-        try:
-            batch.validate(full=True)
-        except pa.ArrowInvalid:
-            bodies = [body.decode(errors="replace").encode() for body in bodies]
-        slices = np.cumsum([len(body) for body in bodies]) // _SLICE_BYTES
-        cuts = [0, *(np.flatnonzero(np.diff(slices)) + 1), len(bodies)]
-        parts = [read(bodies[start:stop]) for start, stop in pairwise(cuts)]
-        return pa.concat_arrays(parts).take(distinct.indices)
+        # Slices are views, so nothing as large as the batch is ever copied.
+        slices = np.cumsum(pc.binary_length(batch).fill_null(0).to_numpy()) // _SLICE_BYTES
+        cuts = [0, *(np.flatnonzero(np.diff(slices)) + 1), len(batch)]
+        parts = [_scan_slice(batch[start:stop], read) for start, stop in pairwise(cuts)]
+        return pa.concat_arrays(parts)
 
     # The flag keeps the optimizer from copying the call into filters, which would scan twice.
     return F.arrow_udf(scan_html, result).asNondeterministic()(html)
 
 
+def _scan_slice(html: pa.Array, read: Callable[[list[bytes]], pa.Array]) -> pa.Array:
+    # Block pages and rows that were logged twice are scanned only once per slice.
+    distinct = html.cast(pa.large_binary()).fill_null(b"").dictionary_encode()
+    bodies = distinct.dictionary.to_pylist()
+    try:
+        html.validate(full=True)
+    except pa.ArrowInvalid:
+        bodies = [body.decode(errors="replace").encode() for body in bodies]
+    return read(bodies).take(distinct.indices)
+
+
 def _presence(elements: np.ndarray) -> pa.Array:
     return pc.if_else(elements == ABSENT, None, "")
