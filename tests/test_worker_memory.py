@@ -74,3 +74,11 @@ def test_fetches_are_flagged_in_small_batches(run_in_small_batches, make):
     assert sorted((row["fetch_seq"], row["records"]) for row in flags) == [
         (n, n % 5) for n in PAGES
     ]
+
+
+def test_archived_pages_are_flattened_in_small_batches(run_in_small_batches, make):
+    cards = {n: made_up.building(made_up.unit(), made_up.unit(), name=f"House {n}") for n in PAGES}
+    pages = [made_up.archived(n, padded(made_up.page(card))) for n, card in cards.items()]
+    units = run_in_small_batches("building_unit_flatten", make(raw_pages=pages).path)
+    found = sorted((row["listing_page"], row["unit_pos"], row["property_name"]) for row in units)
+    assert found == [(n, position, f"House {n}") for n in PAGES for position in (0, 1)]
