@@ -17,14 +17,15 @@ from rentmill.schemas import PAGE_KEY, POSITION, RECORD, RECORD_VERSION, SNAPSHO
 from rentmill.settings import Site
 
 
-def parse(pages: DataFrame, site: Site, values: bool = True) -> DataFrame:
+def parse(pages: DataFrame, site: Site, values: bool = True, **scans: Column) -> DataFrame:
     """Replace ``html`` by the parsed ``page``, and add ``blocked`` and the ``kept`` buildings.
 
-    Jobs that only count buildings and units save time by leaving out their ``values``.
+    Jobs that only count buildings and units save time by leaving out their ``values``. Further
+    ``scans`` of the body become columns too. Added apart, each would take its own Python worker.
     """
     page = F.col("page")
-    parsed = pages.withColumn("page", parse_page("html", site.markup, values)).drop("html")
-    return parsed.withColumns(
+    parsed = pages.withColumns({**scans, "page": parse_page("html", site.markup, values)})
+    return parsed.drop("html").withColumns(
         {"blocked": rules.is_blocked(page["title"], site), "kept": rules.kept_buildings(page, site)}
     )
 

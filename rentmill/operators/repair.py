@@ -97,7 +97,7 @@ def learn_fields(damaged: DataFrame, listings: DataFrame, site: Site) -> DataFra
     # A box with one entry shows the same text as that entry, so there the tag must be right too.
     fits = ~field.isin(_BOXES) | (_tag(F.get("selectors", 0)) == _tag(_current(site)))
     claims = (
-        _shown_units(damaged.withColumn("classed", classed_elements("html", site.markup)), site)
+        _shown_units(damaged, site, classed=classed_elements("html", site.markup))
         .withColumn("field", F.explode("lacking"))
         .withColumn("nearby", nearby)
         .withColumn("element", F.explode(F.filter("nearby", lambda other: other["spare"])))
@@ -196,7 +196,7 @@ def _adopted(judged: DataFrame, site: Site) -> DataFrame:
     return passing.join(mostly_best, pair, "left_semi").drop("likeness")
 
 
-def _shown_units(pages: DataFrame, site: Site) -> DataFrame:
+def _shown_units(pages: DataFrame, site: Site, **scans: Column) -> DataFrame:
     """Every unit found, with the fields that it is ``lacking`` and whether it is ``lost``."""
     building, unit = F.col("building"), F.col("unit")
     absent = {name: building[name].isNull() for name in ("property_name", "location")} | {
@@ -208,7 +208,7 @@ def _shown_units(pages: DataFrame, site: Site) -> DataFrame:
     }
     lost = (F.col("building_pos") >= F.size("kept")) | ~rules.is_complete(unit)
     return (
-        extraction.parse(pages, site)
+        extraction.parse(pages, site, **scans)
         .select("*", F.posexplode("page.buildings").alias("building_pos", "building"))
         .select("*", F.posexplode(building["units"]).alias("unit_pos", "unit"))
         .withColumns({"lacking": names_where(absent), "lost": lost})

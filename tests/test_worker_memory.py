@@ -1,7 +1,9 @@
 """What a Python worker holds while it parses bodies. All pages here are made up."""
 
 import tracemalloc
+from functools import partial
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
@@ -9,9 +11,13 @@ from pyspark.sql import functions as F
 
 from rentmill.functions import markup
 from rentmill.jobs import JOBS
+from rentmill.operators import repair
+from rentmill.settings import DEFAULT_SITE
 from rentmill.sources.inputs import read_table
+from rentmill.workspace import materialize
 from tests.support import made_up
 from tests.support.tables import rows_of, session_settings
+from tests.test_plan_shapes import plan_of, steps
 
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 PAGES = range(1, 161)
@@ -21,6 +27,15 @@ def padded(html: str) -> str:
     return html + " " * 250_000
 
 
+def workers_per_task(monkeypatch, module, operator) -> int:
+    """How many Python workers a task needs for the first table that the operator stores."""
+    stored = Mock(side_effect=InterruptedError)
+    monkeypatch.setattr(module, "materialize", stored)
+    with pytest.raises(InterruptedError):
+        operator()
+    return len(steps(plan_of(*stored.call_args.args), "ArrowEvalPython"))
+
+
 @pytest.fixture
 def run_in_small_batches(spark, monkeypatch):
     """Runs a job in a session without a batch size, and checks what Python is handed at once."""
@@ -82,3 +97,11 @@ def test_archived_pages_are_flattened_in_small_batches(run_in_small_batches, mak
     units = run_in_small_batches("building_unit_flatten", make(raw_pages=pages).path)
     found = sorted((row["listing_page"], row["unit_pos"], row["property_name"]) for row in units)
     assert found == [(n, position, f"House {n}") for n in PAGES for position in (0, 1)]
+
+
+def test_fields_are_learned_with_one_worker_per_task(spark, make, monkeypatch):
+    data = make(fetches=[made_up.fetch(1, made_up.results(1))], listings=[made_up.listing(1)])
+    fetches, listings = (read_table(spark, data.path, name) for name in ("fetches", "listings"))
+    damaged = materialize(repair.damaged_pages(fetches, DEFAULT_SITE))
+    learn = partial(repair.learn_fields, damaged, listings, DEFAULT_SITE)
+    assert workers_per_task(monkeypatch, repair, learn) == 1
