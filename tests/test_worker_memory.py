@@ -1,5 +1,6 @@
 """What a Python worker holds while it parses bodies. All pages here are made up."""
 
+import gzip
 import tracemalloc
 from functools import partial
 from types import SimpleNamespace
@@ -105,3 +106,18 @@ def test_fields_are_learned_with_one_worker_per_task(spark, make, monkeypatch):
     damaged = materialize(repair.damaged_pages(fetches, DEFAULT_SITE))
     learn = partial(repair.learn_fields, damaged, listings, DEFAULT_SITE)
     assert workers_per_task(monkeypatch, repair, learn) == 1
+
+
+@pytest.mark.parametrize("as_tree", [False, True])
+def test_staged_files_are_ingested_in_small_batches(run_in_small_batches, make, tmp_path, as_tree):
+    files = {made_up.file_key("html", n): padded(made_up.results(n)) for n in PAGES}
+    if as_tree:
+        for key, body in files.items():
+            (tmp_path / key).parent.mkdir(parents=True, exist_ok=True)
+            (tmp_path / key).write_bytes(gzip.compress(body.encode()))
+        data_dir = str(tmp_path)
+    else:
+        rows = [{"object_key": k, "modified_at": made_up.NOON, "body": v} for k, v in files.items()]
+        data_dir = make(staged_files=rows).path
+    states = run_in_small_batches("stream_tree_ingest", data_dir)
+    assert [(row["html_records"], row["state"]) for row in states] == [(1, "no_shard")] * len(PAGES)
