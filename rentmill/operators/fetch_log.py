@@ -40,9 +40,12 @@ def describe(fetches: DataFrame) -> DataFrame:
     )
 
 
-def screen(fetches: DataFrame, site: Site) -> DataFrame:
-    """:func:`describe` plus ``blocked``, for which only the title is looked up."""
-    titled = describe(fetches).withColumn("title", page_title("html")).drop("html")
+def screen(fetches: DataFrame, site: Site, **scans: Column) -> DataFrame:
+    """:func:`describe` plus ``blocked``, for which only the title is looked up.
+
+    Further ``scans`` of the body become columns too, and share the title's Python worker.
+    """
+    titled = describe(fetches).withColumns({**scans, "title": page_title("html")}).drop("html")
     return titled.withColumn("blocked", rules.is_blocked(F.col("title"), site))
 
 

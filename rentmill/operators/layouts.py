@@ -37,8 +37,9 @@ _BY_CHANCE = 0.001
 
 def cluster_bodies(fetches: DataFrame, site: Site) -> DataFrame:
     """Each answered fetch with its ``layout``, ``template`` and ``cluster``, and what it lacks."""
-    answers = fetches.where(F.col("html").isNotNull()).withColumn("layout", page_outline("html"))
-    bodies = materialize(fetch_log.once(fetch_log.screen(answers, site), "blocked", "layout"))
+    answers = fetches.where(F.col("html").isNotNull())
+    screened = fetch_log.screen(answers, site, layout=page_outline("html"))
+    bodies = materialize(fetch_log.once(screened, "blocked", "layout"))
 
     templates = _templates(materialize(bodies.groupBy("layout").count()))
     bodies = materialize(attach(bodies, templates, ["layout"]))

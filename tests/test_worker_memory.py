@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rentmill.functions import markup
 from rentmill.jobs import JOBS
-from rentmill.operators import repair
+from rentmill.operators import layouts, repair
 from rentmill.settings import DEFAULT_SITE
 from rentmill.sources.inputs import read_table
 from rentmill.workspace import materialize
@@ -121,3 +121,9 @@ def test_staged_files_are_ingested_in_small_batches(run_in_small_batches, make,
         data_dir = make(staged_files=rows).path
     states = run_in_small_batches("stream_tree_ingest", data_dir)
     assert [(row["html_records"], row["state"]) for row in states] == [(1, "no_shard")] * len(PAGES)
+
+
+def test_bodies_are_clustered_with_one_worker_per_task(spark, make, monkeypatch):
+    data = make(fetches=[made_up.fetch(1, made_up.results(1))])
+    cluster = partial(layouts.cluster_bodies, read_table(spark, data.path, "fetches"), DEFAULT_SITE)
+    assert workers_per_task(monkeypatch, layouts, cluster) == 1
