@@ -127,3 +127,9 @@ def test_bodies_are_clustered_with_one_worker_per_task(spark, make, monkeypatch)
     data = make(fetches=[made_up.fetch(1, made_up.results(1))])
     cluster = partial(layouts.cluster_bodies, read_table(spark, data.path, "fetches"), DEFAULT_SITE)
     assert workers_per_task(monkeypatch, layouts, cluster) == 1
+
+
+def test_pacing_is_audited_in_small_batches(run_in_small_batches, make):
+    log = [made_up.fetch(n, padded(made_up.results(n)), n, fetched_at=made_up.NOON) for n in PAGES]
+    early = run_in_small_batches("pacing_violations", make(fetches=log).path)
+    assert sorted(row["fetch_seq"] for row in early) == list(PAGES[1:])
