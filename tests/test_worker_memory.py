@@ -133,3 +133,10 @@ def test_pacing_is_audited_in_small_batches(run_in_small_batches, make):
     log = [made_up.fetch(n, padded(made_up.results(n)), n, fetched_at=made_up.NOON) for n in PAGES]
     early = run_in_small_batches("pacing_violations", make(fetches=log).path)
     assert sorted(row["fetch_seq"] for row in early) == list(PAGES[1:])
+
+
+def test_block_risk_reads_titles_in_small_batches(run_in_small_batches, make):
+    log = [made_up.fetch(n, padded(made_up.EMPTY if n % 3 else made_up.BLOCKED), n) for n in PAGES]
+    scored = run_in_small_batches("block_risk_model", make(fetches=log).path)
+    found = sorted((row["fetch_seq"], row["blocked"]) for row in scored)
+    assert found == [(n, n % 3 == 0) for n in PAGES]
