@@ -140,3 +140,9 @@ def test_block_risk_reads_titles_in_small_batches(run_in_small_batches, make):
     scored = run_in_small_batches("block_risk_model", make(fetches=log).path)
     found = sorted((row["fetch_seq"], row["blocked"]) for row in scored)
     assert found == [(n, n % 3 == 0) for n in PAGES]
+
+
+def test_backoff_is_worked_out_in_small_batches(run_in_small_batches, make):
+    log = [made_up.fetch(n, padded(made_up.BLOCKED)) for n in PAGES]
+    waits = run_in_small_batches("retry_backoff", make(fetches=log).path)
+    assert sorted((row["fetch_seq"], row["attempt"]) for row in waits) == [(n, n) for n in PAGES]
